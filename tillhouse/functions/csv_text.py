@@ -15,6 +15,8 @@ from tillhouse.schema import FEED_FIELDS
 _OPEN_QUOTE = r'"(?:[^"]+|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A quoted field is a chain of quoted runs, and stands for one quote wherever two of them meet.
+_QUOTED_RUN = r'\G"([^"]*)"?(?=("?))'
 
 
 def split_records(text: Column | str) -> Column:
@@ -36,11 +38,11 @@ def split_fields(record: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The text that a field stands for, or null if it is empty.
 
-    A field whose quoting is broken is kept as it was written.
+    Broken quoting is forgiven: a closing quote may be missing, or followed by more text.
     """
-    is_quoted = field.startswith('"') & field.endswith('"')
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '"', '""'), None).when(is_quoted, inner).otherwise(field)
+    unquoted = F.regexp_replace(field, _QUOTED_RUN, "$1$2")
+    is_empty = field.isin("", '"', '""')
+    return F.when(is_empty, None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def ends_inside_quotes(line: Column) -> Column:
