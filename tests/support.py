@@ -5,8 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -21,12 +20,6 @@ from tillhouse.schema import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 
 SCHEMAS = WAREHOUSE_SCHEMAS | INPUT_SCHEMAS
 
-# Settings under which a few rows are spread over tasks and joined the way large tables are.
-AS_IF_LARGE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -71,25 +64,13 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 
     found, wanted = Counter(map(exact_part, actual)), Counter(map(exact_part, expected))
     surplus, missing = list(found - wanted)[:5], list(wanted - found)[:5]
-    assert (surplus, missing) == ([], [])
+    assert not surplus and not missing, f"surplus rows: {surplus}; missing rows: {missing}"
     expected_floats = {exact_part(row): [row[at] for at in floats] for row in expected}
     for row in actual if floats else ():
-        assert [row[at] for at in floats] == pytest.approx(expected_floats[exact_part(row)])
+        close_to = expected_floats[exact_part(row)]
+        assert [row[at] for at in floats] == pytest.approx(close_to), f"{row} against {close_to}"
 
 
 def csv_records(text: str) -> list[list[str]]:
     """The records of a file according to Python's own CSV reader."""
     return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a `with` block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

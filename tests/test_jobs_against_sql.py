@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -39,6 +41,14 @@ STATEMENTS = {
     plans.catalog_price_upsert: plans_sql.UPSERTED_CATALOG,
     plans.client_summary_merge: plans_sql.MERGED_CLIENT_SUMMARY,
     plans.merge_duplicate_clients: plans_sql.MERGED_CLIENTS,
+    plans.staged_catalog_entries: plans_sql.STAGED_CATALOG_ENTRIES,
+    plans.sales_with_unseen_names: plans_sql.UNSEEN_NAMES,
+    plans.resolve_keys: plans_sql.KEYED_SALES,
+    plans.insert_ignore: plans_sql.OFFERED_SALES,
+    plans.load_stores: plans_sql.LOADED_STORES,
+    plans.load_sales_representatives: plans_sql.LOADED_REPRESENTATIVES,
+    plans.load_clients: plans_sql.LOADED_CLIENTS,
+    plans.upload_feed: plans_sql.UPLOADED_FEED,
     reports.get_customers: reports_sql.LAST_DAY_BUYERS,
     reports.get_customers_sort: reports_sql.RANKED_LATEST_BUYERS,
     reports.get_customers_sort_optim: reports_sql.RANKED_LATEST_PRICED_BUYERS,
@@ -53,6 +63,13 @@ STATEMENTS = {
     reports.product_buyers_at_store: reports_sql.PRODUCT_BUYERS,
     reports.ambiguous_latest_purchases: reports_sql.AMBIGUOUS_LAST_VISITS,
     reports.top_clients_per_store: reports_sql.TOP_CLIENTS,
+    reports.product_sales_at_store: reports_sql.PRODUCT_SALES_AT_STORE,
+    reports.sales_with_prices: reports_sql.SALES_WITH_PRICES,
+    reports.sales_with_client_totals: reports_sql.SALES_WITH_CLIENT_TOTALS,
+    reports.latest_sales_with_client_totals: reports_sql.LATEST_SALES_WITH_CLIENT_TOTALS,
+    reports.spend_ranking: reports_sql.SPEND_RANKING,
+    reports.last_visit_date: reports_sql.LAST_VISIT_DATES,
+    reports.last_day_sales: reports_sql.LAST_DAY_SALES,
     quality.check_columns: quality_sql.VIOLATION_COUNTS,
     quality.check_unique: quality_sql.REPEATED_IDS,
     quality.check_foreign_keys: quality_sql.BROKEN_REFERENCES,
@@ -64,6 +81,9 @@ STATEMENTS = {
     quality.staging_reconciliation: quality_sql.STAGING_STATUS,
     quality.legacy_load_losses: quality_sql.LEGACY_LOSSES,
     quality.price_paid_vs_catalog: quality_sql.PAID_AGAINST_CATALOG,
+    quality.padded_fields: quality_sql.PADDED_FIELDS,
+    quality.date_readings: quality_sql.DATE_READINGS,
+    quality.price_readings: quality_sql.PRICE_READINGS,
     analytics.revenue_rollup: analytics_sql.REVENUE_CUBE,
     analytics.daily_store_revenue: analytics_sql.DAILY_REVENUE,
     analytics.representative_ranking: analytics_sql.REPRESENTATIVE_RANKS,
@@ -88,12 +108,12 @@ ORDERED = {
     reports.get_customers_sort_ties,
     reports.get_customers_name_insensitive,
     reports.client_total_spent,
+    reports.spend_ranking,
 }
-
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+SNAPSHOTS = ("sample", "odd", "empty")
 
 
-def assert_matches_statement(spark, job, data_dir):
+def compare(spark, job, data_dir):
     columns, expected = run_sql(data_dir, STATEMENTS[job])
     result = job(spark, data_dir)
     assert result.columns == columns
@@ -104,6 +124,26 @@ def assert_matches_statement(spark, job, data_dir):
     return expected
 
 
-@each_job
-def test_on_the_sample(spark, sample_dir, job):
-    assert assert_matches_statement(spark, job, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, spread_spark, sample_dir, odd_dir, empty_dir):
+    """The selected comparisons, run side by side, since small jobs leave most cores idle."""
+    setups = {
+        "sample": (spark, sample_dir),
+        "odd": (spread_spark, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {}
+    for case in selected:
+        session, data_dir = setups[case["snapshot"]]
+        started[case["job"], case["snapshot"]] = pool.submit(compare, session, case["job"], data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_agrees_with_its_statement(comparisons, job, snapshot):
+    expected = comparisons[job, snapshot].result()
+    assert expected or snapshot == "empty"

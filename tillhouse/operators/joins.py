@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # The most rows of keys or numbers that are ever broadcast on request. All other joins are left
 # to Spark, which broadcasts a side only below its own size threshold.
 MAX_BROADCAST_ROWS = 200_000
+# Below this size, shuffling a table costs less than the extra jobs that would avoid it.
+MIN_BYTES_TO_NARROW = 256 << 20
 
 _KEY_HASH = "_key_hash"
 
@@ -31,18 +33,22 @@ def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
 
 
-def narrow_to(table: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
-    """Prepare a stored table for a join with a batch that has at most `n_keys` of the `keys`.
+def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Prepare a stored table for a join with a batch, whose `keys` should be cheap to count.
 
-    With a small batch, rows that cannot match are dropped during the scan, so the table is never
-    shuffled. With a large batch the table is returned whole.
+    If the table is large and the batch small, rows that cannot match are dropped during the scan,
+    so the table is never shuffled. In every other case the table is returned whole.
     """
-    if n_keys > MAX_BROADCAST_ROWS:
+    if _estimated_bytes(table) < MIN_BYTES_TO_NARROW or keys.count() > MAX_BROADCAST_ROWS:
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in the table. `rows` is read more than once and should be stored."""
-    present = narrow_to(table.select(*key), rows.select(*key), rows.count())
+    """Those of some stored rows whose key is not in the table."""
+    present = narrow_to(table, rows.select(*key))
     return rows.join(present, list(key), "left_anti").select(*rows.columns)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

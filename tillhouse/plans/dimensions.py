@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import NameMatching
 from tillhouse.operators.joins import lookup, narrow_to
 from tillhouse.operators.ordering import number_rows
-from tillhouse.schema import PRODUCTS, Dimension
+from tillhouse.schema import DIMENSIONS, PRODUCTS, Dimension
+from tillhouse.sources.tables import Tables
 
 _NAME_KEY = "_name_key"
 
@@ -52,21 +53,28 @@ def with_id(
     members: DataFrame,
     dimension: Dimension,
     matching: NameMatching = NameMatching.EXACT,
-    how: str = "inner",
 ) -> DataFrame:
-    """Add the id of each row's name. Should several members match it, the lowest id is taken."""
+    """Add the id of each row's name. Of several spellings that match it, the lowest id is taken."""
     key = [*dimension.scope, _NAME_KEY]
-    ids = _with_name_key(members, dimension, matching).groupBy(key)
-    ids = ids.agg(F.min(dimension.id).alias(dimension.id))
-    return lookup(_with_name_key(staged, dimension, matching), ids, key, how).drop(_NAME_KEY)
+    ids = _with_name_key(members, dimension, matching).select(*key, dimension.id)
+    if matching is not NameMatching.EXACT:
+        ids = ids.groupBy(key).agg(F.min(dimension.id).alias(dimension.id))
+    return lookup(_with_name_key(staged, dimension, matching), ids, key).drop(_NAME_KEY)
+
+
+def keyed_sales(staged: DataFrame, tables: Tables) -> DataFrame:
+    """Staged sales as fact rows. A sale is left out unless all four of its names are known."""
+    for dimension in DIMENSIONS:
+        staged = with_id(staged, tables.table(dimension.table), dimension)
+    return staged.select(tables.sales.columns)
 
 
 def members_named_in(
-    members: DataFrame, staged: DataFrame, n_staged: int, dimension: Dimension, matching: NameMatching
+    staged: DataFrame, members: DataFrame, dimension: Dimension, matching: NameMatching
 ) -> DataFrame:
     """Cut a large dimension down to the names of a small batch; see `narrow_to`."""
     names = _with_name_key(staged, dimension, matching).select(_NAME_KEY)
-    return narrow_to(_with_name_key(members, dimension, matching), names, n_staged).drop(_NAME_KEY)
+    return narrow_to(_with_name_key(members, dimension, matching), names).drop(_NAME_KEY)
 
 
 def _with_name_key(rows: DataFrame, dimension: Dimension, matching: NameMatching) -> DataFrame:

@@ -12,23 +12,24 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import api
 from tillhouse.functions.money import total_amount
 from tillhouse.functions.text import NameMatching
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import pricing
 from tillhouse.plans.clients import MERGED_CLIENTS, ClientSummary, merge_matching_clients
-from tillhouse.plans.dimensions import unseen_members, with_new_ids
+from tillhouse.plans.dimensions import keyed_sales, unseen_members, with_id, with_new_ids
 from tillhouse.plans.loading import Load, LoadSettings, load_pending, pending_load
-from tillhouse.plans.staging import BY_ROW_NO, repeated_rows, staging_of
-from tillhouse.plans.upload import upload_csv, upload_in_turn, upload_rows
+from tillhouse.plans.staging import BY_ROW_NO, repeated_rows, stage_rows
+from tillhouse.plans.upload import upload_in_turn, upload_rows
 from tillhouse.plans.validation import invalid_rows, valid_rows
-from tillhouse.reports.latest import run_report
 from tillhouse.reports.purchases import named_sales, priced_sales, sales_ledger
 from tillhouse.schema import (
     CLIENTS,
     DIMENSION_TABLES,
     NAME_DIMENSIONS,
     PRODUCTS,
+    REPRESENTATIVES,
     SALE_KEY,
     SALES,
     STAGING,
@@ -41,7 +42,7 @@ from tillhouse.sources import csv_files
 from tillhouse.sources.committed import publish
 from tillhouse.sources.folders import new_folder
 from tillhouse.sources.tables import Snapshot
-from tillhouse.sources.warehouse import working_copy
+from tillhouse.sources.warehouse import Warehouse, working_copy
 
 
 def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +76,12 @@ def stage_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to staging, record the invalid and repeated rows, and list the new ones."""
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data, STAGING)
-    with staging_of(warehouse, data.feed_rows, BY_ROW_NO) as firsts:
-        appended = firsts.join(data.staging, SALE_KEY, "left_anti")
-        publish(repeated_rows(data.feed_rows, appended), f"{warehouse.location}/repeated_rows")
+    repeats = repeated_rows(data.feed_rows, data.staging, BY_ROW_NO)
+    run_together(
+        spark,
+        lambda: stage_rows(warehouse, data.feed_rows, BY_ROW_NO),
+        lambda: publish(repeats, f"{warehouse.location}/repeated_rows"),
+    )
     return warehouse.staging.join(data.staging, SALE_KEY, "left_anti")
 
 
@@ -96,6 +100,42 @@ def price_override(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def staged_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different products and prices that staging offers for each known store."""
+    data = Snapshot(spark, data_dir)
+    staged = with_id(data.staging, data.stores, STORES)
+    return staged.select("store_id", "product_name", "price").distinct()
+
+
+def sales_with_unseen_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged sale's store, representative and client names that have no dimension row yet."""
+    data = Snapshot(spark, data_dir)
+
+    def unseen(dimension: Dimension) -> DataFrame:
+        sales = lookup(data.staging, data.table(dimension.table), [dimension.name], "left_anti")
+        table_name = F.lit(dimension.table).alias("table_name")
+        return sales.select(*SALE_KEY, table_name, F.col(dimension.name).alias("name"))
+
+    return reduce(DataFrame.union, map(unseen, NAME_DIMENSIONS))
+
+
+def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged sales whose names are all known, with ids in place of the names."""
+    data = Snapshot(spark, data_dir)
+    return keyed_sales(data.staging, data)
+
+
+def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer all keyed sales to the fact table, and say which were inserted and which ignored."""
+    data = Snapshot(spark, data_dir)
+    warehouse = working_copy(data, SALES)
+    offered = keyed_sales(data.staging, data)
+    warehouse.insert_new(SALES, offered, SALE_KEY)
+    before = data.sales.select(*SALE_KEY, F.lit("ignored").alias("action"))
+    stored = warehouse.sales.join(offered, SALE_KEY, "left_semi")
+    return stored.join(before, SALE_KEY, "left").fillna({"action": "inserted"})
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the unseen clients in staging get."""
     data = Snapshot(spark, data_dir)
@@ -107,6 +147,21 @@ def load_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_names(Snapshot(spark, data_dir), *NAME_DIMENSIONS)
 
 
+def load_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the unseen stores alone, and list all stores with their ids."""
+    return _load_names(Snapshot(spark, data_dir), STORES)
+
+
+def load_sales_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the unseen representatives alone, and list all representatives with their ids."""
+    return _load_names(Snapshot(spark, data_dir), REPRESENTATIVES)
+
+
+def load_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the unseen clients alone, and list all clients with their ids."""
+    return _load_names(Snapshot(spark, data_dir), CLIENTS)
+
+
 def _load_names(data: Snapshot, *dimensions: Dimension) -> DataFrame:
     warehouse = working_copy(data, *(dimension.table for dimension in dimensions))
     load = Load(warehouse, data.staging)
@@ -147,7 +202,13 @@ def upload_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all received files as one upload into an empty warehouse, and list its sales."""
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data)
-    upload_csv(warehouse, _unpacked_files(data), LoadSettings(data.price_overrides))
+    api.upload(spark, warehouse.database, _unpacked_files(data), LoadSettings(data.price_overrides))
+    return sales_ledger(warehouse.sales, warehouse)
+
+
+def upload_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw feed rows as one upload into an empty warehouse, and list its sales."""
+    warehouse = _warehouse_of_feed(Snapshot(spark, data_dir))
     return sales_ledger(warehouse.sales, warehouse)
 
 
@@ -189,10 +250,8 @@ def upload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, upload the feed, and run the sorted latest-purchase report on it."""
-    data = Snapshot(spark, data_dir)
-    warehouse = working_copy(data)
-    upload_rows(warehouse, data.feed_rows, LoadSettings(data.price_overrides), BY_ROW_NO)
-    return run_report(warehouse, "get_customers_sort")
+    warehouse = _warehouse_of_feed(Snapshot(spark, data_dir))
+    return api.query(spark, warehouse.database, "get_customers_sort")
 
 
 def upload_name_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,6 +343,12 @@ def merge_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.join(sales_after, "client_id", "left").fillna(0)
 
 
+def _warehouse_of_feed(data: Snapshot) -> Warehouse:
+    warehouse = working_copy(data)
+    upload_rows(warehouse, data.feed_rows, LoadSettings(data.price_overrides), BY_ROW_NO)
+    return warehouse
+
+
 def _unpacked_files(data: Snapshot) -> str:
     folder = new_folder(data.spark, "inbox")
     csv_files.unpack_archive(data.feed_files, folder)

@@ -110,7 +110,7 @@ class Load:
         members = self.warehouse.table(dimension.table)
         if dimension is not CLIENTS:
             return members
-        return members_named_in(members, self.staged, self.size, CLIENTS, self.settings.name_matching)
+        return members_named_in(self.staged, members, CLIENTS, self.settings.name_matching)
 
     def _tables_with_id(self, dimension: Dimension) -> list[DataFrame]:
         # An id whose dimension row is missing is still in use: a new member must not inherit it.

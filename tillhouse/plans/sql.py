@@ -82,6 +82,23 @@ JOIN dim_reps USING (sales_representative_name)
 
 NEW_SALES = f"{KEYED_SALES} ANTI JOIN fact_transactions USING (transaction_id)"
 
+OFFERED_SALES = f"""
+SELECT *, 'ignored' AS action
+FROM fact_transactions SEMI JOIN ({KEYED_SALES}) USING (transaction_id)
+UNION ALL SELECT *, 'inserted' FROM ({NEW_SALES})
+"""
+
+STAGED_CATALOG_ENTRIES = """
+SELECT DISTINCT store_id, product_name, price FROM staging_rows JOIN dim_stores USING (store_name)
+"""
+
+UNSEEN_NAMES = " UNION ALL ".join(
+    f"""
+    SELECT transaction_id, '{dimension.table}' AS table_name, {dimension.name} AS name
+    FROM staging_rows ANTI JOIN {dimension.table} USING ({dimension.name})"""
+    for dimension in (STORES, REPRESENTATIVES, CLIENTS)
+)
+
 INCREMENTAL_UPLOAD = f"""
 WITH {FEED},
 pending AS (

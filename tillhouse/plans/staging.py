@@ -6,13 +6,14 @@ Besides the seven feed fields, raw rows carry `upload_id`, the file they came in
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import strip_text
 from tillhouse.operators.grouping import first_per_key
+from tillhouse.operators.joins import narrow_to
 from tillhouse.plans.validation import invalid_rows, valid_rows
 from tillhouse.schema import FEED_FIELDS, RAW_FIELDS_SCHEMA, SALE_KEY, STAGING
 from tillhouse.session import run_together
@@ -40,10 +41,11 @@ def first_valid_rows(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return first_per_key(valid_rows(raw), SALE_KEY, arrival)
 
 
-def repeated_rows(raw: DataFrame, appended: DataFrame) -> DataFrame:
-    """The valid rows that lost their id to an earlier row, given the rows that were `appended`."""
-    identity = [*BY_UPLOAD, *SALE_KEY]
-    return valid_rows(raw).select(identity).exceptAll(appended.select(identity))
+def repeated_rows(raw: DataFrame, staging: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """The valid rows that staging skips, because it or an earlier row has their id."""
+    rows = valid_rows(raw).select(*BY_UPLOAD, *SALE_KEY)
+    new = first_per_key(rows, SALE_KEY, arrival).join(staging, SALE_KEY, "left_anti")
+    return rows.exceptAll(new.select(rows.columns))
 
 
 def quarantine(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
@@ -56,19 +58,22 @@ def quarantine(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
             warehouse.insert_new(table, stored, ["fingerprint"])
 
 
-@contextmanager
-def staging_of(
-    warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str] = BY_UPLOAD
-) -> Iterator[DataFrame]:
-    """Quarantine the invalid raw rows and stage the first valid row of each unseen id.
-
-    The `with` block then gets the first valid row of every id, staged now or before.
-    """
-    raw = raw.select(*BY_UPLOAD, *FEED_FIELDS)
-    with temporary_table(first_valid_rows(raw, arrival)) as firsts:
-        run_together(
-            warehouse.spark,
-            lambda: quarantine(warehouse, REJECTED_ROWS, invalid_rows(raw)),
-            lambda: warehouse.insert_new(STAGING, firsts, SALE_KEY),
-        )
-        yield firsts
+def quarantine_invalid(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Set the raw rows aside that cannot be loaded, each with its first fault."""
+    quarantine(warehouse, REJECTED_ROWS, invalid_rows(raw.select(*BY_UPLOAD, *FEED_FIELDS)))
+
+
+def stage_rows(warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str] = BY_UPLOAD) -> None:
+    """Stage the first valid row of each unseen id, and quarantine the invalid rows."""
+    staged = rows_with_ids_of(raw, warehouse.staging)
+    new = first_valid_rows(raw, arrival).join(staged, SALE_KEY, "left_anti")
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.append(STAGING, new),
+        lambda: quarantine_invalid(warehouse, raw),
+    )
+
+
+def rows_with_ids_of(raw: DataFrame, table: DataFrame) -> DataFrame:
+    """Cut a large table down to the transaction ids of a small batch; see `narrow_to`."""
+    return narrow_to(table, raw.select(strip_text("transaction_id").alias("transaction_id")))

@@ -6,11 +6,20 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.plans.loading import LoadSettings, load_pending, pending_load
-from tillhouse.plans.staging import BY_UPLOAD, REFUSED_FILES, quarantine, staging_of
-from tillhouse.schema import SALE_KEY
+from tillhouse.plans.loading import Load, LoadSettings, load_pending
+from tillhouse.plans.staging import (
+    BY_UPLOAD,
+    REFUSED_FILES,
+    first_valid_rows,
+    quarantine,
+    quarantine_invalid,
+    rows_with_ids_of,
+    stage_rows,
+)
+from tillhouse.schema import FEED_FIELDS, SALE_KEY, STAGING
+from tillhouse.session import run_together
 from tillhouse.sources.csv_files import data_records, refused_files, scan_csv
 from tillhouse.sources.folders import temporary_table
 from tillhouse.sources.warehouse import Warehouse
@@ -29,8 +38,8 @@ def upload_rows(
     arrival: Sequence[str] = BY_UPLOAD,
 ) -> int:
     """Load raw rows as one upload, together with whatever earlier uploads left pending."""
-    with staging_of(warehouse, raw, arrival):
-        return load_pending(warehouse, settings)
+    stage_rows(warehouse, raw, arrival)
+    return load_pending(warehouse, settings)
 
 
 def upload_in_turn(
@@ -40,13 +49,23 @@ def upload_in_turn(
 
     Only the transactions in `raw` are looked at, so a small batch shuffles no stored table.
     """
-    with staging_of(warehouse, raw) as firsts:
-        uploads = broadcast_if_small(firsts.select(*SALE_KEY, "upload_id"), firsts.count())
-        with (
-            temporary_table(warehouse.staging.join(uploads, SALE_KEY)) as staged,
-            pending_load(warehouse, staged, settings, turn=["upload_id"]) as load,
-        ):
-            return load.run()
+    sale = F.struct(*FEED_FIELDS)
+    staged = rows_with_ids_of(raw, warehouse.staging).select(*SALE_KEY, sale.alias("staged"))
+    loaded = rows_with_ids_of(raw, warehouse.sales).select(*SALE_KEY, F.lit(True).alias("loaded"))
+    tracked = (
+        first_valid_rows(raw, BY_UPLOAD)
+        .join(staged, SALE_KEY, "left")
+        .join(loaded, SALE_KEY, "left")
+        .withColumn("kept", F.coalesce("staged", sale))
+        .select("upload_id", "kept.*", F.isnull("staged").alias("is_new"), "loaded")
+    )
+    with temporary_table(tracked) as batch:
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.append(STAGING, batch.where("is_new")),
+            lambda: quarantine_invalid(warehouse, raw),
+        )
+        return Load(warehouse, batch.where(F.isnull("loaded")), settings, ["upload_id"]).run()
 
 
 @contextmanager

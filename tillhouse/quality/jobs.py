@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import parse_date, parse_price
 from tillhouse.plans import pricing
 from tillhouse.plans.validation import rule_violations
-from tillhouse.quality import audits, constraints, names
+from tillhouse.quality import audits, constraints, formats, names
 from tillhouse.schema import DIMENSIONS, Dimension
 from tillhouse.sources.committed import publish
 from tillhouse.sources.folders import new_folder
@@ -23,6 +24,21 @@ def check_columns(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return constraints.count_violations(stored)
 
 
+def padded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed field that has white space at an end, before and after stripping."""
+    return formats.padded_fields(Snapshot(spark, data_dir).feed_rows)
+
+
+def date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each different date text in the feed, how often it occurs and which day it is read as."""
+    return formats.readings(Snapshot(spark, data_dir).feed_rows, "transaction_date", parse_date)
+
+
+def price_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each different price text in the feed, how often it occurs and which price it is read as."""
+    return formats.readings(Snapshot(spark, data_dir).feed_rows, "price", parse_price)
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids that are repeated within the feed, or within one upload."""
     return constraints.repeated_transaction_ids(Snapshot(spark, data_dir).feed_rows)

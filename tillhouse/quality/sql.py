@@ -19,6 +19,24 @@ VIOLATION_COUNTS = f"WITH {FEED}" + " UNION ALL ".join(
     for column, rule, breach in _BREACHES
 )
 
+PADDED_FIELDS = f"WITH {FEED}" + " UNION ALL ".join(
+    f"""
+    SELECT row_no, '{field}' AS column_name, raw.{field} AS raw_value, {field} AS stripped_value
+    FROM stripped WHERE raw.{field} <> {field}"""
+    for field in FEED_FIELDS
+)
+
+DATE_READINGS = f"""
+WITH {FEED}
+SELECT raw.transaction_date AS raw_value, count(*) AS n_rows, typed_date AS transaction_date
+FROM checked GROUP BY ALL
+"""
+
+PRICE_READINGS = f"""
+WITH {FEED}
+SELECT raw.price AS raw_value, count(*) AS n_rows, typed_price AS price FROM checked GROUP BY ALL
+"""
+
 REPEATED_IDS = f"""
 WITH {FEED}
 SELECT if(grouping(s.upload_id) = 1, 'feed', 'upload') AS scope, min(s.upload_id) AS upload_id,

@@ -5,11 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.money import to_amount
+from tillhouse.operators.ordering import number_rows
 from tillhouse.reports import history, latest, purchases
 from tillhouse.reports.latest import DEFAULT_PRODUCT, DEFAULT_STORE, run_report
 from tillhouse.reports.purchases import priced_sales
 from tillhouse.reports.requests import answer_requests, refused_requests
+from tillhouse.schema import PRICE_TYPE
 from tillhouse.sources.committed import publish
 from tillhouse.sources.folders import new_folder
 from tillhouse.sources.tables import Snapshot
@@ -71,6 +75,51 @@ def report_all_pairs(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.drop("store_id")
 
 
+def product_sales_at_store(
+    spark: SparkSession, data_dir: str, store: str = DEFAULT_STORE, product: str = DEFAULT_PRODUCT
+) -> DataFrame:
+    """Every sale of a product at a store."""
+    data = Snapshot(spark, data_dir)
+    priced = priced_sales(latest.sales_at(data, store), data.products)
+    wanted = priced.where(F.col("product_name") == product)
+    return wanted.select("transaction_id", "transaction_date", "client_id")
+
+
+def sales_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale of a known product with that product's name and catalog price."""
+    data = Snapshot(spark, data_dir)
+    price = to_amount(F.col("cents")).cast(PRICE_TYPE).alias("catalog_price")
+    return priced_sales(data.sales, data.products).select(*data.sales.columns, "product_name", price)
+
+
+def sales_with_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every priced sale beside all that its client has spent."""
+    return purchases.with_client_total(sales_with_prices(spark, data_dir), Snapshot(spark, data_dir))
+
+
+def latest_sales_with_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's latest sale at each store beside all that the client has spent."""
+    data = Snapshot(spark, data_dir)
+    return purchases.with_client_total(purchases.latest_sales(data.sales), data)
+
+
+def spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clients in order of spend, with their `position` in the whole chain."""
+    data = Snapshot(spark, data_dir)
+    totals = purchases.client_totals(data.sales, data.products)
+    return number_rows(totals, [F.desc("total_spent"), "client_id"], "position")
+
+
+def last_visit_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each client last bought anything at each store."""
+    return purchases.last_visits(Snapshot(spark, data_dir).sales)
+
+
+def last_day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale that a client made on their last day at a store."""
+    return purchases.last_day_sales(Snapshot(spark, data_dir).sales)
+
+
 def client_total_spent(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each client has spent in all, highest first. An unknown client has no name."""
     data = Snapshot(spark, data_dir)

@@ -63,6 +63,12 @@ def client_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     return by_client.agg(F.count("*").alias("n_sales"), total_amount("cents").alias("total_spent"))
 
 
+def with_client_total(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add each row's client's `total_spent`, leaving out clients without a priced sale."""
+    totals = client_totals(tables.sales, tables.products)
+    return lookup(rows, totals, ["client_id"]).select(*rows.columns, "total_spent")
+
+
 def by_spend(rows: DataFrame, *further: str) -> DataFrame:
     """Rows with the highest `total_spent` first, then by client and any further columns."""
     return rows.orderBy(F.desc("total_spent"), "client_id", *further)
@@ -73,6 +79,11 @@ def last_visits(sales: DataFrame) -> DataFrame:
     return sales.groupBy(CLIENT_AT_STORE).agg(F.max("transaction_date").alias("transaction_date"))
 
 
+def last_day_sales(sales: DataFrame) -> DataFrame:
+    """Every sale of each client's last visit to each store."""
+    return lookup(sales, last_visits(sales), VISIT).select(sales.columns)
+
+
 def latest_sales(sales: DataFrame) -> DataFrame:
     """The single latest sale of each client at each store."""
     needed = sales.select(*CLIENT_AT_STORE, *RECENCY, "product_id")
@@ -81,8 +92,7 @@ def latest_sales(sales: DataFrame) -> DataFrame:
 
 def last_visit_details(sales: DataFrame) -> DataFrame:
     """Each client's `last_date` at each store, its latest sale and its number of sales."""
-    last_day = lookup(sales, last_visits(sales), VISIT)
-    visits = last_day.groupBy(VISIT).agg(
+    visits = last_day_sales(sales).groupBy(VISIT).agg(
         F.max(F.struct("transaction_id", "product_id")).alias("latest"),
         F.count("*").alias("n_last_day"),
     )

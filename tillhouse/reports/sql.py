@@ -77,6 +77,40 @@ QUALIFY row_number() OVER (PARTITION BY person_id, {folded("store_name")} {LATES
 ORDER BY total_spent DESC, person_id
 """
 
+PRODUCT_SALES_AT_STORE = f"""
+WITH {PRICED}
+SELECT transaction_id, transaction_date, client_id FROM priced JOIN dim_stores USING (store_id)
+WHERE store_name = 'King St' AND product_name = 'cappuccino'
+"""
+
+SALES_WITH_PRICES = """
+SELECT f.*, product_name, price AS catalog_price
+FROM fact_transactions f JOIN dim_products USING (product_id)
+"""
+
+SALES_WITH_CLIENT_TOTALS = f"""
+SELECT *, (sum(catalog_price) OVER (PARTITION BY client_id))::decimal(20, 2) AS total_spent
+FROM ({SALES_WITH_PRICES})
+"""
+
+LATEST_SALES_WITH_CLIENT_TOTALS = f"""
+WITH {TOTALS}
+SELECT client_id, store_id, transaction_date, transaction_id, product_id, total_spent
+FROM fact_transactions JOIN totals USING (client_id)
+QUALIFY row_number() OVER ({_PAIR} {LATEST_FIRST}) = 1
+"""
+
+SPEND_RANKING = f"""
+WITH {TOTALS}
+SELECT *, row_number() OVER (ORDER BY total_spent DESC, client_id) AS position
+FROM totals ORDER BY position
+"""
+
+LAST_VISIT_DATES = """
+SELECT client_id, store_id, max(transaction_date) AS transaction_date
+FROM fact_transactions GROUP BY client_id, store_id
+"""
+
 CLIENT_TOTALS = f"""
 WITH {TOTALS}
 SELECT client_id, client_name, n_sales, total_spent

@@ -132,7 +132,7 @@ class KeyedTable(_BatchedTable):
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in a batch, which is read more than once."""
         keys = batch.select(*self.key)
-        stored = narrow_to(self.read(), keys, batch.count())
+        stored = narrow_to(self.read(), keys)
         return stored.join(keys.distinct(), list(self.key), "left_semi")
 
     def read(self) -> DataFrame:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.plans.loading import LoadSettings
 from tillhouse.plans.upload import received_rows, upload_in_turn
 from tillhouse.reports.purchases import sales_ledger
+from tillhouse.session import temporary_settings
 from tillhouse.sources.csv_files import scan_csv
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.base import StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class UploadStream(StreamJob):
@@ -31,17 +33,25 @@ class UploadStream(StreamJob):
         self.warehouse = warehouse
         self.inbox = inbox
         self.settings = settings
+        self._cores = self.spark.sparkContext.defaultParallelism
 
     def new_files(self) -> DataFrame:
         """The stream to start this job with."""
         files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(self.inbox)
         return files.select(F.col("_metadata.file_path").alias("file"))
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # By default Spark spends a task on listing each new file. A query keeps the settings that
+        # it was started with.
+        with temporary_settings(self.spark, {_LISTING_TASKS: str(self._cores)}):
+            return super().start(stream, every)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda files, _: self.process(files))
 
     def process(self, files: DataFrame) -> None:
         """Upload the listed files."""
+        files = files.coalesce(self._cores)
         n_files, first, last = files.agg(F.count("*"), F.min("file"), F.max("file")).first()
         if not n_files:
             return
