@@ -64,6 +64,12 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three snapshots in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""

@@ -5,8 +5,11 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.schema import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
+from tillhouse.schema import FEED_FIELDS, INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 
 SCHEMAS = WAREHOUSE_SCHEMAS | INPUT_SCHEMAS
 
@@ -74,3 +77,48 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 def csv_records(text: str) -> list[list[str]]:
     """The records of a file according to Python's own CSV reader."""
     return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+
+
+def archived_files(data_dir: str) -> list[tuple]:
+    return sql_rows(data_dir, "SELECT file_id, csv_text FROM feed_files ORDER BY file_id")
+
+
+def expected_records(files: Iterable[tuple]) -> Iterator[tuple]:
+    """The file id, number and seven fields of each record of the files that have all seven."""
+    for file_id, text in files:
+        header, *records = csv_records(text) or [[]]
+        places = {name: at for at, name in enumerate(header)}
+        if set(FEED_FIELDS) <= set(places):
+            for number, record in enumerate(records, start=1):
+                fields = dict(enumerate(record))
+                yield file_id, number, *(fields.get(places[name]) or None for name in FEED_FIELDS)
+
+
+def files_as_feed(data_dir: str, folder: Path) -> str:
+    """Write a snapshot whose feed rows are the records of another's received files."""
+    records = enumerate(expected_records(archived_files(data_dir)))
+    return write_snapshot(
+        folder,
+        feed_rows=[(at, file_id, datetime.min, *fields) for at, (file_id, _, *fields) in records],
+        price_overrides=sql_rows(data_dir, "FROM price_overrides"),
+    )
+
+
+class Stop(Exception):
+    """A failure that a test provokes."""
+
+
+@contextmanager
+def stop_before(
+    owner: type, method: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
+    """Make those calls of a method fail whose arguments satisfy `when`."""
+    original = getattr(owner, method)
+
+    def guarded(*arguments):
+        if when(*arguments):
+            raise Stop
+        return original(*arguments)
+
+    with mock.patch.object(owner, method, guarded):
+        yield

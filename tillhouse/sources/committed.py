@@ -68,6 +68,14 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that were last published at `path`."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(folder)
+
+
 @dataclass(frozen=True)
 class _BatchedTable:
     """A table that takes batches with rising numbers, and each of them only once."""

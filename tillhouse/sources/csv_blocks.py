@@ -1,0 +1,87 @@
+"""Cutting long CSV files into records in parallel, although quoted fields may hold line breaks.
+
+Spark reads a long text file in blocks. Whether a block starts inside a quoted field depends on all
+blocks before it, so each block is first read both ways, and one summary row per block then settles
+which way is true. No window is wider than a block's lines or a file's blocks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillhouse.functions.csv_text import ends_inside_quotes, first_record
+
+_BLOCK = ["file", "block"]
+
+
+def assemble_records(text: DataFrame) -> DataFrame:
+    """The `file`, `record_no` from 0 and text of each `record`, from a text source split at LF."""
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+    line = F.col("line")
+    in_block = Window.partitionBy(_BLOCK).orderBy("line_no")
+    reopened = F.concat(F.lit('"'), line)
+    lines = _follow_quotes(lines, in_block, ends_inside_quotes(line), ends_inside_quotes(reopened))
+
+    starts = F.when(F.col("quoted"), _starts_record("inside")).otherwise(_starts_record("outside"))
+    line_end = F.col("bytes_before") + F.sum(F.octet_length(line) + 1).over(in_block)
+    line_break = F.when(line_end <= F.col("file_size"), "\n").otherwise("")
+    numbered = lines.join(_settle_blocks(lines), _BLOCK).withColumns(
+        {
+            "record_no": F.col("records_before") + F.count_if(starts).over(in_block) - 1,
+            "line": F.concat(line, line_break),
+        }
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
+    records = numbered.groupBy("file", F.greatest("record_no", F.lit(0)).alias("record_no"))
+    return records.agg(first_record(F.array_join(in_order, "")).alias("record"))
+
+
+def _starts_record(way: str) -> Column:
+    return ~F.col("before")[way] & ~F.col("line").isin("", "\r")
+
+
+def _settle_blocks(lines: DataFrame) -> DataFrame:
+    """For each block, whether it starts `quoted`, and the `records_before` and `bytes_before` it."""
+    blocks = lines.groupBy(_BLOCK).agg(
+        F.max_by("after", "line_no").alias("end"),
+        F.count_if(_starts_record("outside")).alias("records_outside"),
+        F.count_if(_starts_record("inside")).alias("records_inside"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    quoted = F.col("before.outside")
+    n_records = F.when(quoted, F.col("records_inside")).otherwise(F.col("records_outside"))
+    return _follow_quotes(blocks, in_file, F.col("end.outside"), F.col("end.inside")).select(
+        *_BLOCK,
+        quoted.alias("quoted"),
+        (F.sum(n_records).over(in_file) - n_records).alias("records_before"),
+        (F.sum("bytes").over(in_file) - F.col("bytes")).alias("bytes_before"),
+    )
+
+
+def _follow_quotes(steps: DataFrame, run: WindowSpec, outside: Column, inside: Column) -> DataFrame:
+    """Add whether a quoted field is open `before` and `after` each step of a run.
+
+    A step is a piece of text; `outside` and `inside` say whether it leaves a field open when it
+    is entered outside or inside one. Both results are structs with the same two cases for the
+    start of the run. A step either keeps the state, flips it or sets it, so the state is the
+    parity of the flips since it was last set.
+    """
+    marked = steps.withColumns({"opens": outside.cast("int"), "stays_open": inside.cast("int")})
+    marked = marked.withColumn("flips", F.sum("opens").over(run))
+    sets_state = F.col("opens") == F.col("stays_open")
+    settled = F.max(F.when(sets_state, F.col("flips") - F.col("opens"))).over(run)
+    after = F.struct(
+        ((F.col("flips") - F.coalesce(settled, F.lit(0))) % 2 == 1).alias("outside"),
+        ((F.col("flips") - F.coalesce(settled, F.lit(-1))) % 2 == 1).alias("inside"),
+    )
+    at_start = F.struct(F.lit(False).alias("outside"), F.lit(True).alias("inside"))
+    before = F.coalesce(F.lag("after").over(run), at_start)
+    return marked.select(*steps.columns, after.alias("after")).withColumn("before", before)

@@ -8,21 +8,24 @@ lines, which many tasks read at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import FEED_FIELDS, STAGING, WAREHOUSE_SCHEMAS
-from tillhouse.sources.folders import make_folder
+from tillhouse.sources.csv_blocks import assemble_records
+from tillhouse.sources.folders import checkpointed, full_uri, make_folder
 
 MAX_WHOLE_FILE_BYTES = 16 << 20
 _BYTES_PER_TASK = 64 << 20
 _RECORDS_PER_EXPORT_FILE = 1_000_000
+_LAYOUT = ("file", "positions", "missing_columns")
 
 _EXPORT_FORMAT = {
     "header": True,
@@ -61,16 +64,10 @@ def scan_csv(
     file = F.col("_metadata.file_path").alias("file")
     short = files.where(wanted & (size <= max_whole_bytes))
     texts = short.select(file, F.col("content").cast("string").alias("text"))
-    records = _records_of_texts(texts.coalesce(max(cores, (short_bytes or 0) // _BYTES_PER_TASK)))
+    records = _short_file_records(texts.coalesce(max(cores, (short_bytes or 0) // _BYTES_PER_TASK)))
     if n_long:
-        long = spark.read.text(path, lineSep="\n").where(wanted & (size > max_whole_bytes))
-        lines = long.select(
-            file,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-        records = records.unionByName(_records_of_lines(lines))
+        lines = spark.read.text(path, lineSep="\n").where(wanted & (size > max_whole_bytes))
+        records = records.unionByName(_long_file_records(lines))
     return _bind_fields(records)
 
 
@@ -96,79 +93,16 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     )
 
 
-def _records_of_texts(texts: DataFrame) -> DataFrame:
-    records = F.posexplode(csv_text.split_records("text")).alias("record_no", "record")
+def _short_file_records(texts: DataFrame) -> DataFrame:
     files = _with_layout(texts, csv_text.first_record("text"))
-    return files.select("file", "positions", "missing_columns", records)
+    records = F.posexplode_outer(csv_text.split_records("text")).alias("record_no", "record")
+    return files.select(*_LAYOUT, records).fillna({"record_no": 0})
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put lines back together into records, and number these within their file.
-
-    Whether a block of a file starts inside a quoted field depends on all blocks before it. So
-    each block is first read both ways, and one summary row per block settles which way is true.
-    """
-    line = F.col("line")
-    both_ways = _follow_quotes(
-        lines,
-        ["file", "block"],
-        "line_no",
-        outside=csv_text.ends_inside_quotes(line),
-        inside=csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)),
-    )
-    starts_record = {
-        way: ~F.col(f"before.{way}") & ~line.isin("", "\r") for way in ("outside", "inside")
-    }
-    counted = both_ways.groupBy("file", "block").agg(
-        F.max_by("after", "line_no").alias("end"),
-        *(F.count_if(starts).alias(f"records_{way}") for way, starts in starts_record.items()),
-    )
-    blocks = _follow_quotes(counted, ["file"], "block", F.col("end.outside"), F.col("end.inside"))
-    quoted = F.col("before.outside")
-    n_records = F.when(quoted, F.col("records_inside")).otherwise(F.col("records_outside"))
-    records_so_far = F.sum(n_records).over(Window.partitionBy("file").orderBy("block"))
-    blocks = blocks.select(
-        "file", "block", quoted.alias("quoted"), (records_so_far - n_records).alias("earlier")
-    )
-
-    starts = F.when(F.col("quoted"), starts_record["inside"]).otherwise(starts_record["outside"])
-    started = F.count_if(starts).over(Window.partitionBy("file", "block").orderBy("line_no"))
-    numbered = both_ways.join(blocks, ["file", "block"]).withColumn(
-        "record_no", F.col("earlier") + started - 1
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    records = numbered.groupBy("file", "record_no").agg(
-        csv_text.first_record(F.concat(F.array_join(in_order["line"], "\n"), F.lit("\n"))).alias(
-            "record"
-        )
-    )
+def _long_file_records(lines: DataFrame) -> DataFrame:
+    records = checkpointed(assemble_records(lines))
     headers = _with_layout(records.where(F.col("record_no") == 0), F.col("record"))
-    layouts = headers.select("file", "positions", "missing_columns")
-    return lookup(records.where(F.col("record_no") >= 0), layouts, ["file"])
-
-
-def _follow_quotes(
-    steps: DataFrame, run: Sequence[str], order: str, outside: Column, inside: Column
-) -> DataFrame:
-    """Add whether a quoted field is open `before` and `after` each step of a run.
-
-    A step is a piece of text; `outside` and `inside` say whether it leaves a field open when it
-    is entered outside or inside one. Both results are structs with the same two cases for the
-    start of the run. A step either keeps the state, flips it or sets it, so the state is the
-    parity of the flips since it was last set.
-    """
-    so_far = Window.partitionBy(*run).orderBy(order)
-    marked = steps.withColumns({"opens": outside.cast("int"), "stays_open": inside.cast("int")})
-    marked = marked.withColumn("flips", F.sum("opens").over(so_far))
-    sets_state = F.col("opens") == F.col("stays_open")
-    settled = F.max(F.when(sets_state, F.col("flips") - F.col("opens"))).over(so_far)
-    after = F.struct(
-        ((F.col("flips") - F.coalesce(settled, F.lit(0))) % 2 == 1).alias("outside"),
-        ((F.col("flips") - F.coalesce(settled, F.lit(-1))) % 2 == 1).alias("inside"),
-    )
-    at_start = F.struct(F.lit(False).alias("outside"), F.lit(True).alias("inside"))
-    before = F.coalesce(F.lag("after").over(so_far), at_start)
-    return marked.select(*steps.columns, after.alias("after")).withColumn("before", before)
+    return lookup(records, headers.select(*_LAYOUT), ["file"])
 
 
 def _bind_fields(records: DataFrame) -> DataFrame:
@@ -195,13 +129,13 @@ def read_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write each `csv_text` of a table of received files into the folder at a URI.
+    """Write each `csv_text` of a table of received files into a folder.
 
     Executors write the files, byte for byte, under names that sort like the `file_id`. A file
     gets its name only when it is complete, and a retried task writes the same file again.
     """
     make_folder(archive.sparkSession, folder)
-    target = folder.replace("s3a://", "s3://", 1)
+    target = quote(full_uri(archive.sparkSession, folder), safe=":/@").replace("s3a:", "s3:", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = fs.FileSystem.from_uri(target)

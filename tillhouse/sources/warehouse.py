@@ -6,6 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ class Warehouse(Tables):
     def location(self) -> str:
         """The folder that holds a folder for each table."""
         details = self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect()
-        return dict(details)["Location"]
+        return unquote(dict(details)["Location"])
 
     def table(self, name: str) -> DataFrame:
         """The table as it is now, including what other sessions have appended."""
