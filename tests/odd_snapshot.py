@@ -71,10 +71,11 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
 
     start = datetime(2024, 2, 5, 23)
     feed = [
-        (3 * at, chance.randrange(6), start + timedelta(hours=at), *raw_fields()) for at in range(700)
+        (3 * at, chance.randrange(6), start + timedelta(hours=at), *raw_fields())
+        for at in range(700)
     ]
     texts = ["", "\n", *(csv_file() for _ in range(16))]
-    reports = [None, "get_customers_sort", "get_customers_sort_optim", "get_customers_sort_ties", ""]
+    reports = [None, *(f"get_customers_sort{form}" for form in ("", "_optim", "_ties")), ""]
     return write_snapshot(
         folder,
         dim_stores=enumerate(STORES[:-1]),

@@ -26,7 +26,8 @@ SCHEMAS = WAREHOUSE_SCHEMAS | INPUT_SCHEMAS
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -31,7 +31,8 @@ def test_frequent_baskets(spark, data_dir):
                 yield from grow((*items, item), both)
 
     expected = [row for row in grow((), set(range(len(baskets)))) if row[1] > 1]
-    found = [(tuple(names), *rest) for names, *rest in jobs.frequent_baskets(spark, data_dir).collect()]
+    rows = jobs.frequent_baskets(spark, data_dir).collect()
+    found = [(tuple(names), *rest) for names, *rest in rows]
     assert sorted(found) == expected
 
 
@@ -76,19 +77,22 @@ def test_distinct_clients(spark, data_dir):
 def test_spend_percentiles(spark, data_dir):
     statement = f"""WITH {PRICED}
         SELECT store_id, list(spend ORDER BY spend)
-        FROM (SELECT store_id, client_id, sum(price) AS spend FROM priced GROUP BY ALL) GROUP BY ALL"""
+        FROM (SELECT store_id, client_id, sum(price) AS spend FROM priced GROUP BY ALL)
+        GROUP BY ALL"""
     spends = dict(sql_rows(data_dir, statement))
     found = rows_of(jobs.approx_spend_quantiles(spark, data_dir))
     assert len(found) == 5 * len(spends)
     for store, percentile, n, spend in found:
         assert n == len(spends[store])
-        places = range(bisect_left(spends[store], spend) + 1, bisect_right(spends[store], spend) + 1)
+        in_order = spends[store]
+        places = range(bisect_left(in_order, spend) + 1, bisect_right(in_order, spend) + 1)
         assert any(abs(place - n * percentile / 100) <= 1 + n / 200 for place in places)
 
 
 def test_heavy_hitters(spark, data_dir):
     statement = """SELECT (name, value), count(*)
-        FROM (UNPIVOT fact_transactions ON product_id, store_id, client_id, sales_repr_id) GROUP BY ALL"""
+        FROM (UNPIVOT fact_transactions ON product_id, store_id, client_id, sales_repr_id)
+        GROUP BY ALL"""
     exact = dict(sql_rows(data_dir, statement))
     total = sum(exact.values()) / 4
     found = {row[:2]: row[2] for row in rows_of(jobs.approx_heavy_hitters(spark, data_dir))}

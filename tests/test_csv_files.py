@@ -48,7 +48,8 @@ def test_any_text_is_read_alike_whole_and_in_blocks(spark, tmp_path, max_whole_b
 def test_a_long_field_does_not_exhaust_the_stack(spark, tmp_path):
     (tmp_path / "long.csv").write_text(f'{HEADER}\n"' + '""x,\n' * 200_000 + '"')
     scan = csv_files.scan_csv(spark, str(tmp_path / "long.csv"))
-    assert [row.transaction_id for row in csv_files.data_records(scan).collect()] == ['"x,\n' * 200_000]
+    (record,) = csv_files.data_records(scan).collect()
+    assert record.transaction_id == '"x,\n' * 200_000
 
 
 def test_scan_of_the_received_files(spark, data_dir):

@@ -132,12 +132,14 @@ def comparisons(request, spark, spread_spark, sample_dir, odd_dir, empty_dir):
         "odd": (spread_spark, odd_dir),
         "empty": (spark, empty_dir),
     }
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    items = request.session.items
+    selected = (item.callspec.params for item in items if item.module is request.module)
     pool = ThreadPoolExecutor(max_workers=4)
     started = {}
     for case in selected:
         session, data_dir = setups[case["snapshot"]]
-        started[case["job"], case["snapshot"]] = pool.submit(compare, session, case["job"], data_dir)
+        job = case["job"]
+        started[job, case["snapshot"]] = pool.submit(compare, session, job, data_dir)
     yield started
     pool.shutdown(cancel_futures=True)
 

@@ -38,13 +38,15 @@ def area_under_roc(scores: pd.Series, truth: pd.Series) -> float:
 def per_client(data_dir, columns, table="priced"):
     return sql_rows(
         data_dir,
-        f"WITH {PRICED} SELECT client_id, {columns} FROM {table} GROUP BY 1 HAVING bool_or({TRAINING})",
+        f"""WITH {PRICED}
+        SELECT client_id, {columns} FROM {table} GROUP BY 1 HAVING bool_or({TRAINING})""",
     )
 
 
 def test_next_product(spark, sample_dir):
     rows = jobs.next_product_prediction(spark, sample_dir).collect()
-    actual = f"first(product_name ORDER BY transaction_date, transaction_id) FILTER (NOT {TRAINING})"
+    actual = f"""first(product_name ORDER BY transaction_date, transaction_id)
+        FILTER (NOT {TRAINING})"""
     assert sorted(row[::2] for row in rows) == sorted(per_client(sample_dir, actual))
     hits = sum(row.predicted_product == row.actual_product for row in rows)
     assert hits >= 2 * sum(row.actual_product == "cappuccino" for row in rows)
@@ -106,7 +108,8 @@ def test_demand_forecast(spark, sample_dir):
 def test_taste_segments(spark, sample_dir, tmp_path):
     result = jobs.client_taste_segments(spark, sample_dir, str(tmp_path))
     segment = result.toPandas().set_index("client_id").sort_index().segment
-    sales = pd.DataFrame(sql_rows(sample_dir, f"WITH {PRICED} SELECT client_id, product_name FROM priced"))
+    statement = f"WITH {PRICED} SELECT client_id, product_name FROM priced"
+    sales = pd.DataFrame(sql_rows(sample_dir, statement))
     counts = pd.crosstab(sales[0], sales[1])
     mixes = counts.div(counts.sum(axis=1), axis="index")[counts.sum(axis=1) >= 5]
     assert list(segment.index) == list(mixes.index) and set(segment) == set(range(6))
@@ -124,7 +127,7 @@ def test_planted_price_faults_score_highest(spark, sample_dir):
     # The faults are made up for the test and planted in one sale out of fifty.
     factors = {"given_away": "0", "wrong_sign": "-1", "misplaced_point": "10", "discount": "0.5"}
     chance = random.Random(5)
-    sales = [list(row) for row in sql_rows(sample_dir, "FROM staging_rows WHERE price BETWEEN 1 AND 99")]
+    sales = list(map(list, sql_rows(sample_dir, "FROM staging_rows WHERE price BETWEEN 1 AND 99")))
     planted = {}
     for sale in chance.sample(sales, len(sales) // 50):
         planted[sale[0]] = chance.choice(list(factors))
@@ -151,7 +154,9 @@ def test_two_clients_booked_on_one_row_are_told_apart(spark, sample_dir, tmp_pat
     sales = sql_rows(sample_dir, "FROM fact_transactions")
     data_dir = write_snapshot(
         tmp_path,
-        fact_transactions=[(*sale[:4], shared_row.get(sale[4], sale[4]), sale[5]) for sale in sales],
+        fact_transactions=[
+            (*sale, shared_row.get(client, client), seller) for *sale, client, seller in sales
+        ],
         dim_clients=sql_rows(sample_dir, "FROM dim_clients"),
         dim_products=sql_rows(sample_dir, "FROM dim_products"),
     )
@@ -170,7 +175,9 @@ def test_later_sales_change_no_forecast(spread_spark, odd_dir, tmp_path, job):
     cutoff, outcome = FORECASTS[job]
     until_cutoff = write_snapshot(
         tmp_path,
-        fact_transactions=sql_rows(odd_dir, f"FROM fact_transactions WHERE transaction_date < '{cutoff}'"),
+        fact_transactions=sql_rows(
+            odd_dir, f"FROM fact_transactions WHERE transaction_date < '{cutoff}'"
+        ),
         dim_products=sql_rows(odd_dir, "FROM dim_products"),
     )
     expected = job(spread_spark, until_cutoff).drop(outcome).collect()

@@ -65,17 +65,19 @@ def test_running_maximum_carries_across_ranges(spread_spark, skewed):
 
 
 def test_choices_per_key(spark):
-    values = [("a", 2, 7), ("a", 1, 9), ("a", 1, 9), ("a", 3, 7), ("b", 1, 5), (None, 1, 1), (None, 1, 1)]
+    values = [("a", 2, 7), ("a", 1, 9), ("a", 1, 9), ("a", 3, 7), ("b", 1, 5), *[(None, 1, 1)] * 2]
     rows = frame(spark, SKEWED_SCHEMA, values)
-    assert_same_rows(first_per_key(rows, ["group"], ["step"]), [("a", 1, 9), ("b", 1, 5), (None, 1, 1)])
+    firsts = first_per_key(rows, ["group"], ["step"])
+    assert_same_rows(firsts, [("a", 1, 9), ("b", 1, 5), (None, 1, 1)])
     assert_same_rows(repeated_keys(rows, ["group", "step"]), [("a", 1, 2)])
     assert_same_rows(
-        most_frequent(rows.dropna(), ["group"], "value"), [("a", 7, 2, 4, True), ("b", 5, 1, 1, False)]
+        most_frequent(rows.dropna(), ["group"], "value"),
+        [("a", 7, 2, 4, True), ("b", 5, 1, 1, False)],
     )
 
 
 @pytest.mark.parametrize(("max_broadcast_rows", "rows_left"), [(10, 5), (9, 100)])
-def test_a_table_is_narrowed_only_by_a_small_batch(spark, monkeypatch, max_broadcast_rows, rows_left):
+def test_only_a_small_batch_narrows_a_table(spark, monkeypatch, max_broadcast_rows, rows_left):
     monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     table, batch = spark.range(100), spark.range(95, 105)

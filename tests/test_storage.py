@@ -65,7 +65,8 @@ def test_publishing_again_replaces_the_table(spark, odd_dir, tmp_path):
 def test_one_store_of_the_stored_report_is_read_alone(spark, odd_dir, tmp_path):
     report = report_all_pairs(spark, odd_dir, str(tmp_path))
     (folder,) = tmp_path.glob("*/store_id=0")
-    assert_same_rows(spark.read.parquet(str(folder)), report.where("store_name = 'King St'").collect())
+    expected = report.where("store_name = 'King St'").collect()
+    assert_same_rows(spark.read.parquet(str(folder)), expected)
 
 
 def test_a_batch_is_appended_once(spark, tmp_path):
@@ -83,7 +84,8 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), STORES, ["store_id"], max_changes=2)
     expected = {}
     for batch in range(6):
-        change = {key: [(key, f"{batch}.{copy}") for copy in range(2 - batch % 2)] for key in (batch, 9)}
+        copies = range(2 - batch % 2)
+        change = {key: [(key, f"{batch}.{copy}") for copy in copies] for key in (batch, 9)}
         table.upsert(frame(spark, STORES, sum(change.values(), [])), batch)
         table.upsert(frame(spark, STORES, [(9, "retried")]), batch)
         expected |= change

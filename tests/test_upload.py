@@ -17,10 +17,10 @@ from tillhouse.plans.clients import ClientSummary, merge_matching_clients
 from tillhouse.plans.pricing import upsert_catalog_prices
 from tillhouse.quality.constraints import broken_references
 from tillhouse.reports.purchases import priced_sales, sales_ledger
-from tillhouse.schema import FEED_FIELDS, INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
+from tillhouse.schema import FEED_FIELDS, INPUT_SCHEMAS, SALES, WAREHOUSE_SCHEMAS
 from tillhouse.sources.warehouse import Warehouse, working_copy
 
-SALES = """
+RECORDS = """
 m1,2025-03-03,mocha,5.00,Mill Rd,Ida,Gus
 m2,2025-03-03,ristretto,3.00,Mill Rd,Ida,Mia
 m3,2025-03-04,mocha,5.00,Mill Rd,Ida,Ana
@@ -43,7 +43,8 @@ def sales_file(folder, name, records):
 
 
 def upload(warehouse, path, **settings):
-    return tillhouse.upload(warehouse.spark, warehouse.database, path, tillhouse.LoadSettings(**settings))
+    load_settings = tillhouse.LoadSettings(**settings)
+    return tillhouse.upload(warehouse.spark, warehouse.database, path, load_settings)
 
 
 def contents(warehouse):
@@ -53,10 +54,10 @@ def contents(warehouse):
 
 @pytest.fixture(scope="module")
 def ask(spark, tmp_path_factory):
-    """Run a report on `SALES`, giving the client, day of the month and any further columns."""
+    """Run a report on `RECORDS`, giving the client, day of the month and any further columns."""
     warehouse = tillhouse.setup(spark, f"test_{uuid4().hex}")
     overrides = frame(spark, INPUT_SCHEMAS["price_overrides"], [("mocha", Decimal("5.00"))])
-    path = sales_file(tmp_path_factory.mktemp("inbox"), "sales.csv", SALES)
+    path = sales_file(tmp_path_factory.mktemp("inbox"), "sales.csv", RECORDS)
     assert upload(warehouse, path, price_overrides=overrides) == 12
 
     def ask(*request):
@@ -111,7 +112,8 @@ def test_bad_rows_and_files_are_set_aside_once(warehouse, tmp_path):
 def test_a_later_upload_keeps_ids_and_prices(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
     upload(warehouse, sales_file(tmp_path, "1.csv", "b,2025-02-03,tea,2,Quay,Ida,Zed"))
-    later = "a,2025-02-04,tea,9,Quay,Ida,Zed\nc,2025-02-04,tea,3,Arch,Quay,Abe\n b ,2025-02-04,x,1,x,x,x"
+    later = "a,2025-02-04,tea,9,Quay,Ida,Zed\nc,2025-02-04,tea,3,Arch,Quay,Abe\n"
+    later += " b ,2025-02-04,x,1,x,x,x"
     assert upload(warehouse, sales_file(tmp_path, "2.csv", later)) == 2
     assert_same_rows(warehouse.clients, [(1, "Zed"), (2, "Abe")])
     assert_same_rows(warehouse.representatives, [(1, "Ida"), (2, "Quay")])
@@ -120,7 +122,7 @@ def test_a_later_upload_keeps_ids_and_prices(warehouse, tmp_path, monkeypatch):
 
 def test_new_members_do_not_adopt_orphaned_sales(spark, warehouse, tmp_path):
     orphan = ("old", date(2020, 1, 1), 1, 1, 1, 1)
-    warehouse.append("fact_transactions", frame(spark, WAREHOUSE_SCHEMAS["fact_transactions"], [orphan]))
+    warehouse.append(SALES, frame(spark, WAREHOUSE_SCHEMAS[SALES], [orphan]))
     upload(warehouse, sales_file(tmp_path, "1.csv", "a,2025-02-03,tea,2,Quay,Ida,Zed"))
     assert broken_references(warehouse).count() == 4
 
@@ -136,9 +138,12 @@ def test_matching_spellings_share_a_row_across_uploads(warehouse, tmp_path):
 
 
 def test_an_upload_that_stops_at_every_write_is_finished_by_reruns(warehouse, tmp_path):
-    path = sales_file(tmp_path, "sales.csv", SALES)
+    path = sales_file(tmp_path, "sales.csv", RECORDS)
     for table in ("staging_rows", "dim_stores", "dim_products", "fact_transactions"):
-        with stop_before(Warehouse, "append", lambda _, name, rows: name == table), pytest.raises(Stop):
+        with (
+            stop_before(Warehouse, "append", lambda _, name, rows: name == table),
+            pytest.raises(Stop),
+        ):
             upload(warehouse, path)
     at_stop = contents(warehouse)
     assert upload(warehouse, path) == 12
@@ -181,7 +186,7 @@ def test_a_summary_batch_counts_once(spark, odd_dir, tmp_path):
 
 def test_the_command_line(spark, tmp_path, odd_dir, capsys):
     place = ["--database", "from_shell", "--location", str(tmp_path / "o'clock db")]
-    path = sales_file(tmp_path, "sales.csv", SALES)
+    path = sales_file(tmp_path, "sales.csv", RECORDS)
     with pytest.raises(SystemExit, match="run setup first"):
         cli.main(["upload", path, *place])
     cli.main(["setup", *place])

@@ -20,7 +20,8 @@ def evaluate(spark, expression, texts):
 
 
 def test_strip_agrees_with_python_on_every_character(spark):
-    texts = [f"{letter}a{letter}b{letter}" for letter in map(chr, [*range(0x3100), 0xFEFF, 0x1F33F])]
+    letters = map(chr, [*range(0x3100), 0xFEFF, 0x1F33F])
+    texts = [f"{letter}a{letter}b{letter}" for letter in letters]
     texts += ["", " \t\n", "~ ", " ~", "~"]
     assert evaluate(spark, strip_text("text"), texts) == {text: text.strip() for text in texts}
 
@@ -54,7 +55,8 @@ def test_prices(spark):
         "1e-" + "9" * 400: "0.00",
         "0e999999999999": "0.00",
     }
-    unreadable = ["99999999.995", "1e8", "1e99999999999", "NaN", "1_0", "4,50", "3.2f", "٣", ".", "1e"]
+    unreadable = ["99999999.995", "1e8", "1e99999999999", "NaN", "1_0", "4,50", "3.2f", "٣"]
+    unreadable += [".", "1e"]
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, parse_price(F.col("text")), expected) == expected
 
@@ -66,7 +68,8 @@ def test_names_match_regardless_of_case_and_accents_only(spark):
         ["İpek", "ipek"],
         ["Nguyễn", "NGUYEN"],
         ["Ёж", "еж"],
-        *[["a b"], ["a  b"], ["a\N{NO-BREAK SPACE}b"], ["a b "], ["a-b"], ["ab"], [""], ["🌿"], ["🌱"]],
+        *([name] for name in ("a b", "a  b", "a\N{NO-BREAK SPACE}b", "a b ", "a-b", "ab", "")),
+        *([name] for name in ("🌿", "🌱")),
     ]
     keys = evaluate(spark, fold_name("text"), [name for group in groups for name in group])
     assert all(len({keys[name] for name in group}) == 1 for group in groups)
@@ -87,7 +90,7 @@ def test_rows_are_typed_or_rejected_for_their_first_fault(spark):
     )
     assert_same_rows(
         valid_rows(raw),
-        [(1, "007", date(2023, 1, 15), "flat  white", Decimal("4.50"), "Mill Rd", "Ida", "😀" * 255)],
+        [(1, "007", date(2023, 1, 15), "flat  white", Decimal("4.5"), "Mill Rd", "Ida", "😀" * 255)],
     )
     assert_same_rows(
         invalid_rows(raw).select("row_no", "column_name", "reason", "raw_value"),

@@ -36,13 +36,14 @@ def product_pairs(baskets: DataFrame) -> DataFrame:
     kinds = checkpointed(baskets.groupBy("items").agg(F.count("*").alias("n")))
     members = kinds.select("*", F.posexplode("items").alias("at", "product_a"))
     later_items = F.slice("items", F.col("at") + 2, F.size("items"))
-    pairs = members.withColumn("product_b", F.explode(later_items)).groupBy("product_a", "product_b")
+    pairs = members.withColumn("product_b", F.explode(later_items))
     singles = members.groupBy("product_a").agg(F.sum("n").alias("n_a"))
 
     n_baskets = kinds.agg(F.sum("n")).scalar()
     lift = F.col("n_both") / F.col("n_a") * n_baskets / F.col("n_b")
     return (
-        pairs.agg(F.sum("n").alias("n_both"))
+        pairs.groupBy("product_a", "product_b")
+        .agg(F.sum("n").alias("n_both"))
         .join(singles, "product_a")
         .join(singles.toDF("product_b", "n_b"), "product_b")
         .select("product_a", "product_b", "n_both", "n_a", "n_b", lift.alias("lift"))
@@ -71,7 +72,8 @@ def frequent_sets(
 
 def product_moves(priced: DataFrame) -> DataFrame:
     """How often the last product of a visit is followed by each product on the next visit there."""
-    visits = priced.groupBy(VISIT).agg(F.max_by("product_name", "transaction_id").alias("from_product"))
+    last_product = F.max_by("product_name", "transaction_id")
+    visits = priced.groupBy(VISIT).agg(last_product.alias("from_product"))
     by_date = Window.partitionBy(CLIENT_AT_STORE).orderBy("transaction_date")
     moves = (
         visits.withColumn("to_product", F.lead("from_product").over(by_date))

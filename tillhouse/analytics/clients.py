@@ -29,7 +29,8 @@ def infer_home_stores(sales: DataFrame) -> DataFrame:
 def retention_by_cohort(sales: DataFrame) -> DataFrame:
     """Of the clients who first bought in one month, how many bought in each later month."""
     months = sales.select("client_id", sale_month()).distinct()
-    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("client_id")))
+    first_month = F.min("month").over(Window.partitionBy("client_id"))
+    cohorts = months.withColumn("cohort_month", first_month)
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     active = cohorts.groupBy("cohort_month", months_since).agg(F.count("*").alias("n_active"))
     # Everyone is active in the first month, so no month has more.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_amount, total_amount
 
+_CELL = ["store_id", "product_name", "month"]
+_GRAND_TOTAL = 7
+
 
 def sale_month() -> Column:
     """The first day of a sale's month."""
@@ -17,19 +20,38 @@ def revenue_cube(priced: DataFrame) -> DataFrame:
     """Sales, different clients and revenue for every subset of store, product and month.
 
     A column that is totalled over is null, and adds 4, 2 or 1 to `level` in that order.
+
+    A cube with a distinct count would shuffle eight copies of the sales. Instead each client is
+    counted at the first of their cells in each group, which makes the counts add up like sums.
     """
-    cells = ["store_id", "product_name", "month"]
-    return (
-        priced.withColumn("month", sale_month())
-        .cube(cells)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("n_sales"),
-            F.count_distinct("client_id").alias("n_clients"),
-            total_amount("cents").alias("revenue"),
-        )
-        .select("level", *cells, "n_sales", "n_clients", "revenue")
+    sums = F.sum("n_sales").alias("n_sales"), F.sum("cents").alias("cents")
+    of_clients = priced.withColumn("month", sale_month()).groupBy("client_id", *_CELL)
+    of_clients = of_clients.agg(F.count("*").alias("n_sales"), F.sum("cents").alias("cents"))
+    firsts = {f"first_{level}": is_first for level, is_first in sorted(_first_cells().items())}
+    counts = (F.count_if(name).alias(name) for name in firsts)
+    cells = of_clients.withColumns(firsts).groupBy(_CELL).agg(*sums, *counts)
+    groups = cells.cube(_CELL).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.get(F.array(*map(F.sum, firsts)), F.grouping_id()).alias("n_clients"),
+        *sums,
     )
+    revenue = to_amount(F.col("cents")).alias("revenue")
+    return groups.select("level", *_CELL, "n_sales", "n_clients", revenue)
+
+
+def _first_cells() -> dict[int, Column]:
+    """Per level, whether a cell is its client's first in its group. Three sort orders serve all."""
+    firsts = {0: F.lit(True)}
+    for turn in range(len(_CELL)):
+        order = _CELL[turn:] + _CELL[:turn]
+        cells_of_client = Window.partitionBy("client_id").orderBy(order)
+        level, is_first = _GRAND_TOTAL, F.isnull(F.lag(order[0]).over(cells_of_client))
+        firsts[level] = is_first
+        for column in order[:-1]:
+            level -= 4 >> _CELL.index(column)
+            is_first = is_first | (F.lag(column).over(cells_of_client) != F.col(column))
+            firsts[level] = is_first
+    return firsts
 
 
 def daily_revenue(priced: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small, mergeable summaries, where an exact answer would need a large shuffle."""
 
 from __future__ import annotations
 
@@ -26,12 +26,13 @@ _MERGE_GROUPS = 64
 def clientele_sketches(sales: DataFrame) -> DataFrame:
     """Per store and month, `n_sales` and a HyperLogLog sketch of the `clients`."""
     return sales.groupBy("store_id", sale_month()).agg(
-        F.count("*").alias("n_sales"), F.hll_sketch_agg("client_id", _HLL_PRECISION).alias("clients")
+        F.count("*").alias("n_sales"),
+        F.hll_sketch_agg("client_id", _HLL_PRECISION).alias("clients"),
     )
 
 
 def distinct_clients(sketches: DataFrame) -> DataFrame:
-    """Estimated numbers of clients by store and month, by either, and overall, from the sketches."""
+    """From the sketches, estimated clients by store and month, by either, and overall."""
     level = F.get(F.lit(["store_month", "store", "month", "all"]), F.grouping_id())
     totals = sketches.cube("store_id", "month").agg(
         level.alias("level"),
@@ -52,28 +53,30 @@ def spend_percentiles(
     )
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "spends"))
     rows = stores.select("*", by_percentile.alias("percentile", "cents"))
-    return rows.select("store_id", "percentile", "n_clients", to_amount(F.col("cents")).alias("spend"))
+    amount = to_amount(F.col("cents")).alias("spend")
+    return rows.select("store_id", "percentile", "n_clients", amount)
 
 
-def heavy_hitters(sales: DataFrame, columns: Sequence[str], min_share: float = 1 / 200) -> DataFrame:
+def heavy_hitters(sales: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
     """The ids in each column that hold at least `min_share` of all sales, with estimated counts.
 
     Ids a little below that share may be listed too. One scan fills a frequent-items sketch per
     column, and the sketches of the tasks are merged in two stages.
     """
+    tracked = F.lit(_TRACKED_VALUES)
+    sketches = [
+        F.call_function("approx_top_k_accumulate", column, tracked).alias(column)
+        for column in columns
+    ]
     partial = sales.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("n"),
-        *(
-            F.call_function("approx_top_k_accumulate", column, F.lit(_TRACKED_VALUES)).alias(column)
-            for column in columns
-        ),
+        F.count("*").alias("n"), *sketches
     )
     merged = (
         partial.unpivot("n", list(columns), "column_name", "sketch")
         .groupBy("column_name")
         .agg(
             F.sum("n").alias("total"),
-            F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_VALUES)).alias("sketch"),
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         )
     )
     listed_share = 0.8 * min_share
@@ -91,10 +94,12 @@ def store_overlap(sales: DataFrame) -> DataFrame:
     sketches = sales.groupBy("store_id").agg(
         F.theta_sketch_agg("client_id", _THETA_PRECISION).alias("clients")
     )
-    stores = number_rows(sketches.withColumn("n", F.theta_sketch_estimate("clients")), ["store_id"], "at")
+    sized = sketches.withColumn("n", F.theta_sketch_estimate("clients"))
+    stores = number_rows(sized, ["store_id"], "at")
     n_stores, n_bytes = stores.agg(F.count("*"), F.sum(F.length("clients"))).first()
     pairs = stores.where(F.col("at") < n_stores).select(
-        F.col("at").alias("at_a"), F.explode(F.sequence(F.col("at") + 1, F.lit(n_stores))).alias("at_b")
+        F.col("at").alias("at_a"),
+        F.explode(F.sequence(F.col("at") + 1, F.lit(n_stores))).alias("at_b"),
     )
     if (n_bytes or 0) <= _MAX_BROADCAST_SKETCH_BYTES:
         stores = F.broadcast(stores)

@@ -53,8 +53,7 @@ def _upload(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse, settings = _attach(spark, arguments), _load_settings(spark, arguments)
-    job = UploadStream(warehouse, arguments.inbox, arguments.progress, settings)
-    job.start(job.new_files(), arguments.every).awaitTermination()
+    UploadStream(warehouse, arguments.inbox, arguments.progress, settings).watch(arguments.every)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -67,7 +67,8 @@ def price_elasticities(staged: DataFrame) -> DataFrame:
     at_store = Window.partitionBy("store_name", "product_name")
 
     def centred(value: Column) -> Column:
-        return value - F.sum(F.col("weight") * value).over(at_store) / F.sum("weight").over(at_store)
+        weighted_sum = F.sum(F.col("weight") * value).over(at_store)
+        return value - weighted_sum / F.sum("weight").over(at_store)
 
     price_varies = F.min("price").over(at_store) < F.max("price").over(at_store)
     deviations = observations.withColumns(

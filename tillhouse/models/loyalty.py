@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_amount
+from tillhouse.operators.joins import measured
 from tillhouse.sources.folders import checkpointed
 
 # Days added to a client's history, so that one or two visits do not imply a huge rate.
@@ -52,7 +53,7 @@ def forecast_spend(priced: DataFrame, cutoff: date, horizon_days: int = 90) -> D
         .groupBy(group)
         .agg(F.median(F.least(achieved, F.lit(_MAX_SPEND_FACTOR))).alias("factor"))
     )
-    return present.withColumns(traits).join(factors, group, "left").select(
+    return present.withColumns(traits).join(measured(factors), group, "left").select(
         "client_id",
         (F.coalesce("factor", chance) * F.col("pace") / 100).alias("predicted_spend"),
         to_amount(F.col("spent_last")).alias("previous_spend"),

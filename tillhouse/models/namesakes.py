@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.reports.purchases import CLIENT_AT_STORE
 from tillhouse.sources.folders import checkpointed
 
@@ -22,23 +22,20 @@ _PRIOR_PURCHASES = 10.0
 
 
 def split_namesakes(priced: DataFrame, min_evidence: float = 5.0) -> DataFrame:
-    """The sales of each client row that hides several people, each with the `person_no` who made it.
+    """The sales of client rows that hide several people, each with the `person_no` who made it.
 
     `evidence` is the log Bayes factor in favour of the row's second person, which must exceed
     `min_evidence`. `confidence` is the probability that the sale's store is this person's.
     """
-    purchases = priced.groupBy(*CLIENT_AT_STORE, "product_name").agg(
-        F.count_distinct("transaction_date").alias("n")
-    )
-    purchases = checkpointed(purchases)
-    prior = _PRIOR_PURCHASES * F.col("n_chain") / purchases.agg(F.sum("n")).scalar()
-    priors = purchases.groupBy("product_name").agg(F.sum("n").alias("n_chain"))
-    cells = purchases.join(priors.select("product_name", prior.alias("prior")), "product_name")
-    cells = cells.withColumns(
-        {
-            "n_store": F.sum("n").over(Window.partitionBy(CLIENT_AT_STORE)),
-            "misfits": F.array().cast("array<double>"),
-        }
+    sold = checkpointed(priced.groupBy("product_name").agg(F.count("*").alias("n_chain")))
+    prior = _PRIOR_PURCHASES * F.col("n_chain") / sold.agg(F.sum("n_chain")).scalar()
+    cells = (
+        priced.groupBy(*CLIENT_AT_STORE, "product_name")
+        .agg(F.count_distinct("transaction_date").alias("n"))
+        .join(measured(sold.select("product_name", prior.alias("prior"))), "product_name")
+        .repartition("client_id")
+        .withColumn("n_store", F.sum("n").over(Window.partitionBy(CLIENT_AT_STORE)))
+        .withColumn("misfits", F.array().cast("array<double>"))
     )
 
     client = Window.partitionBy("client_id")
@@ -58,7 +55,8 @@ def split_namesakes(priced: DataFrame, min_evidence: float = 5.0) -> DataFrame:
         "evidence",
         (1 / odds).alias("confidence"),
     )
-    return lookup(priced.select("transaction_id", *CLIENT_AT_STORE), owners, CLIENT_AT_STORE)
+    sales = priced.select("transaction_id", *CLIENT_AT_STORE)
+    return lookup(sales, measured(owners), CLIENT_AT_STORE)
 
 
 def _add_person(cells: DataFrame, unexplained: Column) -> DataFrame:
@@ -71,7 +69,8 @@ def _add_person(cells: DataFrame, unexplained: Column) -> DataFrame:
     founded = cells.withColumn("home", largest.over(Window.partitionBy("client_id")))
     at_home = F.col("store_id") == F.col("home.store_id")
     n_at_home = F.sum(F.when(at_home, F.col("n")).otherwise(0))
-    founded = founded.withColumn("n_home", n_at_home.over(Window.partitionBy("client_id", "product_name")))
+    same_product = Window.partitionBy("client_id", "product_name")
+    founded = founded.withColumn("n_home", n_at_home.over(same_product))
 
     per_product = _surprise_gap(F.col("prior"), F.col("n_home"), F.col("n"))
     in_total = _surprise_gap(F.lit(_PRIOR_PURCHASES), F.col("home.n_store"), F.col("n_store"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import most_frequent
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.sources.folders import checkpointed
 
 _ITEM = ["store_name", "product_name"]
@@ -36,10 +36,12 @@ def score_prices(staged: DataFrame) -> DataFrame:
 
     is_off = F.col("excess") > 1
     chain_rate = sales.agg((F.count_if(is_off) + 1) / (F.count("*") + 1)).scalar()
-    lifts = sales.groupBy(_REPRESENTATIVE).agg(F.count_if(is_off).alias("off"), F.count("*").alias("n"))
+    lifts = sales.groupBy(_REPRESENTATIVE).agg(
+        F.count_if(is_off).alias("off"), F.count("*").alias("n")
+    )
     lift = (F.col("off") / chain_rate + _PRIOR_SALES) / (F.col("n") + _PRIOR_SALES)
     lifts = lifts.select(*_REPRESENTATIVE, lift.alias("rep_lift"))
-    return lookup(sales, lifts, _REPRESENTATIVE).select(
+    return lookup(sales, measured(lifts), _REPRESENTATIVE).select(
         "transaction_id",
         "transaction_date",
         *_ITEM,
@@ -79,7 +81,7 @@ def _with_expected_price(staged: DataFrame) -> DataFrame:
     )["price"]
     basis = F.when(F.size("nearby") > 0, "period").when(F.col("store").isNotNull(), "store")
     return (
-        lookup(sales, usual, [*_ITEM, "period"])
+        lookup(sales, measured(usual), [*_ITEM, "period"])
         .withColumn("expected_price", F.coalesce(closest, "store", "chain"))
         .select(
             *staged.drop("client_name").columns,

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.reports.purchases import RECENCY
 from tillhouse.sources.folders import checkpointed
 
@@ -31,7 +31,7 @@ def predict_next_product(priced: DataFrame, cutoff: date) -> DataFrame:
     trials = _favourites(known, trial_date, _HALF_LIVES_IN_DAYS)
     hits = (
         trials.join(_first_products(known, trial_date), "client_id")
-        .agg(*(F.count_if(F.col(f"pick_{h}") == F.col("actual_product")) for h in _HALF_LIVES_IN_DAYS))
+        .agg(*(F.count_if(F.col(pick) == F.col("actual_product")) for pick in trials.columns[1:]))
         .first()
     )
     _, half_life = max(zip(hits, _HALF_LIVES_IN_DAYS))
@@ -47,7 +47,7 @@ def _favourites(priced: DataFrame, moment: date, half_lives: Sequence[int]) -> D
     votes = sales.groupBy("client_id", "product_name").agg(
         *(F.sum(F.ceil(1e6 * F.pow(0.5, age / h))).alias(f"votes_{h}") for h in half_lives)
     )
-    popularity = sales.groupBy("product_name").agg(F.count("*").alias("popularity"))
+    popularity = measured(sales.groupBy("product_name").agg(F.count("*").alias("popularity")))
 
     def pick(half_life: int) -> Column:
         merit = F.struct(f"votes_{half_life}", "popularity", "product_name")
@@ -69,7 +69,8 @@ def recommend_products(priced: DataFrame, cutoff: date, count: int = 3) -> DataF
     """
     known = priced.where(F.col("transaction_date") < cutoff)
     bought = known.groupBy("client_id", "product_name").agg(F.count("*").alias("n_sales"))
-    buyers = checkpointed(bought.groupBy("product_name").agg(F.count("*").alias("n_buyers")))
+    bought = checkpointed(bought)
+    buyers = measured(bought.groupBy("product_name").agg(F.count("*").alias("n_buyers")))
     # Of two products bought equally often, the rarer one says more about the client.
     liking = F.struct("n_sales", -F.col("n_buyers"), "product_name")
     clients = checkpointed(

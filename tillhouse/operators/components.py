@@ -14,7 +14,7 @@ from tillhouse.sources.folders import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the undirected edges (`a`, `b`) with its `component`, the lowest node in it."""
+    """Each `node` of the undirected edges (`a`, `b`), with the lowest node of its `component`."""
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     links = checkpointed(links.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(links):

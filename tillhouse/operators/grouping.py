@@ -35,7 +35,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> Data
     Each comes with `n_rows` and the aggregates in `details`. As in a unique index, a key with a
     null in it equals no other.
     """
-    counted = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("n_rows"), *details)
+    groups = rows.dropna(subset=list(key)).groupBy(*key)
+    counted = groups.agg(F.count("*").alias("n_rows"), *details)
     return counted.where(F.col("n_rows") > 1)
 
 

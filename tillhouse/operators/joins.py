@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.folders import checkpointed
+
 # The most rows of keys or numbers that are ever broadcast on request. All other joins are left
 # to Spark, which broadcasts a side only below its own size threshold.
 MAX_BROADCAST_ROWS = 200_000
@@ -33,13 +35,29 @@ def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a table that is probably small, and ask for a broadcast if it proves to be.
+
+    Spark takes an aggregate of a large table to be large. It would shuffle the other side of a
+    join in full before it found out otherwise.
+    """
+    table = checkpointed(table)
+    return broadcast_if_small(table, table.count())
+
+
+def is_large(table: DataFrame) -> bool:
+    """Whether a stored table is worth extra jobs to keep it out of a shuffle."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) >= MIN_BYTES_TO_NARROW
+
+
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Prepare a stored table for a join with a batch, whose `keys` should be cheap to count.
 
     If the table is large and the batch small, rows that cannot match are dropped during the scan,
     so the table is never shuffled. In every other case the table is returned whole.
     """
-    if _estimated_bytes(table) < MIN_BYTES_TO_NARROW or keys.count() > MAX_BROADCAST_ROWS:
+    if not is_large(table) or keys.count() > MAX_BROADCAST_ROWS:
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
@@ -48,7 +66,3 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     """Those of some stored rows whose key is not in the table."""
     present = narrow_to(table, rows.select(*key))
     return rows.join(present, list(key), "left_anti").select(*rows.columns)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -67,7 +67,9 @@ def number_within(
     return shifted.select(*rows.columns, (F.col(PLACE) + F.col("shift")).alias(name))
 
 
-def max_before(rows: DataFrame, group: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+def max_before(
+    rows: DataFrame, group: Sequence[str], order: str, value: str, name: str
+) -> DataFrame:
     """Add the column `name`: the greatest `value` among the earlier rows of the same group."""
     ranged = sort_into_ranges(rows, *group, order)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)

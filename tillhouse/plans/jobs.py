@@ -169,7 +169,8 @@ def _load_names(data: Snapshot, *dimensions: Dimension) -> DataFrame:
 
     def members(dimension: Dimension) -> DataFrame:
         before = data.table(dimension.table).withColumn("old_id", F.col(dimension.id))
-        after = warehouse.table(dimension.table).join(before, [dimension.id, dimension.name], "left")
+        member = [dimension.id, dimension.name]
+        after = warehouse.table(dimension.table).join(before, member, "left")
         return after.select(
             F.lit(dimension.table).alias("table_name"),
             F.col(dimension.name).alias("name"),
@@ -221,7 +222,7 @@ def upload_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load after its dimensions, run it again, and count rows throughout."""
+    """A recovery drill: stop a load after its dimensions and run it again, counting rows."""
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data, *WAREHOUSE_SCHEMAS)
     settings = LoadSettings(data.price_overrides)
@@ -241,7 +242,8 @@ def upload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data)
     upload_in_turn(warehouse, data.feed_rows, LoadSettings(data.price_overrides))
-    uploads = valid_rows(data.feed_rows).groupBy(SALE_KEY).agg(F.min("upload_id").alias("upload_id"))
+    by_id = valid_rows(data.feed_rows).groupBy(SALE_KEY)
+    uploads = by_id.agg(F.min("upload_id").alias("upload_id"))
     sold = warehouse.sales.join(uploads, SALE_KEY).groupBy("product_id")
     sold = sold.agg(F.min("upload_id").alias("first_upload_id"), F.count("*").alias("n_sales"))
     named = sold.join(warehouse.products, "product_id").join(warehouse.stores, "store_id")
@@ -270,7 +272,9 @@ def star_join(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return publish(named_sales(data.sales, data), output_dir or new_folder(spark, "wide-sales"))
 
 
-def export_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_sales_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export all loaded sales to a new folder in the upload format, and read them back."""
     data = Snapshot(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "export")
@@ -322,7 +326,7 @@ def client_summary_merge(
 
 
 def merge_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge clients that differ only in case or accents, and describe each client that absorbed any."""
+    """Merge clients that differ only in case or accents; list those that absorbed others."""
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data, CLIENTS.table, SALES)
     merge_matching_clients(warehouse)

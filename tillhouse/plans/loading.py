@@ -85,7 +85,8 @@ class Load:
         for dimension in dimensions:
             staged = self.staged
             if dimension is PRODUCTS:
-                staged = apply_overrides(self._with_id(staged, STORES), self.settings.price_overrides)
+                at_stores = self._with_id(staged, STORES)
+                staged = apply_overrides(at_stores, self.settings.price_overrides)
             unseen = unseen_members(
                 staged, self._members(dimension), dimension, self.settings.name_matching, self.turn
             )

@@ -19,7 +19,7 @@ class PriceConflictError(RuntimeError):
 
 
 def apply_overrides(staged: DataFrame, overrides: DataFrame | None) -> DataFrame:
-    """Replace the `price` of each product that has an override, in every store and on every date."""
+    """Replace the `price` of each product that has an override, in all stores and on all dates."""
     if overrides is None:
         return staged
     prices = overrides.select("product_name", F.col("price").alias("override"))
@@ -55,7 +55,11 @@ def repair_by_majority(staged: DataFrame, folder: str) -> DataFrame:
     if conflict := price_conflicts(repaired, "product_name").first():
         raise PriceConflictError(f"{conflict.product_name!r} still has {conflict.n_prices} prices")
     changes = compared.where(F.col("price") != F.col("old_price")).select(
-        "transaction_id", "store_name", "product_name", "old_price", F.col("price").alias("new_price")
+        "transaction_id",
+        "store_name",
+        "product_name",
+        "old_price",
+        F.col("price").alias("new_price"),
     )
     return publish(changes, f"{folder}/price_changes")
 

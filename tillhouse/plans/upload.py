@@ -1,4 +1,4 @@
-"""Whole uploads: validate, stage and load. Each is safe to repeat and returns the sales it added."""
+"""Whole uploads: validate, stage and load. Each is safe to repeat, and counts the sales it adds."""
 
 from __future__ import annotations
 

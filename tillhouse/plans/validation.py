@@ -66,7 +66,7 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
 
 
 def rule_violations(raw: DataFrame) -> DataFrame:
-    """One row per faulty field, with its `column_name` and the `rule` of `COLUMN_RULES` it breaks."""
+    """One row per faulty field, with its `column_name` and the `rule` that it breaks."""
     faulty = check_rows(raw).where(~F.col("is_valid"))
     fields = faulty.select(*_other_columns(raw), F.inline(F.array_compact(F.array(*_faults()))))
     column = F.col("column_name")

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
 from tillhouse.functions.money import to_cents, total_amount
-from tillhouse.operators.grouping import first_per_key
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.validation import check_rows, valid_rows
+from tillhouse.functions.text import strip_text
+from tillhouse.operators.grouping import repeated_keys
+from tillhouse.operators.joins import lookup, measured
+from tillhouse.plans.validation import valid_rows
 from tillhouse.reports.purchases import named_sales, priced_sales
-from tillhouse.schema import FEED_FIELDS, NAME_FIELDS, SALE_KEY
+from tillhouse.schema import FEED_FIELDS, MAX_LENGTHS, NAME_FIELDS, SALE_KEY
+from tillhouse.sources.folders import checkpointed
 from tillhouse.sources.tables import Tables
 
 
@@ -44,9 +46,10 @@ def audit_files(archive: DataFrame) -> DataFrame:
     digests = archive.select("file_id", F.sha2("csv_text", 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("file_id").alias("original"))
     readable = F.col("missing_columns") == ""
+    status = F.when(F.col("is_empty"), "empty").when(readable, "ok").otherwise("refused")
     return counted.join(lookup(digests, originals, ["digest"]), "file_id").select(
         "file_id",
-        F.when(F.col("is_empty"), "empty").when(readable, "ok").otherwise("refused").alias("status"),
+        status.alias("status"),
         "missing_columns",
         F.when(readable, F.col("n_records")).alias("n_records"),
         F.when(readable, F.col("n_ragged")).alias("n_ragged"),
@@ -59,17 +62,23 @@ def audit_uploads(raw: DataFrame, staging: DataFrame) -> DataFrame:
 
     `first_date` and `last_date` span the sales that are new.
     """
-    rows = check_rows(raw).where("is_valid").select("upload_id", "row_no", "sale.*")
-    marked = lookup(rows, staging.select(*SALE_KEY, F.lit(True).alias("staged")), SALE_KEY, "left")
+    staged_ids = staging.select(*SALE_KEY, F.lit(True).alias("staged"))
+    rows = valid_rows(raw).select(*SALE_KEY, "upload_id", "row_no", "transaction_date")
+    marked = checkpointed(lookup(rows, staged_ids, SALE_KEY, "left"))
     valid = marked.groupBy("upload_id").agg(
         F.count("*").alias("n_valid"), F.count("staged").alias("n_staged")
     )
-    unseen = marked.where(F.col("staged").isNull())
-    unseen = unseen.select(*SALE_KEY, "row_no", "upload_id", "transaction_date")
-    new = first_per_key(unseen, SALE_KEY, ["row_no"]).groupBy("upload_id").agg(
-        F.count("*").alias("n_new"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
+    firsts = (F.min_by(name, "row_no").alias(name) for name in ("upload_id", "transaction_date"))
+    new = (
+        marked.where(F.isnull("staged"))
+        .groupBy(SALE_KEY)
+        .agg(*firsts)
+        .groupBy("upload_id")
+        .agg(
+            F.count("*").alias("n_new"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+        )
     )
     uploads = raw.groupBy("upload_id").agg(F.count("*").alias("n_rows"))
     counts = uploads.join(valid, "upload_id", "left").join(new, "upload_id", "left").fillna(0)
@@ -88,16 +97,20 @@ def audit_uploads(raw: DataFrame, staging: DataFrame) -> DataFrame:
 def lost_corrections(raw: DataFrame, staging: DataFrame) -> DataFrame:
     """The fields in which a valid raw row differs from the version that is kept for its id.
 
-    That version is the staged one, or else the id's first valid row.
+    That version is the staged one, or else the id's first valid row. Most ids occur once, so the
+    repeated ones are found from the id column alone and only their rows are parsed and compared.
     """
     fields = [field for field in FEED_FIELDS if field not in SALE_KEY]
-    sent = valid_rows(raw.select("row_no", *FEED_FIELDS)).distinct()
+    raw = raw.select("row_no", strip_text("transaction_id").alias("transaction_id"), *fields)
+    ids = raw.select(SALE_KEY).union(staging.select(SALE_KEY))
+    ids = ids.where(F.length("transaction_id") <= MAX_LENGTHS["transaction_id"])
+    repeated = measured(repeated_keys(ids, SALE_KEY))
+    sent = checkpointed(valid_rows(lookup(raw, repeated, SALE_KEY, "left_semi")).distinct())
+    staged = staging.join(repeated, SALE_KEY, "left_semi")
     # A staged row has no row number, and null sorts first.
-    versions = sent.unionByName(staging, allowMissingColumns=True)
-    kept = versions.groupBy(SALE_KEY).agg(
-        F.min(F.struct("row_no", *fields)).alias("kept"), F.count("*").alias("n_versions")
-    )
-    contested = lookup(sent, kept.where(F.col("n_versions") > 1), SALE_KEY)
+    versions = sent.unionByName(staged, allowMissingColumns=True)
+    kept = versions.groupBy(SALE_KEY).agg(F.min(F.struct("row_no", *fields)).alias("kept"))
+    contested = lookup(sent, kept, SALE_KEY)
     comparisons = [
         F.struct(
             F.lit(field).alias("column_name"),
@@ -154,8 +167,8 @@ def legacy_losses(tables: Tables) -> DataFrame:
         .join(tables.products.join(tables.stores, "store_id"), item, "left_anti")
         .withColumn("product_blocked", F.lit(True))
     )
-    flagged = lookup(tables.staging, blocked_reps, ["sales_representative_name"], "left")
-    flagged = lookup(flagged, blocked_products, item, "left").fillna(False)
+    flagged = lookup(tables.staging, measured(blocked_reps), ["sales_representative_name"], "left")
+    flagged = lookup(flagged, measured(blocked_products), item, "left").fillna(False)
     blocked = flagged.where(F.col("rep_blocked") | F.col("product_blocked"))
     pending = blocked.join(tables.sales, SALE_KEY, "left_anti")
     return pending.select(*SALE_KEY, *item, "price", "rep_blocked", "product_blocked")

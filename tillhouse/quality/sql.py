@@ -3,12 +3,13 @@
 from tillhouse.schema import DIMENSIONS, FEED_FIELDS, MAX_LENGTHS
 from tillhouse.sql_views import FEED, FIELD_LIST, NUMBER_PATTERN, PRICED, folded
 
+_PRICE_IS_NUMBER = f"regexp_full_match(price, '{NUMBER_PATTERN}')"
 _BREACHES = (
     *((field, "missing", f"coalesce({field}, '') = ''") for field in FEED_FIELDS),
     *((field, "too_long", f"length({field}) > {limit}") for field, limit in MAX_LENGTHS.items()),
     ("transaction_date", "unreadable", "transaction_date <> '' AND typed_date IS NULL"),
-    ("price", "unreadable", f"price <> '' AND NOT regexp_full_match(price, '{NUMBER_PATTERN}')"),
-    ("price", "out_of_range", f"regexp_full_match(price, '{NUMBER_PATTERN}') AND typed_price IS NULL"),
+    ("price", "unreadable", f"price <> '' AND NOT {_PRICE_IS_NUMBER}"),
+    ("price", "out_of_range", f"{_PRICE_IS_NUMBER} AND typed_price IS NULL"),
 )
 
 VIOLATION_COUNTS = f"WITH {FEED}" + " UNION ALL ".join(

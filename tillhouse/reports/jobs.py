@@ -68,7 +68,9 @@ def get_customers_name_insensitive(
     return latest.report_ignoring_case(Snapshot(spark, data_dir), store, product)
 
 
-def report_all_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_all_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the sorted report for every store and product, in one partition per store id."""
     report = latest.report_for_all_pairs(Snapshot(spark, data_dir)).hint("rebalance", "store_id")
     stored = publish(report, output_dir or new_folder(spark, "all-pairs"), ["store_id"])
@@ -89,12 +91,14 @@ def sales_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale of a known product with that product's name and catalog price."""
     data = Snapshot(spark, data_dir)
     price = to_amount(F.col("cents")).cast(PRICE_TYPE).alias("catalog_price")
-    return priced_sales(data.sales, data.products).select(*data.sales.columns, "product_name", price)
+    priced = priced_sales(data.sales, data.products)
+    return priced.select(*data.sales.columns, "product_name", price)
 
 
 def sales_with_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced sale beside all that its client has spent."""
-    return purchases.with_client_total(sales_with_prices(spark, data_dir), Snapshot(spark, data_dir))
+    sales = sales_with_prices(spark, data_dir)
+    return purchases.with_client_total(sales, Snapshot(spark, data_dir))
 
 
 def latest_sales_with_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_amount
 from tillhouse.functions.text import fold_name
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import is_large, lookup, narrow_to
 from tillhouse.operators.ordering import number_within
 from tillhouse.reports.purchases import (
     RECENCY,
@@ -25,6 +25,7 @@ from tillhouse.reports.purchases import (
     latest_sales,
     priced_sales,
 )
+from tillhouse.sources.folders import checkpointed
 from tillhouse.sources.tables import Tables
 
 DEFAULT_REPORT = "get_customers"
@@ -95,20 +96,29 @@ def run_report(
     columns = [*REPORT_COLUMNS, "product_name"] if include_product else REPORT_COLUMNS
     if not report.ranked:
         return lookup(purchases, tables.clients, ["client_id"]).select(columns)
-    rows = lookup(purchases, clients_with_totals(tables), ["client_id"])
+    rows = with_name_and_total(purchases, tables)
     return by_spend(rows, "transaction_id").select(*columns, "total_spent")
 
 
-def clients_with_totals(tables: Tables) -> DataFrame:
-    """The name and overall spend of each known client who has bought a known product."""
-    return client_totals(tables.sales, tables.products).join(tables.clients, "client_id")
+def with_name_and_total(purchases: DataFrame, tables: Tables) -> DataFrame:
+    """Add the client's name and overall spend, leaving out unknown clients.
+
+    If the purchases are few and the sales many, only the sales of these clients are summed.
+    """
+    sales = tables.sales
+    if is_large(sales):
+        purchases = checkpointed(purchases)
+        sales = narrow_to(sales, purchases.select("client_id"))
+    clients = client_totals(sales, tables.products).join(tables.clients, "client_id")
+    return lookup(purchases, clients, ["client_id"])
 
 
 def report_for_all_pairs(tables: Tables) -> DataFrame:
-    """`get_customers_sort` for every store and product, with each row's `position` in its report."""
+    """`get_customers_sort` for every store and product, with each row's `position` in it."""
     latest = latest_purchases(tables.sales, tables.products).join(tables.stores, "store_id")
     pair = ["store_name", "product_name"]
-    rows = latest.join(clients_with_totals(tables), "client_id")
+    totals = client_totals(tables.sales, tables.products)
+    rows = latest.join(totals, "client_id").join(tables.clients, "client_id")
     rows = rows.select("store_id", *pair, *REPORT_COLUMNS, "total_spent")
     return number_within(rows, pair, [F.desc("total_spent"), "client_id"], "position")
 

@@ -18,7 +18,7 @@ from tillhouse.reports.latest import (
     DEFAULT_STORE,
     REPORT_COLUMNS,
     REPORTS,
-    clients_with_totals,
+    with_name_and_total,
 )
 from tillhouse.sources.tables import Tables
 
@@ -31,16 +31,16 @@ _DEFAULTS = {
 
 def answer_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     """The rows of each requested report, with null `total_spent` where it is not ranked."""
-    wanted = requests.fillna(_DEFAULTS).join(tables.stores, "store_name")
     answers = []
     for choose in dict.fromkeys(report.purchases for report in REPORTS.values()):
         names = [name for name, report in REPORTS.items() if report.purchases is choose]
-        asked = wanted.where(F.col("query_name").isin(names))
-        purchases = choose(tables.sales.join(asked, "store_id", "left_semi"), tables.products)
-        answered = lookup(purchases, asked, ["store_id", "product_name"])
+        asked = requests.fillna(_DEFAULTS).where(F.col("query_name").isin(names))
+        stores = tables.stores.join(asked, "store_name", "left_semi")
+        purchases = choose(tables.sales.join(stores, "store_id", "left_semi"), tables.products)
+        answered = lookup(purchases.join(stores, "store_id"), asked, ["store_name", "product_name"])
         answers.append(answered.select("request_id", "query_name", "client_id", "transaction_date"))
 
-    rows = lookup(reduce(DataFrame.union, answers), clients_with_totals(tables), ["client_id"])
+    rows = with_name_and_total(reduce(DataFrame.union, answers), tables)
     ranked = F.col("query_name").isin([name for name, report in REPORTS.items() if report.ranked])
     total_spent = F.when(ranked, F.col("total_spent")).alias("total_spent")
     return rows.select("request_id", "query_name", *REPORT_COLUMNS, total_spent)

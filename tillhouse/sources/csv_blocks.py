@@ -48,7 +48,7 @@ def _starts_record(way: str) -> Column:
 
 
 def _settle_blocks(lines: DataFrame) -> DataFrame:
-    """For each block, whether it starts `quoted`, and the `records_before` and `bytes_before` it."""
+    """Whether each block starts `quoted`, and the `records_before` and `bytes_before` it."""
     blocks = lines.groupBy(_BLOCK).agg(
         F.max_by("after", "line_no").alias("end"),
         F.count_if(_starts_record("outside")).alias("records_outside"),

@@ -111,7 +111,10 @@ def _bind_fields(records: DataFrame) -> DataFrame:
         "file",
         "missing_columns",
         F.col("record_no").cast("bigint"),
-        *(F.get("fields", F.get("positions", at)).alias(name) for at, name in enumerate(FEED_FIELDS)),
+        *(
+            F.get("fields", F.get("positions", at)).alias(name)
+            for at, name in enumerate(FEED_FIELDS)
+        ),
     )
     return picked.withColumns({name: csv_text.field_value(F.col(name)) for name in FEED_FIELDS})
 

@@ -71,7 +71,9 @@ class DailyTakings(StagingStream):
         super().__init__(spark, folder)
         self.max_delay_days = max_delay_days
         self.late = AppendTable(spark, f"{folder}/late_rows", _STAGED_SCHEMA)
-        schema = "store_name string, transaction_date date, n_sales bigint, cents bigint, n_late bigint"
+        schema = (
+            "store_name string, transaction_date date, n_sales bigint, cents bigint, n_late bigint"
+        )
         self.totals = KeyedTable(spark, f"{folder}/daily_totals", schema, self._DAY)
 
     def on_staged(self, sales: DataFrame, batch: int) -> None:
@@ -96,7 +98,7 @@ class DailyTakings(StagingStream):
 
 
 class AudienceChanges(StagingStream):
-    """Logs when a client enters or leaves the group whose latest purchase at a store is a product."""
+    """Logs who enters or leaves the group whose latest purchase at a store is a product."""
 
     _PAIR = ["store_name", "client_name"]
 
@@ -107,11 +109,14 @@ class AudienceChanges(StagingStream):
         sale = "sale struct<transaction_date date, transaction_id string, product_name string>"
         self.latest = KeyedTable(spark, f"{folder}/latest_sales", f"{pair}, {sale}", self._PAIR)
         self.events = AppendTable(
-            spark, f"{folder}/events", f"row_no bigint, {pair}, transaction_date date, change string"
+            spark,
+            f"{folder}/events",
+            f"row_no bigint, {pair}, transaction_date date, change string",
         )
 
     def on_staged(self, sales: DataFrame, batch: int) -> None:
-        arrivals = sales.select(*self._PAIR, "row_no", F.struct(*RECENCY, "product_name").alias("sale"))
+        sale = F.struct(*RECENCY, "product_name").alias("sale")
+        arrivals = sales.select(*self._PAIR, "row_no", sale)
         # Events depend on the latest sales before this batch, so they are stored first.
         if not self.events.has(batch):
             self.events.append(self._changes(arrivals), batch)

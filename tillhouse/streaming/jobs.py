@@ -1,4 +1,4 @@
-"""Streaming jobs, fed by replaying the tables of a snapshot folder. Each returns its final result."""
+"""Streaming jobs, fed by replaying a snapshot folder. Each returns its final result."""
 
 from __future__ import annotations
 
@@ -23,10 +23,11 @@ def stream_upload(
     """Drop the received files into a watched folder, and list the sales loaded from there."""
     data = Snapshot(spark, data_dir)
     folder = new_folder(spark, "upload-stream")
-    job = UploadStream(working_copy(data), f"{folder}/inbox", folder, LoadSettings(data.price_overrides))
+    settings = LoadSettings(data.price_overrides)
+    job = UploadStream(working_copy(data), f"{folder}/inbox", folder, settings)
     for delivery in split_deliveries(data.feed_files, F.col("file_id"), n_deliveries):
         unpack_archive(delivery, job.inbox)
-        job.start(job.new_files()).awaitTermination()
+        job.watch()
     return job.read()
 
 

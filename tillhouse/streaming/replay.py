@@ -13,7 +13,7 @@ DEFAULT_DELIVERIES = 2
 
 
 def split_deliveries(rows: DataFrame, order: Column, n_deliveries: int) -> list[DataFrame]:
-    """Cut the rows into consecutive parts of about equal size, by a whole number that orders them."""
+    """Cut the rows into consecutive parts of about equal size, by a number that orders them."""
     shares = [part / n_deliveries for part in range(1, n_deliveries + 1)]
     ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
     parts = []

@@ -103,8 +103,9 @@ class PriceAlerts(StreamJob):
             .when(F.col("product_id").isNull(), "unknown_product")
             .when(F.col("price") != F.col("catalog_price"), "price_differs")
         )
-        alerts = sales.where(alert.isNotNull()).select(
-            "transaction_id", "store_name", "product_name", "price", "catalog_price", alert.alias("alert")
+        alerts = sales.withColumn("alert", alert).dropna(subset=["alert"])
+        alerts = alerts.select(
+            "transaction_id", "store_name", "product_name", "price", "catalog_price", "alert"
         )
         return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.plans.loading import LoadSettings
@@ -40,11 +40,11 @@ class UploadStream(StreamJob):
         files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(self.inbox)
         return files.select(F.col("_metadata.file_path").alias("file"))
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # By default Spark spends a task on listing each new file. A query keeps the settings that
-        # it was started with.
+    def watch(self, every: str | None = None) -> None:
+        """Load new files at an interval for as long as the job runs, or else catch up once."""
+        # By default Spark spends a whole task on listing each new file.
         with temporary_settings(self.spark, {_LISTING_TASKS: str(self._cores)}):
-            return super().start(stream, every)
+            self.start(self.new_files(), every).awaitTermination()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda files, _: self.process(files))
@@ -55,7 +55,8 @@ class UploadStream(StreamJob):
         n_files, first, last = files.agg(F.count("*"), F.min("file"), F.max("file")).first()
         if not n_files:
             return
-        scan = scan_csv(self.spark, self.inbox, where=F.col("_metadata.file_path").between(first, last))
+        in_span = F.col("_metadata.file_path").between(first, last)
+        scan = scan_csv(self.spark, self.inbox, where=in_span)
         listed = scan.join(broadcast_if_small(files, n_files), "file", "left_semi")
         with received_rows(self.warehouse, listed) as raw:
             upload_in_turn(self.warehouse, raw, self.settings)
