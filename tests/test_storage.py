@@ -45,6 +45,14 @@ def test_a_stopped_replacement_leaves_the_old_rows(spark, warehouse):
     assert_same_rows(warehouse.stores, [(1, "old")])
 
 
+def test_files_of_a_killed_append_are_never_published(spark, warehouse):
+    # What a job leaves behind if it is killed after one of its tasks has finished.
+    leftover = f"{warehouse.location}/dim_stores/initial/_temporary/0/task_1_0000_m_000000"
+    frame(spark, STORES, [(1, "from the killed job")]).write.parquet(leftover)
+    warehouse.insert_new("dim_stores", frame(spark, STORES, [(1, "from the rerun")]), ["store_id"])
+    assert_same_rows(warehouse.stores, [(1, "from the rerun")])
+
+
 def test_a_new_catalog_finds_replaced_and_appended_rows(spark, warehouse):
     warehouse.append("dim_stores", frame(spark, STORES, [(1, "old")]))
     warehouse.replace("dim_stores", warehouse.stores.withColumn("store_name", F.lit("renamed")))

@@ -43,9 +43,12 @@ def with_new_ids(rows: DataFrame, dimension: Dimension, *in_use: DataFrame) -> D
 
     The ids depend on neither the order nor the partitioning of the input.
     """
+    numbered = number_rows(rows, [*dimension.scope, dimension.name], dimension.id)
+    if numbered.isEmpty():
+        return numbered
     ids = reduce(DataFrame.union, (table.select(dimension.id) for table in in_use))
     highest = ids.agg(F.max(dimension.id)).first()[0] or 0
-    return number_rows(rows, [*dimension.scope, dimension.name], dimension.id, start=highest + 1)
+    return numbered.withColumn(dimension.id, F.col(dimension.id) + highest)
 
 
 def with_id(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -71,7 +72,12 @@ class Warehouse(Tables):
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
-        rows.select(*self.table(table).columns).write.insertInto(self._qualified(table))
+        # Hadoop's committer publishes all finished task files of its attempt number, even those
+        # that a killed job left behind. A number of its own keeps a rerun from doubling them.
+        writer = rows.to(self.table(table).schema).write.mode("append")
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self._folder_of(table))
+        self.spark.catalog.refreshTable(self._qualified(table))
 
     def insert_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those rows, which must be unique by `key`, whose key the table lacks."""
@@ -113,6 +119,10 @@ class Warehouse(Tables):
         counted = rows.agg(F.count("*").alias("table_rows"))
         return counted.select(F.inline(F.array(*columns)), "table_rows")
 
+    def _folder_of(self, table: str) -> str:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(table)}").collect()
+        return next(row.data_type for row in details if row.col_name == "Location")
+
     def _qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
