@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
@@ -160,16 +161,36 @@ def test_two_clients_booked_on_one_row_are_told_apart(spark, sample_dir, tmp_pat
         dim_clients=sql_rows(sample_dir, "FROM dim_clients"),
         dim_products=sql_rows(sample_dir, "FROM dim_products"),
     )
-    split = jobs.split_namesake_clients(spark, data_dir).toPandas()
+    split = jobs.split_namesake_clients(spark, data_dir).where("n_people > 1").toPandas()
     found, planted = set(split.client_id), set(shared_row.values())
     assert len(found & planted) >= 0.8 * len(planted)
-    assert len(found - planted) <= 0.02 * len({sale[4] for sale in sales})
+    assert len(found - planted) <= 0.002 * len({sale[4] for sale in sales})
 
     split["truth"] = split.transaction_id.map({sale[0]: sale[4] for sale in sales})
     people = split[split.client_id.isin(planted)].groupby(["client_id", "person_no"]).truth
     assert people.agg(lambda truth: truth.value_counts().max()).sum() >= 0.9 * people.size().sum()
 
 
+def test_a_different_menu_is_no_sign_of_another_person(spark, tmp_path):
+    # Store 2 sells no tea. Client 1 has coffee there instead; client 2 has it by choice at store 3.
+    catalog = [(1, "tea"), (1, "coffee"), (2, "coffee"), (3, "tea"), (3, "coffee")]
+    habits = [(1, 0), (1, 2), (2, 0), (2, 4)]
+    data_dir = write_snapshot(
+        tmp_path,
+        dim_products=[(at, name, Decimal(3), store) for at, (store, name) in enumerate(catalog)],
+        fact_transactions=[
+            (f"{client}.{item}.{day}", date(2024, 1, day), item, catalog[item][0], client, 1)
+            for client, item in habits
+            for day in range(1, 30 - item)
+        ],
+    )
+    divided = jobs.split_namesake_clients(spark, data_dir)
+    assert_same_rows(
+        divided.groupBy("client_id", "store_id", "person_no", "n_people").count(),
+        [(1, 1, 1, 1, 29), (1, 2, 1, 1, 27), (2, 1, 1, 2, 29), (2, 3, 2, 2, 25)],
+    )
+
+
 @pytest.mark.parametrize("job", FORECASTS)
 def test_later_sales_change_no_forecast(spread_spark, odd_dir, tmp_path, job):
     cutoff, outcome = FORECASTS[job]
@@ -189,7 +210,8 @@ def test_later_sales_change_no_forecast(spread_spark, odd_dir, tmp_path, job):
 def test_odd_rows_are_listed_at_most_once(spread_spark, odd_dir, job):
     result = job(spread_spark, odd_dir).toPandas()
     assert result.get("transaction_id", result.get("client_id")).is_unique
-    assert result.drop(columns="finding", errors="ignore").notna().all(axis=None)
+    optional = ["finding", "client_name", "evidence", "confidence"]
+    assert result.drop(columns=optional, errors="ignore").notna().all(axis=None)
 
 
 @pytest.mark.parametrize("job", [*FORECASTS, *OTHER_MODELS])

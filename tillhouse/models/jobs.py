@@ -10,11 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics.baskets import without_walk_ins
 from tillhouse.models import demand, loyalty, taste
 from tillhouse.models.namesakes import split_namesakes
 from tillhouse.models.price_anomalies import score_prices
-from tillhouse.operators.joins import lookup
 from tillhouse.reports.purchases import priced_sales
 from tillhouse.sources.committed import publish
 from tillhouse.sources.folders import new_folder
@@ -85,7 +83,5 @@ def unusual_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_namesake_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of client rows that hide several people, divided among those people."""
-    data = Snapshot(spark, data_dir)
-    priced = priced_sales(without_walk_ins(data.sales, data.clients), data.products)
-    return lookup(split_namesakes(priced), data.clients, ["client_id"])
+    """Sales divided among the people who share their client row."""
+    return split_namesakes(Snapshot(spark, data_dir))

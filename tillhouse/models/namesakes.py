@@ -2,10 +2,12 @@
 
 One person has the same taste in every store they visit. A row whose purchases at one store are
 much better explained by a taste of their own than by the taste shown at the row's main store is
-therefore taken to hide another person. Namesakes who use the same store are not told apart.
+therefore taken to hide another person. Only products that both stores offer are compared, since
+anyone buys something else where their favourite is not sold. Namesakes who use the same store are
+not told apart.
 
-Tastes are Dirichlet-multinomial distributions centred on the chain's product mix. Everything is
-learned from counts per client, store and product, whose number per client is bounded.
+Tastes are Dirichlet-multinomial distributions centred on the chain's product mix. They are learned
+from one row per client and store, which holds at most one count per product.
 """
 
 from __future__ import annotations
@@ -13,71 +15,126 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.baskets import without_walk_ins
 from tillhouse.operators.joins import lookup, measured
-from tillhouse.reports.purchases import CLIENT_AT_STORE
-from tillhouse.sources.folders import checkpointed
+from tillhouse.reports.purchases import CLIENT_AT_STORE, priced_sales
+from tillhouse.sources.folders import checkpointed, temporary_table
+from tillhouse.sources.tables import Tables
 
 # The weight of the chain's product mix in a person's taste, in purchases.
 _PRIOR_PURCHASES = 10.0
 
 
-def split_namesakes(priced: DataFrame, min_evidence: float = 5.0) -> DataFrame:
-    """The sales of client rows that hide several people, each with the `person_no` who made it.
+def split_namesakes(tables: Tables, min_evidence: float = 5.0) -> DataFrame:
+    """Every sale but the anonymous ones, with the `person_no` on its client row who made it.
 
-    `evidence` is the log Bayes factor in favour of the row's second person, which must exceed
-    `min_evidence`. `confidence` is the probability that the sale's store is this person's.
+    `n_people` is above 1 for the rows that are split. Their sales also have `evidence`, the log
+    Bayes factor in favour of a second person, which must exceed `min_evidence`, and `confidence`,
+    the probability that the sale's store is this person's.
     """
-    sold = checkpointed(priced.groupBy("product_name").agg(F.count("*").alias("n_chain")))
-    prior = _PRIOR_PURCHASES * F.col("n_chain") / sold.agg(F.sum("n_chain")).scalar()
-    cells = (
-        priced.groupBy(*CLIENT_AT_STORE, "product_name")
-        .agg(F.count_distinct("transaction_date").alias("n"))
-        .join(measured(sold.select("product_name", prior.alias("prior"))), "product_name")
-        .repartition("client_id")
-        .withColumn("n_store", F.sum("n").over(Window.partitionBy(CLIENT_AT_STORE)))
-        .withColumn("misfits", F.array().cast("array<double>"))
-    )
+    sales = without_walk_ins(tables.sales, tables.clients)
+    priced = priced_sales(sales, tables.products)
+    with temporary_table(_menus(priced, tables.products)) as menus:
+        owners = measured(_owners_of_stores(_tastes(priced, min_evidence), menus, min_evidence))
+    named = lookup(sales, tables.clients, ["client_id"], "left")
+    divided = lookup(named, owners, CLIENT_AT_STORE, "left").fillna(1, ["person_no", "n_people"])
+    return divided.select("transaction_id", "client_id", "client_name", *owners.columns[1:])
+
+
+def _menus(priced: DataFrame, products: DataFrame) -> DataFrame:
+    """For each store, a map from the products that it offers to their prior weight."""
+    sold = checkpointed(priced.groupBy("product_name").agg(F.count("*").alias("n")))
+    prior = _PRIOR_PURCHASES * F.col("n") / sold.agg(F.sum("n")).scalar()
+    offered = products.join(sold.withColumn("prior", prior), "product_name")
+    menu = F.map_from_entries(F.collect_set(F.struct("product_name", "prior")))
+    return offered.groupBy("store_id").agg(menu.alias("menu"))
+
+
+def _tastes(priced: DataFrame, min_evidence: float) -> DataFrame:
+    """For each client and store, a map from each product to the number of days it was bought.
 
+    A purchase away from the main store can add only so much evidence, so clients with too few of
+    them can never be split and are passed over.
+    """
+    days = priced.groupBy(*CLIENT_AT_STORE, "product_name").agg(
+        F.count_distinct("transaction_date").alias("n")
+    )
     client = Window.partitionBy("client_id")
-    unexplained = F.forall("misfits", lambda misfit: misfit > min_evidence)
-    cells = _add_person(cells, unexplained)
-    cells = cells.withColumn("evidence", F.max(F.array_min("misfits")).over(client))
-    cells = checkpointed(cells.where(F.col("evidence") > min_evidence))
-    while not cells.where(unexplained).isEmpty():
-        cells = checkpointed(_add_person(cells, unexplained))
+    n_home = F.max("n_bought").over(client)
+    most_evidence = (F.sum("n").over(client) - n_home) * F.log1p(n_home / _PRIOR_PURCHASES)
+    return (
+        days.repartition("client_id")
+        .withColumn("n_bought", F.sum("n").over(Window.partitionBy(CLIENT_AT_STORE)))
+        .withColumn("most_evidence", most_evidence)
+        .where(F.col("most_evidence") > min_evidence)
+        .groupBy(*CLIENT_AT_STORE, "n_bought")
+        .agg(F.map_from_entries(F.collect_list(F.struct("product_name", "n"))).alias("bought"))
+    )
 
+
+def _owners_of_stores(tastes: DataFrame, menus: DataFrame, min_evidence: float) -> DataFrame:
+    """Add people to a client row until each of its stores fits one; keep the rows with several."""
+    unexplained = F.forall("misfits", lambda misfit: misfit > min_evidence)
     best = F.array_min("misfits")
+    tastes = tastes.withColumn("misfits", F.array().cast("array<double>"))
+    tastes = _add_person(tastes, menus, unexplained)
+    tastes = tastes.withColumn("evidence", F.max(best).over(Window.partitionBy("client_id")))
+    tastes = checkpointed(tastes.where(F.col("evidence") > min_evidence))
+    while not tastes.where(unexplained).isEmpty():
+        tastes = checkpointed(_add_person(tastes, menus, unexplained))
+
     odds = F.aggregate("misfits", F.lit(0.0), lambda total, misfit: total + F.exp(best - misfit))
-    owners = cells.dropDuplicates(CLIENT_AT_STORE).select(
+    return tastes.select(
         *CLIENT_AT_STORE,
         F.array_position("misfits", best).cast("int").alias("person_no"),
         F.size("misfits").alias("n_people"),
         "evidence",
         (1 / odds).alias("confidence"),
     )
-    sales = priced.select("transaction_id", *CLIENT_AT_STORE)
-    return lookup(sales, measured(owners), CLIENT_AT_STORE)
 
 
-def _add_person(cells: DataFrame, unexplained: Column) -> DataFrame:
+def _add_person(tastes: DataFrame, menus: DataFrame, unexplained: Column) -> DataFrame:
     """Found a person on each client's largest unexplained store, if there is one.
 
     Each of the client's stores gets another entry in `misfits`: the log Bayes factor of a taste of
     its own against this person's. The founding store always fits.
     """
-    largest = F.max(F.when(unexplained, F.struct("n_store", "store_id")))
-    founded = cells.withColumn("home", largest.over(Window.partitionBy("client_id")))
-    at_home = F.col("store_id") == F.col("home.store_id")
-    n_at_home = F.sum(F.when(at_home, F.col("n")).otherwise(0))
-    same_product = Window.partitionBy("client_id", "product_name")
-    founded = founded.withColumn("n_home", n_at_home.over(same_product))
-
-    per_product = _surprise_gap(F.col("prior"), F.col("n_home"), F.col("n"))
-    in_total = _surprise_gap(F.lit(_PRIOR_PURCHASES), F.col("home.n_store"), F.col("n_store"))
-    misfit = F.sum(per_product).over(Window.partitionBy(CLIENT_AT_STORE)) - in_total
-    founded = founded.withColumn("misfit", F.when(at_home, -F.abs(misfit)).otherwise(misfit))
-    misfits = F.array_compact(F.array_append("misfits", F.col("misfit")))
-    return founded.withColumn("misfits", misfits).select(*cells.columns)
+    merit = F.when(unexplained, F.struct("n_bought", "store_id"))
+    home = F.max_by(F.struct("store_id", "bought"), merit).over(Window.partitionBy("client_id"))
+
+    def offered_by_both(name: Column, _: Column) -> Column:
+        return F.col("menu")[name].isNotNull() & F.col("home_menu")[name].isNotNull()
+
+    is_away = F.col("store_id") != F.col("home.store_id")
+    compared = (
+        tastes.withColumn("home", home)
+        .withColumn("home_id", F.col("home.store_id"))
+        .join(menus, "store_id", "left")
+        .join(menus.toDF("home_id", "home_menu"), "home_id", "left")
+        .withColumn("here", F.when(is_away, F.map_filter("bought", offered_by_both)))
+        .withColumn("there", F.when(is_away, F.map_filter("home.bought", offered_by_both)))
+    )
+
+    def counts(item: Column) -> Column:
+        seen = F.coalesce(F.col("there")[item.key], F.lit(0))
+        return F.array(F.col("menu")[item.key], seen, item.value)
+
+    products = F.transform(F.map_entries("here"), counts)
+    sums = compared.withColumns(
+        {
+            "gaps": _sum(F.transform(products, lambda n: _surprise_gap(n[0], n[1], n[2]))),
+            "n_here": _sum(F.map_values("here")),
+            "n_there": _sum(F.map_values("there")),
+        }
+    )
+    in_total = _surprise_gap(F.lit(_PRIOR_PURCHASES), F.col("n_there"), F.col("n_here"))
+    extended = F.array_append("misfits", F.coalesce(F.col("gaps") - in_total, F.lit(0.0)))
+    misfits = F.when(F.isnull("home"), F.col("misfits")).otherwise(extended)
+    return sums.withColumn("misfits", misfits).select(*tastes.columns)
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, value: total + value)
 
 
 def _surprise_gap(prior: Column, seen: Column, n: Column) -> Column:

@@ -42,12 +42,15 @@ from tillhouse.sources import csv_files
 from tillhouse.sources.committed import publish
 from tillhouse.sources.folders import new_folder
 from tillhouse.sources.tables import Snapshot
-from tillhouse.sources.warehouse import Warehouse, working_copy
+from tillhouse.sources.warehouse import DEFAULT_DATABASE, Warehouse, working_copy
 
 
-def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def setup_warehouse(
+    spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
     """Set up a database, fill its six tables, set it up again and describe what it then holds."""
-    return working_copy(Snapshot(spark, data_dir), *WAREHOUSE_SCHEMAS).setup().describe()
+    filled = working_copy(Snapshot(spark, data_dir), *WAREHOUSE_SCHEMAS, database=database)
+    return api.setup(spark, filled.database).describe()
 
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,13 +79,14 @@ def stage_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to staging, record the invalid and repeated rows, and list the new ones."""
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data, STAGING)
+    before = warehouse.file_names(STAGING)
     repeats = repeated_rows(data.feed_rows, data.staging, BY_ROW_NO)
     run_together(
         spark,
         lambda: stage_rows(warehouse, data.feed_rows, BY_ROW_NO),
         lambda: publish(repeats, f"{warehouse.location}/repeated_rows"),
     )
-    return warehouse.staging.join(data.staging, SALE_KEY, "left_anti")
+    return warehouse.added_since(STAGING, before)
 
 
 def price_override(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -194,9 +198,10 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the pending sales whose names are all known, and list the new fact rows."""
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data, *DIMENSION_TABLES, SALES)
+    before = warehouse.file_names(SALES)
     with pending_load(warehouse, data.staging) as load:
         load.add_sales()
-    return warehouse.sales.join(data.sales, SALE_KEY, "left_anti")
+    return warehouse.added_since(SALES, before)
 
 
 def upload_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +222,9 @@ def upload_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the feed into the filled warehouse, and list the sales that this adds."""
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data, *WAREHOUSE_SCHEMAS)
+    before = warehouse.file_names(SALES)
     upload_rows(warehouse, data.feed_rows, LoadSettings(data.price_overrides), BY_ROW_NO)
-    return sales_ledger(warehouse.sales.join(data.sales, SALE_KEY, "left_anti"), warehouse)
+    return sales_ledger(warehouse.added_since(SALES, before), warehouse)
 
 
 def upload_restart(spark: SparkSession, data_dir: str) -> DataFrame:

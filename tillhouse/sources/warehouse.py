@@ -70,6 +70,15 @@ class Warehouse(Tables):
         self.spark.catalog.refreshTable(self._qualified(name))
         return self.spark.table(self._qualified(name))
 
+    def file_names(self, table: str) -> set[str]:
+        """The files that make up a table now, as a mark for `added_since`."""
+        return {path.rpartition("/")[2] for path in self.table(table).inputFiles()}
+
+    def added_since(self, table: str, file_names: set[str]) -> DataFrame:
+        """The rows appended since the table consisted of those files, which are not read."""
+        added = self.file_names(table) - file_names
+        return self.table(table).where(F.col("_metadata.file_name").isin(added))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
         # Hadoop's committer publishes all finished task files of its attempt number, even those
@@ -127,10 +136,13 @@ class Warehouse(Tables):
         return f"`{self.database}`.`{table}`"
 
 
-def working_copy(source: Tables, *tables: str) -> Warehouse:
-    """A new warehouse in the shared working space that holds copies of the named tables."""
+def working_copy(source: Tables, *tables: str, database: str = DEFAULT_DATABASE) -> Warehouse:
+    """A new warehouse in the shared working space that holds copies of the named tables.
+
+    Its name is `database` with a unique suffix, so a live warehouse is never written to.
+    """
     spark = source.spark
-    warehouse = Warehouse(spark, f"working_{uuid4().hex}").setup(new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, f"{database}_{uuid4().hex}").setup(new_folder(spark, "warehouse"))
     if tables:
         warehouse.fill_from(source, tables)
     return warehouse
