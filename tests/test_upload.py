@@ -107,6 +107,8 @@ def test_bad_rows_and_files_are_set_aside_once(warehouse, tmp_path):
     before = contents(warehouse)
     assert upload(warehouse, str(tmp_path / "inbox")) == 0
     assert contents(warehouse) == before
+    reopened = tillhouse.setup(warehouse.spark, f"{warehouse.database}_again", warehouse.location)
+    assert contents(reopened) == before
 
 
 def test_a_later_upload_keeps_ids_and_prices(warehouse, tmp_path, monkeypatch):

@@ -18,24 +18,29 @@ def lookalike_scores(
     In each step clients split their score among their products by number of sales, and products
     split what they got among their clients likewise. A share of `1 - damping` returns to the seeds.
 
-    The links are shuffled by client once. Each step reads that same shuffle and exchanges only
-    one number per product. A client has at most one link per catalog row, however much they buy.
+    The links are cached by client, so a step shuffles only one number per product. A client has
+    at most one link per catalog row, however much they buy.
     """
     links = checkpointed(_purchase_links(tables, store, product))
     n_products = tables.products.count()
     n_seeds = links.where("is_seed").select("client_id").distinct().count()
-    start = F.col("is_seed").cast("double") / max(n_seeds, 1)
 
-    links = links.repartition("client_id")
-    scored = links.withColumn("score", start)
-    for _ in range(steps):
-        given = F.sum(F.col("score") * F.col("share"))
-        products = scored.groupBy("product_id").agg((given / F.sum("n_sales")).alias("per_sale"))
-        received = F.sum(F.col("per_sale") * F.col("n_sales")).over(Window.partitionBy("client_id"))
-        scored = links.join(broadcast_if_small(products, n_products), "product_id").withColumn(
-            "score", damping * received + (1 - damping) * start
-        )
-    return scored.groupBy("client_id", "is_seed").agg(F.first("score").alias("score"))
+    start = F.col("is_seed").cast("double") / max(n_seeds, 1)
+    per_sale = (F.sum(F.col("score") * F.col("share")) / F.sum("n_sales")).alias("per_sale")
+    received = F.sum(F.col("per_sale") * F.col("n_sales")).over(Window.partitionBy("client_id"))
+    next_score = damping * received + (1 - damping) * start
+
+    links = links.repartition("client_id").sortWithinPartitions("client_id").persist()
+    try:
+        scored = links.withColumn("score", start)
+        for _ in range(steps):
+            products = checkpointed(scored.groupBy("product_id").agg(per_sale))
+            offers = links.join(broadcast_if_small(products, n_products), "product_id")
+            scored = offers.withColumn("score", next_score)
+        clients = scored.groupBy("client_id", "is_seed").agg(F.max("score").alias("score"))
+        return checkpointed(clients)
+    finally:
+        links.unpersist()
 
 
 def _purchase_links(tables: Tables, store: str, product: str) -> DataFrame:

@@ -9,13 +9,11 @@ from tillhouse.functions.money import to_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.names import name_groups
 from tillhouse.reports.purchases import CLIENT_AT_STORE, RECENCY
-from tillhouse.schema import CLIENTS, SALES
+from tillhouse.schema import CLIENTS, MERGED_CLIENTS, SALES
 from tillhouse.sources.committed import KeyedTable
 from tillhouse.sources.folders import temporary_table
 from tillhouse.sources.warehouse import Warehouse
 
-MERGED_CLIENTS = "merged_clients"
-
 SUMMARY_SCHEMA = (
     "client_id bigint, store_id bigint, n_sales bigint, cents bigint, latest struct<"
     "transaction_date date, transaction_id string, product_id bigint, product_name string>"
@@ -29,7 +27,7 @@ def merge_matching_clients(warehouse: Warehouse) -> None:
     before any client is removed, so a stop leaves no sale without its client, and a second run
     finds the same groups and finishes the work.
     """
-    warehouse.create_tables({MERGED_CLIENTS: "removed_id bigint, kept_id bigint"})
+    warehouse.create_tables(MERGED_CLIENTS)
     surplus = name_groups(warehouse.clients, CLIENTS).where(F.col("client_id") != F.col("kept_id"))
     with temporary_table(surplus.select("client_id", "kept_id")) as moves:
         if moves.isEmpty():

@@ -17,7 +17,7 @@ from tillhouse.functions.money import total_amount
 from tillhouse.functions.text import NameMatching
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import pricing
-from tillhouse.plans.clients import MERGED_CLIENTS, ClientSummary, merge_matching_clients
+from tillhouse.plans.clients import ClientSummary, merge_matching_clients
 from tillhouse.plans.dimensions import keyed_sales, unseen_members, with_id, with_new_ids
 from tillhouse.plans.loading import Load, LoadSettings, load_pending, pending_load
 from tillhouse.plans.staging import BY_ROW_NO, repeated_rows, stage_rows
@@ -27,6 +27,7 @@ from tillhouse.reports.purchases import named_sales, priced_sales, sales_ledger
 from tillhouse.schema import (
     CLIENTS,
     DIMENSION_TABLES,
+    MERGED_CLIENTS,
     NAME_DIMENSIONS,
     PRODUCTS,
     REPRESENTATIVES,

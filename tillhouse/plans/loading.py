@@ -58,18 +58,13 @@ class Load:
     settings: LoadSettings = LoadSettings()
     turn: Sequence[str] = ()
 
-    @cached_property
-    def size(self) -> int:
-        """The number of staged sales."""
-        return self.staged.count()
-
     def run(self) -> int:
         """Do all steps, and return the number of sales loaded."""
-        if self.size:
+        if n_sales := self.staged.count():
             self.add_dimensions()
             self.add_sales()
-        log.info("%d sales loaded into %s", self.size, self.warehouse.database)
-        return self.size
+        log.info("%d sales loaded into %s", n_sales, self.warehouse.database)
+        return n_sales
 
     def add_dimensions(self) -> None:
         """Add the unseen members of all four dimensions."""
@@ -115,20 +110,21 @@ class Load:
 
     def _tables_with_id(self, dimension: Dimension) -> list[DataFrame]:
         # An id whose dimension row is missing is still in use: a new member must not inherit it.
-        tables = map(self.warehouse.table, {dimension.table, PRODUCTS.table, SALES})
+        tables = [self._loaded_sales, *map(self.warehouse.table, {dimension.table, PRODUCTS.table})]
         return [table for table in tables if dimension.id in table.columns]
 
+    @cached_property
+    def _loaded_sales(self) -> DataFrame:
+        return self.warehouse.sales
+
 
 @contextmanager
 def pending_load(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    settings: LoadSettings = LoadSettings(),
-    turn: Sequence[str] = (),
+    warehouse: Warehouse, staged: DataFrame, settings: LoadSettings = LoadSettings()
 ) -> Iterator[Load]:
     """A load of those staged sales that are not in the fact table yet."""
     with temporary_table(absent_from(staged, warehouse.sales, SALE_KEY)) as pending:
-        yield Load(warehouse, pending, settings, turn)
+        yield Load(warehouse, pending, settings)
 
 
 def load_pending(warehouse: Warehouse, settings: LoadSettings = LoadSettings()) -> int:

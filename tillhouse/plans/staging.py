@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import strip_text
 from tillhouse.operators.grouping import first_per_key
 from tillhouse.operators.joins import narrow_to
-from tillhouse.plans.validation import invalid_rows, valid_rows
-from tillhouse.schema import FEED_FIELDS, RAW_FIELDS_SCHEMA, SALE_KEY, STAGING
+from tillhouse.plans.validation import claimed_id, invalid_rows, valid_rows
+from tillhouse.schema import FEED_FIELDS, REJECTED_ROWS, SALE_KEY, STAGING
 from tillhouse.session import run_together
 from tillhouse.sources.folders import temporary_table
 from tillhouse.sources.warehouse import Warehouse
@@ -26,15 +25,6 @@ log = logging.getLogger(__name__)
 BY_UPLOAD = ("upload_id", "row_no")
 BY_ROW_NO = ("row_no",)
 
-REJECTED_ROWS = "rejected_rows"
-REFUSED_FILES = "refused_files"
-_QUARANTINE_SCHEMAS = {
-    REJECTED_ROWS: (
-        f"upload_id string, row_no bigint, {RAW_FIELDS_SCHEMA}, column_name string, reason string"
-    ),
-    REFUSED_FILES: "file string, missing_columns string",
-}
-
 
 def first_valid_rows(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """For each transaction id the valid row that arrived first. An invalid row claims no id."""
@@ -50,7 +40,7 @@ def repeated_rows(raw: DataFrame, staging: DataFrame, arrival: Sequence[str]) ->
 
 def quarantine(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     """Set rows aside in one of the quarantine tables, unless an earlier run has done so."""
-    warehouse.create_tables({table: f"{_QUARANTINE_SCHEMAS[table]}, fingerprint string"})
+    warehouse.create_tables(table)
     fingerprint = F.sha2(F.to_json(F.struct(*rows.columns)), 256)
     with temporary_table(rows.withColumn("fingerprint", fingerprint)) as stored:
         if n_rows := stored.count():
@@ -76,4 +66,4 @@ def stage_rows(warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str] = BY
 
 def rows_with_ids_of(raw: DataFrame, table: DataFrame) -> DataFrame:
     """Cut a large table down to the transaction ids of a small batch; see `narrow_to`."""
-    return narrow_to(table, raw.select(strip_text("transaction_id").alias("transaction_id")))
+    return narrow_to(table, raw.select(claimed_id()))

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.plans.loading import Load, LoadSettings, load_pending
 from tillhouse.plans.staging import (
     BY_UPLOAD,
-    REFUSED_FILES,
     first_valid_rows,
     quarantine,
     quarantine_invalid,
     rows_with_ids_of,
     stage_rows,
 )
-from tillhouse.schema import FEED_FIELDS, SALE_KEY, STAGING
+from tillhouse.schema import FEED_FIELDS, REFUSED_FILES, SALE_KEY, STAGING
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import data_records, refused_files, scan_csv
 from tillhouse.sources.folders import temporary_table

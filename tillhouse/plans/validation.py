@@ -36,6 +36,11 @@ def check_rows(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("is_valid", is_valid)
 
 
+def claimed_id() -> Column:
+    """A raw row's stripped `transaction_id`, or null if it is not a valid one."""
+    return _typed("transaction_id", strip_text("transaction_id")).alias("transaction_id")
+
+
 def _typed(field: str, text: Column) -> Column:
     if field == "transaction_date":
         return parse_date(text)

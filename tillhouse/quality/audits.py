@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
 from tillhouse.functions.money import to_cents, total_amount
-from tillhouse.functions.text import strip_text
 from tillhouse.operators.grouping import repeated_keys
 from tillhouse.operators.joins import lookup, measured
-from tillhouse.plans.validation import valid_rows
+from tillhouse.plans.validation import claimed_id, valid_rows
 from tillhouse.reports.purchases import named_sales, priced_sales
-from tillhouse.schema import FEED_FIELDS, MAX_LENGTHS, NAME_FIELDS, SALE_KEY
+from tillhouse.schema import FEED_FIELDS, NAME_FIELDS, SALE_KEY
 from tillhouse.sources.folders import checkpointed
 from tillhouse.sources.tables import Tables
 
@@ -101,9 +100,8 @@ def lost_corrections(raw: DataFrame, staging: DataFrame) -> DataFrame:
     repeated ones are found from the id column alone and only their rows are parsed and compared.
     """
     fields = [field for field in FEED_FIELDS if field not in SALE_KEY]
-    raw = raw.select("row_no", strip_text("transaction_id").alias("transaction_id"), *fields)
+    raw = raw.select("row_no", claimed_id(), *fields)
     ids = raw.select(SALE_KEY).union(staging.select(SALE_KEY))
-    ids = ids.where(F.length("transaction_id") <= MAX_LENGTHS["transaction_id"])
     repeated = measured(repeated_keys(ids, SALE_KEY))
     sent = checkpointed(valid_rows(lookup(raw, repeated, SALE_KEY, "left_semi")).distinct())
     staged = staging.join(repeated, SALE_KEY, "left_semi")

@@ -67,6 +67,20 @@ WAREHOUSE_SCHEMAS = {
 
 RAW_FIELDS_SCHEMA = ", ".join(f"{field} string" for field in FEED_FIELDS)
 
+REJECTED_ROWS = "rejected_rows"
+REFUSED_FILES = "refused_files"
+MERGED_CLIENTS = "merged_clients"
+
+# Records that a warehouse starts to keep once there is something to record.
+RECORD_SCHEMAS = {
+    REJECTED_ROWS: (
+        f"upload_id string, row_no bigint, {RAW_FIELDS_SCHEMA}, column_name string, reason string, "
+        "fingerprint string"
+    ),
+    REFUSED_FILES: "file string, missing_columns string, fingerprint string",
+    MERGED_CLIENTS: "removed_id bigint, kept_id bigint",
+}
+
 INPUT_SCHEMAS = {
     "feed_files": "file_id bigint, file_name string, csv_text string",
     "feed_rows": f"row_no bigint, upload_id bigint, received_at timestamp_ntz, {RAW_FIELDS_SCHEMA}",

@@ -49,6 +49,7 @@ def scan_csv(
     Columns: `file`, its URI; `missing_columns`, the feed fields that its header lacks;
     `record_no`, 0 for the header; and the seven fields as untrimmed text, null if empty.
     `where` is a condition on `_metadata` that passes files over without opening them.
+    Files without any content give no row.
     Use `data_records` and `refused_files` to take the result apart.
     """
     files = spark.read.format("binaryFile").load(path)

@@ -7,21 +7,25 @@ import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import takewhile
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import absent_from
-from tillhouse.schema import WAREHOUSE_SCHEMAS
+from tillhouse.schema import RECORD_SCHEMAS, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
 from tillhouse.sources.committed import current_version, write_version
-from tillhouse.sources.folders import checkpointed, full_uri, make_folder, new_folder
+from tillhouse.sources.folders import checkpointed, find_paths, full_uri, make_folder, new_folder
 from tillhouse.sources.tables import Tables
 
 DEFAULT_DATABASE = "transactions"
 
+_SCHEMAS = WAREHOUSE_SCHEMAS | RECORD_SCHEMAS
+
 
 @dataclass(frozen=True)
 class Warehouse(Tables):
@@ -42,20 +46,21 @@ class Warehouse(Tables):
         """
         place = f"LOCATION {_sql_text(full_uri(self.spark, location))}" if location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {place}")
-        self.create_tables(WAREHOUSE_SCHEMAS)
+        folders = {path.rpartition("/")[2] for path in find_paths(self.spark, self.location, "*")}
+        self.create_tables(*WAREHOUSE_SCHEMAS, *folders.intersection(RECORD_SCHEMAS))
         return self
 
-    def create_tables(self, schemas: dict[str, str]) -> None:
-        """Create each named table with its columns, unless it exists."""
+    def create_tables(self, *tables: str) -> None:
+        """Create each of the named tables unless it exists."""
         location = self.location
-        for table, columns in schemas.items():
+        for table in tables:
             if self.spark.catalog.tableExists(self._qualified(table)):
                 continue
             path = f"{location}/{table}"
             folder = current_version(self.spark, path) or f"{path}/initial"
             make_folder(self.spark, folder)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({columns}) "
+                f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({_SCHEMAS[table]}) "
                 f"USING parquet LOCATION {_sql_text(folder)}"
             )
 
@@ -66,9 +71,9 @@ class Warehouse(Tables):
         return unquote(dict(details)["Location"])
 
     def table(self, name: str) -> DataFrame:
-        """The table as it is now, including what other sessions have appended."""
-        self.spark.catalog.refreshTable(self._qualified(name))
-        return self.spark.table(self._qualified(name))
+        """The table's files as they are now, whichever session wrote them."""
+        columns, folder = self._definition(name)
+        return self.spark.read.schema(columns).parquet(folder)
 
     def file_names(self, table: str) -> set[str]:
         """The files that make up a table now, as a mark for `added_since`."""
@@ -81,20 +86,21 @@ class Warehouse(Tables):
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
+        columns, folder = self._definition(table)
+        writer = rows.to(columns).write.mode("append")
         # Hadoop's committer publishes all finished task files of its attempt number, even those
         # that a killed job left behind. A number of its own keeps a rerun from doubling them.
-        writer = rows.to(self.table(table).schema).write.mode("append")
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self._folder_of(table))
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(folder)
         self.spark.catalog.refreshTable(self._qualified(table))
 
     def insert_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add those rows, which must be unique by `key`, whose key the table lacks."""
+        """Add those rows whose key the table lacks. Existing rows never change."""
         self.append(table, absent_from(rows, self.table(table), key))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Swap a table's rows in one step: a stop leaves the old rows or the new, never a mix."""
-        folder = write_version(rows.to(self.table(table).schema), f"{self.location}/{table}")
+        columns, _ = self._definition(table)
+        folder = write_version(rows.to(columns), f"{self.location}/{table}")
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {_sql_text(folder)}")
 
     def fill_from(self, source: Tables, tables: Sequence[str]) -> None:
@@ -128,9 +134,12 @@ class Warehouse(Tables):
         counted = rows.agg(F.count("*").alias("table_rows"))
         return counted.select(F.inline(F.array(*columns)), "table_rows")
 
-    def _folder_of(self, table: str) -> str:
+    def _definition(self, table: str) -> tuple[StructType, str]:
+        """A table's columns and folder according to the catalog, without listing its files."""
         details = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(table)}").collect()
-        return next(row.data_type for row in details if row.col_name == "Location")
+        columns = takewhile(lambda row: row.col_name, details)
+        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind, _ in columns))
+        return schema, next(row.data_type for row in details if row.col_name == "Location")
 
     def _qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"

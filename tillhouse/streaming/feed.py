@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.money import to_amount, to_cents
 from tillhouse.operators.joins import absent_from
@@ -14,7 +14,7 @@ from tillhouse.plans.validation import check_rows, invalid_rows
 from tillhouse.reports.latest import DEFAULT_PRODUCT
 from tillhouse.reports.purchases import RECENCY
 from tillhouse.schema import FEED_FIELDS, INPUT_SCHEMAS, SALE_KEY, STAGING, WAREHOUSE_SCHEMAS
-from tillhouse.session import run_together
+from tillhouse.session import run_together, temporary_settings
 from tillhouse.sources.committed import AppendTable, KeyedTable
 from tillhouse.sources.folders import temporary_table
 from tillhouse.streaming.base import StreamJob, upsert_writer
@@ -151,6 +151,11 @@ class FeedHealth(StreamJob):
         schema = "period_start date, n_rows bigint, n_invalid bigint"
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["period_start"])
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Every state partition writes a file per batch, and so little state needs very few.
+        with temporary_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
+            return super().start(stream, every)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         periods = check_rows(stream).groupBy(F.window("received_at", "7 days", "1 day"))
         counts = periods.agg(
