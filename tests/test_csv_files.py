@@ -33,7 +33,7 @@ def garbled_files():
 
 
 @pytest.mark.parametrize("max_whole_bytes", [csv_files.MAX_WHOLE_FILE_BYTES, 150])
-def test_any_text_is_read_alike_whole_and_in_blocks(spark, tmp_path, max_whole_bytes):
+def test_any_text_is_read_alike_whole_and_in_pages(spark, tmp_path, max_whole_bytes):
     files, inbox = garbled_files(), tmp_path / "in box"
     csv_files.unpack_archive(frame(spark, "file_id bigint, csv_text string", files), str(inbox))
     file_id = csv_files.archived_file_id("file")

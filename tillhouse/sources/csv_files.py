@@ -2,8 +2,8 @@
 
 Spark's CSV source binds all files of a folder by one header, and cannot split a file whose fields
 hold line breaks. Uploads differ in column order and may be of any size, so `scan_csv` cuts text
-into records with expressions instead: short files whole, without a shuffle, and long files as
-lines, which many tasks read at once.
+into records with expressions instead: short files whole, without a shuffle, and long files in
+pages, which many tasks read at once.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.schema import FEED_FIELDS, STAGING, WAREHOUSE_SCHEMAS
-from tillhouse.sources.csv_blocks import assemble_records
-from tillhouse.sources.folders import checkpointed, full_uri, make_folder
+from tillhouse.sources import csv_pages
+from tillhouse.sources.folders import full_uri, make_folder
 
 MAX_WHOLE_FILE_BYTES = 16 << 20
 _BYTES_PER_TASK = 64 << 20
@@ -101,9 +101,9 @@ def _short_file_records(texts: DataFrame) -> DataFrame:
 
 
 def _long_file_records(lines: DataFrame) -> DataFrame:
-    records = checkpointed(assemble_records(lines))
-    headers = _with_layout(records.where(F.col("record_no") == 0), F.col("record"))
-    return lookup(records, headers.select(*_LAYOUT), ["file"])
+    pages = csv_pages.read_pages(lines)
+    layouts = _with_layout(csv_pages.headers_of(pages), F.col("record")).select(*_LAYOUT)
+    return lookup(csv_pages.records_of(pages), measured(layouts), ["file"])
 
 
 def _bind_fields(records: DataFrame) -> DataFrame:
