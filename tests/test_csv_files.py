@@ -19,7 +19,7 @@ from tillhouse.plans import jobs, sql
 from tillhouse.quality.jobs import file_audit
 from tillhouse.schema import FEED_FIELDS
 from tillhouse.session import temporary_settings
-from tillhouse.sources import csv_files
+from tillhouse.sources import csv_files, csv_pages
 
 HEADER = ",".join(FEED_FIELDS)
 
@@ -45,6 +45,15 @@ def test_any_text_is_read_alike_whole_and_in_pages(spark, tmp_path, max_whole_by
     assert (refused[2], refused[3]) == (HEADER, HEADER.replace("price,", ""))
 
 
+def test_every_line_may_end_a_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pages, "LINES_PER_PAGE", 1)
+    files = [*garbled_files(), (-1, f'{HEADER}\r\na\r\n\r\n"b\r\n\r\n"\r\n\r\nc')]
+    csv_files.unpack_archive(frame(spark, "file_id bigint, csv_text string", files), str(tmp_path))
+    records = csv_files.data_records(csv_files.scan_csv(spark, str(tmp_path), max_whole_bytes=0))
+    file_id = csv_files.archived_file_id("file")
+    assert_same_rows(records.withColumn("file", file_id), expected_records(files))
+
+
 def test_a_long_field_does_not_exhaust_the_stack(spark, tmp_path):
     (tmp_path / "long.csv").write_text(f'{HEADER}\n"' + '""x,\n' * 200_000 + '"')
     scan = csv_files.scan_csv(spark, str(tmp_path / "long.csv"))

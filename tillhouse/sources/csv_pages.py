@@ -14,7 +14,7 @@ from tillhouse.functions.csv_text import ends_inside_quotes, split_records
 from tillhouse.operators.joins import measured
 from tillhouse.sources.folders import checkpointed
 
-_LINES_PER_PAGE = 1 << 14
+LINES_PER_PAGE = 1 << 14
 _PAGE = ["file", "page"]
 
 
@@ -26,16 +26,17 @@ def read_pages(lines: DataFrame) -> DataFrame:
     """
     line_no = F.monotonically_increasing_id()
     placed = lines.select("_metadata.*", line_no.alias("line_no"), "value")
-    in_block = F.call_function("div", "line_no", F.lit(_LINES_PER_PAGE))
+    in_block = F.call_function("div", "line_no", F.lit(LINES_PER_PAGE))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     pages = checkpointed(
         placed.withColumnRenamed("file_path", "file")
         .withColumn("page", F.struct("file_block_start", in_block))
         .groupBy(*_PAGE, "file_size")
-        .agg(F.array_join(in_order, "\n").alias("text"))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
     )
     settled = pages.join(measured(_settle(pages)), _PAGE)
-    return settled.withColumn("text", F.concat("text", "line_end"))
+    unended = F.left("text", F.length("text") - 1)
+    return settled.withColumn("text", F.when(F.col("is_ended"), F.col("text")).otherwise(unended))
 
 
 def records_of(pages: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def _settle(pages: DataFrame) -> DataFrame:
     summaries = both_ways.select(
         *_PAGE,
         "file_size",
-        (F.octet_length("text") + 1).alias("bytes"),
+        F.octet_length("text").alias("bytes"),
         leaves_open("outside").alias("opens"),
         leaves_open("inside").alias("stays_open"),
         F.size("outside").alias("n_outside"),
@@ -97,7 +98,8 @@ def _settle(pages: DataFrame) -> DataFrame:
     flips_when_set = F.max(F.when(sets_state, F.col("flips") - F.col("opens")).otherwise(0))
     n_pieces = F.when(F.col("starts_quoted"), F.col("n_inside")).otherwise(F.col("n_outside"))
     n_ended = n_pieces - F.col("ends_quoted").cast("int")
-    has_line_end = F.sum("bytes").over(so_far) <= F.col("file_size")
+    # The source does not tell whether a file's last line had a line end, but the sizes do.
+    is_ended = F.sum("bytes").over(so_far) <= F.col("file_size")
     return (
         summaries.withColumn("flips", F.sum("opens").over(so_far))
         .withColumn("ends_quoted", (F.col("flips") - flips_when_set.over(so_far)) % 2 == 1)
@@ -108,6 +110,6 @@ def _settle(pages: DataFrame) -> DataFrame:
             "ends_quoted",
             n_pieces.alias("n_pieces"),
             (F.sum(n_ended).over(so_far) - n_ended).alias("first_record"),
-            F.when(has_line_end, "\n").otherwise("").alias("line_end"),
+            is_ended.alias("is_ended"),
         )
     )
