@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -107,3 +109,22 @@ def test_temporary_tables_lie_in_the_shared_folder_and_are_removed(spark):
         folder = rows.inputFiles()[0].split("/")[-2]
         assert find_paths(spark, shared_folder(spark), folder)
     assert not find_paths(spark, shared_folder(spark), folder)
+
+
+def test_the_shared_folder_follows_the_session_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared folder"))
+    assert shared_folder(session).startswith(f"file:{tmp_path}/shared folder/")
+    assert shared_folder(session) == shared_folder(session)
+
+
+def test_only_a_local_session_falls_back_to_a_local_folder():
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.sparkContext.master = "local[4]"
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()

@@ -21,13 +21,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The URI of this application's own folder below the shared checkpoint folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            folder = tempfile.mkdtemp(prefix="tillhouse-")
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir() or ""
+    if named and not current.startswith(f"{full_uri(spark, named).rstrip('/')}/"):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
 
 
