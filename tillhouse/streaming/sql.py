@@ -47,10 +47,10 @@ QUALIFY row_number() OVER (PARTITION BY client_id, store_id {LATEST_FIRST}) = 1
 
 CLIENT_SPELLS = """
 WITH gaps AS (
-    SELECT client_id, transaction_date,
+    SELECT client_id, transaction_date, count(*) AS n,
         transaction_date
             - lag(transaction_date) OVER (PARTITION BY client_id ORDER BY transaction_date) AS gap
-    FROM fact_transactions
+    FROM fact_transactions GROUP BY client_id, transaction_date
 ),
 numbered AS (
     SELECT *,
@@ -58,7 +58,7 @@ numbered AS (
     FROM gaps
 )
 SELECT client_id, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
-    count(*) AS n_sales
+    sum(n)::bigint AS n_sales
 FROM numbered GROUP BY client_id, spell
 """
 
