@@ -199,3 +199,15 @@ def test_the_command_line(spark, tmp_path, odd_dir, capsys):
     assert "11.10" in capsys.readouterr().out
     cli.main(["job", "majority_price", odd_dir, "--output", str(tmp_path / "prices")])
     assert not spark.read.parquet(str(tmp_path / "prices")).isEmpty()
+
+
+def test_watching_a_folder_takes_each_file_once(warehouse, tmp_path):
+    inbox = tmp_path / "in box"
+    watch = ["watch", str(inbox), str(tmp_path / "progress"), "--database", warehouse.database]
+    sales_file(inbox, "m.csv", "b,2025-02-03,tea,2,Quay,Ida,Zed")
+    cli.main(watch)
+    sales_file(inbox, "a.csv", "a,2025-02-04,tea,9,Quay,Ida,Zed")
+    sales_file(inbox, "z.csv", "c,2025-02-04,tea,9,Quay,Ida,Zed")
+    cli.main(watch)
+    ledger = sales_ledger(warehouse.sales, warehouse).select("transaction_id", "catalog_price")
+    assert_same_rows(ledger, [("a", 2), ("b", 2), ("c", 2)])
