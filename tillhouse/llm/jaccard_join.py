@@ -219,7 +219,7 @@ def _representatives(sets: DataFrame) -> DataFrame:
 
 def _distinct_sets(sets: DataFrame, equal: DataFrame) -> DataFrame:
     copies = equal.where(F.col("doc_id") != F.col("representative"))
-    return sets.join(copies, "doc_id", "left_anti").drop("fingerprint")
+    return sets.join(measured(copies.select("doc_id")), "doc_id", "left_anti").drop("fingerprint")
 
 
 def _blocks(sets: DataFrame, rules: JaccardRules) -> DataFrame:
@@ -326,6 +326,6 @@ def _join_tiles(
         return pa.table([[block], [links], [ids[stray]]], schema=schema)
 
     key = ["block", "low", "high", "list_strays"]
-    filled = tiles.join(sets.select("doc_id", "shingles"), "doc_id")
-    filled = filled.select(*key, "shard", "doc_id", "anchored", "shingles")
+    places = measured(tiles.select(*key, "shard", "doc_id", "anchored"))
+    filled = sets.select("doc_id", "shingles").join(places, "doc_id")
     return filled.groupBy(*key).applyInArrow(join, columns)
