@@ -72,6 +72,11 @@ def text_slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)])]
 
 
+def even_slices(total: int, step: int) -> list[slice]:
+    """Runs of `step` places that cover `total` places."""
+    return [slice(start, start + step) for start in range(0, total, step)]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each piece starts if all are laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -34,14 +34,16 @@ from tillhouse.llm.batches import (
 from tillhouse.llm.tokenizing import BatchEncoder
 from tillhouse.llm.wavelet import BitPlane, WaveletMatrix
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.session import temporary_settings
 
 _SHARDS = (
     "part int, start_in_part long, n_tokens long, "
     "doc_ids array<long>, doc_lengths array<long>, planes array<binary>"
 )
 _PARTS = "part int, part_start long"
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODED_BYTES = 20 << 20
+_ENCODED_BYTES = 12 << 20
+# The more text a task has, the more of its words are repeats, and the fewer shards are short.
+_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
 
 
 class _Run(NamedTuple):
@@ -156,7 +158,8 @@ def write_token_shards(
     texts = docs.select("doc_id", valid_text().alias("text"), origin)
     ordered = texts.orderBy("doc_id", F.xxhash64("text"), "origin").drop("origin")
     shards = ordered.mapInArrow(build, _SHARDS).withColumn("part", F.spark_partition_id())
-    shards.write.options(compression="zstd", maxRecordsPerFile=1).parquet(f"{folder}/shards")
+    with temporary_settings(docs.sparkSession, _LARGE_TASKS):
+        shards.write.options(compression="zstd", maxRecordsPerFile=1).parquet(f"{folder}/shards")
 
     store = TokenStore(docs.sparkSession, folder)
     size = F.sum("n_tokens")

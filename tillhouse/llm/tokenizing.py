@@ -1,7 +1,7 @@
 """Encoding batches of texts with a tokenizer of the `tokenizers` library.
 
 Byte-level BPE first splits a text into words, and encodes each word on its own. Most words of a
-batch are repeats, so the texts are cut where the tokenizer would cut them too, and it is given
+task are repeats, so the texts are cut where the tokenizer would cut them too, and it is given
 each different piece once. The ids are those of encoding each text whole, several times faster.
 Other kinds of tokenizer are given the whole texts.
 """
@@ -17,7 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tillhouse.llm.batches import index_ranges, offsets_of, string_bytes, strings_from, text_slices
+from tillhouse.llm.batches import (
+    even_slices,
+    index_ranges,
+    offsets_of,
+    string_bytes,
+    strings_from,
+    text_slices,
+)
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -28,6 +35,7 @@ _KIND[33:127] = [_WORD if chr(code).isalnum() else _SIGN for code in range(33, 1
 _KIND[9:14], _KIND[32], _KIND[0xC3:0xE1], _KIND[0xE4:] = _BREAK, _SPACE, _WIDE, _WIDE
 
 _PIECES_PER_CALL = 512
+_MAX_KNOWN_BYTES = 64 << 20
 _WHOLE_TEXT_BYTES = 256 << 10
 
 
@@ -55,6 +63,8 @@ class BatchEncoder:
             self._token_bytes[number] = len(token.content.encode())
         self.id_type = np.min_scalar_type(len(self._token_bytes) - 1)
         self._by_piece = self._keeps_every_byte(vocabulary)
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.id_type)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of the texts among them."""
@@ -63,8 +73,7 @@ class BatchEncoder:
         data, offsets = string_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         pieces = strings_from(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_pieces(pieces.dictionary)
-        encoded = pa.LargeListArray.from_arrays(bounds, ids).take(pieces.indices)
+        encoded = self._recall(pieces.dictionary).take(pieces.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _keeps_every_byte(self, vocabulary: dict[str, int]) -> bool:
@@ -78,7 +87,7 @@ class BatchEncoder:
             and isinstance(model, models.BPE)
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
             and all(byte in vocabulary for byte in splitter.alphabet())
-            and not any(token.lstrip or token.rstrip for token in self._added.values())
+            and not any(t.lstrip or t.rstrip or " " in t.content for t in self._added.values())
         )
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -98,16 +107,36 @@ class BatchEncoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        calls = []
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            words = pieces[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of different pieces. Only those that no earlier batch had are encoded."""
+        if self._known.nbytes + self._known_ids.nbytes > _MAX_KNOWN_BYTES:
+            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
+        data, offsets = string_bytes(pieces)
+        kinds = _KIND[np.pad(data, (0, 1))[offsets[:-1, None] + [0, 1]]]
+        leads_word = (kinds[:, 0] == _SPACE) & (kinds[:, 1] >= _WORD) & (np.diff(offsets) > 1)
+        for joined in (True, False):
+            new = np.flatnonzero((places < 0) & (leads_word == joined))
+            places[new] = len(self._known) + np.arange(len(new))
+            ids = self._encode_pieces(pieces.take(new), joined)
+            self._known = pa.concat_arrays([self._known, pieces.take(new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids])
+        return self._known_ids.take(places)
+
+    def _encode_pieces(self, pieces: pa.Array, joined: bool) -> pa.Array:
+        """The ids of each piece. Pieces that lead with a space are encoded faster `joined`."""
+        calls = [np.empty(0, self.id_type)]
+        for part in even_slices(len(pieces), _PIECES_PER_CALL):
+            words = pieces[part].to_numpy(zero_copy_only=False).tolist()
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [words], is_pretokenized=True, add_special_tokens=False
+                ["".join(words) if joined else words],
+                is_pretokenized=not joined,
+                add_special_tokens=False,
             )
             calls.append(np.array(encoding.ids, self.id_type))
-        ids = np.concatenate([np.empty(0, self.id_type), *calls])
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), string_bytes(pieces)[1])
+        ids = np.concatenate(calls)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), string_bytes(pieces)[1])
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = chain.from_iterable(

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import arrow_schema, list_values, lists_from, offsets_of
+from tillhouse.llm.batches import arrow_schema, even_slices, list_values, lists_from, offsets_of
 from tillhouse.llm.tables import one_row_per_id
 from tillhouse.sources.folders import checkpointed, temporary_table
 
@@ -118,9 +118,9 @@ def _search(
         queries, candidates = queries.astype(np.float64), candidates.astype(np.float64)
 
     results = []
-    for rows in _steps(len(queries), tiling.tile_queries):
+    for rows in even_slices(len(queries), tiling.tile_queries):
         best_scores = best_ids = np.empty((len(query_ids[rows]), 0), np.int64)
-        for columns in _steps(len(candidates), tiling.tile_candidates):
+        for columns in even_slices(len(candidates), tiling.tile_candidates):
             scores = (queries[rows] @ candidates[columns].T).astype(np.int64)
             if skip_own_id:
                 scores[query_ids[rows, None] == ids[columns]] = _NO_SCORE
@@ -135,10 +135,6 @@ def _search(
     return [pa.array(query_ids), lists_from(entries, offsets_of(real.sum(axis=1)))]
 
 
-def _steps(total: int, step: int) -> list[slice]:
-    return [slice(start, start + step) for start in range(0, total, step)]
-
-
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     """The vectors, padded or cut to the width beyond which the other side has only zeros."""
     values, bounds = list_values(pc.list_slice(rows["vector"].combine_chunks(), 0, width))

@@ -12,11 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillhouse.llm.batches import even_slices
+
 # A plane stores the number of ones before each block of so many 64-bit words: 6% more space.
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _WORD, _COUNT = np.dtype("<u8"), np.dtype("<u4")
 _SELECTS_AT_ONCE = 1 << 13
+# Sorting so few tokens at a time keeps their indices in the processor's cache.
+_SORTED_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -67,8 +71,7 @@ class BitPlane:
         if not bit:
             before = np.arange(len(before)) * _BLOCK_BITS - before
         places = np.empty(len(numbers), np.int64)
-        for start in range(0, len(numbers), _SELECTS_AT_ONCE):
-            part = slice(start, start + _SELECTS_AT_ONCE)
+        for part in even_slices(len(numbers), _SELECTS_AT_ONCE):
             block = np.searchsorted(before, numbers[part], side="right") - 1
             bits = np.unpackbits(self.blocks[block].view(np.uint8), axis=1, bitorder="little")
             seen = (bits == bit).cumsum(axis=1, dtype=np.int16)
@@ -91,7 +94,10 @@ class WaveletMatrix:
         for shift in reversed(range(int(tokens.max(initial=1)).bit_length())):
             bits = tokens & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            tokens = np.concatenate([tokens.compress(~bits), tokens.compress(bits)])
+            steps = [(tokens[part], bits[part]) for part in even_slices(len(tokens), _SORTED_AT_ONCE)]
+            zeros = [own.compress(~is_one) for own, is_one in steps]
+            ones = [own.compress(is_one) for own, is_one in steps]
+            tokens = np.concatenate([tokens[:0], *zeros, *ones])
         return cls(len(tokens), tuple(planes))
 
     def tokens(self) -> np.ndarray:
@@ -99,11 +105,12 @@ class WaveletMatrix:
         tokens = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
             bits = plane.bits(self.length)
-            zeros = np.flatnonzero(~bits)
-            unsorted = np.empty_like(tokens)
-            unsorted[zeros] = tokens[: len(zeros)]
-            unsorted[np.flatnonzero(bits)] = tokens[len(zeros) :] | (1 << shift)
-            tokens = unsorted
+            zeros, ones = np.split(tokens, [self._zeros(plane)])
+            tokens = np.empty_like(tokens)
+            for waiting, wanted in (zeros, ~bits), (ones | (1 << shift), bits):
+                for part in even_slices(self.length, _SORTED_AT_ONCE):
+                    places = np.flatnonzero(wanted[part])
+                    tokens[part][places], waiting = waiting[: len(places)], waiting[len(places) :]
         return tokens
 
     def access(self, places: np.ndarray) -> np.ndarray:
