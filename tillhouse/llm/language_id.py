@@ -50,7 +50,7 @@ _PRODUCT_BYTES = 48 << 10
 # Each training text gives excerpts of these lengths, from places that its hash picks.
 _EXCERPT_CHARS = (8, 24, 80, 200, 256)
 _TRAINING_TASKS = 12
-_GRAMS_AT_ONCE = 1 << 13
+_GRAMS_AT_ONCE = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -251,5 +251,10 @@ def _normal_equations(
                 sums += both[:, : shape[0]].T @ both
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    parts = examples.mapInArrow(partial_sums, "sums binary").collect()
-    return sum(np.frombuffer(part.sums).reshape(shape) for part in parts)
+    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    parts = examples.mapInArrow(partial_sums, "sums binary")
+    (summed,) = parts.repartition(1).mapInArrow(total, "sums binary").collect()
+    return np.frombuffer(summed.sums).reshape(shape)
