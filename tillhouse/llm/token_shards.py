@@ -41,9 +41,13 @@ _SHARDS = (
     "doc_ids array<long>, doc_lengths array<long>, planes array<binary>"
 )
 _PARTS = "part int, part_start long"
-_ENCODED_BYTES = 12 << 20
+_ENCODED_BYTES = 8 << 20
 # The more text a task has, the more of its words are repeats, and the fewer shards are short.
-_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+# It is handed that text in small batches, which keeps the Python workers small.
+_TASK_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_ENCODED_BYTES * 3 // 4),
+}
 
 
 class _Run(NamedTuple):
@@ -152,13 +156,14 @@ def write_token_shards(
             row = None, start, len(run.tokens), run.doc_ids, run.lengths, planes
             yield pa.record_batch([[value] for value in row], schema=schema)
             start += len(run.tokens)
+        pa.default_memory_pool().release_unused()
 
     # The partition that a row came from lets even equal rows spread over several ranges.
     origin = F.spark_partition_id().alias("origin")
     texts = docs.select("doc_id", valid_text().alias("text"), origin)
     ordered = texts.orderBy("doc_id", F.xxhash64("text"), "origin").drop("origin")
     shards = ordered.mapInArrow(build, _SHARDS).withColumn("part", F.spark_partition_id())
-    with temporary_settings(docs.sparkSession, _LARGE_TASKS):
+    with temporary_settings(docs.sparkSession, _TASK_SETTINGS):
         shards.write.options(compression="zstd", maxRecordsPerFile=1).parquet(f"{folder}/shards")
 
     store = TokenStore(docs.sparkSession, folder)

@@ -92,7 +92,7 @@ class BatchEncoder:
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Offsets at which one word surely ends and the next begins, whatever lies around."""
-        kind = _KIND.take(data)
+        kind = np.frombuffer(data.tobytes().translate(_KIND.tobytes()), np.uint8)
         solid = kind >= _WORD
         cut = np.zeros(len(data) + 1, bool)
         # Before the space that leads a word.
@@ -111,7 +111,10 @@ class BatchEncoder:
         """The ids of different pieces. Only those that no earlier batch had are encoded."""
         if self._known.nbytes + self._known_ids.nbytes > _MAX_KNOWN_BYTES:
             self._known, self._known_ids = self._known[:0], self._known_ids[:0]
-        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
+        # The hash table is built of the batch's pieces, as they are the fewer.
+        found = pc.index_in(self._known, pieces)
+        places = np.full(len(pieces), -1)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
         data, offsets = string_bytes(pieces)
         kinds = _KIND[np.pad(data, (0, 1))[offsets[:-1, None] + [0, 1]]]
         leads_word = (kinds[:, 0] == _SPACE) & (kinds[:, 1] >= _WORD) & (np.diff(offsets) > 1)
