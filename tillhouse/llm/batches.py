@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2 << 20
 # What a row counts for besides its text, so that empty texts cannot make a slice huge.
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -31,6 +32,15 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about one slice at a time, unless the session says otherwise.
+
+    A task holds a batch several times over outside the heap: 125 MB with the default size.
+    """
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 3 // 4)
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -38,12 +48,15 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each slice of the rows, whose `text` is not null, into any number of new rows."""
+    use_small_batches(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(list(function(batch[part])), schema=schema)
+        # A worker that waits for its next task should not hold on to this one's memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, columns)
 
@@ -52,6 +65,7 @@ def text_function(
     function: Callable[..., Columns], fields: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function of a text, and maybe of further columns, that returns a struct."""
+    use_small_batches(SparkSession.active())
     schema = arrow_schema(fields)
 
     def apply(*columns: pa.Array) -> pa.Array:

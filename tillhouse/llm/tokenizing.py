@@ -55,6 +55,9 @@ class BatchEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = specials_as_text
+        if isinstance(tokenizer.model, models.BPE):
+            # The library's word cache outlives its tokenizer: 4 MB per task in a reused worker.
+            tokenizer.model._resize_cache(0)
         self._added = tokenizer.get_added_tokens_decoder()
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
