@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_texts, owners_of, text_function, valid_text
-from tillhouse.llm.hash_filter import HashFilter
 from tillhouse.llm.identifiers import Span, entity_of, find_identifiers
 from tillhouse.llm.words import Words, plain_words, string_hashes
 from tillhouse.operators.joins import lookup
@@ -90,15 +89,15 @@ def _risky_terms(docs: DataFrame, mentioning: DataFrame, policy: Policy) -> Data
     with temporary_table(_contexts(mentioning, policy)) as contexts:
         near = contexts.select("key", "entity", F.explode("terms").alias("term"))
         together = near.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-        with temporary_table(together.where(F.col("n_both") >= policy.min_documents)) as pairs:
-            entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-            terms = _document_counts(docs, HashFilter.of(pairs, "term"), policy)
-            counted = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"])
-            prior = F.col("n_entity") / docs.count()
-            gain = F.log(F.col("n_both") / F.col("n_term")) - F.log(prior)
-            risky = counted.where(F.try_divide(gain, -F.log(prior)) >= policy.max_disclosure)
-            found = lookup(near, risky, ["entity", "term"], "left_semi")
-            return checkpointed(found.groupBy("key").agg(F.collect_set("term").alias("risky")))
+        pairs = together.where(F.col("n_both") >= policy.min_documents)
+        entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
+        terms = _document_counts(docs, policy)
+        counted = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"])
+        prior = F.col("n_entity") / docs.count()
+        gain = F.log(F.col("n_both") / F.col("n_term")) - F.log(prior)
+        risky = counted.where(F.try_divide(gain, -F.log(prior)) >= policy.max_disclosure)
+        found = lookup(near, risky, ["entity", "term"], "left_semi")
+        return checkpointed(found.groupBy("key").agg(F.collect_set("term").alias("risky")))
 
 
 def _term_hashes(words: Words, policy: Policy) -> np.ndarray:
@@ -142,18 +141,15 @@ def _contexts(mentioning: DataFrame, policy: Policy) -> DataFrame:
     return map_texts(rows, gather, "key long, entity long, terms array<long>")
 
 
-def _document_counts(docs: DataFrame, wanted: HashFilter, policy: Policy) -> DataFrame:
-    """In how many documents of the whole corpus each wanted `term` occurs."""
+def _document_counts(docs: DataFrame, policy: Policy) -> DataFrame:
+    """In how many documents of the whole corpus each `term` occurs."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
         hashes, owners = _term_hashes(words, policy), owners_of(words.bounds)
-        keep = wanted.may_hold(hashes.ravel()).reshape(hashes.shape)
-        terms, numbers = np.unique(hashes[keep], return_inverse=True)
-        number_of = np.full(hashes.shape, -1)
-        number_of[keep] = numbers
-        cells = (number_of[words.codes] * len(batch) + owners[:, None]).ravel()
-        cells = np.sort(cells[cells >= 0])
+        terms, numbers = np.unique(hashes, return_inverse=True)
+        cells = numbers.reshape(hashes.shape)[words.codes] * len(batch) + owners[:, None]
+        cells = np.sort(cells, axis=None)
         distinct = cells[np.diff(cells, prepend=-1) > 0]
         return terms, np.bincount(distinct // len(batch), minlength=len(terms))
 
