@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from unicodedata import normalize
 
 from pyspark.sql import functions as F
 
@@ -76,6 +77,15 @@ def test_names_match_regardless_of_case_and_accents_only(spark):
     assert len(set(keys.values())) == len(groups)
 
 
+def test_every_character_folds_like_its_decomposed_form(spark):
+    letters = map(chr, [*range(0xD800), *range(0xE000, 0x30000)])
+    pairs = [(own, apart) for own in letters if (apart := normalize("NFD", own)) != own]
+    pairs.append(("Yılmaz", "YILMAZ"))
+    keys = evaluate(spark, fold_name("text"), [text for pair in pairs for text in pair])
+    assert [pair for pair in pairs if keys[pair[0]] != keys[pair[1]]] == []
+    assert keys["김"] != keys["길"] and keys["ガ"] != keys["グ"]
+
+
 def test_rows_are_typed_or_rejected_for_their_first_fault(spark):
     raw = frame(
         spark,

@@ -29,14 +29,31 @@ def strip_text(column: str) -> Column:
 
 
 @cache
-def _base_letters() -> dict[str, str]:
-    """The plain letter under each precomposed lower-case letter, and one form of sigma."""
-    bases = {"ς": "σ"}
-    for letter in filter(str.islower, map(chr, range(0x80, 0x10000))):
-        base = re.sub(_ACCENTS, "", unicodedata.normalize("NFD", letter))
-        if len(base) == 1 and base != letter:
-            bases[letter] = base
-    return bases
+def _plain_forms() -> dict[str, str]:
+    """What each composed character is without accents, and one form each of sigma and of i."""
+    forms = {"ς": "σ", "ı": "i"}
+    for letter in filter(unicodedata.decomposition, map(chr, range(0x80, 0x30000))):
+        plain = re.sub(_ACCENTS, "", unicodedata.normalize("NFD", letter))
+        if plain and plain != letter and letter == letter.lower():
+            forms[letter] = plain
+    return forms
+
+
+def _decomposed(character: Column) -> Column:
+    """The plain form of any character. A Hangul syllable is computed from its code point."""
+    forms = _plain_forms()
+    place = F.instr(F.lit("".join(forms)), character)
+    listed = F.get(F.split(F.lit(" ".join(forms.values())), " "), place - 1)
+
+    def jamo(first: int, count: int, number: Column) -> Column:
+        letters = F.lit("".join(map(chr, range(first, first + count))))
+        return F.when(number >= 0, F.substr(letters, number.cast("int") + 1, F.lit(1)))
+
+    number = F.ascii(character) - 0xAC00
+    lead, vowel, tail = number / (21 * 28), number % (21 * 28) / 28, number % 28 - 1
+    parts = jamo(0x1100, 19, lead), jamo(0x1161, 21, vowel), jamo(0x11A8, 27, tail)
+    syllable = F.when(number.between(0, 19 * 21 * 28 - 1), F.concat_ws("", *parts))
+    return F.coalesce(syllable, listed, character)
 
 
 def fold_name(name: Column | str) -> Column:
@@ -45,11 +62,15 @@ def fold_name(name: Column | str) -> Column:
     Spaces and punctuation count. The key is an ordinary string, so joins and aggregates on it
     can hash, which they cannot under an ICU collation.
     """
-    bases = _base_letters()
+
+    def plain(character: Column) -> Column:
+        return F.when(F.octet_length(character) <= 1, character).otherwise(_decomposed(character))
+
     lowered = F.lower(name)
-    plain = F.translate(lowered, "".join(bases), "".join(bases.values()))
+    characters = F.regexp_extract_all(lowered, F.lit("(?s)."), 0)
+    spelt_out = F.array_join(F.transform(characters, plain), "")
     is_ascii = F.octet_length(name) == F.length(name)
-    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(plain, _ACCENTS, ""))
+    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(spelt_out, _ACCENTS, ""))
 
 
 class NameMatching(Enum):
