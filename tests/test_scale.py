@@ -14,7 +14,7 @@ from tillhouse.operators.ordering import RANGE, sort_into_ranges
 from tillhouse.plans import jobs as plans
 from tillhouse.quality import jobs as quality
 from tillhouse.reports import jobs as reports
-from tillhouse.reports import sql
+from tillhouse.reports import purchases, requests, sql
 from tillhouse.session import temporary_settings
 
 
@@ -68,6 +68,25 @@ def test_the_store_filter_reaches_the_scan(spark, sample_dir, capsys):
         assert "transaction_id" not in columns and "sales_repr_id" not in columns
 
 
+def test_the_last_visit_takes_one_scan_and_no_join(spark, sample_dir, capsys):
+    plan = plan_of(reports.latest_per_client_store(spark, sample_dir), capsys)
+    assert plan.count("fact_transactions.parquet") == 1 and "Join" not in plan
+
+
+def test_recency_takes_one_shuffle_and_ranges_for_hot_clients(spark, odd_dir, capsys, monkeypatch):
+    assert plan_of(reports.recency_rank(spark, odd_dir), capsys).count("hashpartitioning") == 1
+    monkeypatch.setattr(purchases, "MAX_SALES_IN_WINDOW", 40)
+    assert_same_rows(reports.recency_rank(spark, odd_dir), sql_rows(odd_dir, sql.RECENCY_RANKS))
+
+
+def test_requests_scan_their_own_stores_and_the_spend(spark, sample_dir, capsys, monkeypatch):
+    stored = requests.checkpointed
+    monkeypatch.setattr(requests, "checkpointed", lambda r: r.explain("formatted") or stored(r))
+    plans = plan_of(reports.run_query(spark, sample_dir), capsys)
+    filters = re.findall(r"fact_transactions.parquet]\nPushedFilters: (.*)", plans)
+    assert ["In(store_id" in pushed for pushed in filters] == [True, True, False]
+
+
 def test_reports_on_a_large_fact_table_give_the_same_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
     assert_same_rows(reports.run_query(spark, odd_dir), sql_rows(odd_dir, sql.ANSWERED_REQUESTS))

@@ -111,6 +111,7 @@ def spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clients in order of spend, with their `position` in the whole chain."""
     data = Snapshot(spark, data_dir)
     totals = purchases.client_totals(data.sales, data.products)
+    totals = totals.join(data.clients.select("client_id"), "client_id", "full").fillna(0)
     return number_rows(totals, [F.desc("total_spent"), "client_id"], "position")
 
 

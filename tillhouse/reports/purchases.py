@@ -1,7 +1,7 @@
 """The views of the fact table from which reports are composed.
 
-One client, the walk-in guest, holds a large share of all sales. Nothing here puts a window over a
-client's sales: they are reduced by aggregates, which start before the shuffle, or cut into ranges.
+One client, the walk-in guest, holds a large share of all sales. Nothing here puts a window over
+those sales: they are reduced by aggregates, which start before the shuffle, or cut into ranges.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_amount, to_cents, total_amount
 from tillhouse.operators.grouping import last_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.ordering import PLACE, RANGE, group_pieces, sort_into_ranges
 from tillhouse.schema import NAME_FIELDS
 from tillhouse.sources.tables import Tables
@@ -20,6 +20,7 @@ CLIENT_AT_STORE = ["client_id", "store_id"]
 VISIT = [*CLIENT_AT_STORE, "transaction_date"]
 # Sales have no time of day, so the id breaks ties between those of one date.
 RECENCY = ["transaction_date", "transaction_id"]
+MAX_SALES_IN_WINDOW = 250_000
 
 
 def priced_sales(sales: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
@@ -92,21 +93,44 @@ def latest_sales(sales: DataFrame) -> DataFrame:
 
 def last_visit_details(sales: DataFrame) -> DataFrame:
     """Each client's `last_date` at each store, its latest sale and its number of sales."""
-    visits = last_day_sales(sales).groupBy(VISIT).agg(
+    visits = sales.groupBy(VISIT).agg(
         F.max(F.struct("transaction_id", "product_id")).alias("latest"),
         F.count("*").alias("n_last_day"),
     )
+    last = last_per_key(visits, CLIENT_AT_STORE, ["transaction_date"])
     last_date = F.col("transaction_date").alias("last_date")
-    return visits.select(*CLIENT_AT_STORE, last_date, "latest.*", "n_last_day")
+    return last.select(*CLIENT_AT_STORE, last_date, "latest.*", "n_last_day")
 
 
 def rank_by_recency(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale with its place in the client's history at its store, latest first.
 
     `on_last_day` marks the sales of the last visit, and `total_spent` is the client's spend in all
-    stores. The windows see one row per store and range of a client, not the client's sales.
+    stores. Sales are shuffled once, by client. Only those of very large clients go by ranges.
     """
     priced = priced_sales(sales, products, "left").select(*CLIENT_AT_STORE, *RECENCY, "cents")
+    sizes = sales.groupBy("client_id").count()
+    hot = measured(sizes.where(F.col("count") > MAX_SALES_IN_WINDOW).select("client_id"))
+    if hot.isEmpty():
+        return _rank_in_windows(priced)
+    ordinary, large = (priced.join(hot, "client_id", how) for how in ("left_anti", "left_semi"))
+    return _rank_in_windows(ordinary).union(_rank_in_ranges(large))
+
+
+def _rank_in_windows(priced: DataFrame) -> DataFrame:
+    history = Window.partitionBy(CLIENT_AT_STORE).orderBy(*map(F.desc, RECENCY))
+    last_date = F.first("transaction_date").over(history)
+    return priced.repartition("client_id").select(
+        "transaction_id",
+        *VISIT,
+        F.row_number().over(history).cast("bigint").alias("rn"),
+        (F.col("transaction_date") == last_date).alias("on_last_day"),
+        to_amount(F.sum("cents").over(Window.partitionBy("client_id"))).alias("total_spent"),
+    )
+
+
+def _rank_in_ranges(priced: DataFrame) -> DataFrame:
+    """The same ranks from windows that see one row per store and range of a client."""
     ranged = sort_into_ranges(priced, *CLIENT_AT_STORE, *map(F.desc, RECENCY))
     pieces = group_pieces(
         ranged,

@@ -20,6 +20,8 @@ from tillhouse.reports.latest import (
     REPORTS,
     with_name_and_total,
 )
+from tillhouse.reports.purchases import CLIENT_AT_STORE, last_visits
+from tillhouse.sources.folders import checkpointed
 from tillhouse.sources.tables import Tables
 
 _DEFAULTS = {
@@ -31,12 +33,15 @@ _DEFAULTS = {
 
 def answer_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     """The rows of each requested report, with null `total_spent` where it is not ranked."""
+    stores = tables.stores.join(requests.fillna(_DEFAULTS), "store_name", "left_semi")
+    # The ids are fetched first, so that the scan can skip all other stores.
+    sales = tables.sales.where(F.col("store_id").isin([row.store_id for row in stores.collect()]))
+    recent = checkpointed(recent_sales(sales, tables.products))
     answers = []
     for choose in dict.fromkeys(report.purchases for report in REPORTS.values()):
         names = [name for name, report in REPORTS.items() if report.purchases is choose]
         asked = requests.fillna(_DEFAULTS).where(F.col("query_name").isin(names))
-        stores = tables.stores.join(asked, "store_name", "left_semi")
-        purchases = choose(tables.sales.join(stores, "store_id", "left_semi"), tables.products)
+        purchases = choose(recent, tables.products)
         answered = lookup(purchases.join(stores, "store_id"), asked, ["store_name", "product_name"])
         answers.append(answered.select("request_id", "query_name", "client_id", "transaction_date"))
 
@@ -46,6 +51,14 @@ def answer_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     return rows.select("request_id", "query_name", *REPORT_COLUMNS, total_spent)
 
 
+def recent_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """All that a report can choose: a client's sales at a store since their last priced day."""
+    priced = sales.join(products, "product_id", "left_semi")
+    since = last_visits(priced).withColumnRenamed("transaction_date", "since")
+    dated = lookup(sales.drop("sales_repr_id"), since, CLIENT_AT_STORE)
+    return dated.where(F.col("transaction_date") >= F.col("since")).drop("since")
+
+
 def refused_requests(requests: DataFrame) -> DataFrame:
     """The requests for something that is not a report, each with an `error` message."""
     refused = requests.fillna(_DEFAULTS).where(~F.col("query_name").isin(*REPORTS))

@@ -103,7 +103,9 @@ QUALIFY row_number() OVER ({_PAIR} {LATEST_FIRST}) = 1
 SPEND_RANKING = f"""
 WITH {TOTALS}
 SELECT *, row_number() OVER (ORDER BY total_spent DESC, client_id) AS position
-FROM totals ORDER BY position
+FROM (
+    FROM totals UNION ALL SELECT client_id, 0, 0 FROM dim_clients ANTI JOIN totals USING (client_id)
+) ORDER BY position
 """
 
 LAST_VISIT_DATES = """
