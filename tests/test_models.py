@@ -10,6 +10,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, sql_rows, write_snapshot
 from tillhouse.models import jobs
@@ -191,6 +192,26 @@ def test_a_different_menu_is_no_sign_of_another_person(spark, tmp_path):
     )
 
 
+def test_namesakes_who_follow_each_other_at_one_store_are_told_apart(spark, tmp_path):
+    # Client 1 has tea in January and coffee in September, as do the walk-ins. Client 3 has tea.
+    habits = [(1, 1, 0), (1, 9, 1), (2, 1, 0), (2, 9, 1), (3, 1, 0), (3, 9, 0)]
+    data_dir = write_snapshot(
+        tmp_path,
+        dim_clients=[(2, "Walk-in Guest")],
+        dim_products=[(0, "tea", Decimal(3), 1), (1, "coffee", Decimal(3), 1)],
+        fact_transactions=[
+            (f"{client}.{month}.{day}", date(2024, month, day), item, 1, client, 1)
+            for client, month, item in habits
+            for day in range(1, 21)
+        ],
+    )
+    people = jobs.split_namesake_clients(spark, data_dir).groupBy("client_id", "person_no")
+    assert_same_rows(
+        people.agg(F.bool_and("anonymous"), F.count("*")),
+        [(1, 1, False, 20), (1, 2, False, 20), (2, 1, True, 40), (3, 1, False, 40)],
+    )
+
+
 @pytest.mark.parametrize("job", FORECASTS)
 def test_later_sales_change_no_forecast(spread_spark, odd_dir, tmp_path, job):
     cutoff, outcome = FORECASTS[job]

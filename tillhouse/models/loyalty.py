@@ -20,7 +20,6 @@ from tillhouse.sources.folders import checkpointed
 # Days added to a client's history, so that one or two visits do not imply a huge rate.
 _VISIT_PRIOR_DAYS = 60
 _SPEND_PRIOR_DAYS = 30
-_MAX_SPEND_FACTOR = 10.0
 
 
 def predict_returns(sales: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
@@ -45,13 +44,12 @@ def forecast_spend(priced: DataFrame, cutoff: date, horizon_days: int = 90) -> D
         "volume_class": F.floor(F.log(4.0, 1 + F.col("n_sales") * per_horizon)),
     }
     group = ["chance_class", "volume_class"]
-    # Factors in steps of 0.01 within fixed bounds make the exact median a small histogram.
-    achieved = F.round(F.greatest(F.col("spent_next") / F.col("pace"), F.lit(0.0)), 2)
+    achieved = F.greatest(F.col("spent_next") / F.col("pace"), F.lit(0.0))
     factors = (
         past.withColumns(traits)
         .where(F.col("pace") > 0)
         .groupBy(group)
-        .agg(F.median(F.least(achieved, F.lit(_MAX_SPEND_FACTOR))).alias("factor"))
+        .agg(F.percentile_approx(achieved, 0.5).alias("factor"))
     )
     return present.withColumns(traits).join(measured(factors), group, "left").select(
         "client_id",

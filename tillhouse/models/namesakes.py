@@ -3,11 +3,12 @@
 One person has the same taste in every store they visit. A row whose purchases at one store are
 much better explained by a taste of their own than by the taste shown at the row's main store is
 therefore taken to hide another person. Only products that both stores offer are compared, since
-anyone buys something else where their favourite is not sold. Namesakes who use the same store are
-not told apart.
+anyone buys something else where their favourite is not sold. A long absence ends a spell of
+custom, and the spells at one store are compared just as stores are. Namesakes who use the same
+store at the same time are not told apart.
 
 Tastes are Dirichlet-multinomial distributions centred on the chain's product mix. They are learned
-from one row per client and store, which holds at most one count per product.
+from one row per client, store and spell, which holds at most one count per product.
 """
 
 from __future__ import annotations
@@ -17,28 +18,42 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import without_walk_ins
 from tillhouse.operators.joins import lookup, measured
-from tillhouse.reports.purchases import CLIENT_AT_STORE, priced_sales
+from tillhouse.reports.purchases import CLIENT_AT_STORE, VISIT, priced_sales
+from tillhouse.schema import WALK_IN_CLIENT
 from tillhouse.sources.folders import checkpointed, temporary_table
 from tillhouse.sources.tables import Tables
 
 # The weight of the chain's product mix in a person's taste, in purchases.
 _PRIOR_PURCHASES = 10.0
+_MAX_DAYS_AWAY = 90
+_SPELL = [*CLIENT_AT_STORE, "spell"]
 
 
 def split_namesakes(tables: Tables, min_evidence: float = 5.0) -> DataFrame:
-    """Every sale but the anonymous ones, with the `person_no` on its client row who made it.
+    """Every sale, with the `person_no` on its client row who made it.
 
     `n_people` is above 1 for the rows that are split. Their sales also have `evidence`, the log
     Bayes factor in favour of a second person, which must exceed `min_evidence`, and `confidence`,
-    the probability that the sale's store is this person's.
+    the probability that the sale's spell is this person's. Walk-in sales are `anonymous`: nothing
+    tells their many buyers apart, so they are left under one number.
     """
-    sales = without_walk_ins(tables.sales, tables.clients)
-    priced = priced_sales(sales, tables.products)
+    sales = checkpointed(lookup(tables.sales, _spells(tables.sales), VISIT))
+    priced = priced_sales(without_walk_ins(sales, tables.clients), tables.products)
     with temporary_table(_menus(priced, tables.products)) as menus:
         owners = measured(_owners_of_stores(_tastes(priced, min_evidence), menus, min_evidence))
     named = lookup(sales, tables.clients, ["client_id"], "left")
-    divided = lookup(named, owners, CLIENT_AT_STORE, "left").fillna(1, ["person_no", "n_people"])
-    return divided.select("transaction_id", "client_id", "client_name", *owners.columns[1:])
+    divided = lookup(named, owners, _SPELL, "left").fillna(1, ["person_no", "n_people"])
+    anonymous = F.col("client_name").eqNullSafe(WALK_IN_CLIENT).alias("anonymous")
+    columns = ["transaction_id", "client_id", "client_name", *owners.columns[1:]]
+    return divided.select(*columns, anonymous)
+
+
+def _spells(sales: DataFrame) -> DataFrame:
+    """The `spell` of each visit, from 0. The window holds one row per day at most."""
+    by_day = Window.partitionBy(CLIENT_AT_STORE).orderBy("transaction_date")
+    away = F.datediff("transaction_date", F.lag("transaction_date").over(by_day))
+    visits = sales.select(VISIT).distinct().withColumn("returns", away > _MAX_DAYS_AWAY)
+    return visits.select(*VISIT, F.count_if("returns").over(by_day).alias("spell"))
 
 
 def _menus(priced: DataFrame, products: DataFrame) -> DataFrame:
@@ -51,12 +66,12 @@ def _menus(priced: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _tastes(priced: DataFrame, min_evidence: float) -> DataFrame:
-    """For each client and store, a map from each product to the number of days it was bought.
+    """For each spell, a map from each product to the number of days it was bought.
 
     A purchase away from the main store can add only so much evidence, so clients with too few of
     them can never be split and are passed over.
     """
-    days = priced.groupBy(*CLIENT_AT_STORE, "product_name").agg(
+    days = priced.groupBy(*_SPELL, "product_name").agg(
         F.count_distinct("transaction_date").alias("n")
     )
     client = Window.partitionBy("client_id")
@@ -64,10 +79,10 @@ def _tastes(priced: DataFrame, min_evidence: float) -> DataFrame:
     most_evidence = (F.sum("n").over(client) - n_home) * F.log1p(n_home / _PRIOR_PURCHASES)
     return (
         days.repartition("client_id")
-        .withColumn("n_bought", F.sum("n").over(Window.partitionBy(CLIENT_AT_STORE)))
+        .withColumn("n_bought", F.sum("n").over(Window.partitionBy(_SPELL)))
         .withColumn("most_evidence", most_evidence)
         .where(F.col("most_evidence") > min_evidence)
-        .groupBy(*CLIENT_AT_STORE, "n_bought")
+        .groupBy(*_SPELL, "n_bought")
         .agg(F.map_from_entries(F.collect_list(F.struct("product_name", "n"))).alias("bought"))
     )
 
@@ -85,7 +100,7 @@ def _owners_of_stores(tastes: DataFrame, menus: DataFrame, min_evidence: float)
 
     odds = F.aggregate("misfits", F.lit(0.0), lambda total, misfit: total + F.exp(best - misfit))
     return tastes.select(
-        *CLIENT_AT_STORE,
+        *_SPELL,
         F.array_position("misfits", best).cast("int").alias("person_no"),
         F.size("misfits").alias("n_people"),
         "evidence",
@@ -99,13 +114,14 @@ def _add_person(tastes: DataFrame, menus: DataFrame, unexplained: Column) -> Dat
     Each of the client's stores gets another entry in `misfits`: the log Bayes factor of a taste of
     its own against this person's. The founding store always fits.
     """
-    merit = F.when(unexplained, F.struct("n_bought", "store_id"))
-    home = F.max_by(F.struct("store_id", "bought"), merit).over(Window.partitionBy("client_id"))
+    merit = F.when(unexplained, F.struct("n_bought", "store_id", "spell"))
+    spell = F.struct("store_id", "spell", "bought")
+    home = F.max_by(spell, merit).over(Window.partitionBy("client_id"))
 
     def offered_by_both(name: Column, _: Column) -> Column:
         return F.col("menu")[name].isNotNull() & F.col("home_menu")[name].isNotNull()
 
-    is_away = F.col("store_id") != F.col("home.store_id")
+    is_away = F.struct("store_id", "spell") != F.struct("home.store_id", "home.spell")
     compared = (
         tastes.withColumn("home", home)
         .withColumn("home_id", F.col("home.store_id"))

@@ -26,8 +26,7 @@ def score_prices(staged: DataFrame) -> DataFrame:
     names the likely fault, and is null within the tolerance.
     """
     sales = checkpointed(_with_expected_price(staged))
-    # Deviations in whole percent up to 100 make the exact percentile a small histogram.
-    ninth_decile = F.percentile(F.round(F.least("deviation", F.lit(1.0)), 2), 0.9)
+    ninth_decile = F.percentile_approx(F.round("deviation", 2), 0.9)
     tolerances = sales.groupBy("basis").agg(F.greatest(ninth_decile, F.lit(_MIN_TOLERANCE)))
     tolerance = F.lit(_MIN_TOLERANCE)
     for basis, learned in tolerances.collect():
