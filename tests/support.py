@@ -87,7 +87,8 @@ def archived_files(data_dir: str) -> list[tuple]:
 def expected_records(files: Iterable[tuple]) -> Iterator[tuple]:
     """The file id, number and seven fields of each record of the files that have all seven."""
     for file_id, text in files:
-        header, *records = csv_records(text) or [[]]
+        # An added line is a record of its own, unless it falls into a quote that never closes.
+        header, *records = csv_records(f"{text}\nend")[:-1] or [[]]
         places = {name: at for at, name in enumerate(header)}
         if set(FEED_FIELDS) <= set(places):
             for number, record in enumerate(records, start=1):

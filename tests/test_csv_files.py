@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 
 import pytest
@@ -18,8 +19,8 @@ from tests.support import (
 from tillhouse.plans import jobs, sql
 from tillhouse.quality.jobs import file_audit
 from tillhouse.schema import FEED_FIELDS
-from tillhouse.session import temporary_settings
-from tillhouse.sources import csv_files, csv_pages
+from tillhouse.sources import csv_files
+from tillhouse.sql_views import FEED
 
 HEADER = ",".join(FEED_FIELDS)
 
@@ -32,28 +33,66 @@ def garbled_files():
     return list(enumerate([*texts, "", "\n", HEADER, f'{HEADER}\r\n""\n \n"' + '""x\n' * 500]))
 
 
-@pytest.mark.parametrize("max_whole_bytes", [csv_files.MAX_WHOLE_FILE_BYTES, 150])
-def test_any_text_is_read_alike_whole_and_in_pages(spark, tmp_path, max_whole_bytes):
+@pytest.mark.parametrize("page_bytes", [csv_files.PAGE_BYTES, 101])
+def test_any_text_is_read_alike_whole_and_in_pages(spark, tmp_path, page_bytes):
     files, inbox = garbled_files(), tmp_path / "in box"
     csv_files.unpack_archive(frame(spark, "file_id bigint, csv_text string", files), str(inbox))
     file_id = csv_files.archived_file_id("file")
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
-        scan = csv_files.scan_csv(spark, str(inbox), max_whole_bytes).withColumn("file", file_id)
-        assert_same_rows(csv_files.data_records(scan), expected_records(files))
-        refused = dict(csv_files.refused_files(scan).collect())
-    assert refused.keys() == {2, 3, 6, 7, 10, 11, 13}
+    scan = csv_files.scan_csv(spark, str(inbox), page_bytes).withColumn("file", file_id)
+    assert_same_rows(csv_files.data_records(scan), expected_records(files))
+    whole_files = csv_files.refused_files(scan).where("record_no = 0")
+    refused = dict(whole_files.select("file", "missing_columns").collect())
+    assert refused.keys() == {2, 3, 6, 7, 10, 11, 12, 13}
     assert (refused[2], refused[3]) == (HEADER, HEADER.replace("price,", ""))
 
 
-def test_every_line_may_end_a_page(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_pages, "LINES_PER_PAGE", 1)
+def test_every_line_may_end_a_page(spark, tmp_path):
     files = [*garbled_files(), (-1, f'{HEADER}\r\na\r\n\r\n"b\r\n\r\n"\r\n\r\nc')]
     csv_files.unpack_archive(frame(spark, "file_id bigint, csv_text string", files), str(tmp_path))
-    records = csv_files.data_records(csv_files.scan_csv(spark, str(tmp_path), max_whole_bytes=0))
+    records = csv_files.data_records(csv_files.scan_csv(spark, str(tmp_path), page_bytes=1))
     file_id = csv_files.archived_file_id("file")
     assert_same_rows(records.withColumn("file", file_id), expected_records(files))
 
 
+@pytest.mark.parametrize("page_bytes", [csv_files.PAGE_BYTES, 40])
+def test_every_file_is_read_or_refused_whatever_its_name_or_size(spark, tmp_path, page_bytes):
+    good = f"{HEADER}\na\nb\n".encode()
+    readable = ["_march.csv", ".april.csv", "sales[1].csv", "sales1.csv", "deep/100% é.csv"]
+    faulty = {
+        "mark.csv": (b"\xef\xbb\xbf" + good, "bad_header"),
+        "packed.csv.gz": (gzip.compress(good), "not_utf8"),
+        "latin.csv": (good + "José".encode("latin-1"), "not_utf8"),
+        "none.csv": (b"", "empty"),
+        "open.csv": (good + b'"c\n' + b"d\n" * 99, "unclosed_quote"),
+    }
+    contents = dict.fromkeys([*readable, "_SUCCESS", "half.csv.tmp"], good)
+    (tmp_path / "deep").mkdir()
+    for name, content in (contents | {name: own[0] for name, own in faulty.items()}).items():
+        (tmp_path / name).write_bytes(content)
+
+    scan = csv_files.scan_csv(spark, str(tmp_path), page_bytes)
+    counts = csv_files.data_records(scan).groupBy("file").count()
+    assert_same_rows(counts, [(f"file:{tmp_path}/{name}", 2) for name in [*readable, "open.csv"]])
+    reasons = [(f"file:{tmp_path}/{name}", reason) for name, (_, reason) in faulty.items()]
+    assert_same_rows(csv_files.refused_files(scan).select("file", "reason"), reasons)
+    named = csv_files.scan_csv(spark, str(tmp_path / "sales[1].csv")).select("file").distinct()
+    assert_same_rows(named, [(f"file:{tmp_path}/sales[1].csv",)])
+
+
+def test_the_log_has_every_valid_record_but_the_first_of_its_id(spark, odd_dir, tmp_path):
+    statement = f"""
+        WITH {FEED}
+        SELECT v.upload_id,
+            v.row_no + 1 - (SELECT min(row_no) FROM feed_rows WHERE upload_id = v.upload_id),
+            {", ".join(f"v.{field}" for field in FEED_FIELDS)},
+            {" OR ".join(f"v.{field} <> f.{field}" for field in FEED_FIELDS)}
+        FROM valid v JOIN firsts f ON v.transaction_id = f.transaction_id AND v.row_no > f.row_no
+    """
+    expected = sql_rows(files_as_feed(odd_dir, tmp_path), statement)
+    assert {row[-1] for row in expected} == {True, False}
+    assert_same_rows(jobs.upload_repeat_log(spark, odd_dir), expected)
+
+
 def test_a_long_field_does_not_exhaust_the_stack(spark, tmp_path):
     (tmp_path / "long.csv").write_text(f'{HEADER}\n"' + '""x,\n' * 200_000 + '"')
     scan = csv_files.scan_csv(spark, str(tmp_path / "long.csv"))

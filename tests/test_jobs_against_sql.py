@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
+from decimal import Decimal
+from types import NoneType
 
 import pytest
 
@@ -21,6 +24,10 @@ from tillhouse.streaming import jobs as streaming
 from tillhouse.streaming import sql as streaming_sql
 
 STATEMENTS = {
+    plans.apply_corrections: plans_sql.CORRECTED_SALES,
+    plans.retract_upload: plans_sql.SALES_AFTER_RETRACTION,
+    plans.reload_quarantine: plans_sql.RELOADED_ROWS,
+    plans.restore_lost_dimensions: plans_sql.LOST_MEMBERS,
     plans.parse_transactions: plans_sql.PARSED_TRANSACTIONS,
     plans.rejected_rows: plans_sql.REJECTED_ROWS,
     plans.stage_append: plans_sql.APPENDED_TO_STAGING,
@@ -110,6 +117,16 @@ ORDERED = {
     reports.client_total_spent,
     reports.spend_ranking,
 }
+PYTHON_TYPES = {
+    "string": str,
+    "int": int,
+    "bigint": int,
+    "double": float,
+    "decimal": Decimal,
+    "boolean": bool,
+    "date": date,
+    "timestamp_ntz": datetime,
+}
 SNAPSHOTS = ("sample", "odd", "empty")
 
 
@@ -117,6 +134,8 @@ def compare(spark, job, data_dir):
     columns, expected = run_sql(data_dir, STATEMENTS[job])
     result = job(spark, data_dir)
     assert result.columns == columns
+    for (name, kind), values in zip(result.dtypes, zip(*expected)):
+        assert set(map(type, values)) <= {PYTHON_TYPES[kind.partition("(")[0]], NoneType}, name
     if job in ORDERED:
         assert rows_of(result) == expected
     else:

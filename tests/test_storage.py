@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, sql_rows
+from tests.support import Stop, assert_same_rows, frame, sql_rows, stop_before
 from tillhouse.plans import jobs
 from tillhouse.reports.jobs import report_all_pairs
 from tillhouse.schema import WAREHOUSE_SCHEMAS
@@ -47,6 +47,23 @@ def test_a_stopped_replacement_leaves_the_old_rows(spark, warehouse):
     assert_same_rows(warehouse.stores, [(1, "old")])
 
 
+def test_a_stop_before_the_catalog_follows_a_replacement_loses_no_row(spark, warehouse):
+    with stop_before(Warehouse, "create_tables"), pytest.raises(Stop):
+        warehouse.replace("dim_stores", frame(spark, STORES, [(1, "new")]))
+    warehouse.insert_new("dim_stores", frame(spark, STORES, [(2, "b"), (2, "a")]), ["store_id"])
+    for name in (warehouse.database, f"{warehouse.database}_again"):
+        Warehouse(spark, name).setup(warehouse.location)
+        assert_same_rows(spark.table(f"{name}.dim_stores"), [(1, "new"), (2, "a")])
+
+
+def test_jobs_leave_only_a_named_database_in_the_catalog(spark, empty_dir):
+    before = {database.name for database in spark.catalog.listDatabases()}
+    jobs.load_stores(spark, empty_dir)
+    jobs.setup_warehouse(spark, empty_dir)
+    jobs.setup_warehouse(spark, empty_dir, "shop")
+    assert {database.name for database in spark.catalog.listDatabases()} - before == {"shop"}
+
+
 def test_files_of_a_killed_append_are_never_published(spark, warehouse):
     # What a job leaves behind if it is killed after one of its tasks has finished.
     leftover = f"{warehouse.location}/dim_stores/initial/_temporary/0/task_1_0000_m_000000"
@@ -90,6 +107,14 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "a"), (2, "b")])
 
 
+def test_appended_batches_are_merged_into_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), STORES, fan_in=2)
+    for batch in [0, 1, 1, 2, 3, 3, 4, 5, 6]:
+        assert_same_rows(table.append(frame(spark, STORES, [(batch, "a")]), batch), [(batch, "a")])
+    assert_same_rows(table.read(), [(batch, "a") for batch in range(7)])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+
 def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), STORES, ["store_id"], max_changes=2)
     expected = {}

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 import tillhouse
 from tests.support import Stop, assert_same_rows, frame, rows_of, stop_before
 from tillhouse import cli
 from tillhouse.operators import joins
+from tillhouse.plans import loading
 from tillhouse.plans.clients import ClientSummary, merge_matching_clients
 from tillhouse.plans.pricing import upsert_catalog_prices
 from tillhouse.quality.constraints import broken_references
 from tillhouse.reports.purchases import priced_sales, sales_ledger
 from tillhouse.schema import FEED_FIELDS, INPUT_SCHEMAS, SALES, WAREHOUSE_SCHEMAS
+from tillhouse.sources.committed import KeyedTable
 from tillhouse.sources.warehouse import Warehouse, working_copy
+from tillhouse.streaming.uploads import UploadStream
 
 RECORDS = """
 m1,2025-03-03,mocha,5.00,Mill Rd,Ida,Gus
@@ -48,8 +54,8 @@ def upload(warehouse, path, **settings):
 
 
 def contents(warehouse):
-    names = [table.name for table in warehouse.spark.catalog.listTables(warehouse.database)]
-    return {name: Counter(rows_of(warehouse.table(name))) for name in names}
+    tables = {name: rows_of(warehouse.table(name)) for name in warehouse.table_names()}
+    return {name: Counter(map(repr, rows)) for name, rows in tables.items()}
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +109,8 @@ def test_bad_rows_and_files_are_set_aside_once(warehouse, tmp_path):
     rejected = warehouse.table("rejected_rows").select("row_no", "reason")
     assert_same_rows(rejected, [(1, "bad_date"), (2, "bad_date"), (2, "missing")])
     assert_same_rows(warehouse.table("refused_files").select("missing_columns"), [("client_name",)])
+    repeats = warehouse.table("repeated_rows").select("row_no", "client_name", "changed")
+    assert_same_rows(repeats, [(4, "Again", True), (1, "Another file", True)])
 
     before = contents(warehouse)
     assert upload(warehouse, str(tmp_path / "inbox")) == 0
@@ -122,6 +130,17 @@ def test_a_later_upload_keeps_ids_and_prices(warehouse, tmp_path, monkeypatch):
     assert_same_rows(warehouse.products, [(1, "tea", 2, 1), (2, "tea", 3, 2)])
 
 
+def test_a_later_load_reads_only_new_staging_files_and_the_sales_once(warehouse, tmp_path):
+    upload(warehouse, sales_file(tmp_path, "1.csv", RECORDS))
+    with (
+        mock.patch.object(loading, "absent_from", wraps=loading.absent_from) as tested,
+        mock.patch.object(Warehouse, "table", autospec=True, side_effect=Warehouse.table) as read,
+    ):
+        assert upload(warehouse, sales_file(tmp_path, "2.csv", "n,2025-02-03,tea,2,S,R,C")) == 1
+    assert tested.call_args.args[0].count() == 1
+    assert [call.args[1] for call in read.call_args_list].count(SALES) == 1
+
+
 def test_new_members_do_not_adopt_orphaned_sales(spark, warehouse, tmp_path):
     orphan = ("old", date(2020, 1, 1), 1, 1, 1, 1)
     warehouse.append(SALES, frame(spark, WAREHOUSE_SCHEMAS[SALES], [orphan]))
@@ -151,6 +170,7 @@ def test_an_upload_that_stops_at_every_write_is_finished_by_reruns(warehouse, tm
     assert upload(warehouse, path) == 12
     at_end = contents(warehouse)
     assert at_end.pop("fact_transactions").total() == at_end["staging_rows"].total() == 12
+    assert at_end.pop("finished_loads").total() == 1 and not at_end["repeated_rows"]
     assert at_end.items() <= at_stop.items()
     assert broken_references(warehouse).isEmpty()
 
@@ -201,13 +221,23 @@ def test_the_command_line(spark, tmp_path, odd_dir, capsys):
     assert not spark.read.parquet(str(tmp_path / "prices")).isEmpty()
 
 
+def test_a_running_watch_finds_a_file_that_spark_would_hide(spark, warehouse, tmp_path):
+    sales_file(tmp_path / "inbox", "_m.csv", "b,2025-02-03,tea,2,Quay,Ida,Zed")
+    job = UploadStream(warehouse, str(tmp_path / "inbox"), str(tmp_path / "progress"))
+    with stop_before(KeyedTable, "upsert"), pytest.raises(StreamingQueryException):
+        job.watch(every="1 second")
+    assert warehouse.sales.count() == 1
+    job.watch()
+    assert warehouse.sales.count() == 1 and warehouse.table("repeated_rows").isEmpty()
+
+
 def test_watching_a_folder_takes_each_file_once(warehouse, tmp_path):
     inbox = tmp_path / "in box"
     watch = ["watch", str(inbox), str(tmp_path / "progress"), "--database", warehouse.database]
     sales_file(inbox, "m.csv", "b,2025-02-03,tea,2,Quay,Ida,Zed")
     cli.main(watch)
-    sales_file(inbox, "a.csv", "a,2025-02-04,tea,9,Quay,Ida,Zed")
-    sales_file(inbox, "z.csv", "c,2025-02-04,tea,9,Quay,Ida,Zed")
+    os.utime(sales_file(inbox, "a.csv", "a,2025-02-04,tea,9,Quay,Ida,Zed"), (0, 0))
+    sales_file(inbox, "_z.csv", "c,2025-02-04,tea,9,Quay,Ida,Zed")
     cli.main(watch)
     ledger = sales_ledger(warehouse.sales, warehouse).select("transaction_id", "catalog_price")
     assert_same_rows(ledger, [("a", 2), ("b", 2), ("c", 2)])

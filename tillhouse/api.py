@@ -18,19 +18,26 @@ def setup(
 
 
 def upload(
-    spark: SparkSession, database: str, path: str, settings: LoadSettings = LoadSettings()
+    spark: SparkSession,
+    database: str | Warehouse,
+    path: str,
+    settings: LoadSettings = LoadSettings(),
 ) -> int:
     """Load a CSV file or a folder of them, and return the number of sales added."""
-    return upload_csv(Warehouse(spark, database), path, settings)
+    return upload_csv(_opened(spark, database), path, settings)
 
 
 def query(
     spark: SparkSession,
-    database: str = DEFAULT_DATABASE,
+    database: str | Warehouse = DEFAULT_DATABASE,
     report: str = DEFAULT_REPORT,
     store: str = DEFAULT_STORE,
     product: str = DEFAULT_PRODUCT,
     include_product: bool = False,
 ) -> DataFrame:
     """The rows of a report. Raises `UnknownReportError` for a name that is not a report."""
-    return run_report(Warehouse(spark, database), report, store, product, include_product)
+    return run_report(_opened(spark, database), report, store, product, include_product)
+
+
+def _opened(spark: SparkSession, database: str | Warehouse) -> Warehouse:
+    return database if isinstance(database, Warehouse) else Warehouse(spark, database)

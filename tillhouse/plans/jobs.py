@@ -8,6 +8,7 @@ steps on a live warehouse. A job that publishes a table takes an `output_dir` fo
 from __future__ import annotations
 
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +17,23 @@ from tillhouse import api
 from tillhouse.functions.money import total_amount
 from tillhouse.functions.text import NameMatching
 from tillhouse.operators.joins import lookup
-from tillhouse.plans import pricing
+from tillhouse.plans import pricing, repairs
 from tillhouse.plans.clients import ClientSummary, merge_matching_clients
 from tillhouse.plans.dimensions import keyed_sales, unseen_members, with_id, with_new_ids
 from tillhouse.plans.loading import Load, LoadSettings, load_pending, pending_load
-from tillhouse.plans.staging import BY_ROW_NO, repeated_rows, stage_rows
+from tillhouse.plans.staging import BY_ROW_NO, stage_rows
 from tillhouse.plans.upload import upload_in_turn, upload_rows
 from tillhouse.plans.validation import invalid_rows, valid_rows
+from tillhouse.quality.constraints import broken_references
 from tillhouse.reports.purchases import named_sales, priced_sales, sales_ledger
 from tillhouse.schema import (
     CLIENTS,
     DIMENSION_TABLES,
+    FEED_FIELDS,
     MERGED_CLIENTS,
     NAME_DIMENSIONS,
     PRODUCTS,
+    REPEATED_ROWS,
     REPRESENTATIVES,
     SALE_KEY,
     SALES,
@@ -41,17 +45,25 @@ from tillhouse.schema import (
 from tillhouse.session import run_together
 from tillhouse.sources import csv_files
 from tillhouse.sources.committed import publish
-from tillhouse.sources.folders import new_folder
+from tillhouse.sources.folders import checkpointed, new_folder
 from tillhouse.sources.tables import Snapshot
 from tillhouse.sources.warehouse import DEFAULT_DATABASE, Warehouse, working_copy
 
 
-def setup_warehouse(
-    spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE
-) -> DataFrame:
-    """Set up a database, fill its six tables, set it up again and describe what it then holds."""
-    filled = working_copy(Snapshot(spark, data_dir), *WAREHOUSE_SCHEMAS, database=database)
-    return api.setup(spark, filled.database).describe()
+def setup_warehouse(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Set up a database, fill its empty tables, set it up again and describe what it then holds.
+
+    A named database stays. Without a name, a new one serves for the rehearsal and is dropped.
+    """
+    name = database or f"{DEFAULT_DATABASE}_{uuid4().hex}"
+    warehouse = api.setup(spark, name, None if database else new_folder(spark, "warehouse"))
+    try:
+        if empty := [table for table in WAREHOUSE_SCHEMAS if not warehouse.file_names(table)]:
+            warehouse.fill_from(Snapshot(spark, data_dir), empty)
+        return checkpointed(api.setup(spark, name).describe())
+    finally:
+        if not database:
+            spark.sql(f"DROP DATABASE `{name}` CASCADE")
 
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,12 +93,7 @@ def stage_append(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data, STAGING)
     before = warehouse.file_names(STAGING)
-    repeats = repeated_rows(data.feed_rows, data.staging, BY_ROW_NO)
-    run_together(
-        spark,
-        lambda: stage_rows(warehouse, data.feed_rows, BY_ROW_NO),
-        lambda: publish(repeats, f"{warehouse.location}/repeated_rows"),
-    )
+    stage_rows(warehouse, data.feed_rows, BY_ROW_NO)
     return warehouse.added_since(STAGING, before)
 
 
@@ -209,7 +216,7 @@ def upload_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all received files as one upload into an empty warehouse, and list its sales."""
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data)
-    api.upload(spark, warehouse.database, _unpacked_files(data), LoadSettings(data.price_overrides))
+    api.upload(spark, warehouse, _unpacked_files(data), LoadSettings(data.price_overrides))
     return sales_ledger(warehouse.sales, warehouse)
 
 
@@ -249,9 +256,7 @@ def upload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     warehouse = working_copy(data)
     upload_in_turn(warehouse, data.feed_rows, LoadSettings(data.price_overrides))
-    by_id = valid_rows(data.feed_rows).groupBy(SALE_KEY)
-    uploads = by_id.agg(F.min("upload_id").alias("upload_id"))
-    sold = warehouse.sales.join(uploads, SALE_KEY).groupBy("product_id")
+    sold = warehouse.sales.join(_winning_uploads(data), SALE_KEY).groupBy("product_id")
     sold = sold.agg(F.min("upload_id").alias("first_upload_id"), F.count("*").alias("n_sales"))
     named = sold.join(warehouse.products, "product_id").join(warehouse.stores, "store_id")
     return named.select("store_name", "product_name", "first_upload_id", "price", "n_sales")
@@ -260,7 +265,7 @@ def upload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, upload the feed, and run the sorted latest-purchase report on it."""
     warehouse = _warehouse_of_feed(Snapshot(spark, data_dir))
-    return api.query(spark, warehouse.database, "get_customers_sort")
+    return api.query(spark, warehouse, "get_customers_sort")
 
 
 def upload_name_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,6 +359,81 @@ def merge_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.join(sales_after, "client_id", "left").fillna(0)
 
 
+def upload_repeat_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the received files in two uploads, and list the records whose id was staged already."""
+    data = Snapshot(spark, data_dir)
+    warehouse = working_copy(data)
+    middle = data.feed_files.agg(F.percentile_approx("file_id", 0.5)).first()[0] or 0
+    for part in (F.col("file_id") <= middle, F.col("file_id") > middle):
+        inbox = new_folder(spark, "inbox")
+        csv_files.unpack_archive(data.feed_files.where(part), inbox)
+        api.upload(spark, warehouse, inbox)
+    file_id = csv_files.archived_file_id("upload_id").alias("file_id")
+    logged = warehouse.table(REPEATED_ROWS)
+    return logged.select(file_id, F.col("row_no").alias("record_no"), *FEED_FIELDS, "changed")
+
+
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload the feed, let corrected resends replace their sales, and list the corrected ones."""
+    data = Snapshot(spark, data_dir)
+    warehouse, settings = working_copy(data, *WAREHOUSE_SCHEMAS), LoadSettings(data.price_overrides)
+    upload_rows(warehouse, data.feed_rows, settings, BY_ROW_NO)
+    before = warehouse.staging
+    repairs.apply_corrections(warehouse, data.feed_rows, settings)
+    corrected = repairs.differing_sales(warehouse.staging, before)
+    prices = corrected.select(*SALE_KEY, F.col("price").alias("staged_price"))
+    ledger = sales_ledger(warehouse.sales.join(prices, SALE_KEY, "left_semi"), warehouse)
+    return ledger.join(prices, SALE_KEY)
+
+
+def retract_upload(spark: SparkSession, data_dir: str, upload_id: int | None = None) -> DataFrame:
+    """Load all uploads, take one back out, and say what became of each sale.
+
+    By default it is the upload that brought the most sales.
+    """
+    data = Snapshot(spark, data_dir)
+    warehouse, settings = working_copy(data), LoadSettings(data.price_overrides)
+    upload_in_turn(warehouse, data.feed_rows, settings)
+    before = _winning_uploads(data)
+    if upload_id is None:
+        sizes = before.groupBy("upload_id").count()
+        largest = F.min_by("upload_id", F.struct(-F.col("count"), "upload_id"))
+        upload_id = sizes.agg(largest).first()[0]
+    repairs.retract_upload(warehouse, data.feed_rows, upload_id, settings)
+    action = (
+        F.when(F.col("upload_id") != upload_id, "kept")
+        .when(F.col("transaction_date").isNotNull(), "replaced")
+        .otherwise("removed")
+    )
+    ledger = sales_ledger(warehouse.sales, warehouse)
+    compared = before.join(ledger, SALE_KEY, "left")
+    return compared.select(*SALE_KEY, action.alias("action"), *ledger.columns[1:])
+
+
+def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload the feed, mend and reload its rejected rows, and say what became of each."""
+    data = Snapshot(spark, data_dir)
+    warehouse = working_copy(data)
+    upload_rows(warehouse, data.feed_rows, arrival=BY_ROW_NO)
+    outcomes = repairs.reload_quarantine(warehouse)
+    return outcomes.select("row_no", "status", *SALE_KEY, "transaction_date", "price")
+
+
+def restore_lost_dimensions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild lost dimension rows from staging, and publish the references that stay broken."""
+    warehouse = working_copy(Snapshot(spark, data_dir), *WAREHOUSE_SCHEMAS)
+    report = repairs.restore_lost_members(warehouse)
+    publish(broken_references(warehouse), output_dir or new_folder(spark, "still-broken"))
+    return report
+
+
+def _winning_uploads(data: Snapshot) -> DataFrame:
+    by_id = valid_rows(data.feed_rows).groupBy(SALE_KEY)
+    return by_id.agg(F.min("upload_id").alias("upload_id"))
+
+
 def _warehouse_of_feed(data: Snapshot) -> Warehouse:
     warehouse = working_copy(data)
     upload_rows(warehouse, data.feed_rows, LoadSettings(data.price_overrides), BY_ROW_NO)

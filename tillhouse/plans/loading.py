@@ -9,10 +9,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.text import NameMatching
 from tillhouse.operators.joins import absent_from
@@ -21,19 +21,23 @@ from tillhouse.plans.pricing import apply_overrides
 from tillhouse.schema import (
     CLIENTS,
     DIMENSIONS,
+    FINISHED_LOADS,
     PRODUCTS,
     REPRESENTATIVES,
     SALE_KEY,
     SALES,
+    STAGING,
     STORES,
     Dimension,
 )
 from tillhouse.session import run_together
-from tillhouse.sources.folders import temporary_table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.folders import checkpointed, temporary_table
+from tillhouse.sources.warehouse import Warehouse, in_store_order
 
 log = logging.getLogger(__name__)
 
+_IDS = [dimension.id for dimension in DIMENSIONS]
+
 
 @dataclass(frozen=True)
 class LoadSettings:
@@ -51,12 +55,14 @@ class Load:
     """The steps that bring a stored set of staged sales into the warehouse.
 
     If `turn` names columns that order uploads, the outcome is that of loading them one by one.
+    `ids_in_use` stands in for the fact table when the highest ids are looked up.
     """
 
     warehouse: Warehouse
     staged: DataFrame
     settings: LoadSettings = LoadSettings()
     turn: Sequence[str] = ()
+    ids_in_use: DataFrame | None = None
 
     def run(self) -> int:
         """Do all steps, and return the number of sales loaded."""
@@ -78,26 +84,28 @@ class Load:
     def add_members(self, *dimensions: Dimension) -> None:
         """Add the unseen members of the given dimensions, one dimension after the other."""
         for dimension in dimensions:
-            staged = self.staged
-            if dimension is PRODUCTS:
-                at_stores = self._with_id(staged, STORES)
-                staged = apply_overrides(at_stores, self.settings.price_overrides)
-            unseen = unseen_members(
-                staged, self._members(dimension), dimension, self.settings.name_matching, self.turn
-            )
+            unseen = self.unseen(dimension, self._members(dimension))
             added = with_new_ids(unseen, dimension, *self._tables_with_id(dimension))
             if not added.isEmpty():
                 self.warehouse.append(dimension.table, added)
 
-    def add_sales(self) -> None:
-        """Append the sales whose four names are all known. None of them may be loaded yet.
+    def unseen(self, dimension: Dimension, members: DataFrame) -> DataFrame:
+        """The rows, without ids, that the sales need besides the given members."""
+        staged = self.staged
+        if dimension is PRODUCTS:
+            staged = apply_overrides(self._with_id(staged, STORES), self.settings.price_overrides)
+        return unseen_members(staged, members, dimension, self.settings.name_matching, self.turn)
 
-        Each file is sorted by store, so that a report on one store skips most of it.
-        """
+    def keyed_sales(self) -> DataFrame:
+        """The sales whose four names are all known, as fact rows."""
         keyed = self.staged
         for dimension in DIMENSIONS:
             keyed = self._with_id(keyed, dimension)
-        self.warehouse.append(SALES, keyed.sortWithinPartitions("store_id", "transaction_date"))
+        return keyed.select(*SALE_KEY, "transaction_date", *_IDS)
+
+    def add_sales(self) -> None:
+        """Append the keyed sales. None of them may be loaded yet."""
+        self.warehouse.append(SALES, in_store_order(self.keyed_sales()))
 
     def _with_id(self, staged: DataFrame, dimension: Dimension) -> DataFrame:
         return with_id(staged, self._members(dimension), dimension, self.settings.name_matching)
@@ -110,13 +118,10 @@ class Load:
 
     def _tables_with_id(self, dimension: Dimension) -> list[DataFrame]:
         # An id whose dimension row is missing is still in use: a new member must not inherit it.
-        tables = [self._loaded_sales, *map(self.warehouse.table, {dimension.table, PRODUCTS.table})]
+        sales = self.warehouse.sales if self.ids_in_use is None else self.ids_in_use
+        tables = [sales, *map(self.warehouse.table, {dimension.table, PRODUCTS.table})]
         return [table for table in tables if dimension.id in table.columns]
 
-    @cached_property
-    def _loaded_sales(self) -> DataFrame:
-        return self.warehouse.sales
-
 
 @contextmanager
 def pending_load(
@@ -128,6 +133,22 @@ def pending_load(
 
 
 def load_pending(warehouse: Warehouse, settings: LoadSettings = LoadSettings()) -> int:
-    """Load every staged sale that is not in the fact table, and return their number."""
-    with pending_load(warehouse, warehouse.staging, settings) as load:
-        return load.run()
+    """Load every staged sale that is not in the fact table, and return their number.
+
+    A finished load notes the staging files that it has dealt with, and the first one also the
+    highest ids that sales held before. Later loads read only the other staging files, and scan the
+    fact table once, for the ids of their own sales.
+    """
+    warehouse.create_tables(FINISHED_LOADS)
+    finished = warehouse.table(FINISHED_LOADS)
+    done = {name for (names,) in finished.select("staging_files").collect() for name in names}
+    staged = warehouse.added_since(STAGING, done)
+    if staged.isEmpty():
+        return 0
+    highest = (F.max(column).alias(column) for column in _IDS)
+    ids_in_use = checkpointed((finished if done else warehouse.sales).agg(*highest))
+    with pending_load(warehouse, staged, settings) as load:
+        n_sales = replace(load, ids_in_use=ids_in_use).run()
+    files = F.split(F.lit("/".join(sorted(warehouse.file_names(STAGING) - done))), "/")
+    warehouse.append(FINISHED_LOADS, ids_in_use.withColumn("staging_files", files))
+    return n_sales

@@ -1,6 +1,6 @@
 """What the loading and upkeep jobs return, stated in SQL."""
 
-from tillhouse.schema import CLIENTS, FEED_FIELDS, REPRESENTATIVES, STORES, Dimension
+from tillhouse.schema import CLIENTS, DIMENSIONS, FEED_FIELDS, REPRESENTATIVES, STORES, Dimension
 from tillhouse.sql_views import FEED, FIELD_LIST, LATEST_FIRST, PRICED, folded
 
 _NAMES = "product_name, store_name, sales_representative_name, client_name"
@@ -286,3 +286,100 @@ LEFT JOIN fact_transactions USING (client_id)
 LEFT JOIN dim_products USING (product_id)
 GROUP BY kept_id HAVING n_removed > 0
 """
+
+CORRECTED_SALES = f"""
+WITH {FEED},
+staged AS (
+    FROM staging_rows
+    UNION ALL SELECT {FIELD_LIST} FROM firsts ANTI JOIN staging_rows USING (transaction_id)
+),
+corrections AS (
+    SELECT {FIELD_LIST} FROM valid QUALIFY row_no = max(row_no) OVER (PARTITION BY transaction_id)
+    EXCEPT FROM staged
+),
+prices AS (
+    SELECT store_name, product_name, price FROM dim_products JOIN dim_stores USING (store_id)
+    UNION SELECT store_name, product_name, catalog_price FROM ({INCREMENTAL_UPLOAD})
+)
+SELECT transaction_id, transaction_date, {_NAMES},
+    coalesce(
+        p.price, o.price,
+        arg_min(c.price, transaction_id) OVER (PARTITION BY store_name, product_name)
+    ) AS catalog_price,
+    c.price AS staged_price
+FROM corrections c
+LEFT JOIN prices p USING (store_name, product_name)
+LEFT JOIN price_overrides o USING (product_name)
+"""
+
+SALES_AFTER_RETRACTION = f"""
+WITH {FEED},
+origins AS (SELECT transaction_id, min(upload_id) AS origin FROM valid GROUP BY ALL),
+retracted AS (SELECT origin FROM origins GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1),
+winners AS (
+    FROM valid WHERE upload_id <> (FROM retracted)
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY upload_id, row_no) = 1
+)
+SELECT transaction_id,
+    CASE WHEN origin <> (FROM retracted) THEN 'kept'
+        WHEN upload_id IS NULL THEN 'removed' ELSE 'replaced' END AS action,
+    transaction_date, {_NAMES},
+    first_value(coalesce(o.price, w.price)) OVER (
+        PARTITION BY store_name, product_name ORDER BY upload_id, transaction_id
+    ) AS catalog_price
+FROM origins
+LEFT JOIN winners w USING (transaction_id)
+LEFT JOIN price_overrides o USING (product_name)
+"""
+
+RELOADED_ROWS = rf"""
+WITH {FEED},
+loaded AS (SELECT transaction_id FROM firsts),
+mended AS (
+    SELECT DISTINCT * EXCLUDE (raw, typed_date, typed_price, fault) REPLACE (
+        regexp_replace(regexp_replace(regexp_replace(transaction_date,
+            '^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1'),
+            '^(\d\d\d\d)(\d\d)(\d\d)$', '\1-\2-\3'),
+            '(?s)^(\d\d\d\d-\d\d-\d\d)[ T].*', '\1') AS transaction_date,
+        regexp_replace(regexp_replace(price, '^[$]', ''), ',(\d\d)$', '.\1') AS price
+    )
+    FROM checked WHERE fault IS NOT NULL
+),
+recovered AS (WITH {FEED.replace("feed_rows", "mended")} FROM valid)
+SELECT row_no,
+    CASE WHEN r.transaction_id IS NULL THEN 'invalid'
+        WHEN r.transaction_id IN (FROM loaded)
+            OR row_no > min(row_no) OVER (PARTITION BY r.transaction_id) THEN 'repeated'
+        ELSE 'loaded' END AS status,
+    r.transaction_id, r.transaction_date, r.price
+FROM mended LEFT JOIN recovered r USING (row_no)
+"""
+
+
+def _lost_members(dimension: Dimension) -> str:
+    def commonest(column: str, wanted: bool = True) -> str:
+        return f"""(
+        SELECT {column} FROM fact_transactions JOIN staging_rows USING (transaction_id)
+        WHERE {dimension.id} = lost.id AND {wanted} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
+
+    in_catalog = "UNION SELECT store_id FROM dim_products" if dimension is STORES else ""
+    same_store = "AND d.store_id = found.store_id" if dimension.scope else ""
+    return f"""
+    SELECT '{dimension.table}' AS table_name, *,
+        CASE WHEN name IS NULL THEN 'no_evidence'
+            WHEN id > min(id) OVER (PARTITION BY name, store_id) OR EXISTS (
+                FROM {dimension.table} d WHERE d.{dimension.name} = found.name {same_store}
+            ) THEN 'name_taken' ELSE 'restored' END AS status
+    FROM (
+        SELECT id, {commonest(dimension.name)} AS name,
+            {commonest("store_id", bool(dimension.scope))} AS store_id,
+            {commonest("price", bool(dimension.scope))} AS price,
+            (SELECT count(*) FROM fact_transactions WHERE {dimension.id} = lost.id) AS n_sales
+        FROM (
+            SELECT {dimension.id} AS id FROM fact_transactions {in_catalog}
+            EXCEPT SELECT {dimension.id} FROM {dimension.table}
+        ) lost
+    ) found"""
+
+
+LOST_MEMBERS = " UNION ALL ".join(map(_lost_members, DIMENSIONS))

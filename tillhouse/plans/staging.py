@@ -6,17 +6,25 @@ Besides the seven feed fields, raw rows carry `upload_id`, the file they came in
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import first_per_key
-from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.joins import absent_from, lookup, narrow_to
 from tillhouse.plans.validation import claimed_id, invalid_rows, valid_rows
-from tillhouse.schema import FEED_FIELDS, REJECTED_ROWS, SALE_KEY, STAGING
+from tillhouse.schema import (
+    FEED_FIELDS,
+    RECEIVED_UPLOADS,
+    REJECTED_ROWS,
+    REPEATED_ROWS,
+    SALE_KEY,
+    STAGING,
+)
 from tillhouse.session import run_together
-from tillhouse.sources.folders import temporary_table
+from tillhouse.sources.folders import checkpointed, temporary_table
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,13 +39,6 @@ def first_valid_rows(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return first_per_key(valid_rows(raw), SALE_KEY, arrival)
 
 
-def repeated_rows(raw: DataFrame, staging: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """The valid rows that staging skips, because it or an earlier row has their id."""
-    rows = valid_rows(raw).select(*BY_UPLOAD, *SALE_KEY)
-    new = first_per_key(rows, SALE_KEY, arrival).join(staging, SALE_KEY, "left_anti")
-    return rows.exceptAll(new.select(rows.columns))
-
-
 def quarantine(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     """Set rows aside in one of the quarantine tables, unless an earlier run has done so."""
     warehouse.create_tables(table)
@@ -45,7 +46,7 @@ def quarantine(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     with temporary_table(rows.withColumn("fingerprint", fingerprint)) as stored:
         if n_rows := stored.count():
             log.warning("%d rows set aside in %s.%s", n_rows, warehouse.database, table)
-            warehouse.insert_new(table, stored, ["fingerprint"])
+            warehouse.append(table, absent_from(stored, warehouse.table(table), ["fingerprint"]))
 
 
 def quarantine_invalid(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -54,14 +55,54 @@ def quarantine_invalid(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def stage_rows(warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str] = BY_UPLOAD) -> None:
-    """Stage the first valid row of each unseen id, and quarantine the invalid rows."""
-    staged = rows_with_ids_of(raw, warehouse.staging)
-    new = first_valid_rows(raw, arrival).join(staged, SALE_KEY, "left_anti")
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.append(STAGING, new),
-        lambda: quarantine_invalid(warehouse, raw),
-    )
+    """Stage the first valid row of each unseen id, log the repeats and quarantine invalid rows."""
+    with staged_batch(warehouse, raw, arrival):
+        pass
+
+
+@contextmanager
+def staged_batch(
+    warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str] = BY_UPLOAD
+) -> Iterator[DataFrame]:
+    """Do as `stage_rows`, and give each valid id's staged sale with its first `upload_id`."""
+    sale = F.struct(*FEED_FIELDS)
+    staged = rows_with_ids_of(raw, warehouse.staging).select(*SALE_KEY, sale.alias("staged"))
+    with temporary_table(valid_rows(raw.select(*BY_UPLOAD, *FEED_FIELDS))) as valid:
+        firsts = first_per_key(valid, SALE_KEY, arrival).join(staged, SALE_KEY, "left")
+        firsts = firsts.withColumn("kept", F.coalesce("staged", sale))
+        is_new = F.isnull("staged").alias("is_new")
+        with temporary_table(firsts.select(*BY_UPLOAD, "kept.*", is_new)) as kept:
+            run_together(
+                warehouse.spark,
+                lambda: _log_uploads(warehouse, raw, valid, kept),
+                lambda: quarantine_invalid(warehouse, raw),
+            )
+            warehouse.append(STAGING, kept.where("is_new"))
+            yield kept
+
+
+def _log_uploads(warehouse: Warehouse, raw: DataFrame, valid: DataFrame, kept: DataFrame) -> None:
+    """Log the valid rows that are turned away, and then note each upload as received.
+
+    Both happen before anything is staged, and only for uploads that were not received with the
+    same rows before. A rerun would otherwise take the rows that it staged itself for repeats.
+    """
+    warehouse.create_tables(RECEIVED_UPLOADS)
+    digest = F.bit_xor(F.xxhash64("row_no", *FEED_FIELDS)).alias("digest")
+    uploads = raw.groupBy("upload_id").agg(digest, F.count("*").alias("n_records"))
+    n_staged = kept.groupBy("upload_id").agg(F.count_if("is_new").alias("n_staged"))
+    known = warehouse.table(RECEIVED_UPLOADS)["upload_id", "digest"].toDF("known", "known_digest")
+    is_known = F.col("upload_id").cast("string") == F.col("known")
+    fresh = uploads.join(known, is_known & (F.col("digest") == F.col("known_digest")), "left_anti")
+    fresh = checkpointed(fresh.join(n_staged, "upload_id", "left").fillna(0, ["n_staged"]))
+
+    sale, place = F.struct(*FEED_FIELDS), F.struct(*BY_UPLOAD)
+    winner = F.when(F.col("is_new"), place).alias("winner")
+    compared = lookup(valid, kept.select(*SALE_KEY, sale.alias("kept"), winner), SALE_KEY)
+    repeats = compared.where(~place.eqNullSafe(F.col("winner"))).join(fresh, "upload_id", "semi")
+    changed = (sale != F.col("kept")).alias("changed")
+    quarantine(warehouse, REPEATED_ROWS, repeats.select(*BY_UPLOAD, *FEED_FIELDS, changed))
+    warehouse.append(RECEIVED_UPLOADS, fresh)
 
 
 def rows_with_ids_of(raw: DataFrame, table: DataFrame) -> DataFrame:

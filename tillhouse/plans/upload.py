@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from tillhouse.plans.loading import Load, LoadSettings, load_pending
 from tillhouse.plans.staging import (
     BY_UPLOAD,
-    first_valid_rows,
     quarantine,
-    quarantine_invalid,
     rows_with_ids_of,
     stage_rows,
+    staged_batch,
 )
-from tillhouse.schema import FEED_FIELDS, REFUSED_FILES, SALE_KEY, STAGING
+from tillhouse.schema import RECEIVED_UPLOADS, REFUSED_FILES, SALE_KEY
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import data_records, refused_files, scan_csv
 from tillhouse.sources.folders import temporary_table
+from tillhouse.sources.inbox import upload_name
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -48,28 +48,38 @@ def upload_in_turn(
 
     Only the transactions in `raw` are looked at, so a small batch shuffles no stored table.
     """
-    sale = F.struct(*FEED_FIELDS)
-    staged = rows_with_ids_of(raw, warehouse.staging).select(*SALE_KEY, sale.alias("staged"))
-    loaded = rows_with_ids_of(raw, warehouse.sales).select(*SALE_KEY, F.lit(True).alias("loaded"))
-    tracked = (
-        first_valid_rows(raw, BY_UPLOAD)
-        .join(staged, SALE_KEY, "left")
-        .join(loaded, SALE_KEY, "left")
-        .withColumn("kept", F.coalesce("staged", sale))
-        .select("upload_id", "kept.*", F.isnull("staged").alias("is_new"), "loaded")
-    )
-    with temporary_table(tracked) as batch:
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.append(STAGING, batch.where("is_new")),
-            lambda: quarantine_invalid(warehouse, raw),
-        )
-        return Load(warehouse, batch.where(F.isnull("loaded")), settings, ["upload_id"]).run()
+    with staged_batch(warehouse, raw) as staged:
+        loaded = rows_with_ids_of(raw, warehouse.sales)
+        with temporary_table(staged.join(loaded, SALE_KEY, "left_anti")) as pending:
+            return Load(warehouse, pending, settings, ["upload_id"]).run()
 
 
 @contextmanager
 def received_rows(warehouse: Warehouse, scan: DataFrame) -> Iterator[DataFrame]:
     """Read scanned files once, quarantine the refused ones and give the rest as raw rows."""
+    warehouse.create_tables(RECEIVED_UPLOADS)
+    upload_id = upload_name("file").alias("upload_id")
     with temporary_table(scan) as records:
-        quarantine(warehouse, REFUSED_FILES, refused_files(records))
-        yield data_records(records).withColumnsRenamed({"file": "upload_id", "record_no": "row_no"})
+        raw = data_records(records).select(upload_id, "*").drop("file")
+        # Files with a header and nothing else have no row by which staging would note them.
+        sound = records.where(F.isnull("fault")).groupBy(upload_id).count()
+        nothing = dict.fromkeys(("digest", "n_records", "n_staged"), F.lit(0))
+        bare = sound.where(F.col("count") == 1).withColumns(nothing)
+        run_together(
+            warehouse.spark,
+            lambda: quarantine(warehouse, REFUSED_FILES, refused_files(records)),
+            lambda: warehouse.insert_new(RECEIVED_UPLOADS, bare, ["upload_id", "digest"]),
+        )
+        yield raw.withColumnRenamed("record_no", "row_no")
+
+
+def file_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Each file ever offered: `upload_id`, `status`, `n_records` and the `n_loaded` of them.
+
+    The status is `loaded`, or else the reason for which the whole file was refused.
+    """
+    warehouse.create_tables(RECEIVED_UPLOADS, REFUSED_FILES)
+    loaded = warehouse.table(RECEIVED_UPLOADS).withColumnRenamed("n_staged", "n_loaded")
+    refused = warehouse.table(REFUSED_FILES).where(F.col("record_no") == 0)
+    outcomes = loaded.select("upload_id", F.lit("loaded").alias("status"), "n_records", "n_loaded")
+    return outcomes.union(refused.select(upload_name("file"), "reason", F.lit(0), F.lit(0)))

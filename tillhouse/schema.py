@@ -69,6 +69,9 @@ RAW_FIELDS_SCHEMA = ", ".join(f"{field} string" for field in FEED_FIELDS)
 
 REJECTED_ROWS = "rejected_rows"
 REFUSED_FILES = "refused_files"
+REPEATED_ROWS = "repeated_rows"
+RECEIVED_UPLOADS = "received_uploads"
+FINISHED_LOADS = "finished_loads"
 MERGED_CLIENTS = "merged_clients"
 
 # Records that a warehouse starts to keep once there is something to record.
@@ -77,7 +80,18 @@ RECORD_SCHEMAS = {
         f"upload_id string, row_no bigint, {RAW_FIELDS_SCHEMA}, column_name string, reason string, "
         "fingerprint string"
     ),
-    REFUSED_FILES: "file string, missing_columns string, fingerprint string",
+    REFUSED_FILES: (
+        "file string, reason string, record_no bigint, missing_columns string, fingerprint string"
+    ),
+    REPEATED_ROWS: (
+        f"upload_id string, row_no bigint, {WAREHOUSE_SCHEMAS[STAGING]}, changed boolean, "
+        "fingerprint string"
+    ),
+    RECEIVED_UPLOADS: "upload_id string, digest bigint, n_records bigint, n_staged bigint",
+    FINISHED_LOADS: (
+        "staging_files array<string>, store_id bigint, product_id bigint, sales_repr_id bigint, "
+        "client_id bigint"
+    ),
     MERGED_CLIENTS: "removed_id bigint, kept_id bigint",
 }
 

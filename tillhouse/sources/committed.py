@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import inf
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tillhouse.sources.folders import find_paths, temporary_table
 
 _WHOLE = "whole"
 _CHANGE = "change"
+_MERGED = "merged"
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,11 @@ class _BatchedTable:
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been taken already."""
-        return batch < _next_number(self.spark, self.path)
+        return batch < self.next_batch()
+
+    def next_batch(self) -> int:
+        """The lowest number that a new batch may have."""
+        return _next_number(self.spark, self.path)
 
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(each.folder for each in commits))
@@ -94,18 +100,40 @@ class _BatchedTable:
 
 @dataclass(frozen=True)
 class AppendTable(_BatchedTable):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Every `fan_in` batches are merged into one folder, every `fan_in` of those again, and so on,
+    so a reader opens few folders and a row is rewritten only a logarithmic number of times.
+    """
+
+    fan_in: int = 16
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add the rows unless the batch is there already, and return the batch as stored."""
         if not self.has(batch):
             _commit(rows, self.path, batch, _CHANGE)
+            span = 1
+            while (batch + 1) % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            if span > 1:
+                merged = self._read([own for own in self._live() if own.number > batch - span])
+                _commit(merged.hint("rebalance"), self.path, batch, f"{_MERGED}{span}")
         commits = _commits(self.spark, self.path)
-        return self._read([commit for commit in commits if commit.number == batch])
+        return self._read([own for own in commits if (own.number, own.kind) == (batch, _CHANGE)])
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._read(_commits(self.spark, self.path))
+        return self._read(self._live())
+
+    def _live(self) -> list[_Commit]:
+        """The commits that no merge has replaced. A merge is named for the batches it spans."""
+        live, covered_from = [], inf
+        for commit in reversed(_commits(self.spark, self.path)):
+            if commit.number < covered_from:
+                live.append(commit)
+                span = 1 if commit.kind == _CHANGE else int(commit.kind.removeprefix(_MERGED))
+                covered_from = commit.number - span + 1
+        return live
 
 
 @dataclass(frozen=True)

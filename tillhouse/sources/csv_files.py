@@ -2,17 +2,15 @@
 
 Spark's CSV source binds all files of a folder by one header, and cannot split a file whose fields
 hold line breaks. Uploads differ in column order and may be of any size, so `scan_csv` cuts text
-into records with expressions instead: short files whole, without a shuffle, and long files in
-pages, which many tasks read at once.
+into records with expressions instead: short files whole, and long files in pages, which many tasks
+read at once. Both get their bytes from one reader, and no file's text is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +18,12 @@ from tillhouse.functions import csv_text
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.schema import FEED_FIELDS, STAGING, WAREHOUSE_SCHEMAS
 from tillhouse.sources import csv_pages
-from tillhouse.sources.folders import full_uri, make_folder
+from tillhouse.sources.inbox import ReceivedFile, list_files, with_text, write_files
 
-MAX_WHOLE_FILE_BYTES = 16 << 20
+PAGE_BYTES = 8 << 20
 _BYTES_PER_TASK = 64 << 20
 _RECORDS_PER_EXPORT_FILE = 1_000_000
-_LAYOUT = ("file", "positions", "missing_columns")
+_LAYOUT = ("file", "positions", "missing_columns", "fault")
 
 _EXPORT_FORMAT = {
     "header": True,
@@ -38,79 +36,100 @@ _EXPORT_FORMAT = {
 }
 
 
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
-    where: Column | None = None,
+def scan_csv(spark: SparkSession, path: str, page_bytes: int = PAGE_BYTES) -> DataFrame:
+    """Every record of a CSV file, or of all files below a folder; see `scan_files`."""
+    return scan_files(spark, list_files(spark, path), page_bytes)
+
+
+def scan_files(
+    spark: SparkSession, files: Sequence[ReceivedFile], page_bytes: int = PAGE_BYTES
 ) -> DataFrame:
-    """Every record of a UTF-8 CSV file or folder, bound by the header of its own file.
+    """Every record of the files, bound by the header of its own file.
 
-    Columns: `file`, its URI; `missing_columns`, the feed fields that its header lacks;
+    Columns: `file`, its URI; `missing_columns`, the feed fields that its header lacks; `fault`;
     `record_no`, 0 for the header; and the seven fields as untrimmed text, null if empty.
-    `where` is a condition on `_metadata` that passes files over without opening them.
-    Files without any content give no row.
-    Use `data_records` and `refused_files` to take the result apart.
+
+    A file that is `empty`, `not_utf8` or has a `bad_header` gives record 0 alone, with that fault.
+    Bytes are taken as they are: a compressed file is not UTF-8, and a byte order mark is part of
+    the first column's name. A last record whose quote never closes has the fault `unclosed_quote`
+    and no fields. Use `data_records` and `refused_files` to take the result apart.
     """
-    files = spark.read.format("binaryFile").load(path)
-    wanted = F.lit(True) if where is None else where
-    size = F.col("_metadata.file_size")
-    cores = spark.sparkContext.defaultParallelism
-    sizes = files.where(wanted).select(size.alias("size")).coalesce(cores)
-    short_bytes, n_long = sizes.agg(
-        F.sum(F.when(F.col("size") <= max_whole_bytes, F.col("size"))),
-        F.count_if(F.col("size") > max_whole_bytes),
-    ).first()
-
-    file = F.col("_metadata.file_path").alias("file")
-    short = files.where(wanted & (size <= max_whole_bytes))
-    texts = short.select(file, F.col("content").cast("string").alias("text"))
-    records = _short_file_records(texts.coalesce(max(cores, (short_bytes or 0) // _BYTES_PER_TASK)))
-    if n_long:
-        lines = spark.read.text(path, lineSep="\n").where(wanted & (size > max_whole_bytes))
-        records = records.unionByName(_long_file_records(lines))
+    listed = pa.table({"file": [own.file for own in files], "size": [own.size for own in files]})
+    listed = spark.createDataFrame(listed, "file string, size bigint")
+    n_bytes = sum(own.size for own in files)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+
+    is_short = F.col("size") <= page_bytes
+    short = listed.where(is_short).withColumns({"start": F.lit(0), "end": F.col("size")})
+    records = _short_file_records(with_text(short.repartition(n_tasks)))
+    if any(own.size > page_bytes for own in files):
+        pages = csv_pages.plan_pages(listed.where(~is_short), page_bytes, n_tasks)
+        records = records.unionByName(_long_file_records(pages))
     return _bind_fields(records)
 
 
 def data_records(scan: DataFrame) -> DataFrame:
-    """The records below the header of each file that has all seven fields."""
-    usable = (F.col("record_no") > 0) & (F.col("missing_columns") == "")
-    return scan.where(usable).drop("missing_columns")
+    """The records below the header of each readable file."""
+    usable = (F.col("record_no") > 0) & F.col("fault").isNull()
+    return scan.where(usable).drop("missing_columns", "fault")
 
 
 def refused_files(scan: DataFrame) -> DataFrame:
-    """The files whose header lacks a field, with the `missing_columns`."""
-    refused = (F.col("record_no") == 0) & (F.col("missing_columns") != "")
-    return scan.where(refused).select("file", "missing_columns")
+    """Each `file` that cannot be read from `record_no` on, the `reason` and `missing_columns`."""
+    refused = scan.where(F.col("fault").isNotNull())
+    return refused.select("file", F.col("fault").alias("reason"), "record_no", "missing_columns")
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     names = F.col("names")
+    fault = (
+        F.when(F.col("size") == 0, "empty")
+        .when(~F.col("is_utf8"), "not_utf8")
+        .when(csv_text.missing_fields(names) != "", "bad_header")
+    )
+    header = F.coalesce(F.when(F.col("is_utf8"), header), F.lit(""))
     return files.withColumn("names", csv_text.column_names(header)).withColumns(
         {
             "positions": csv_text.field_positions(names),
             "missing_columns": csv_text.missing_fields(names),
+            "fault": fault,
         }
     )
 
 
 def _short_file_records(texts: DataFrame) -> DataFrame:
-    files = _with_layout(texts, csv_text.first_record("text"))
-    records = F.posexplode_outer(csv_text.split_records("text")).alias("record_no", "record")
-    return files.select(*_LAYOUT, records).fillna({"record_no": 0})
+    def if_closed(record: Column) -> Column:
+        return F.when(~csv_text.ends_inside_quotes(record), record)
+
+    records, count = F.col("records"), F.size("records")
+    files = texts.withColumns(
+        {"is_utf8": F.is_valid_utf8("text"), "records": csv_text.split_records("text")}
+    )
+    files = _with_layout(files, if_closed(F.get(records, 0)))
+    closed = F.array_append(F.slice(records, 1, count - 1), if_closed(F.get(records, count - 1)))
+    readable = F.when(F.col("fault").isNull(), closed)
+    exploded = files.select(*_LAYOUT, readable.alias("records")).select(
+        *_LAYOUT, F.posexplode_outer(records).alias("record_no", "record")
+    )
+    return exploded.fillna({"record_no": 0})
 
 
-def _long_file_records(lines: DataFrame) -> DataFrame:
-    pages = csv_pages.read_pages(lines)
-    layouts = _with_layout(csv_pages.headers_of(pages), F.col("record")).select(*_LAYOUT)
-    return lookup(csv_pages.records_of(pages), measured(layouts), ["file"])
+def _long_file_records(pages: DataFrame) -> DataFrame:
+    files = pages.groupBy("file", "size").agg(F.bool_and("is_utf8").alias("is_utf8"))
+    headed = files.join(csv_pages.headers_of(pages), "file", "left")
+    layouts = measured(_with_layout(headed, F.col("record")).select(*_LAYOUT))
+    body = csv_pages.records_of(pages).where(F.col("record_no") > 0)
+    readable = lookup(body, layouts.where(F.col("fault").isNull()), ["file"])
+    return readable.unionByName(layouts.withColumn("record_no", F.lit(0)), allowMissingColumns=True)
 
 
 def _bind_fields(records: DataFrame) -> DataFrame:
     split = records.withColumn("fields", csv_text.split_fields(F.col("record")))
+    unclosed = F.when((F.col("record_no") > 0) & F.col("record").isNull(), "unclosed_quote")
     picked = split.select(
         "file",
         "missing_columns",
+        F.coalesce("fault", unclosed).alias("fault"),
         F.col("record_no").cast("bigint"),
         *(
             F.get("fields", F.get("positions", at)).alias(name)
@@ -133,28 +152,16 @@ def read_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write each `csv_text` of a table of received files into a folder.
-
-    Executors write the files, byte for byte, under names that sort like the `file_id`. A file
-    gets its name only when it is complete, and a retried task writes the same file again.
-    """
-    make_folder(archive.sparkSession, folder)
-    target = quote(full_uri(archive.sparkSession, folder), safe=":/@").replace("s3a:", "s3:", 1)
+    """Write each `csv_text` of a table of received files into a folder, byte for byte."""
+    content = F.col("csv_text").cast("binary").alias("content")
+    write_files(archive.select(archived_name().alias("name"), content), folder)
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = fs.FileSystem.from_uri(target)
-        for batch in batches:
-            for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"]):
-                name = f"{file_id + 2**63:016x}_{file_id}.csv"
-                with file_system.open_output_stream(f"{path}/.{name}") as file:
-                    file.write(text.as_buffer())
-                file_system.move(f"{path}/.{name}", f"{path}/{name}")
-            yield batch.select(["file_id"])
 
-    written = archive.select("file_id", "csv_text").mapInArrow(write_files, "file_id bigint")
-    written.write.format("noop").mode("append").save()
+def archived_name() -> Column:
+    """A file name that holds the `file_id` and sorts like it."""
+    return F.format_string("%016x_%d.csv", F.col("file_id").bitwiseXOR(-(2**63)), "file_id")
 
 
 def archived_file_id(file: Column | str) -> Column:
-    """The `file_id` in the name that `unpack_archive` gave to a file."""
-    return F.regexp_extract(file, r"_(-?[0-9]+)\.csv\z", 1).cast("bigint")
+    """The `file_id` in the URI or the upload name of a file with an `archived_name`."""
+    return F.regexp_extract(file, r"_(-?[0-9]+)\.csv\)?\z", 1).cast("bigint")

@@ -11,40 +11,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import ends_inside_quotes, split_records
-from tillhouse.operators.joins import measured
 from tillhouse.sources.folders import checkpointed
+from tillhouse.sources.inbox import with_text
 
-LINES_PER_PAGE = 1 << 14
-_PAGE = ["file", "page"]
+_PAGE = ["file", "size", "start", "end"]
 
 
-def read_pages(lines: DataFrame) -> DataFrame:
-    """The pages of the files of a text source that is split at LF.
+def plan_pages(files: DataFrame, page_bytes: int, n_tasks: int) -> DataFrame:
+    """The pages of each `file` of a `size`, without their text, which is read where it is needed.
 
-    Each has its `text`, whether it `starts_quoted` and `ends_quoted`, the `n_pieces` of records on
-    it, and the number of the `first_record` among them, from 0.
+    Each has its byte range, whether it `is_utf8`, `starts_quoted` and `ends_quoted`, the
+    `n_pieces` of records on it, the number of the `first_record` among them, from 0, and that of
+    the file's `unclosed` record if it has one.
     """
-    line_no = F.monotonically_increasing_id()
-    placed = lines.select("_metadata.*", line_no.alias("line_no"), "value")
-    in_block = F.call_function("div", "line_no", F.lit(LINES_PER_PAGE))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    pages = checkpointed(
-        placed.withColumnRenamed("file_path", "file")
-        .withColumn("page", F.struct("file_block_start", in_block))
-        .groupBy(*_PAGE, "file_size")
-        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
-    )
-    settled = pages.join(measured(_settle(pages)), _PAGE)
-    unended = F.left("text", F.length("text") - 1)
-    return settled.withColumn("text", F.when(F.col("is_ended"), F.col("text")).otherwise(unended))
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(page_bytes))
+    pages = files.withColumn("start", F.explode(starts))
+    pages = pages.withColumn("end", F.col("start") + page_bytes).repartition(n_tasks)
+    return checkpointed(_settle(with_text(pages)).repartition(n_tasks))
 
 
 def records_of(pages: DataFrame) -> DataFrame:
-    """The `file`, `record_no` and text of each `record` on the pages."""
+    """The `file`, `record_no` and text of each `record` on the pages.
+
+    A record that never closes may be most of its file, so it is null and not put together.
+    """
     columns = ["file", "record_no", "record"]
     at_edges = _pieces(pages.where(F.col("starts_quoted") | F.col("ends_quoted"))).where("is_part")
-    parts = F.sort_array(F.collect_list(F.struct("page", "record")))["record"]
-    joined = at_edges.groupBy("file", "record_no").agg(F.array_join(parts, "").alias("record"))
+    closes = ~F.col("record_no").eqNullSafe(F.col("unclosed"))
+    parts = F.sort_array(F.collect_list(F.when(closes, F.struct("start", "record"))))["record"]
+    whole = F.when(F.bool_and(closes), F.array_join(parts, "")).alias("record")
+    joined = at_edges.groupBy("file", "record_no").agg(whole)
     return _pieces(pages).where(~F.col("is_part")).select(columns).union(joined)
 
 
@@ -59,7 +55,8 @@ def _split(starts_quoted: Column) -> Column:
 
 
 def _pieces(pages: DataFrame) -> DataFrame:
-    pieces = pages.select("*", F.posexplode(_split(F.col("starts_quoted"))).alias("at", "record"))
+    split = F.posexplode(_split(F.col("starts_quoted"))).alias("at", "record")
+    pieces = with_text(pages).select(*pages.columns, split)
     continues = F.col("starts_quoted") & (F.col("at") == 0)
     breaks_off = F.col("ends_quoted") & (F.col("at") == F.col("n_pieces") - 1)
     return pieces.withColumns(
@@ -85,31 +82,31 @@ def _settle(pages: DataFrame) -> DataFrame:
     both_ways = pages.withColumns({"outside": _split(F.lit(False)), "inside": _split(F.lit(True))})
     summaries = both_ways.select(
         *_PAGE,
-        "file_size",
-        F.octet_length("text").alias("bytes"),
+        F.is_valid_utf8("text").alias("is_utf8"),
         leaves_open("outside").alias("opens"),
         leaves_open("inside").alias("stays_open"),
         F.size("outside").alias("n_outside"),
         F.size("inside").alias("n_inside"),
     )
 
-    so_far = Window.partitionBy("file").orderBy("page")
+    so_far = Window.partitionBy("file").orderBy("start")
     sets_state = F.col("opens") == F.col("stays_open")
     flips_when_set = F.max(F.when(sets_state, F.col("flips") - F.col("opens")).otherwise(0))
     n_pieces = F.when(F.col("starts_quoted"), F.col("n_inside")).otherwise(F.col("n_outside"))
     n_ended = n_pieces - F.col("ends_quoted").cast("int")
-    # The source does not tell whether a file's last line had a line end, but the sizes do.
-    is_ended = F.sum("bytes").over(so_far) <= F.col("file_size")
+    file = Window.partitionBy("file")
+    unclosed = F.when(F.max_by("ends_quoted", "start").over(file), F.sum(n_ended).over(file))
     return (
         summaries.withColumn("flips", F.sum("opens").over(so_far))
         .withColumn("ends_quoted", (F.col("flips") - flips_when_set.over(so_far)) % 2 == 1)
         .withColumn("starts_quoted", F.lag("ends_quoted", 1, False).over(so_far))
         .select(
             *_PAGE,
+            "is_utf8",
             "starts_quoted",
             "ends_quoted",
             n_pieces.alias("n_pieces"),
             (F.sum(n_ended).over(so_far) - n_ended).alias("first_record"),
-            is_ended.alias("is_ended"),
+            unclosed.alias("unclosed"),
         )
     )

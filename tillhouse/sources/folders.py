@@ -65,10 +65,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches this path and no other."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The URIs below `folder` that match a glob pattern, in ascending order."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, path = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 

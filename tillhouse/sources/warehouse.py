@@ -7,16 +7,15 @@ import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import takewhile
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.grouping import first_per_key
 from tillhouse.operators.joins import absent_from
-from tillhouse.schema import RECORD_SCHEMAS, WAREHOUSE_SCHEMAS
+from tillhouse.schema import RECORD_SCHEMAS, SALES, WAREHOUSE_SCHEMAS
 from tillhouse.session import run_together
 from tillhouse.sources.committed import current_version, write_version
 from tillhouse.sources.folders import checkpointed, find_paths, full_uri, make_folder, new_folder
@@ -25,14 +24,20 @@ from tillhouse.sources.tables import Tables
 DEFAULT_DATABASE = "transactions"
 
 _SCHEMAS = WAREHOUSE_SCHEMAS | RECORD_SCHEMAS
+_FIRST_VERSION = "/initial"
 
 
 @dataclass(frozen=True)
 class Warehouse(Tables):
-    """A handle on a database. It holds no state, and expects one writer at a time."""
+    """A handle on a database. It holds no state, and expects one writer at a time.
+
+    The folders decide what a table holds; the catalog only points SQL users at them. A warehouse
+    that is given its `folder` leaves the catalog alone.
+    """
 
     spark: SparkSession
     database: str = DEFAULT_DATABASE
+    folder: str | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
@@ -46,27 +51,33 @@ class Warehouse(Tables):
         """
         place = f"LOCATION {_sql_text(full_uri(self.spark, location))}" if location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {place}")
-        folders = {path.rpartition("/")[2] for path in find_paths(self.spark, self.location, "*")}
-        self.create_tables(*WAREHOUSE_SCHEMAS, *folders.intersection(RECORD_SCHEMAS))
+        self.create_tables(*self.table_names())
         return self
 
+    def table_names(self) -> list[str]:
+        """The six tables, and the records that this warehouse has begun to keep."""
+        folders = {path.rpartition("/")[2] for path in find_paths(self.spark, self.location, "*")}
+        return [*WAREHOUSE_SCHEMAS, *(name for name in RECORD_SCHEMAS if name in folders)]
+
     def create_tables(self, *tables: str) -> None:
-        """Create each of the named tables unless it exists."""
+        """Create each of the named tables unless it exists, and point the catalog at its rows."""
         location = self.location
         for table in tables:
-            if self.spark.catalog.tableExists(self._qualified(table)):
-                continue
-            path = f"{location}/{table}"
-            folder = current_version(self.spark, path) or f"{path}/initial"
+            folder = self._rows_folder(table, location)
             make_folder(self.spark, folder)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({_SCHEMAS[table]}) "
-                f"USING parquet LOCATION {_sql_text(folder)}"
-            )
+            if self.folder:
+                continue
+            name, place = self._qualified(table), f"LOCATION {_sql_text(folder)}"
+            if not self.spark.catalog.tableExists(name):
+                self.spark.sql(f"CREATE TABLE {name} ({_SCHEMAS[table]}) USING parquet {place}")
+            elif not folder.endswith(_FIRST_VERSION):
+                self.spark.sql(f"ALTER TABLE {name} SET {place}")
 
     @property
     def location(self) -> str:
         """The folder that holds a folder for each table."""
+        if self.folder:
+            return self.folder
         details = self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect()
         return unquote(dict(details)["Location"])
 
@@ -91,17 +102,20 @@ class Warehouse(Tables):
         # Hadoop's committer publishes all finished task files of its attempt number, even those
         # that a killed job left behind. A number of its own keeps a rerun from doubling them.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(folder)
-        self.spark.catalog.refreshTable(self._qualified(table))
+        if not self.folder:
+            self.spark.catalog.refreshTable(self._qualified(table))
 
     def insert_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add those rows whose key the table lacks. Existing rows never change."""
-        self.append(table, absent_from(rows, self.table(table), key))
+        """Add one row, the lowest, for each key that the table lacks. No stored row changes."""
+        self.append(table, first_per_key(absent_from(rows, self.table(table), key), key, []))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Swap a table's rows in one step: a stop leaves the old rows or the new, never a mix."""
         columns, _ = self._definition(table)
-        folder = write_version(rows.to(columns), f"{self.location}/{table}")
-        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {_sql_text(folder)}")
+        if table == SALES:
+            rows = in_store_order(rows)
+        write_version(rows.to(columns), f"{self.location}/{table}")
+        self.create_tables(table)
 
     def fill_from(self, source: Tables, tables: Sequence[str]) -> None:
         """Append all rows of the named tables of another warehouse or snapshot."""
@@ -135,23 +149,26 @@ class Warehouse(Tables):
         return counted.select(F.inline(F.array(*columns)), "table_rows")
 
     def _definition(self, table: str) -> tuple[StructType, str]:
-        """A table's columns and folder according to the catalog, without listing its files."""
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(table)}").collect()
-        columns = takewhile(lambda row: row.col_name, details)
-        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind, _ in columns))
-        return schema, next(row.data_type for row in details if row.col_name == "Location")
+        """A table's columns and folder, without listing its files."""
+        return StructType.fromDDL(_SCHEMAS[table]), self._rows_folder(table, self.location)
+
+    def _rows_folder(self, table: str, location: str) -> str:
+        path = f"{location}/{table}"
+        return current_version(self.spark, path) or path + _FIRST_VERSION
 
     def _qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
 
-def working_copy(source: Tables, *tables: str, database: str = DEFAULT_DATABASE) -> Warehouse:
-    """A new warehouse in the shared working space that holds copies of the named tables.
+def in_store_order(sales: DataFrame) -> DataFrame:
+    """Sales as they are stored, so that a report on one store skips most of each file."""
+    return sales.sortWithinPartitions("store_id", "transaction_date")
 
-    Its name is `database` with a unique suffix, so a live warehouse is never written to.
-    """
-    spark = source.spark
-    warehouse = Warehouse(spark, f"{database}_{uuid4().hex}").setup(new_folder(spark, "warehouse"))
+
+def working_copy(source: Tables, *tables: str) -> Warehouse:
+    """A new warehouse in the shared working space, and in no catalog, with copies of the tables."""
+    warehouse = Warehouse(source.spark, "working_copy", new_folder(source.spark, "warehouse"))
+    warehouse.create_tables(*WAREHOUSE_SCHEMAS)
     if tables:
         warehouse.fill_from(source, tables)
     return warehouse

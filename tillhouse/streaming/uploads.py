@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.plans.loading import LoadSettings
 from tillhouse.plans.upload import received_rows, upload_in_turn
 from tillhouse.reports.purchases import sales_ledger
 from tillhouse.session import temporary_settings
-from tillhouse.sources.csv_files import scan_csv
+from tillhouse.sources.committed import KeyedTable
+from tillhouse.sources.csv_files import scan_files
+from tillhouse.sources.folders import literal_pattern
+from tillhouse.sources.inbox import in_batches, list_files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.base import StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BATCH_BYTES_PER_CORE = 256 << 20
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class UploadStream(StreamJob):
     """Treats each new file in `inbox` as one upload. Files found together go in order of name.
 
-    The stream carries only file names. Reading is left to the batch reader, which can split a
-    long file, and loading to the batch upload, which is safe to repeat after a stop.
+    The stream only tells when to look. What is new is decided against a table of the files taken
+    so far, since Spark's file source overlooks empty files and some names. A backlog is loaded
+    in steps of bounded size by the batch upload, which is safe to repeat after a stop.
     """
 
     def __init__(
@@ -34,32 +38,39 @@ class UploadStream(StreamJob):
         self.inbox = inbox
         self.settings = settings
         self._cores = self.spark.sparkContext.defaultParallelism
+        self._taken = KeyedTable(self.spark, f"{folder}/taken_files", "file string", ["file"])
 
     def new_files(self) -> DataFrame:
-        """The stream to start this job with."""
-        files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(self.inbox)
-        return files.select(F.col("_metadata.file_path").alias("file"))
+        """The stream to start this job with. No file is too old for it."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="100000d")
+        return reader.load(literal_pattern(self.inbox)).select("path")
 
     def watch(self, every: str | None = None) -> None:
         """Load new files at an interval for as long as the job runs, or else catch up once."""
+        if every:
+            ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+            clock = {"checkpointLocation": f"{self.folder}/clock"}
+            polling = self.writer(ticks.load()).options(**clock).trigger(processingTime=every)
+            polling.start().awaitTermination()
+            return
         # By default Spark spends a whole task on listing each new file.
         with temporary_settings(self.spark, {_LISTING_TASKS: str(self._cores)}):
-            self.start(self.new_files(), every).awaitTermination()
+            self.start(self.new_files()).awaitTermination()
+        self.catch_up()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda files, _: self.process(files))
+        return stream.writeStream.foreachBatch(lambda _, __: self.catch_up())
 
-    def process(self, files: DataFrame) -> None:
-        """Upload the listed files."""
-        files = files.coalesce(self._cores)
-        n_files, first, last = files.agg(F.count("*"), F.min("file"), F.max("file")).first()
-        if not n_files:
-            return
-        in_span = F.col("_metadata.file_path").between(first, last)
-        scan = scan_csv(self.spark, self.inbox, where=in_span)
-        listed = scan.join(broadcast_if_small(files, n_files), "file", "left_semi")
-        with received_rows(self.warehouse, listed) as raw:
-            upload_in_turn(self.warehouse, raw, self.settings)
+    def catch_up(self) -> None:
+        """Upload the files of the inbox that have not been taken yet."""
+        taken = set(self._taken.read().toArrow()["file"].to_pylist())
+        waiting = [own for own in list_files(self.spark, self.inbox) if own.file not in taken]
+        for files in in_batches(waiting, self._cores * _BATCH_BYTES_PER_CORE):
+            with received_rows(self.warehouse, scan_files(self.spark, files)) as raw:
+                upload_in_turn(self.warehouse, raw, self.settings)
+            names = self.spark.createDataFrame(pa.table({"file": [own.file for own in files]}))
+            self._taken.upsert(names, self._taken.next_batch())
 
     def read(self) -> DataFrame:
         return sales_ledger(self.warehouse.sales, self.warehouse)
