@@ -51,7 +51,8 @@ def test_a_stored_matrix_answers_as_a_scan_of_its_tokens_would(length, limit):
     assert matrix.tokens().tolist() == matrix.access(np.arange(length)).tolist() == tokens.tolist()
     for token in {*tokens[:5].tolist(), 0, limit, 1 << 30}:
         assert matrix.occurrences(token).tolist() == np.flatnonzero(tokens == token).tolist()
-        assert matrix.rank(token, np.arange(length + 1)).tolist() == [0, *np.cumsum(tokens == token)]
+        ranks = matrix.rank(token, np.arange(length + 1))
+        assert ranks.tolist() == [0, *np.cumsum(tokens == token)]
 
 
 def test_a_store_gives_back_and_searches_the_stream(spread_spark, definition, tmp_path):

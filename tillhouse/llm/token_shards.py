@@ -29,6 +29,7 @@ from tillhouse.llm.batches import (
     lists_from,
     offsets_of,
     text_slices,
+    use_small_batches,
     valid_text,
 )
 from tillhouse.llm.tokenizing import BatchEncoder
@@ -118,6 +119,7 @@ class TokenStore:
         self, function: Callable[[Shard], Columns], columns: str, where: Column | str = "true"
     ) -> DataFrame:
         """Turn each shard into rows. `where` picks shards by their `start` and `n_tokens`."""
+        use_small_batches(self.spark)
         schema = arrow_schema(columns)
 
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +149,7 @@ def write_token_shards(
     specials_as_text: bool = False,
 ) -> TokenStore:
     """Encode the documents into a new store, with the JSON definition of a `tokenizer`."""
+    use_small_batches(docs.sparkSession)
     schema = arrow_schema(_SHARDS)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,7 +94,7 @@ class WaveletMatrix:
         for shift in reversed(range(int(tokens.max(initial=1)).bit_length())):
             bits = tokens & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            steps = [(tokens[part], bits[part]) for part in even_slices(len(tokens), _SORTED_AT_ONCE)]
+            steps = [(tokens[part], bits[part]) for part in even_slices(len(bits), _SORTED_AT_ONCE)]
             zeros = [own.compress(~is_one) for own, is_one in steps]
             ones = [own.compress(is_one) for own, is_one in steps]
             tokens = np.concatenate([tokens[:0], *zeros, *ones])
