@@ -255,6 +255,7 @@ def _normal_equations(
         sums = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
+    # One matrix of fixed size comes from each of the few training tasks.
     parts = examples.mapInArrow(partial_sums, "sums binary")
     (summed,) = parts.repartition(1).mapInArrow(total, "sums binary").collect()
     return np.frombuffer(summed.sums).reshape(shape)
