@@ -76,10 +76,13 @@ def test_choices_per_key(spark):
     )
 
 
-@pytest.mark.parametrize(("max_broadcast_rows", "rows_left"), [(10, 5), (9, 100)])
-def test_only_a_small_batch_narrows_a_table(spark, monkeypatch, max_broadcast_rows, rows_left):
+@pytest.mark.parametrize(
+    ("max_rows", "max_packed", "rows_left"), [(10, 10, 5), (9, 10, 5), (9, 9, 100)]
+)
+def test_only_a_small_batch_narrows_a_table(spark, monkeypatch, max_rows, max_packed, rows_left):
     monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(joins, "MAX_PACKED_NUMBERS", max_packed)
     table, batch = spark.range(100), spark.range(95, 105)
     assert joins.narrow_to(table, batch).count() == rows_left
     assert_same_rows(joins.absent_from(batch, table, ["id"]), [(id_,) for id_ in range(100, 105)])

@@ -59,6 +59,39 @@ def test_only_a_small_table_is_broadcast(spread_spark, capsys, monkeypatch, limi
     assert ("Broadcast" in plan_of(joined, capsys)) == is_broadcast
 
 
+@pytest.mark.parametrize(("limit", "is_narrowed"), [(1000, True), (999, False)])
+def test_a_batch_beyond_the_broadcast_limit_still_narrows_history(
+    spread_spark, capsys, monkeypatch, limit, is_narrowed
+):
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 50)
+    monkeypatch.setattr(joins, "MAX_PACKED_NUMBERS", limit)
+    name = F.col("id").cast("string").alias("name")
+    history = spread_spark.range(20_000).select("id", name)
+    batch = spread_spark.range(19_500, 20_500).select(name, F.col("id").cast("int"))
+    narrowed = joins.narrow_to(history, batch)
+    assert narrowed.count() == (500 if is_narrowed else 20_000)
+    assert not re.findall("SortMergeJoin|ShuffledHashJoin|NestedLoop", plan_of(narrowed, capsys))
+    absent = joins.absent_from(batch, history, ["id", "name"])
+    assert_same_rows(absent, [(str(n), n) for n in range(20_000, 20_500)])
+
+
+@pytest.mark.parametrize(("max_rows", "max_packed"), [(200, 400), (7, 400), (7, 50)])
+def test_filtering_by_ids_gives_the_same_rows_at_every_size(
+    spread_spark, capsys, monkeypatch, max_rows, max_packed
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(joins, "MAX_PACKED_NUMBERS", max_packed)
+    own_id = F.nullif(F.col("id").cast("int"), F.lit(0)).alias("id")
+    rows = spread_spark.range(-150, 150).select(own_id, F.col("id").alias("slot"))
+    ids = rows.where(F.col("slot") % 3 == 0).select("id")
+    for how, wanted in ("left_semi", True), ("left_anti", False):
+        result = joins.filter_by_ids(rows, rows["id"], ids, how)
+        expected = [(n or None, n) for n in range(-150, 150) if (n % 3 == 0 and n != 0) == wanted]
+        assert_same_rows(result, expected)
+        assert ("BroadcastHashJoin" in plan_of(result, capsys)) == (max_packed >= 100)
+
+
 def test_the_store_filter_reaches_the_scan(spark, sample_dir, capsys):
     plan = plan_of(reports.get_customers(spark, sample_dir), capsys)
     scans = re.findall(r"fact_transactions.parquet]\nPushedFilters: (.*)\nReadSchema: (.*)", plan)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import checkpointed
@@ -12,6 +12,8 @@ from tillhouse.sources.folders import checkpointed
 # The most rows of keys or numbers that are ever broadcast on request. All other joins are left
 # to Spark, which broadcasts a side only below its own size threshold.
 MAX_BROADCAST_ROWS = 200_000
+# The most 64-bit numbers that are packed into those rows for a broadcast: 64 MB.
+MAX_PACKED_NUMBERS = 1 << 23
 # Below this size, shuffling a table costs less than the extra jobs that would avoid it.
 MIN_BYTES_TO_NARROW = 256 << 20
 
@@ -45,6 +47,27 @@ def measured(table: DataFrame) -> DataFrame:
     return broadcast_if_small(table, table.count())
 
 
+def filter_by_ids(rows: DataFrame, own_id: Column, ids: DataFrame, how: str) -> DataFrame:
+    """A `left_semi` or `left_anti` join of wide rows with a single column of integer ids.
+
+    The rows are shuffled only if there are more than `MAX_PACKED_NUMBERS` ids.
+    """
+    ids = checkpointed(ids.select(ids[0].cast("long").alias("id")))
+    return _join_numbers(rows, own_id.cast("long"), ids, ids.count(), how)
+
+
+def _join_numbers(
+    rows: DataFrame, own: Column, numbers: DataFrame, n_numbers: int, how: str
+) -> DataFrame:
+    """In arrays, a broadcast number takes 8 bytes. As a row of its own it takes about 50."""
+    if not MAX_BROADCAST_ROWS < n_numbers <= MAX_PACKED_NUMBERS:
+        return rows.join(broadcast_if_small(numbers, n_numbers), own == numbers[0], how)
+    own_slot, slot = (F.pmod(F.hash(side), F.lit(MAX_BROADCAST_ROWS)) for side in (own, numbers[0]))
+    packed = numbers.groupBy(slot.alias("slot")).agg(F.collect_set(numbers[0]).alias("numbers"))
+    found = (own_slot == packed["slot"]) & F.array_contains(packed["numbers"], own)
+    return rows.join(F.broadcast(packed), found, how)
+
+
 def is_large(table: DataFrame) -> bool:
     """Whether a stored table is worth extra jobs to keep it out of a shuffle."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -54,12 +77,15 @@ def is_large(table: DataFrame) -> bool:
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Prepare a stored table for a join with a batch, whose `keys` should be cheap to count.
 
-    If the table is large and the batch small, rows that cannot match are dropped during the scan,
-    so the table is never shuffled. In every other case the table is returned whole.
+    If the table is large and the batch has at most `MAX_PACKED_NUMBERS` rows, rows whose key has a
+    hash that the batch lacks are dropped during the scan, so the table is never shuffled. In every
+    other case the table is returned whole.
     """
-    if not is_large(table) or keys.count() > MAX_BROADCAST_ROWS:
+    if not is_large(table) or (n_keys := keys.count()) > MAX_PACKED_NUMBERS:
         return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    hashes = keys.to(table.select(*keys.columns).schema.toNullable()).select(F.xxhash64("*"))
+    own_hash = F.xxhash64(*(table[name] for name in keys.columns))
+    return _join_numbers(table, own_hash, hashes.toDF(_KEY_HASH), n_keys, "left_semi")
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
