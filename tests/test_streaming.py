@@ -11,7 +11,7 @@ from tillhouse.plans.sql import REPLAYED_CATALOG, UPLOADED_FEED
 from tillhouse.plans.validation import invalid_rows
 from tillhouse.sources.committed import KeyedTable
 from tillhouse.sources.tables import Snapshot
-from tillhouse.streaming import jobs, sql
+from tillhouse.streaming import jobs, replay, sql
 from tillhouse.streaming.feed import AudienceChanges, DailyTakings, FeedHealth, StagingStream
 from tillhouse.streaming.replay import split_deliveries
 from tillhouse.streaming.sales import ClientSpells, LiveReport, PriceAlerts
@@ -88,6 +88,18 @@ def test_a_stop_between_the_writes_of_a_batch(spark, odd_dir, tmp_path, kind):
         assert job.late.read().count() == sum(row[-1] for row in rehearsal.expected)
 
 
+def test_a_long_table_is_replayed_in_many_bounded_batches(spark, data_root, tmp_path, monkeypatch):
+    data = Snapshot(spark, str(data_root / "sf0.001"))
+    rows_per_core = data.feed_rows.count() / (20 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(replay, "BATCH_ROWS_PER_CORE", rows_per_core)
+    job = DailyTakings(spark, str(tmp_path))
+    result = replay.replay(job, data.feed_rows, F.col("row_no"))
+    assert job.staged.next_batch() >= 20
+    assert_same_rows(result, sql_rows(data.folder, sql.DAILY_TAKINGS))
+    staged = StagingStream(spark, str(tmp_path)).read()
+    assert_same_rows(staged, sql_rows(data.folder, sql.STAGED_ROWS))
+
+
 def test_each_file_of_a_watched_folder_is_one_upload(spark, data_dir, tmp_path):
     as_feed = files_as_feed(data_dir, tmp_path)
     statement = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.streaming.base import StreamJob
 
 DEFAULT_DELIVERIES = 2
+BATCH_ROWS_PER_CORE = 1_000_000
 
 
 def split_deliveries(rows: DataFrame, order: Column, n_deliveries: int) -> list[DataFrame]:
     """Cut the rows into consecutive parts of about equal size, by a number that orders them."""
     shares = [part / n_deliveries for part in range(1, n_deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
+    ends = rows.agg(F.percentile_approx(order, shares, 50 * n_deliveries)).first()[0] or []
     parts = []
     for after, up_to in pairwise([None, *sorted(set(ends[:-1])), None]):
         part = rows if after is None else rows.where(order > after)
@@ -28,8 +30,12 @@ def replay(
 ) -> DataFrame:
     """Deliver all rows to a job in order, and return its result.
 
-    The job stops after each delivery and resumes from its checkpoint for the next.
+    The job stops after each delivery and resumes from its checkpoint for the next. A large table
+    takes more deliveries, so that a batch has at most about `BATCH_ROWS_PER_CORE` rows per core.
+    A byte limit on the source would not do: it takes the files of one delivery in no fixed order.
     """
+    batch_rows = BATCH_ROWS_PER_CORE * job.spark.sparkContext.defaultParallelism
+    n_deliveries = max(n_deliveries, math.ceil(rows.count() / batch_rows))
     landing = f"{job.folder}/landing"
     for delivery in split_deliveries(rows, order, n_deliveries):
         delivery.write.mode("append").parquet(landing)
