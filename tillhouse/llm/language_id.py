@@ -93,8 +93,11 @@ def fit_language_model(
     """Learn from `text` and `lang`, leaving out rows without a language or without a letter.
 
     At most `max_texts_per_language` rows of each language are used; `doc_id` only draws them.
+    A row without an id is drawn by its text, and rows of one id and language count once.
     """
-    sample = training_sample(labelled, "lang", max_texts_per_language)
+    rows = labelled.select("doc_id", "lang", "text")
+    identity = ["doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))]
+    sample = training_sample(rows, "lang", max_texts_per_language, identity)
     examples = checkpointed(_excerpts(sample).repartition(_TRAINING_TASKS))
     languages = tuple(sorted(row.lang for row in examples.select("lang").distinct().collect()))
     if not languages:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import first_per_key, repeated_keys
@@ -23,6 +24,7 @@ MAX_LABELS = 256
 # Random draws are counted in bins that grow geometrically, so that few bins serve any table.
 _BINS_PER_DOUBLING = 16
 _MAX_BINS = 64 * _BINS_PER_DOUBLING
+_TICKET = "_ticket"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,22 +43,30 @@ def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     return first_per_key(named, [id_column], [])
 
 
-def training_sample(rows: DataFrame, label: str, max_per_label: int) -> DataFrame:
+def training_sample(
+    rows: DataFrame, label: str, max_per_label: int, identity: Sequence[Column | str] = ("doc_id",)
+) -> DataFrame:
     """For each value of `label` but null, all its rows or else nearly `max_per_label` of them.
 
-    The draw depends on `doc_id` alone, and no row is shuffled.
+    The draw depends on the `identity` alone. Rows that agree in it and in the label count once, as
+    the lowest of them, so a hot or null id cannot crowd out the rest. Only hashes are shuffled,
+    unless such rows are drawn.
     """
-    draw = F.floor(F.log2(F.shiftrightunsigned(F.xxhash64("doc_id"), 2) + 1) * _BINS_PER_DOUBLING)
-    bins = rows.where(F.col(label).isNotNull()).groupBy(label, draw).count()
+    ticketed = rows.where(F.col(label).isNotNull()).withColumn(_TICKET, F.xxhash64(*identity))
+    draw = F.floor(F.log2(F.shiftrightunsigned(_TICKET, 2) + 1) * _BINS_PER_DOUBLING)
+    tickets = ticketed.groupBy(label, _TICKET).agg((F.count("*") > 1).alias("repeats"))
+    bins = tickets.groupBy(label, draw).agg(F.count("*"), F.bool_or("repeats"))
     taken: Counter = Counter()
-    last_bin = {}
-    for value, number, count in sorted(bins.take(MAX_LABELS * _MAX_BINS + 1)):
+    last_bin, drew_repeats = {}, False
+    for value, number, count, repeats in sorted(bins.take(MAX_LABELS * _MAX_BINS + 1)):
         taken[value] += count
         if taken[value] <= max_per_label:
             last_bin[value] = number
+            drew_repeats |= repeats
     if len(taken) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} different values")
     if not last_bin:
         return rows.limit(0)
     cutoffs = F.create_map(*(F.lit(part) for entry in last_bin.items() for part in entry))
-    return rows.where(draw <= cutoffs[F.col(label)])
+    drawn = ticketed.where(draw <= cutoffs[F.col(label)])
+    return (first_per_key(drawn, [label, _TICKET], []) if drew_repeats else drawn).drop(_TICKET)
