@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -18,6 +19,7 @@ from tillhouse.llm.jaccard_join import (
     duplicate_groups,
     similar_pairs,
 )
+from tillhouse.operators import joins
 
 SETS = st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=20)
 
@@ -102,6 +104,21 @@ def test_pairs_lose_no_link_between_different_sets(spark, texts):
     assert sorted(bag(links).elements()) == sorted(expected)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, texts):
+    links = all_links([shingles(text, 5) for text in texts], Fraction(4, 5))
+    expected = Counter(end for link in links for end in link[:2])
+    counts = similar_pairs(documents(spark, texts)).link_counts().select("doc_id", "n_links")
+    assert sorted(bag(counts).elements()) == [(n, expected[n]) for n in range(len(texts))]
+
+
+def test_copies_are_dropped_alike_when_their_ids_are_packed(spark, texts, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 4)
+    links = all_links([shingles(text, 5) for text in texts], Fraction(4, 5))
+    lowest = lowest_reachable(len(texts), links)
+    kept = drop_near_duplicates(documents(spark, texts))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == sorted({*lowest})
+
+
 def test_dropping_copies_keeps_columns_and_settles_odd_ids(spark):
     kept = [(1, "a b", "x", 1), (3, None, None, None), (4, None, "y", 2), (5, "c", "z", 3)]
     dropped = [(2, "A  B", "x", 1), (None, "d", "x", 1), (5, "c", "z", 3), (5, "e", "a", 0)]

@@ -50,7 +50,7 @@ from tillhouse.llm.signature_tree import similar_sets
 from tillhouse.llm.tables import one_row_per_id
 from tillhouse.llm.words import gram_hashes, spaced_words
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import filter_by_ids, lookup, measured
 from tillhouse.session import temporary_settings
 from tillhouse.sources.folders import checkpointed, temporary_table
 
@@ -97,6 +97,18 @@ class SimilarPairs(NamedTuple):
     members: DataFrame
     links: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The `members`, each with `n_links`: to how many other documents it links, copies too.
+
+        The counts come from the sizes of the classes, so no pair of copies is ever listed.
+        """
+        key = ["representative"]
+        sizes = self.members.groupBy(*key).agg(F.count("*").alias("size"))
+        ends = self.links.select("a", "b").union(self.links.select("b", "a")).toDF("own", *key)
+        linked = lookup(ends, sizes, key).select("own", "size")
+        totals = sizes.union(linked).groupBy(*key).agg((F.sum("size") - 1).alias("n_links"))
+        return lookup(self.members, totals, key).select(*self.members.columns, "n_links")
+
 
 def similar_pairs(docs: DataFrame, rules: JaccardRules = JaccardRules()) -> SimilarPairs:
     """Every link between different sets. There are many if a text has many near copies."""
@@ -113,8 +125,7 @@ def drop_near_duplicates(docs: DataFrame, rules: JaccardRules = JaccardRules())
     """Of each group of linked documents, the one with the lowest id."""
     docs = _identified(docs)
     copies = _groups(docs, rules).where(F.col("doc_id") != F.col("component_id"))
-    copies = measured(copies.select(F.col("doc_id").alias("copy")))
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    return filter_by_ids(docs, docs["doc_id"], copies.select("doc_id"), "left_anti")
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +218,7 @@ def _sets(texts: DataFrame, wanted: DataFrame, rules: JaccardRules) -> DataFrame
         prints = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist())]
         return batch["doc_id"], np.diff(bounds), prints, lists_from(shingles, bounds)
 
-    chosen = texts.join(measured(wanted.select("doc_id")), "doc_id", "left_semi")
+    chosen = filter_by_ids(texts, texts["doc_id"], wanted.select("doc_id"), "left_semi")
     columns = "doc_id long, n_shingles long, fingerprint binary, shingles array<long>"
     return map_texts(chosen, build, columns)
 
@@ -218,8 +229,8 @@ def _representatives(sets: DataFrame) -> DataFrame:
 
 
 def _distinct_sets(sets: DataFrame, equal: DataFrame) -> DataFrame:
-    copies = equal.where(F.col("doc_id") != F.col("representative"))
-    return sets.join(measured(copies.select("doc_id")), "doc_id", "left_anti").drop("fingerprint")
+    copies = equal.where(F.col("doc_id") != F.col("representative")).select("doc_id")
+    return filter_by_ids(sets, sets["doc_id"], copies, "left_anti").drop("fingerprint")
 
 
 def _blocks(sets: DataFrame, rules: JaccardRules) -> DataFrame:
