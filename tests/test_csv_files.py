@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import random
+import re
 
 import pytest
 
@@ -19,7 +20,7 @@ from tests.support import (
 from tillhouse.plans import jobs, sql
 from tillhouse.quality.jobs import file_audit
 from tillhouse.schema import FEED_FIELDS
-from tillhouse.sources import csv_files
+from tillhouse.sources import csv_files, csv_pages
 from tillhouse.sql_views import FEED
 
 HEADER = ",".join(FEED_FIELDS)
@@ -46,6 +47,18 @@ def test_any_text_is_read_alike_whole_and_in_pages(spark, tmp_path, page_bytes):
     assert (refused[2], refused[3]) == (HEADER, HEADER.replace("price,", ""))
 
 
+def test_the_pages_of_a_long_file_are_never_shuffled(spark, tmp_path, capsys, monkeypatch):
+    (tmp_path / "long.csv").write_text(f"{HEADER}\n" + 'a,"b\nc"\n' * 200)
+    stored = csv_pages.checkpointed
+    monkeypatch.setattr(csv_pages, "checkpointed", lambda r: r.explain("formatted") or stored(r))
+    records = csv_files.data_records(csv_files.scan_csv(spark, str(tmp_path), page_bytes=301))
+    records.explain("formatted")
+    plans = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput .*: \[(.*)]", plans)
+    assert shuffled and not re.findall(r"\b(text|records?|outside|inside)#", " ".join(shuffled))
+    assert records.count() == 200
+
+
 def test_every_line_may_end_a_page(spark, tmp_path):
     files = [*garbled_files(), (-1, f'{HEADER}\r\na\r\n\r\n"b\r\n\r\n"\r\n\r\nc')]
     csv_files.unpack_archive(frame(spark, "file_id bigint, csv_text string", files), str(tmp_path))
