@@ -22,7 +22,7 @@ def brute_force(queries, candidates, k):
     return dict.fromkeys(result, 1)
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(150, 4, 9, 2)])
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(150, 4, 9, 2), Tiling(90, 3, 12, 32, 2)])
 def test_results_equal_brute_force_when_a_third_of_the_vectors_tie(spread_spark, tiling):
     rng = random.Random(1)
     rows = [(n - 50, [rng.uniform(-1, 1) if n % 3 else 0.7 for _ in range(6)]) for n in range(300)]
@@ -31,6 +31,16 @@ def test_results_equal_brute_force_when_a_third_of_the_vectors_tie(spread_spark,
     assert bag(found) == brute_force(rows[::7], rows, 5)
 
 
+@pytest.mark.parametrize("size", [0.5, 50, 1e6])
+def test_scores_that_differ_by_one_are_ranked_exactly_at_any_magnitude(spark, size):
+    # Scores rise with the id, so every tile beats all before it.
+    rows = [(n, [size, n // 3 / 1024]) for n in range(900)]
+    queries = [(898, [size, 1 / 1024]), (-1, [size, -1 / 1024]), (-2, [0.0, 0.0])]
+    sides = (frame(spark, own, VECTORS) for own in (queries, rows))
+    found = top_k_search(*sides, k=4, tiling=Tiling(tile_candidates=40))
+    assert bag(found) == brute_force(queries, rows, 4)
+
+
 def test_odd_vectors_are_left_out_or_padded_and_large_scores_stay_exact(spark):
     usable = [(1, [1e6 + 0.001, 0.001]), (2, [1e6 + 0.003, 0.003]), (3, [-0.5]), (4, [])]
     usable.append((5, [0.1, 0.2, 0.3]))

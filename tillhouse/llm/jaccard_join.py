@@ -47,7 +47,7 @@ from tillhouse.llm.batches import (
     valid_text,
 )
 from tillhouse.llm.signature_tree import similar_sets
-from tillhouse.llm.tables import one_row_per_id
+from tillhouse.llm.tables import FREE_SHUFFLES, one_row_per_id
 from tillhouse.llm.words import gram_hashes, spaced_words
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import filter_by_ids, lookup, measured
@@ -61,8 +61,6 @@ _WITNESS_MARGIN = 0.17
 # Step 1 drops these low bits to shuffle less. A collision only leaves more to the later steps.
 _WITNESS_SHIFT = 14
 _LINKS = "a long, b long, n_common long, n_either long"
-# Every step ends in a stored table, after which its shuffle files are of no use.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -162,7 +160,7 @@ def _joined(docs: DataFrame, rules: JaccardRules, every_link: bool) -> Iterator[
     """The join, for the length of a `with` block: all links, or enough to connect each group."""
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     with (
-        temporary_settings(docs.sparkSession, _FREE_SHUFFLES),
+        temporary_settings(docs.sparkSession, FREE_SHUFFLES),
         temporary_table(_screened(texts, rules)) as screened,
         temporary_table(_sets(texts, screened.where("may_link"), rules)) as sets,
         temporary_table(_representatives(sets)) as equal,

@@ -19,6 +19,9 @@ SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
+# For steps that end in a stored table, after which their shuffle files are of no use.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The most classes that a classifier is trained on.
 MAX_LABELS = 256
 # Random draws are counted in bins that grow geometrically, so that few bins serve any table.

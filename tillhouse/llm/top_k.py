@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with tiled matrix products.
 
 Candidates are cut into shards and queries into blocks, both of bounded size, and a task scores one
-block against one shard. It multiplies a tile at a time and keeps each query's best k of the tile.
-The lists of the shards are then merged in a tree, so no step holds more than a few lists per query.
-Nothing is broadcast or collected, and both sides may be of any size.
+block against one shard. It multiplies a tile at a time, and selects from it only the scores that
+beat a query's k-th best so far. The lists of the shards are then merged in a tree, so no step holds
+more than a few lists per query. A few blocks are searched per pass, which keeps the shuffle files
+to a fixed multiple of the candidates. Nothing is broadcast or collected.
 
 Each component x becomes `floor(scale * x)`, so scores are exact integers and do not depend on the
 order of summing. Ties go to the lower id. A row takes no part if its id or vector is null, if a
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import arrow_schema, even_slices, list_values, lists_from, offsets_of
-from tillhouse.llm.tables import one_row_per_id
+from tillhouse.llm.tables import FREE_SHUFFLES, one_row_per_id
+from tillhouse.session import temporary_settings
 from tillhouse.sources.folders import checkpointed, temporary_table
 
 _LISTS = "query_id long, best array<struct<loss long, vec_id long>>"
 _NO_SCORE = np.iinfo(np.int64).min
-# Doubles add and multiply integers exactly below this.
-_EXACT_IN_DOUBLES = 2.0**52
+# The number types from fastest to slowest, and below what each computes exactly with integers.
+_EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: math.inf}
 _MAX_SQUARED_NORM = 2.0**63 * (1 - 1e-9)
 
 
@@ -41,6 +44,7 @@ class Tiling:
     tile_queries: int = 256
     tile_candidates: int = 4096
     merge_fan_in: int = 32
+    blocks_per_pass: int = 4
 
 
 def top_k_search(
@@ -58,6 +62,7 @@ def top_k_search(
     if k < 1 or tiling.merge_fan_in < 2:
         raise ValueError("k must be at least 1, and the fan-in of the merge at least 2")
     with (
+        temporary_settings(candidates.sparkSession, FREE_SHUFFLES),
         temporary_table(_quantised(queries, scale)) as asked,
         temporary_table(_quantised(candidates, scale)) as offered,
     ):
@@ -76,10 +81,16 @@ def top_k_search(
                 return schema.empty_table()
             return pa.table(_search(block, shard, width, k, skip_own_id, tiling), schema=schema)
 
-        blocks = _dealt(asked, "block", n_blocks, "shard", n_shards)
-        shards = _dealt(offered, "shard", n_shards, "block", n_blocks)
-        lists = blocks.cogroup(shards).applyInArrow(search, _LISTS)
-        best = checkpointed(_merged(lists, n_shards, k, tiling.merge_fan_in))
+        asked = asked.withColumn("block", _piece(n_blocks))
+        offered = offered.withColumn("shard", _piece(n_shards))
+        passes = []
+        for part in even_slices(n_blocks, tiling.blocks_per_pass):
+            numbers = range(n_blocks)[part]
+            blocks = _repeated(asked.where(F.col("block").isin(*numbers)), "shard", range(n_shards))
+            tasks = blocks.cogroup(_repeated(offered, "block", numbers))
+            lists = tasks.applyInArrow(search, _LISTS)
+            passes.append(checkpointed(_merged(lists, n_shards, k, tiling.merge_fan_in)))
+    best = reduce(lambda earlier, later: earlier.union(later), passes)
     ranked = best.select("query_id", F.posexplode("best").alias("place", "match"))
     rank, score = F.col("place") + 1, -F.col("match.loss")
     return ranked.select("query_id", rank.alias("rank"), "match.vec_id", score.alias("score"))
@@ -99,11 +110,14 @@ def _shape(vectors: DataFrame) -> tuple[int, int]:
     return n_rows, width or 0
 
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-    """Each vector in one of its own side's pieces, once for every piece of the other side."""
-    piece = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-    return vectors.withColumns({own: piece, other: others}).groupBy("block", "shard")
+def _piece(n_pieces: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(n_pieces)).cast("int")
+
+
+def _repeated(vectors: DataFrame, other: str, pieces: range) -> GroupedData:
+    """Each vector once for every one of these pieces of the other side."""
+    numbers = F.explode(F.sequence(F.lit(pieces[0]), F.lit(pieces[-1])))
+    return vectors.withColumn(other, numbers).groupBy("block", "shard")
 
 
 def _search(
@@ -114,25 +128,41 @@ def _search(
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     queries, candidates = _matrix(block, width), _matrix(shard, width)
     largest = math.prod(np.linalg.norm(side, axis=1).max() for side in (queries, candidates))
-    if largest < _EXACT_IN_DOUBLES:
-        queries, candidates = queries.astype(np.float64), candidates.astype(np.float64)
-
-    results = []
-    for rows in even_slices(len(queries), tiling.tile_queries):
-        best_scores = best_ids = np.empty((len(query_ids[rows]), 0), np.int64)
-        for columns in even_slices(len(candidates), tiling.tile_candidates):
-            scores = (queries[rows] @ candidates[columns].T).astype(np.int64)
-            if skip_own_id:
-                scores[query_ids[rows, None] == ids[columns]] = _NO_SCORE
-            scores, tile_ids = _select(scores, np.broadcast_to(ids[columns], scores.shape), k)
-            both = np.hstack([best_scores, scores]), np.hstack([best_ids, tile_ids])
-            best_scores, best_ids = _select(*both, k)
-        results.append((best_scores, best_ids))
-
-    scores, found = (np.concatenate(part) for part in zip(*results, strict=True))
-    real = scores != _NO_SCORE
-    entries = pa.StructArray.from_arrays([-scores[real], found[real]], ["loss", "vec_id"])
-    return [pa.array(query_ids), lists_from(entries, offsets_of(real.sum(axis=1)))]
+    exact = next(kind for kind, limit in _EXACT_BELOW.items() if largest < limit)
+    queries, candidates = queries.astype(exact), candidates.astype(exact)
+    places = np.searchsorted(ids, query_ids) % len(ids)
+    skipped = np.where((ids[places] == query_ids) & skip_own_id, places, -1)
+
+    results = [
+        _best_in_tiles(queries[rows], candidates, skipped[rows], k, tiling) + (rows.start, 0, 0)
+        for rows in even_slices(len(queries), tiling.tile_queries)
+    ]
+    owners, losses, found = np.concatenate(results).T
+    entries = pa.StructArray.from_arrays([losses, ids[found]], ["loss", "vec_id"])
+    lengths = np.bincount(owners, minlength=len(queries))
+    return [pa.array(query_ids), lists_from(entries, offsets_of(lengths))]
+
+
+def _best_in_tiles(
+    queries: np.ndarray, candidates: np.ndarray, skipped: np.ndarray, k: int, tiling: Tiling
+) -> np.ndarray:
+    """Sorted rows of query, loss and candidate: the best k of each query but its `skipped` one."""
+    best = np.empty((0, 3), np.int64)
+    # Later candidates lose ties, so they must score above a query's k-th best.
+    to_beat = np.full(len(queries), _NO_SCORE, queries.dtype)
+    for part in even_slices(len(candidates), tiling.tile_candidates):
+        scores = queries @ candidates[part].T
+        inside = np.flatnonzero((skipped >= part.start) & (skipped < part.stop))
+        scores[inside, skipped[inside] - part.start] = _NO_SCORE
+        rows, columns = _contenders(scores, to_beat, k)
+        losses = -scores[rows, columns].astype(np.int64)
+        best = np.concatenate([best, np.column_stack([rows, losses, columns + part.start])])
+        best = best[np.lexsort(best.T[::-1])]
+        ranks = np.arange(1, len(best) + 1) - np.searchsorted(best[:, 0], best[:, 0])
+        full, worst_loss, _ = best[ranks == k].T
+        to_beat[full] = -worst_loss
+        best = best[ranks <= k]
+    return best
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
@@ -143,14 +173,16 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return matrix
 
 
-def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best k of each row, without sorting it. Ids ascend along a row, and stay in order."""
-    if scores.shape[1] <= k:
-        return scores, ids
-    border = np.partition(scores, -k, axis=1)[:, -k, None]
-    above, tied = scores > border, scores == border
-    keep = above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
-    return scores[keep].reshape(-1, k), ids[keep].reshape(-1, k)
+def _contenders(scores: np.ndarray, to_beat: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the scores that may enter a row's best k: at most 2k a row on average."""
+    keep = scores > to_beat[:, None]
+    if np.count_nonzero(keep) > 2 * k * len(scores):
+        border = np.partition(scores, -k, axis=1)[:, -k, None]
+        keep &= scores >= border
+        crowded = np.flatnonzero(np.count_nonzero(keep, axis=1) > 2 * k)
+        tied = scores[crowded] == border[crowded]
+        keep[crowded] &= ~tied | (tied.cumsum(axis=1) <= k)
+    return np.divmod(np.flatnonzero(keep), scores.shape[1])
 
 
 def _merged(lists: DataFrame, n_lists: int, k: int, fan_in: int) -> DataFrame:
