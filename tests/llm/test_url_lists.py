@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from tests.llm.support import bag, by_id, frame
 from tillhouse.llm.url_lists import drop_blocked, judge_captures, validity_intervals
 
@@ -47,6 +49,22 @@ def test_verdicts_equal_replaying_the_lists_for_each_capture(spread_spark):
     assert set(expected.values()) == {"block", "allow", "unlisted"}
 
 
+def test_a_busy_host_with_a_long_history_is_not_paired_with_every_entry(spread_spark):
+    # The verdict flips every other second. Pairing would make 20 billion rows.
+    second, host = F.col("id"), F.lit("busy.test")
+    entries = spread_spark.range(0, 200_000, 2).select(
+        F.lit("x").alias("list_name"),
+        host.alias("pattern"),
+        F.when(second % 4 == 0, "block").otherwise("allow").alias("action"),
+        F.timestamp_seconds(second).alias("effective_at"),
+    )
+    captures = spread_spark.range(200_000).withColumns(
+        {"url": host, "fetched_at": F.timestamp_seconds(second)}
+    )
+    counts = judge_captures(captures, entries).groupBy(second % 4 < 2, "verdict").count()
+    assert set(bag(counts)) == {(True, "block", 100_000), (False, "allow", 100_000)}
+
+
 def test_only_changes_start_an_interval(spark):
     history = [("block", 1), ("block", 1), ("block", 2), ("remove", 3), (None, 4), ("block", 5)]
     entries = frame(spark, [("x", "A.test/", action, day(n)) for action, n in history], ENTRIES)

@@ -9,6 +9,9 @@ Of the entries in force, the one with the longest host wins, then the longest pa
 then the latest. Within one list, pattern and instant, `block` beats `allow`, which beats the rest.
 An entry without a date has always held, and one without a usable pattern is ignored.
 
+The as-of join sorts captures and intervals into one timeline per list and pattern. Its work is the
+sum of the two, not their product, and the timeline of a hot host is spread over many tasks.
+
 Scheme, user, port, query, fragment and the case of the host make no difference. Paths are
 percent-decoded, and their empty, `.` and `..` segments are resolved.
 """
@@ -19,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.ordering import max_before
+from tillhouse.sources.folders import checkpointed
 
 BLOCK, ALLOW = "block", "allow"
 UNLISTED, INVALID, UNDATED = "unlisted", "invalid_url", "undated"
@@ -60,9 +65,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     and `undated` if the fetch time is null. Every row is returned, repeated ones too. Rows are
     shuffled to meet their verdicts, so leave out wide columns that are not needed.
     """
-    capture = F.struct("url", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
+    capture = _capture(captures["fetched_at"], captures["url"])
     rows = captures.select(capture.alias("capture"), F.struct("*").alias("row"))
-    winners = _winning_entries(rows.select("capture"), measured(validity_intervals(entries)))
+    winners = _winning_entries(rows.select("capture"), entries)
     verdict = (
         F.when(_host(F.col("capture.url")).isNull(), INVALID)
         .when(F.col("capture.fetched_at").isNull(), UNDATED)
@@ -76,27 +81,45 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The captures that no list blocked when they were fetched, with their columns unchanged."""
-    url, time = captures["url"], captures["fetched_at"].cast("timestamp")
-    capture = F.struct(url.alias("url"), time.alias("fetched_at"))
-    intervals = measured(validity_intervals(entries))
-    winners = _winning_entries(captures.select(capture.alias("capture")), intervals)
+    capture = _capture(captures["fetched_at"], captures["url"])
+    winners = _winning_entries(captures.select(capture.alias("capture")), entries)
     blocked = winners.where(F.col("winner.action") == BLOCK)
     return captures.join(blocked, capture == blocked["capture"], "left_anti")
 
 
-def _winning_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: for each `capture` that an entry in force covers, the `winner` of those."""
+def _capture(time: Column, url: Column) -> Column:
+    """What a verdict depends on. It sorts by time, and equals itself even if a part is null."""
+    return F.struct(time.cast("timestamp").alias("fetched_at"), url.cast("string").alias("url"))
+
+
+def _winning_entries(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each `capture` that an entry in force covers, the `winner` of those."""
+    intervals = checkpointed(validity_intervals(entries))
     n_labels = F.regexp_count(F.substring_index("rule", "/", 1), F.lit(r"\.")) + 1
     n_segments = F.regexp_count("rule", F.lit("/"))
     max_labels, max_segments = intervals.agg(F.max(n_labels), F.max(n_segments)).first()
 
-    url, time = F.col("capture.url"), F.col("capture.fetched_at")
+    url = F.col("capture.url")
     parts = captures.select("capture", _host(url).alias("host"), _segments(url).alias("segments"))
     rules = _covering_rules(F.col("host"), F.col("segments"), max_labels or 1, max_segments or 0)
-    matches = lookup(parts.select("capture", F.explode(rules).alias("rule")), intervals, ["rule"])
-    in_force = (time >= F.col("valid_from")) & F.coalesce(time < F.col("valid_to"), F.lit(True))
+    matches = _in_force(parts.select("capture", F.explode(rules).alias("rule")), intervals)
     strength = F.struct(n_labels, n_segments, "action", "valid_from", "list_name", "rule")
-    return matches.where(in_force).groupBy("capture").agg(F.max(strength).alias("winner"))
+    return matches.groupBy("capture").agg(F.max(strength).alias("winner"))
+
+
+def _in_force(covered: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The as-of join: for each `capture` and `rule`, the interval of each list that holds it."""
+    listing = F.struct("rule", "list_name").alias("listing")
+    listings = measured(intervals.select("rule", listing).distinct())
+    fetches = lookup(covered, listings, ["rule"]).select("listing", "capture").distinct()
+    # Having no URL, the start of an interval sorts before the captures of the same instant.
+    start = _capture(F.col("valid_from"), F.lit(None)).alias("capture")
+    interval = F.struct("valid_from", "valid_to", "action").alias("interval")
+    timeline = intervals.select(listing, start, interval).unionByName(fetches, True)
+    placed = max_before(timeline, ["listing"], "capture", "interval", "latest")
+    ended = F.coalesce(F.col("capture.fetched_at") >= F.col("latest.valid_to"), F.lit(False))
+    held = placed.where(F.isnull("interval") & F.isnotnull("latest") & ~ended)
+    return held.select("capture", "listing.*", "latest.*")
 
 
 def _host(url: Column) -> Column:
