@@ -65,6 +65,18 @@ def test_an_item_in_a_third_of_the_corpus_is_found_in_any_case_and_script(spark)
     assert tuple(flags[1]) == (1, False, 0, None, None, None, None, None)
 
 
+def test_a_template_of_many_items_is_no_copy_and_hides_none(spark):
+    rng = random.Random(4)
+    template, questions = prose(rng, 30), [prose(rng, 25, "bb") for _ in range(60)]
+    items = [f"{template} {own}" for own in (*questions, *range(60), "")]
+    other_question = f"{questions[0].split()[0]} {prose(rng, 24, 'bb')}"
+    texts = [f"{template} {other_question}", items[3], edited(rng, questions[4], 2), items[67]]
+    docs, benchmark = documents(spark, texts), frame(spark, enumerate(items), ITEMS)
+    found = find_copies(docs, benchmark).select("doc_id", "item_id")
+    # The last item is the bare template, which three of the texts do hold verbatim.
+    assert set(bag(found)) == {(1, 3), (2, 4), (3, 67), (0, 120), (1, 120), (3, 120)}
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     item = prose(random.Random(3), 25)
     items = [(5, item), (4, item), (4, item), (None, "six short words make this item")]

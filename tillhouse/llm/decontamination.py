@@ -8,6 +8,10 @@
 Rarity comes from the counts of single words, not of the n-gram itself. An item that leaked into a
 third of the corpus has only frequent n-grams, and must be found all the same.
 
+Wording that many items share, such as an instruction, is the benchmark's template and gives no
+seeds. Documents that merely use it are clean, and are not paired with every item. An item that is
+all template is sought by its least shared n-grams, so no verbatim copy is ever missed.
+
 Case and punctuation are ignored. A null or empty text, or one shorter than a seed, matches
 nothing. Items with the same words count as one, under their lowest id. Each document row is judged
 by its own whole text, also if its id is null or repeated. Either table may be empty.
@@ -39,10 +43,11 @@ _MAX_WORDS_FOR_ONE_SEED = 20
 class MatchRules:
     """What makes a seed, and what makes a copy.
 
-    A seed is `seed_words` words that meet by chance less than once in `2 ** rare_bits` places. An
-    item always keeps the rarer half of its n-grams. A passage is a copy if it scores as much as
-    `min_share` of the item would verbatim. That need is at least `min_words`, or the whole of a
-    shorter item, and at most `enough_words`, so that an excerpt of a long item counts too.
+    A seed is `seed_words` words that meet by chance less than once in `2 ** rare_bits` places, and
+    that fewer than `template_items` items hold. An item always keeps the rarer half of its own
+    n-grams. A passage is a copy if it scores as much as `min_share` of the item would verbatim.
+    That need is at least `min_words`, or the whole of a shorter item, and at most `enough_words`,
+    so that an excerpt of a long item counts too.
     """
 
     seed_words: int = 3
@@ -50,6 +55,7 @@ class MatchRules:
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
+    template_items: int = 50
 
     def min_score(self, item_words: int) -> int:
         """The alignment score from which a passage is a copy of an item of this length."""
@@ -163,8 +169,8 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, rules: MatchRules) -> DataF
         .where(F.col("seed").isNotNull())
     )
     item = Window.partitionBy("item")
-    n_words = F.max("place").over(item) + rules.seed_words - 1
-    ranked = grams.withColumns(
+    n_words = F.count("*").over(item) + rules.seed_words - 1
+    ranked = _without_template(grams, items, rules).withColumns(
         {
             "rank": F.percent_rank().over(item.orderBy(F.desc("bits"))),
             "needed": F.when(n_words > _MAX_WORDS_FOR_ONE_SEED, 2).otherwise(1),
@@ -174,6 +180,18 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, rules: MatchRules) -> DataF
     return rare.select("item", "seed", "needed").distinct()
 
 
+def _without_template(grams: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each item's n-grams that have no template word, or else those that fewest items share."""
+    held = items.select(F.explode(F.array_distinct("grams")).alias("seed"))
+    holders = held.groupBy("seed").agg(F.count("*").alias("n_items"))
+    template = holders.where(F.col("n_items") >= rules.template_items)
+    marked = lookup(grams, template, ["seed"], "left").fillna(0, ["n_items"])
+    item, reach = Window.partitionBy("item"), rules.seed_words - 1
+    overlaps = F.max("n_items").over(item.orderBy("place").rowsBetween(-reach, reach)) > 0
+    shared = marked.withColumn("sharing", F.struct("n_items", overlaps))
+    return shared.withColumn("own", F.col("sharing") == F.min("sharing").over(item)).where("own")
+
+
 def _places(array: str) -> Column:
     return F.sequence(F.lit(1), F.size(array))
 
