@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -212,6 +213,21 @@ def test_namesakes_who_follow_each_other_at_one_store_are_told_apart(spark, tmp_
     )
 
 
+def test_namesakes_who_use_one_store_at_the_same_time_are_told_apart(spark, tmp_path):
+    # Row 1 has coffee at weekends, row 2 from one representative, and row 3 as the fancy takes it.
+    rng, sales = random.Random(1), []
+    for day in pd.date_range("2024-01-01", periods=84).date:
+        seller = rng.randrange(3)
+        coffees = {1: day.weekday() >= 5, 2: seller == 0, 3: rng.random() < 0.4}
+        sales += [(f"{n}.{day}", day, int(own), 1, n, seller) for n, own in coffees.items()]
+    catalog = [(0, "tea", Decimal(3), 1), (1, "coffee", Decimal(3), 1)]
+    data_dir = write_snapshot(tmp_path, dim_products=catalog, fact_transactions=sales)
+    assert_same_rows(
+        jobs.split_namesake_clients(spark, data_dir).select("transaction_id", "person_no"),
+        [(sale, 1 if client == 3 else item + 1) for sale, _, item, _, client, _ in sales],
+    )
+
+
 @pytest.mark.parametrize("job", FORECASTS)
 def test_later_sales_change_no_forecast(spread_spark, odd_dir, tmp_path, job):
     cutoff, outcome = FORECASTS[job]

@@ -4,8 +4,10 @@ One person has the same taste in every store they visit. A row whose purchases a
 much better explained by a taste of their own than by the taste shown at the row's main store is
 therefore taken to hide another person. Only products that both stores offer are compared, since
 anyone buys something else where their favourite is not sold. A long absence ends a spell of
-custom, and the spells at one store are compared just as stores are. Namesakes who use the same
-store at the same time are not told apart.
+custom, and the spells at one store are compared just as stores are. Namesakes who use a store
+at the same time show as two routines: the row's usual product is bought on some weekdays, or from
+some representatives, and not on the other visits. Such a spell is cut in two before the comparison.
+Namesakes who agree in store, period, weekdays and representatives look like one varied taste.
 
 Tastes are Dirichlet-multinomial distributions centred on the chain's product mix. They are learned
 from one row per client, store and spell, which holds at most one count per product.
@@ -13,10 +15,13 @@ from one row per client, store and spell, which holds at most one count per prod
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import without_walk_ins
+from tillhouse.operators.grouping import most_frequent
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.reports.purchases import CLIENT_AT_STORE, VISIT, priced_sales
 from tillhouse.schema import WALK_IN_CLIENT
@@ -38,6 +43,8 @@ def split_namesakes(tables: Tables, min_evidence: float = 5.0) -> DataFrame:
     tells their many buyers apart, so they are left under one number.
     """
     sales = checkpointed(lookup(tables.sales, _spells(tables.sales), VISIT))
+    routines = _second_routines(without_walk_ins(sales, tables.clients), min_evidence)
+    sales = _cut_by_routine(sales, measured(routines))
     priced = priced_sales(without_walk_ins(sales, tables.clients), tables.products)
     with temporary_table(_menus(priced, tables.products)) as menus:
         owners = measured(_owners_of_stores(_tastes(priced, min_evidence), menus, min_evidence))
@@ -56,6 +63,59 @@ def _spells(sales: DataFrame) -> DataFrame:
     return visits.select(*VISIT, F.count_if("returns").over(by_day).alias("spell"))
 
 
+def _cues() -> Column:
+    """What may tell two people's visits to one store apart: the weekday and the representative."""
+    return F.array(F.dayofweek("transaction_date"), "sales_repr_id")
+
+
+def _second_routines(sales: DataFrame, min_evidence: float) -> DataFrame:
+    """For each spell with a second `routine`, the `cue` and its `values` that mark those visits.
+
+    Those are the values with less than their share of the usual product. The Bayes factor of two
+    shares against one is divided by the number of ways to part the values, as the best was picked.
+    """
+    visit = [*_SPELL, "transaction_date", "sales_repr_id"]
+    bought = sales.select(*visit, "product_id").distinct()
+    # A purchase can at most double the Bayes factor, so shorter spells are never cut.
+    usual = most_frequent(bought, _SPELL, "product_id").where(
+        (F.col("n_rows") * math.log(2) > min_evidence) & (F.col("n_votes") < F.col("n_rows"))
+    )
+    visits = (
+        lookup(bought, usual.select(*_SPELL, F.col("product_id").alias("usual")), _SPELL)
+        .groupBy(visit)
+        .agg(F.bool_or(F.col("product_id") == F.col("usual")).alias("as_usual"))
+    )
+    cells = (
+        visits.select(*_SPELL, "as_usual", F.posexplode(_cues()).alias("cue", "value"))
+        .groupBy(*_SPELL, "cue", "value")
+        .agg(F.count("*").alias("n"), F.count_if("as_usual").alias("n_usual"))
+    )
+
+    def fit(among: Column) -> Column:
+        n, hits = (F.sum(F.when(among, F.col(name)).otherwise(0)) for name in ("n", "n_usual"))
+        return _log_gamma(hits + 1) + _log_gamma(n - hits + 1) - _log_gamma(n + 2)
+
+    cue, second = Window.partitionBy(*_SPELL, "cue"), F.col("second")
+    share = F.sum("n_usual").over(cue) / F.sum("n").over(cue)
+    gain = fit(second) + fit(~second) - fit(F.lit(True)) - fit(F.lit(False))
+    evidence = (gain - (F.count("*") - 1) * math.log(2)).alias("evidence")
+    return (
+        cells.withColumn("second", F.col("n_usual") / F.col("n") < share)
+        .groupBy(*_SPELL, "cue")
+        .agg(evidence, F.collect_list(F.when(second, F.col("value"))).alias("values"))
+        .where(F.col("evidence") > min_evidence)
+        .groupBy(_SPELL)
+        .agg(F.max(F.struct("evidence", "cue", "values")).alias("routine"))
+    )
+
+
+def _cut_by_routine(sales: DataFrame, routines: DataFrame) -> DataFrame:
+    """Renumber the spells, so that the visits of a second routine are a spell of their own."""
+    second = F.array_contains("routine.values", F.get(_cues(), "routine.cue")).eqNullSafe(True)
+    spell = 2 * F.col("spell") + second.cast("int")
+    return lookup(sales, routines, _SPELL, "left").withColumn("spell", spell).drop("routine")
+
+
 def _menus(priced: DataFrame, products: DataFrame) -> DataFrame:
     """For each store, a map from the products that it offers to their prior weight."""
     sold = checkpointed(priced.groupBy("product_name").agg(F.count("*").alias("n")))
