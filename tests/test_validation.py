@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from itertools import permutations
 from unicodedata import normalize
 
 from pyspark.sql import functions as F
@@ -86,6 +87,18 @@ def test_every_character_folds_like_its_decomposed_form(spark):
     assert keys["김"] != keys["길"] and keys["ガ"] != keys["グ"]
 
 
+def test_marks_in_any_order_fold_alike_exactly_if_they_are_canonically_equal(spark):
+    # Arabic, Hebrew and Thai letters with marks. The last Thai mark may not be moved.
+    stacks = {"ب": "\u0651\u064e\u0654", "ש": "\u05c1\u05bc\u05b8", "ก": "\u0e48\u0e38\u0e31"}
+    names = [
+        f"{letter}{''.join(order)} {letter}{marks[1]}"
+        for letter, marks in stacks.items()
+        for order in permutations(marks)
+    ]
+    keys = evaluate(spark, fold_name("text"), names)
+    assert keys == {name: normalize("NFD", name) for name in names}
+
+
 def test_rows_are_typed_or_rejected_for_their_first_fault(spark):
     raw = frame(
         spark,

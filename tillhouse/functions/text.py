@@ -56,6 +56,29 @@ def _decomposed(character: Column) -> Column:
     return F.coalesce(syllable, listed, character)
 
 
+@cache
+def _combining_marks() -> str:
+    return "".join(filter(unicodedata.combining, map(chr, range(0x20000))))
+
+
+def _in_canonical_order(text: Column) -> Column:
+    """The text with the marks on each letter sorted by combining class, as Unicode sorts them."""
+    marks = _combining_marks()
+    classes = "".join(chr(unicodedata.combining(mark)) for mark in f" {marks}")
+
+    def keyed(character: Column, place: Column) -> Column:
+        letter = F.length(F.translate(F.left(text, place + 1), marks, ""))
+        own_class = F.substr(F.lit(classes), F.instr(F.lit(marks), character) + 1, F.lit(1))
+        return F.struct(letter, own_class, place, character.alias("character"))
+
+    ordered = F.sort_array(F.transform(_characters(text), keyed))["character"]
+    return F.when(text.rlike(r"\p{M}{2}"), F.array_join(ordered, "")).otherwise(text)
+
+
+def _characters(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+
 def fold_name(name: Column | str) -> Column:
     """A key that is equal for names differing only in case or accents, composed or not.
 
@@ -67,10 +90,11 @@ def fold_name(name: Column | str) -> Column:
         return F.when(F.octet_length(character) <= 1, character).otherwise(_decomposed(character))
 
     lowered = F.lower(name)
-    characters = F.regexp_extract_all(lowered, F.lit("(?s)."), 0)
-    spelt_out = F.array_join(F.transform(characters, plain), "")
+    spelt_out = F.array_join(F.transform(_characters(lowered), plain), "")
+    # Passing through an array computes the text once, however often the ordering reads it.
+    bare = F.transform(F.array(F.regexp_replace(spelt_out, _ACCENTS, "")), _in_canonical_order)[0]
     is_ascii = F.octet_length(name) == F.length(name)
-    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(spelt_out, _ACCENTS, ""))
+    return F.when(is_ascii, lowered).otherwise(bare)
 
 
 class NameMatching(Enum):
