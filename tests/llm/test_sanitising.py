@@ -76,7 +76,7 @@ def test_changed_terms_are_those_of_counting_by_hand(spread_spark):
 
     def discloses(entity, term):
         prior, both = n_term[entity[1:]] / len(corpus), n_both[entity, term]
-        return both >= 2 and math.log(both / n_term[term] / prior) >= -0.7 * math.log(prior)
+        return math.log(both / n_term[term] / prior) >= -0.7 * math.log(prior)
 
     def sanitised(own):
         risky = {term for entity, term in near(own) if discloses(entity, term)}
@@ -89,6 +89,12 @@ def test_changed_terms_are_those_of_counting_by_hand(spread_spark):
     assert all(any(mark in text for text in expected) for mark in ("[removed]", "th*"))
 
 
+def test_a_surname_beside_an_address_in_a_single_document_is_hidden(spark):
+    texts = ["write to Quillfeather at q7@mail.example", *["write to us at home"] * 20]
+    found = by_id(sanitise(documents(spark, texts)))
+    assert [found[n].text for n in range(21)] == ["write to [removed] at [email]", *texts[1:]]
+
+
 def test_a_term_that_points_to_a_listed_name_gets_its_broader_term(spark):
     texts = ["Émile Roux lives in Smallville", "in Smallville lives ÉMILE ROUX"]
     texts += ["she lives in a town", "Émile Rouxel lives in town"] * 10

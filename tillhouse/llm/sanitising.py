@@ -43,14 +43,13 @@ class Policy:
     """What is protected, and how strictly.
 
     `names` are protected besides the identifiers that patterns find. A term is near an entity
-    within `window` words. It must be so in `min_documents` documents, and then may disclose less
-    than `max_disclosure`. `broader` generalises some words, such as a town to its region;
-    any other word is generalised to its first two characters.
+    within `window` words. It may disclose less than `max_disclosure`, however seldom it occurs.
+    `broader` generalises some words, such as a town to its region; any other word is generalised
+    to its first two characters.
     """
 
     names: Sequence[str] = ()
     window: int = 10
-    min_documents: int = 2
     max_disclosure: float = 0.9
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -88,8 +87,7 @@ def _risky_terms(docs: DataFrame, mentioning: DataFrame, policy: Policy) -> Data
     """Per document `key`, the hashes of the terms that are `risky` for one of its entities."""
     with temporary_table(_contexts(mentioning, policy)) as contexts:
         near = contexts.select("key", "entity", F.explode("terms").alias("term"))
-        together = near.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-        pairs = together.where(F.col("n_both") >= policy.min_documents)
+        pairs = near.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
         entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
         terms = _document_counts(docs, policy)
         counted = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"])
