@@ -95,6 +95,19 @@ def test_a_surname_beside_an_address_in_a_single_document_is_hidden(spark):
     assert [found[n].text for n in range(21)] == ["write to [removed] at [email]", *texts[1:]]
 
 
+def test_terms_count_anywhere_in_the_documents_of_an_entity(spread_spark):
+    body = "see you soon " * 10
+    changes = {
+        f"Quill {body}q7@mail.example 1.2.3.4": f"[removed] {body}[email] [ip]",
+        "Zorn z8@mail.example": "[removed] [email]",
+        f"Zorn {body}z8@mail.example": f"[removed] {body}[email]",
+        "Vex vex@mail.example": "[removed] [email]",
+        f"{body}vex@mail.example": f"{body}[email]",
+    }
+    found = by_id(sanitise(documents(spread_spark, [*changes, *[body] * 20])))
+    assert [found[n].text for n in range(25)] == [*changes.values(), *[body] * 20]
+
+
 def test_a_term_that_points_to_a_listed_name_gets_its_broader_term(spark):
     texts = ["Émile Roux lives in Smallville", "in Smallville lives ÉMILE ROUX"]
     texts += ["she lives in a town", "Émile Rouxel lives in town"] * 10

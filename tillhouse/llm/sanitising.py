@@ -7,10 +7,11 @@ discloses the share
     PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
 of its information. The share is 1 if the term always points to the entity, and 0 if it says
-nothing. Probabilities are shares of all documents, and a term occurs with an entity if it stands
-near it. A term that discloses too much is generalised, or removed if its generalisation still does.
+nothing. Probabilities are shares of all documents, and a term occurs with an entity if a document
+holds both. A term that discloses too much is generalised, or removed if its generalisation still
+does. An entity that is in every document has no information to disclose, and is only masked.
 
-Such a term is changed throughout each document in which it stands near the entity. Documents that
+Such a term is changed throughout each document in which it occurs with the entity. Documents that
 mention no entity, null and empty ones among them, are returned as they are. Every row is a document
 of its own, also if its id is null or it is repeated. No rows give no rows.
 """
@@ -23,7 +24,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_texts, owners_of, text_function, valid_text
@@ -42,14 +43,14 @@ _KEPT_CHARS = 2
 class Policy:
     """What is protected, and how strictly.
 
-    `names` are protected besides the identifiers that patterns find. A term is near an entity
-    within `window` words. It may disclose less than `max_disclosure`, however seldom it occurs.
-    `broader` generalises some words, such as a town to its region; any other word is generalised
-    to its first two characters.
+    `names` are protected besides the identifiers that patterns find. A term may disclose less than
+    `max_disclosure`, however seldom it occurs. It counts anywhere in an entity's document, unless a
+    `window` narrows that to so many words around the entity. `broader` generalises some words,
+    such as a town to its region; any other word is generalised to its first two characters.
     """
 
     names: Sequence[str] = ()
-    window: int = 10
+    window: int | None = None
     max_disclosure: float = 0.9
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -85,17 +86,37 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _risky_terms(docs: DataFrame, mentioning: DataFrame, policy: Policy) -> DataFrame:
     """Per document `key`, the hashes of the terms that are `risky` for one of its entities."""
+    prior = F.col("n_entity") / docs.count()
+
+    def discloses(n_both: Column) -> Column:
+        gain = F.log(n_both / F.col("n_term")) - F.log(prior)
+        return F.try_divide(gain, -F.log(prior)) >= policy.max_disclosure
+
     with temporary_table(_contexts(mentioning, policy)) as contexts:
-        near = contexts.select("key", "entity", F.explode("terms").alias("term"))
-        pairs = near.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-        entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-        terms = _document_counts(docs, policy)
-        counted = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"])
-        prior = F.col("n_entity") / docs.count()
-        gain = F.log(F.col("n_both") / F.col("n_term")) - F.log(prior)
-        risky = counted.where(F.try_divide(gain, -F.log(prior)) >= policy.max_disclosure)
-        found = lookup(near, risky, ["entity", "term"], "left_semi")
-        return checkpointed(found.groupBy("key").agg(F.collect_set("term").alias("risky")))
+        counted = lookup(_occurrences(contexts), _document_counts(docs, policy), ["term"])
+        # A pair is in no more documents than its rarer part, which clears most pairs uncounted.
+        with temporary_table(counted.where(discloses(F.least("n_entity", "n_term")))) as suspects:
+            pairs = suspects.groupBy("entity", "term", "n_entity", "n_term").count()
+            risky = pairs.where(discloses(F.col("count")))
+            found = lookup(suspects, risky, ["entity", "term"], "left_semi")
+            return checkpointed(found.groupBy("key").agg(F.collect_set("term").alias("risky")))
+
+
+def _occurrences(contexts: DataFrame) -> DataFrame:
+    """Per document `key`, each `term` with each `entity`, which is in `n_entity` documents.
+
+    Entities with the same contexts are disclosed by the same terms, so one stands for all. That
+    spares a long address list the pairing of every address with every word.
+    """
+    contexts = contexts.withColumn("context", F.xxhash64("key", "entities"))
+    mentions = contexts.select("context", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.bit_xor("context").alias("contexts")
+    )
+    different = entities.groupBy("n_entity", "contexts").agg(F.min("entity").alias("entity"))
+    mentions = lookup(mentions, different.drop("contexts"), ["entity"])
+    joined = lookup(mentions, contexts.drop("entities"), ["context"])
+    return joined.select("key", "entity", "n_entity", F.explode("terms").alias("term"))
 
 
 def _term_hashes(words: Words, policy: Policy) -> np.ndarray:
@@ -117,26 +138,40 @@ def _word_ranges(places: np.ndarray, spans: Sequence[Span]) -> tuple[list[range]
 
 
 def _contexts(mentioning: DataFrame, policy: Policy) -> DataFrame:
-    """For each document and `entity` in it, the different `terms` near its mentions."""
+    """Each document's `entities` with its different `terms`, or each entity with its windows'."""
 
     def gather(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
         hashes, places = _term_hashes(words, policy), words.spans()
-        contexts: dict[tuple[int, str], set[int]] = {}
+        keys, entities, terms = [], [], []
         for row, document in enumerate(batch.to_pylist()):
             own = slice(*words.bounds[row : row + 2])
             spans = [Span(**span) for span in document["spans"]]
-            touched, free = _word_ranges(places[own], spans)
-            for span, inside in zip(spans, touched, strict=True):
-                near = slice(max(inside.start - policy.window, 0), inside.stop + policy.window)
-                terms = hashes[words.codes[own][near][free[near]]].ravel().tolist()
-                entity = entity_of(document["text"], span)
-                contexts.setdefault((document["key"], entity), set()).update(terms)
-        keys, entities = zip(*contexts, strict=True)
-        return list(keys), string_hashes(pa.array(entities)), list(map(list, contexts.values()))
+            named = string_hashes(pa.array([entity_of(document["text"], span) for span in spans]))
+            if policy.window is None:
+                contexts = [(np.unique(named), slice(None))]
+            else:
+                contexts = _windows(places[own], spans, named, policy.window)
+            for together, near in contexts:
+                keys.append(document["key"])
+                entities.append(together)
+                terms.append(np.unique(hashes[words.codes[own][near]]))
+        return keys, entities, terms
 
     rows = mentioning.select("key", valid_text("row.text").alias("text"), "spans")
-    return map_texts(rows, gather, "key long, entity long, terms array<long>")
+    return map_texts(rows, gather, "key long, entities array<long>, terms array<long>")
+
+
+def _windows(
+    places: np.ndarray, spans: Sequence[Span], entities: np.ndarray, window: int
+) -> list[tuple[list[int], np.ndarray]]:
+    """Each entity on its own, with the free words within `window` words of its spans."""
+    touched, free = _word_ranges(places, spans)
+    found: dict[int, list[np.ndarray]] = {}
+    for entity, inside in zip(entities.tolist(), touched, strict=True):
+        near = np.arange(max(inside.start - window, 0), min(inside.stop + window, len(places)))
+        found.setdefault(entity, []).append(near[free[near]])
+    return [([entity], np.concatenate(near)) for entity, near in found.items()]
 
 
 def _document_counts(docs: DataFrame, policy: Policy) -> DataFrame:
