@@ -77,6 +77,16 @@ def test_a_template_of_many_items_is_no_copy_and_hides_none(spark):
     assert set(bag(found)) == {(1, 3), (2, 4), (3, 67), (0, 120), (1, 120), (3, 120)}
 
 
+def test_a_passage_that_many_items_share_is_reported_once(spark):
+    rng = random.Random(5)
+    passages = [prose(rng, 60), prose(rng, 60, "cc")]
+    items = [f"{passages[n // 50]} q{n} {prose(rng, 8 - (n % 50 == 7), 'bb')}" for n in range(100)]
+    across_the_edge = " ".join(items[20].split()[49:62])
+    texts = [*passages, edited(rng, passages[0], 6), across_the_edge, prose(rng, 60)]
+    found = find_copies(documents(spark, texts), frame(spark, enumerate(items), ITEMS))
+    assert bag(found.select("doc_id", "item_id")) == {(0, 7): 1, (1, 57): 1, (2, 7): 1, (3, 20): 1}
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     item = prose(random.Random(3), 25)
     items = [(5, item), (4, item), (4, item), (None, "six short words make this item")]

@@ -8,9 +8,9 @@
 Rarity comes from the counts of single words, not of the n-gram itself. An item that leaked into a
 third of the corpus has only frequent n-grams, and must be found all the same.
 
-Wording that many items share, such as an instruction, is the benchmark's template and gives no
-seeds. Documents that merely use it are clean, and are not paired with every item. An item that is
-all template is sought by its least shared n-grams, so no verbatim copy is ever missed.
+Wording that many items share, such as a reading passage, is a template. The shortest item that has
+it represents the others, so a copy of it is reported without pairing the document with every item.
+An item that is all template is sought by its least shared n-grams, so no verbatim copy is missed.
 
 Case and punctuation are ignored. A null or empty text, or one shorter than a seed, matches
 nothing. Items with the same words count as one, under their lowest id. Each document row is judged
@@ -157,7 +157,10 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, counts: DataFrame, rules: MatchRules) -> DataFrame:
-    """Pairs of `seed` and `item`, with the number of seeds that the item has `needed`."""
+    """Pairs of `seed` and `item`, with the number of seeds that the item has `needed`.
+
+    A seed is `incidental` if a copy of the item's template alone may well hold it too.
+    """
     total = counts.agg(F.max("n")).first()[0] or 0
     words = items.select("item", F.inline(F.arrays_zip("words", "grams", _places("words"))))
     words = words.toDF("item", "word", "seed", "place")
@@ -170,18 +173,23 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, rules: MatchRules) -> DataF
     )
     item = Window.partitionBy("item")
     n_words = F.count("*").over(item) + rules.seed_words - 1
-    ranked = _without_template(grams, items, rules).withColumns(
+    ranked = _with_roles(grams, items, rules).withColumns(
         {
-            "rank": F.percent_rank().over(item.orderBy(F.desc("bits"))),
+            "rank": F.percent_rank().over(Window.partitionBy("item", "role").orderBy(-F.col("bits"))),
             "needed": F.when(n_words > _MAX_WORDS_FOR_ONE_SEED, 2).otherwise(1),
         }
     )
-    rare = ranked.where((F.col("bits") >= rules.rare_bits) | (F.col("rank") <= 0.5))
-    return rare.select("item", "seed", "needed").distinct()
+    edge = F.col("role") == "edge"
+    rare = ranked.where((F.col("bits") >= rules.rare_bits) | (F.col("rank") <= 0.5) | edge)
+    return rare.select("item", "seed", "needed", edge.alias("incidental")).distinct()
 
 
-def _without_template(grams: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    """Each item's n-grams that have no template word, or else those that fewest items share."""
+def _with_roles(grams: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """The n-grams by which each item is sought, with their `role`.
+
+    Its `own` have no template word, or else are those that fewest items share. Those at the `edge`
+    of its template have some, and it keeps the `template` itself only if it represents it.
+    """
     held = items.select(F.explode(F.array_distinct("grams")).alias("seed"))
     holders = held.groupBy("seed").agg(F.count("*").alias("n_items"))
     template = holders.where(F.col("n_items") >= rules.template_items)
@@ -189,7 +197,29 @@ def _without_template(grams: DataFrame, items: DataFrame, rules: MatchRules) ->
     item, reach = Window.partitionBy("item"), rules.seed_words - 1
     overlaps = F.max("n_items").over(item.orderBy("place").rowsBetween(-reach, reach)) > 0
     shared = marked.withColumn("sharing", F.struct("n_items", overlaps))
-    return shared.withColumn("own", F.col("sharing") == F.min("sharing").over(item)).where("own")
+    shared = shared.withColumn("own", F.col("sharing") == F.min("sharing").over(item))
+    role = (
+        F.when(F.col("own"), "own")
+        .when(F.col("n_items") == 0, "edge")
+        .when(F.col("represents"), "template")
+    )
+    shared = shared.join(_representatives(marked, items, rules), "item", "left")
+    return shared.withColumn("role", role).where(F.col("role").isNotNull())
+
+
+def _representatives(marked: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """For each template that is long enough to make a copy, the `item` that needs least of it."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "seed")))["seed"]
+    covered = F.collect_list(F.sequence("place", F.col("place") + rules.seed_words - 1))
+    templates = (
+        marked.where(F.col("n_items") > 0)
+        .groupBy("item")
+        .agg(F.xxhash64(in_order).alias("template"), F.flatten(covered).alias("covered"))
+        .where(F.size(F.array_distinct("covered")) >= rules.min_words)
+    )
+    shortest = F.min_by("item", F.struct(F.size("words"), "item_id", "item"))
+    chosen = templates.join(items, "item").groupBy("template").agg(shortest.alias("item"))
+    return chosen.select("item", F.lit(True).alias("represents"))
 
 
 def _places(array: str) -> Column:
@@ -220,16 +250,22 @@ def _candidates(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
     pairs = (
         lookup(hits, broadcast_if_small(seeds, seeds.count()), ["seed"])
         .groupBy("row_key", "item", "needed")
-        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+        .agg(
+            F.sort_array(F.collect_set("place")).alias("places"),
+            F.bool_and("incidental").alias("incidental"),
+        )
         .where(F.size("places") >= F.col("needed"))
     )
-    candidate = F.struct("item_id", "words", "places")
+    candidate = F.struct("incidental", "item_id", "words", "places")
     per_document = lookup(pairs, items, ["item"]).groupBy("row_key")
-    return per_document.agg(F.collect_list(candidate).alias("candidates"))
+    return per_document.agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
 
 
 def _aligned(work: DataFrame, rules: MatchRules) -> DataFrame:
-    """The candidates whose alignment scores high enough."""
+    """The candidates whose alignment scores high enough.
+
+    Incidental candidates come last, and do not report a passage again that another has reported.
+    """
 
     def score(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
@@ -237,10 +273,15 @@ def _aligned(work: DataFrame, rules: MatchRules) -> DataFrame:
         rows, copies = [], []
         for row, candidates in enumerate(batch["candidates"]):
             own = slice(*words.bounds[row : row + 2])
+            reported = np.zeros(own.stop - own.start, bool)
             for candidate in candidates:
                 item, places = (candidate[name].values.to_numpy() for name in ("words", "places"))
                 points, first, last = _best_passage(item, hashes[own], places)
+                incidental = candidate["incidental"].as_py()
+                if incidental and reported[first:last].any():
+                    continue
                 if points >= rules.min_score(len(item)):
+                    reported[first:last] |= not incidental
                     where = spans[own][first, 0], spans[own][last - 1, 1]
                     similarity = points / (MATCH * len(item))
                     rows.append(row)
