@@ -51,6 +51,22 @@ def test_copies_are_those_of_aligning_every_document_with_every_item(spread_spar
     assert sorted(bag(found.select("doc_id", "item_id", "score")).elements()) == sorted(expected)
 
 
+def test_densely_edited_copies_are_found(spark):
+    # The item and its corrupted copies are made up for the test.
+    item = [f"w{n}" for n in range(60)]
+    copies = [
+        ["x" if n % 3 == 2 else word for n, word in enumerate(item[:39])],
+        ["x" if n % 3 == 0 and n else word for n, word in enumerate(item[:39])],
+        ["x" if n % 2 else word for n, word in enumerate(item)],
+        [each for word in item for each in (word, "x")],
+        item[::2],
+    ]
+    benchmark = frame(spark, [(0, " ".join(item))], ITEMS)
+    found = find_copies(documents(spark, map(" ".join, copies)), benchmark)
+    expected = {(n, textbook_score(item, copy)): 1 for n, copy in enumerate(copies)}
+    assert bag(found.select("doc_id", "score")) == expected
+
+
 def test_an_item_in_a_third_of_the_corpus_is_found_in_any_case_and_script(spark):
     rng = random.Random(2)
     item, chinese = prose(rng, 30), "下列哪一个行星距离太阳最近并且没有卫星"

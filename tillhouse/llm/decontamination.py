@@ -1,8 +1,9 @@
 """Finding test items in training documents, even where they were edited or paraphrased.
 
 1. The words of the benchmark are counted over the whole corpus, which tells how unlikely each
-   n-gram of an item is to turn up by chance. The unlikely ones are the item's seeds.
-2. Seeds join the items to the places in documents where they occur.
+   n-gram of an item is to turn up by chance. The unlikely ones are the item's seeds, and so are
+   its unlikely pairs of words with at most one word between them, which outlast dense edits.
+2. Seeds join the items to the places in documents where they occur. One seed is enough.
 3. The passage around those places is aligned with the item by Smith-Waterman.
 
 Rarity comes from the counts of single words, not of the n-gram itself. An item that leaked into a
@@ -20,6 +21,7 @@ by its own whole text, also if its id is null or repeated. Either table may be e
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,15 +30,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.alignment import GAP, MATCH, align
-from tillhouse.llm.batches import Columns, lists_from, lists_where, map_texts, owners_of, valid_text
+from tillhouse.llm.batches import Columns, lists_from, map_texts, owners_of, valid_text
 from tillhouse.llm.hash_filter import HashFilter
 from tillhouse.llm.words import gram_hashes, plain_words, string_hashes
 from tillhouse.operators.joins import broadcast_if_small, lookup, measured
 from tillhouse.sources.folders import checkpointed, temporary_table
 
 _MATCH_FIELDS = ("item_id", "score", "similarity", "start", "end")
-# Longer items need two seeds in a document before they are aligned with it.
-_MAX_WORDS_FOR_ONE_SEED = 20
+# An alignment gains only from matches that follow each other this closely.
+_PAIR_DISTANCES = (1, 2)
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,8 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFra
     with (
         temporary_table(_items(benchmark, rules)) as items,
         temporary_table(_word_counts(texts, items)) as counts,
-        temporary_table(_rare_seeds(items, counts, rules)) as seeds,
+        temporary_table(_marked_words(items, counts, rules)) as marked,
+        temporary_table(_rare_seeds(marked, items, rules)) as seeds,
         temporary_table(_suspects(texts, seeds, rules)) as suspects,
     ):
         candidates = _candidates(suspects, seeds, items)
@@ -156,55 +159,85 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _rare_seeds(items: DataFrame, counts: DataFrame, rules: MatchRules) -> DataFrame:
-    """Pairs of `seed` and `item`, with the number of seeds that the item has `needed`.
+def _marked_words(items: DataFrame, counts: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each `word` of an `item`, its `surprise` in bits, and as `seed` the n-gram that it starts.
 
-    A seed is `incidental` if a copy of the item's template alone may well hold it too.
+    `n_items` counts the items that hold that n-gram if it is template, and is 0 otherwise.
     """
     total = counts.agg(F.max("n")).first()[0] or 0
     words = items.select("item", F.inline(F.arrays_zip("words", "grams", _places("words"))))
     words = words.toDF("item", "word", "seed", "place")
-    surprise = F.log2((total + 1) / (F.coalesce("n", F.lit(0)) + 1))
-    gram = Window.partitionBy("item").orderBy("place").rowsBetween(0, rules.seed_words - 1)
-    grams = (
-        lookup(words, broadcast_if_small(counts, counts.count()), ["word"], "left")
-        .select("item", "seed", "place", F.sum(surprise).over(gram).alias("bits"))
-        .where(F.col("seed").isNotNull())
-    )
-    item = Window.partitionBy("item")
-    n_words = F.count("*").over(item) + rules.seed_words - 1
-    ranked = _with_roles(grams, items, rules).withColumns(
-        {
-            "rank": F.percent_rank().over(Window.partitionBy("item", "role").orderBy(-F.col("bits"))),
-            "needed": F.when(n_words > _MAX_WORDS_FOR_ONE_SEED, 2).otherwise(1),
-        }
-    )
-    edge = F.col("role") == "edge"
-    rare = ranked.where((F.col("bits") >= rules.rare_bits) | (F.col("rank") <= 0.5) | edge)
-    return rare.select("item", "seed", "needed", edge.alias("incidental")).distinct()
+    words = lookup(words, broadcast_if_small(counts, counts.count()), ["word"], "left")
+    held = items.select(F.explode(F.array_distinct("grams")).alias("seed"))
+    holders = held.groupBy("seed").agg(F.count("*").alias("n_items"))
+    template = holders.where(F.col("n_items") >= rules.template_items)
+    marked = lookup(words, template, ["seed"], "left").fillna(0, ["n", "n_items"])
+    surprise = F.log2((total + 1) / (F.col("n") + 1))
+    return marked.withColumns({"surprise": surprise, "corpus_bits": F.lit(math.log2(total + 1))})
+
 
+def _rare_seeds(marked: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each `seed` of each `item`. It is `incidental` if a copy of the template may well hold it."""
+    words = marked.join(_representatives(marked, items, rules), "item", "left")
+    return _rare_grams(words, rules).union(_rare_pairs(words, rules)).distinct()
 
-def _with_roles(grams: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    """The n-grams by which each item is sought, with their `role`.
 
-    Its `own` have no template word, or else are those that fewest items share. Those at the `edge`
-    of its template have some, and it keeps the `template` itself only if it represents it.
+def _rare_grams(words: DataFrame, rules: MatchRules) -> DataFrame:
+    """The n-grams by which each item is sought.
+
+    Its own have no template word, or else are those that fewest items share. Those at the edge of
+    its template have some, and it keeps the template itself only if it represents it.
     """
-    held = items.select(F.explode(F.array_distinct("grams")).alias("seed"))
-    holders = held.groupBy("seed").agg(F.count("*").alias("n_items"))
-    template = holders.where(F.col("n_items") >= rules.template_items)
-    marked = lookup(grams, template, ["seed"], "left").fillna(0, ["n_items"])
     item, reach = Window.partitionBy("item"), rules.seed_words - 1
-    overlaps = F.max("n_items").over(item.orderBy("place").rowsBetween(-reach, reach)) > 0
-    shared = marked.withColumn("sharing", F.struct("n_items", overlaps))
-    shared = shared.withColumn("own", F.col("sharing") == F.min("sharing").over(item))
+    in_order = item.orderBy("place")
+    bits = F.sum("surprise").over(in_order.rowsBetween(0, reach))
+    overlaps = F.max("n_items").over(in_order.rowsBetween(-reach, reach)) > 0
     role = (
-        F.when(F.col("own"), "own")
+        F.when(F.col("sharing") == F.min("sharing").over(item), "own")
         .when(F.col("n_items") == 0, "edge")
         .when(F.col("represents"), "template")
     )
-    shared = shared.join(_representatives(marked, items, rules), "item", "left")
-    return shared.withColumn("role", role).where(F.col("role").isNotNull())
+    rank = F.percent_rank().over(Window.partitionBy("item", "role").orderBy(F.desc("bits")))
+    edge = F.col("role") == "edge"
+    return (
+        words.withColumns({"bits": bits, "sharing": F.struct("n_items", overlaps)})
+        .where(F.col("seed").isNotNull())
+        .withColumn("role", role)
+        .where(F.col("role").isNotNull())
+        .withColumn("rank", rank)
+        .where((F.col("bits") >= rules.rare_bits) | (F.col("rank") <= 0.5) | edge)
+        .select("item", "seed", edge.alias("incidental"))
+    )
+
+
+def _rare_pairs(words: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each item's pairs of close words that are rare, or not expected once in a small corpus.
+
+    A pair's hash leaves out its distance, so it still matches if a word was added or dropped.
+    """
+    item = Window.partitionBy("item")
+    in_order = item.orderBy("place")
+    in_template = F.max("n_items").over(in_order.rowsBetween(1 - rules.seed_words, 0)) > 0
+
+    def pair(distance: int) -> Column:
+        word, surprise, shared = (
+            F.lead(name, distance).over(in_order) for name in ("word", "surprise", "shared")
+        )
+        return F.struct(
+            F.shiftleft("word", 1).bitwiseXOR(word).alias("seed"),
+            (F.col("surprise") + surprise).alias("bits"),
+            (F.col("shared") & shared).alias("shared"),
+        )
+
+    pairs, has_template = F.array(*map(pair, _PAIR_DISTANCES)), F.max("n_items").over(item) > 0
+    return (
+        words.withColumn("shared", in_template)
+        .withColumns({"pairs": pairs, "has_template": has_template})
+        .select("item", "represents", "has_template", "corpus_bits", F.inline("pairs"))
+        .where(F.col("bits") >= F.least("corpus_bits", F.lit(rules.rare_bits)))
+        .where(~F.col("shared") | F.col("represents"))
+        .select("item", "seed", (F.col("has_template") & ~F.col("shared")).alias("incidental"))
+    )
 
 
 def _representatives(marked: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
@@ -232,29 +265,42 @@ def _suspects(texts: DataFrame, seeds: DataFrame, rules: MatchRules) -> DataFram
 
     def scan(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
-        grams, bounds = gram_hashes(words.hashes(), words.bounds, rules.seed_words)
-        hits, owners = wanted.may_hold(grams), owners_of(bounds)
-        places = np.arange(len(grams)) - bounds[owners]
-        found = lists_where(grams, bounds, hits), lists_where(places, bounds, hits)
-        rows = np.unique(owners[hits])
-        return [column.take(rows) for column in (*batch.columns, *found)]
+        hashes, owners = words.hashes(), owners_of(words.bounds)
+        found, firsts = [], []
+        for values, reach in _possible_seeds(hashes, rules):
+            hits = np.flatnonzero(wanted.may_hold(values))
+            hits = hits[owners[hits] == owners[hits + reach]]
+            found.append(values[hits])
+            firsts.append(hits)
+        order = np.argsort(np.concatenate(firsts))
+        found, firsts = np.concatenate(found)[order], np.concatenate(firsts)[order]
+        bounds, rows = np.searchsorted(firsts, words.bounds), owners[firsts]
+        lists = lists_from(found, bounds), lists_from(firsts - words.bounds[rows], bounds)
+        return [column.take(np.unique(rows)) for column in (*batch.columns, *lists)]
 
     columns = "doc_id long, row_key long, text string, seeds array<long>, places array<long>"
     return map_texts(texts, scan, columns)
 
 
+def _possible_seeds(hashes: np.ndarray, rules: MatchRules) -> Iterator[tuple[np.ndarray, int]]:
+    """For each shape of seed, its hash at every word and how many words further it ends."""
+    grams, _ = gram_hashes(hashes, np.array([0, len(hashes)]), rules.seed_words)
+    yield grams, rules.seed_words - 1
+    for distance in _PAIR_DISTANCES:
+        yield (hashes[:-distance] << 1) ^ hashes[distance:], distance
+
+
 def _candidates(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document, the items of which it holds enough seeds, each with the places of those."""
+    """Per document, the items of which it holds seeds, each with the places of those."""
     hits = suspects.select("row_key", F.inline(F.arrays_zip("seeds", "places")))
     hits = hits.toDF("row_key", "seed", "place")
     pairs = (
         lookup(hits, broadcast_if_small(seeds, seeds.count()), ["seed"])
-        .groupBy("row_key", "item", "needed")
+        .groupBy("row_key", "item")
         .agg(
             F.sort_array(F.collect_set("place")).alias("places"),
             F.bool_and("incidental").alias("incidental"),
         )
-        .where(F.size("places") >= F.col("needed"))
     )
     candidate = F.struct("incidental", "item_id", "words", "places")
     per_document = lookup(pairs, items, ["item"]).groupBy("row_key")
