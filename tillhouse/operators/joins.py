@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_PACKED_NUMBERS = 1 << 23
 # Below this size, shuffling a table costs less than the extra jobs that would avoid it.
 MIN_BYTES_TO_NARROW = 256 << 20
+# Below this size, shuffling whole rows costs less than settling their keys first.
+MIN_BYTES_TO_SIFT = 8 << 20
 
 _KEY_HASH = "_key_hash"
 
@@ -70,8 +73,61 @@ def _join_numbers(
 
 def is_large(table: DataFrame) -> bool:
     """Whether a stored table is worth extra jobs to keep it out of a shuffle."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) >= MIN_BYTES_TO_NARROW
+    return _size(table) >= MIN_BYTES_TO_NARROW
+
+
+def worth_sifting(*tables: DataFrame) -> bool:
+    """Whether stored tables are worth a shuffle of keys to spare one of whole rows."""
+    return sum(map(_size, tables)) >= MIN_BYTES_TO_SIFT
+
+
+def _size(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """Parts a table during its scan into the rows that may have one of some keys, and the rest.
+
+    Keys are known by their hashes, so a caught row still needs an exact comparison, while a row
+    that passes has none of them. A sieve without `hashes` catches every row, and is what more
+    than `MAX_PACKED_NUMBERS` keys give. The key must have the same type in all tables.
+    """
+
+    key: Sequence[str]
+    hashes: DataFrame | None = None
+    n_hashes: int = 0
+
+    @classmethod
+    def of_hashes(cls, key: Sequence[str], hashes: DataFrame) -> Sieve:
+        """Catch the keys whose `xxhash64` is in the single column of `hashes`."""
+        hashes = checkpointed(hashes.toDF(_KEY_HASH))
+        n_hashes = hashes.count()
+        return cls(key, hashes, n_hashes) if n_hashes <= MAX_PACKED_NUMBERS else cls(key)
+
+    def caught(self, rows: DataFrame) -> DataFrame:
+        """All rows with one of the keys, and possibly others."""
+        return rows if self.hashes is None else self._sift(rows, "left_semi")
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not caught."""
+        return rows.limit(0) if self.hashes is None else self._sift(rows, "left_anti")
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        hashes = self.hashes.toDF(_KEY_HASH)
+        return _join_numbers(rows, F.xxhash64(*self.key), hashes, self.n_hashes, how)
+
+
+def filter_by_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A `left_semi` or `left_anti` join of a stored table with stored keys of the same type.
+
+    Rows without a match are shuffled only if there are more than `MAX_PACKED_NUMBERS` keys.
+    """
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return table.join(F.broadcast(keys), keys.columns, how)
+    sieve = Sieve.of_hashes(keys.columns, keys.select(F.xxhash64("*")))
+    joined = sieve.caught(table).join(keys, keys.columns, how)
+    return joined.unionByName(sieve.passed(table)) if how == "left_anti" else joined
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse import api
 from tillhouse.functions.money import total_amount
 from tillhouse.functions.text import NameMatching
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import filter_by_keys, lookup
 from tillhouse.plans import pricing, repairs
 from tillhouse.plans.clients import ClientSummary, merge_matching_clients
 from tillhouse.plans.dimensions import keyed_sales, unseen_members, with_id, with_new_ids
@@ -379,11 +379,11 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, settings = working_copy(data, *WAREHOUSE_SCHEMAS), LoadSettings(data.price_overrides)
     upload_rows(warehouse, data.feed_rows, settings, BY_ROW_NO)
     before = warehouse.staging
-    repairs.apply_corrections(warehouse, data.feed_rows, settings)
-    corrected = repairs.differing_sales(warehouse.staging, before)
+    ids = repairs.apply_corrections(warehouse, data.feed_rows, settings)
+    changed = partial(filter_by_keys, keys=ids, how="left_semi")
+    corrected = repairs.differing_sales(changed(warehouse.staging), changed(before))
     prices = corrected.select(*SALE_KEY, F.col("price").alias("staged_price"))
-    ledger = sales_ledger(warehouse.sales.join(prices, SALE_KEY, "left_semi"), warehouse)
-    return ledger.join(prices, SALE_KEY)
+    return sales_ledger(changed(warehouse.sales), warehouse).join(prices, SALE_KEY)
 
 
 def retract_upload(spark: SparkSession, data_dir: str, upload_id: int | None = None) -> DataFrame:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import strip_text
 from tillhouse.operators.grouping import last_per_key, most_frequent
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import Sieve, filter_by_keys, lookup, measured, worth_sifting
 from tillhouse.plans.loading import Load, LoadSettings
 from tillhouse.plans.staging import BY_ROW_NO, BY_UPLOAD, first_valid_rows, rows_with_ids_of
 from tillhouse.plans.upload import upload_rows
@@ -51,24 +51,43 @@ def differing_sales(sales: DataFrame, staging: DataFrame) -> DataFrame:
     return compared.where(sale != F.col("staged")).select(*FEED_FIELDS)
 
 
+def _sale_digest() -> Column:
+    """128 bits of the SHA-256 of a typed sale. Lengths keep its fields apart."""
+    texts = [F.col(field).cast("string") for field in FEED_FIELDS]
+    sale = F.concat_ws("|", *(part for text in texts for part in (F.octet_length(text), text)))
+    return F.unhex(F.substring(F.sha2(sale, 256), 1, 32)).alias("digest")
+
+
+def _disputed_ids(sales: DataFrame, staging: DataFrame) -> Sieve:
+    """A sieve for the ids of those typed sales that are not staged just as they are."""
+    if not worth_sifting(staging):
+        return Sieve(SALE_KEY)
+    offered = sales.select(_sale_digest(), F.xxhash64(*SALE_KEY).alias("id_hash"))
+    unmatched = offered.join(staging.select(_sale_digest()), "digest", "left_anti")
+    return Sieve.of_hashes(SALE_KEY, unmatched.select("id_hash").distinct())
+
+
 def apply_corrections(
     warehouse: Warehouse, raw: DataFrame, settings: LoadSettings = LoadSettings()
-) -> None:
+) -> DataFrame:
     """Let the valid row with the greatest `row_no` replace each staged and loaded sale.
 
-    Staging changes last, since it is what tells that a correction is still to be made.
+    Returns the `transaction_id` of each sale that this changed. Staging changes last, since it is
+    what tells that a correction is still to be made.
     """
-    finals = last_per_key(valid_rows(raw), SALE_KEY, BY_ROW_NO)
-    corrections = differing_sales(finals, rows_with_ids_of(raw, warehouse.staging))
-    with temporary_table(corrections) as corrections:
-        if corrections.isEmpty():
-            return
-        load, ids = Load(warehouse, corrections, settings), measured(corrections.select(SALE_KEY))
-        load.add_dimensions()
-        sales = warehouse.sales
-        loaded = load.keyed_sales().join(sales.join(ids, SALE_KEY, "semi"), SALE_KEY, "semi")
-        warehouse.replace(SALES, sales.join(ids, SALE_KEY, "anti").unionByName(loaded))
-        warehouse.replace(STAGING, warehouse.staging.join(ids, SALE_KEY, "anti").union(corrections))
+    valid, staged = valid_rows(raw), rows_with_ids_of(raw, warehouse.staging)
+    disputed = _disputed_ids(valid, staged)
+    finals = last_per_key(disputed.caught(valid), SALE_KEY, BY_ROW_NO)
+    with temporary_table(differing_sales(finals, disputed.caught(staged))) as corrections:
+        load, ids = Load(warehouse, corrections, settings), corrections.select(SALE_KEY)
+        if not ids.isEmpty():
+            load.add_dimensions()
+            outdated = filter_by_keys(warehouse.sales, ids, "left_semi")
+            loaded = load.keyed_sales().join(outdated, SALE_KEY, "semi")
+            for table, corrected in (SALES, loaded), (STAGING, corrections):
+                others = filter_by_keys(warehouse.table(table), ids, "left_anti")
+                warehouse.replace(table, others.unionByName(corrected))
+        return checkpointed(ids)
 
 
 def retract_upload(
