@@ -10,7 +10,9 @@ import pytest
 from tests.support import assert_same_rows, sql_rows, write_snapshot
 from tillhouse.operators import joins
 from tillhouse.plans import jobs, repairs, sql
-from tillhouse.schema import SALES, STAGING
+from tillhouse.plans.loading import pending_load
+from tillhouse.plans.staging import stage_rows
+from tillhouse.schema import REPEATED_ROWS, SALES, STAGING
 from tillhouse.sources.tables import Snapshot
 from tillhouse.sources.warehouse import working_copy
 
@@ -62,3 +64,36 @@ def test_filtering_by_keys_is_exact_beyond_the_sieve_too(spread_spark, monkeypat
     table, keys = spread_spark.range(100), spread_spark.range(90, 110)
     assert_same_rows(joins.filter_by_keys(table, keys, "left_semi"), zip(range(90, 100)))
     assert_same_rows(joins.filter_by_keys(table, keys, "left_anti"), zip(range(90)))
+
+
+def test_staging_shuffles_only_the_rows_of_repeated_ids(spread_spark, tmp_path):
+    old, new = ([sale(n) for n in range(start, start + N_SALES)] for start in (0, N_SALES))
+    repeats = [sale(0, price=3), sale(1), sale(N_SALES, price=3), sale(N_SALES + 1)]
+    folder = write_snapshot(tmp_path, staging_rows=old, feed_rows=feed_of(new + repeats))
+    data = Snapshot(spread_spark, folder)
+    warehouse, before = working_copy(data, STAGING), bytes_shuffled(spread_spark)
+    stage_rows(warehouse, data.feed_rows)
+    assert 0 < bytes_shuffled(spread_spark) - before < ALL_NAMES_BYTES
+    assert_same_rows(warehouse.staging, old + new)
+    logged = warehouse.table(REPEATED_ROWS).select("transaction_id", "changed")
+    assert_same_rows(logged, [(id_, price == 3) for id_, _, _, price, *_ in repeats])
+
+
+def test_finding_pending_sales_shuffles_no_names(spread_spark, tmp_path):
+    sales = [sale(n) for n in range(N_SALES + 100)]
+    loaded = set(random.Random(1).sample(sales, N_SALES // 2))
+    facts = [(id_, DAY, 1, 1, 1, 1) for id_, *_ in loaded]
+    folder = write_snapshot(tmp_path, staging_rows=sales[:N_SALES], fact_transactions=facts)
+    warehouse = working_copy(Snapshot(spread_spark, folder), STAGING, SALES)
+    (tmp_path / "later").mkdir()
+    later = write_snapshot(tmp_path / "later", staging_rows=sales[N_SALES:])
+    warehouse.fill_from(Snapshot(spread_spark, later), [STAGING])
+    before = bytes_shuffled(spread_spark)
+    with pending_load(warehouse, warehouse.staging.where("transaction_id != 't0'")) as load:
+        assert 0 < bytes_shuffled(spread_spark) - before < ALL_NAMES_BYTES
+        assert_same_rows(load.staged, set(sales[1:]) - loaded)
+
+
+def test_an_upload_into_large_tables_gives_the_same_rows(spark, odd_dir):
+    expected = sql_rows(odd_dir, sql.INCREMENTAL_UPLOAD)
+    assert_same_rows(jobs.upload_incremental(spark, odd_dir), expected)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grouping import repeated_keys
 from tillhouse.sources.folders import checkpointed
 
 # The most rows of keys or numbers that are ever broadcast on request. All other joins are left
@@ -105,6 +107,15 @@ class Sieve:
         n_hashes = hashes.count()
         return cls(key, hashes, n_hashes) if n_hashes <= MAX_PACKED_NUMBERS else cls(key)
 
+    @classmethod
+    def of_repeats(cls, key: Sequence[str], *tables: DataFrame) -> Sieve:
+        """Catch the keys that occur more than once in the stored tables taken together."""
+        if not worth_sifting(*tables):
+            return cls(key)
+        hashes = (table.select(F.xxhash64(*key).alias(_KEY_HASH)) for table in tables)
+        repeated = repeated_keys(reduce(DataFrame.union, hashes), [_KEY_HASH])
+        return cls.of_hashes(key, repeated.select(_KEY_HASH))
+
     def caught(self, rows: DataFrame) -> DataFrame:
         """All rows with one of the keys, and possibly others."""
         return rows if self.hashes is None else self._sift(rows, "left_semi")
@@ -144,7 +155,30 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return _join_numbers(table, own_hash, hashes.toDF(_KEY_HASH), n_keys, "left_semi")
 
 
-def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of some stored rows whose key is not in the table."""
+def absent_from(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], by_place: bool = False
+) -> DataFrame:
+    """Those of some stored rows whose key is not in the table.
+
+    With `by_place`, only the keys of rows in files are shuffled. Each row must then be one row of
+    a Parquet table: it may have been filtered, but not joined or grouped.
+    """
     present = narrow_to(table, rows.select(*key))
+    if by_place and worth_sifting(rows) and worth_sifting(table) and rows.inputFiles():
+        return _absent_by_place(rows, present, key)
     return rows.join(present, list(key), "left_anti").select(*rows.columns)
+
+
+def _absent_by_place(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Mark each matching row by one bit, 2,048 to a broadcast row, and skip it in a second scan."""
+    file, place = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    placed = rows.select("*", file.alias("_file"), place.alias("_place"))
+    block, word = F.shiftright("_place", 11).alias("_block"), F.shiftright("_place", 6)
+    bit = F.expr("shiftleft(1L, int(_place % 64))")
+    found = placed.join(table, list(key), "left_semi")
+    words = found.groupBy("_file", block, word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marks = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_marks")
+    blocks = measured(words.groupBy("_file", "_block").agg(marks))
+    marked = placed.select("*", block).join(blocks, ["_file", "_block"], "left")
+    bits = F.coalesce(F.try_element_at("_marks", word), F.lit(0))
+    return marked.where(bits.bitwiseAND(bit) == 0).select(*rows.columns)

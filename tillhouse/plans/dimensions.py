@@ -30,7 +30,9 @@ def unseen_members(
     transaction id. If `turn` names columns that order uploads, the first upload decides both.
     """
     key = [*dimension.scope, _NAME_KEY]
-    details = [F.min_by(dimension.name, F.struct(*turn, dimension.name)).alias(dimension.name)]
+    smallest = F.min_by(dimension.name, F.struct(*turn, dimension.name))
+    spelling = F.col(_NAME_KEY) if matching is NameMatching.EXACT else smallest
+    details = [spelling.alias(dimension.name)]
     if dimension is PRODUCTS:
         details.append(F.min_by("price", F.struct(*turn, "transaction_id")).alias("price"))
     wanted = _with_name_key(staged, dimension, matching).groupBy(key).agg(*details)

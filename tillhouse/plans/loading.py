@@ -127,8 +127,8 @@ class Load:
 def pending_load(
     warehouse: Warehouse, staged: DataFrame, settings: LoadSettings = LoadSettings()
 ) -> Iterator[Load]:
-    """A load of those staged sales that are not in the fact table yet."""
-    with temporary_table(absent_from(staged, warehouse.sales, SALE_KEY)) as pending:
+    """A load of those rows of a staging table, whole or filtered, that are not loaded yet."""
+    with temporary_table(absent_from(staged, warehouse.sales, SALE_KEY, by_place=True)) as pending:
         yield Load(warehouse, pending, settings)
 
 

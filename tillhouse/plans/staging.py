@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import first_per_key
-from tillhouse.operators.joins import absent_from, lookup, narrow_to
+from tillhouse.operators.joins import Sieve, absent_from, lookup, narrow_to
 from tillhouse.plans.validation import claimed_id, invalid_rows, valid_rows
 from tillhouse.schema import (
     FEED_FIELDS,
@@ -64,24 +64,39 @@ def stage_rows(warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str] = BY
 def staged_batch(
     warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str] = BY_UPLOAD
 ) -> Iterator[DataFrame]:
-    """Do as `stage_rows`, and give each valid id's staged sale with its first `upload_id`."""
-    sale = F.struct(*FEED_FIELDS)
-    staged = rows_with_ids_of(raw, warehouse.staging).select(*SALE_KEY, sale.alias("staged"))
+    """Do as `stage_rows`, and give each valid id's staged sale with its first `upload_id`.
+
+    A row whose id is new and comes only once is staged without being shuffled.
+    """
+    sale, staging = F.struct(*FEED_FIELDS), rows_with_ids_of(raw, warehouse.staging)
     with temporary_table(valid_rows(raw.select(*BY_UPLOAD, *FEED_FIELDS))) as valid:
-        firsts = first_per_key(valid, SALE_KEY, arrival).join(staged, SALE_KEY, "left")
+        repeated = Sieve.of_repeats(SALE_KEY, valid, staging)
+        rivals, sole = repeated.caught(valid), repeated.passed(valid)
+        staged = repeated.caught(staging).select(*SALE_KEY, sale.alias("staged"))
+        firsts = first_per_key(rivals, SALE_KEY, arrival).join(staged, SALE_KEY, "left")
         firsts = firsts.withColumn("kept", F.coalesce("staged", sale))
         is_new = F.isnull("staged").alias("is_new")
-        with temporary_table(firsts.select(*BY_UPLOAD, "kept.*", is_new)) as kept:
+        with temporary_table(firsts.select(*BY_UPLOAD, "kept.*", is_new)) as settled:
+            kept = settled.unionByName(sole.withColumn("is_new", F.lit(True)))
             run_together(
                 warehouse.spark,
-                lambda: _log_uploads(warehouse, raw, valid, kept),
+                lambda: _log_uploads(warehouse, raw, kept, _turned_away(rivals, settled)),
                 lambda: quarantine_invalid(warehouse, raw),
             )
             warehouse.append(STAGING, kept.where("is_new"))
             yield kept
 
 
-def _log_uploads(warehouse: Warehouse, raw: DataFrame, valid: DataFrame, kept: DataFrame) -> None:
+def _turned_away(valid: DataFrame, kept: DataFrame) -> DataFrame:
+    """The valid rows that are not staged, and whether each has `changed` from the kept sale."""
+    sale, place = F.struct(*FEED_FIELDS), F.struct(*BY_UPLOAD)
+    winner = F.when(F.col("is_new"), place).alias("winner")
+    compared = lookup(valid, kept.select(*SALE_KEY, sale.alias("kept"), winner), SALE_KEY)
+    repeats = compared.where(~place.eqNullSafe(F.col("winner")))
+    return repeats.select(*BY_UPLOAD, *FEED_FIELDS, (sale != F.col("kept")).alias("changed"))
+
+
+def _log_uploads(warehouse: Warehouse, raw: DataFrame, kept: DataFrame, repeats: DataFrame) -> None:
     """Log the valid rows that are turned away, and then note each upload as received.
 
     Both happen before anything is staged, and only for uploads that were not received with the
@@ -95,13 +110,7 @@ def _log_uploads(warehouse: Warehouse, raw: DataFrame, valid: DataFrame, kept: D
     is_known = F.col("upload_id").cast("string") == F.col("known")
     fresh = uploads.join(known, is_known & (F.col("digest") == F.col("known_digest")), "left_anti")
     fresh = checkpointed(fresh.join(n_staged, "upload_id", "left").fillna(0, ["n_staged"]))
-
-    sale, place = F.struct(*FEED_FIELDS), F.struct(*BY_UPLOAD)
-    winner = F.when(F.col("is_new"), place).alias("winner")
-    compared = lookup(valid, kept.select(*SALE_KEY, sale.alias("kept"), winner), SALE_KEY)
-    repeats = compared.where(~place.eqNullSafe(F.col("winner"))).join(fresh, "upload_id", "semi")
-    changed = (sale != F.col("kept")).alias("changed")
-    quarantine(warehouse, REPEATED_ROWS, repeats.select(*BY_UPLOAD, *FEED_FIELDS, changed))
+    quarantine(warehouse, REPEATED_ROWS, repeats.join(fresh, "upload_id", "semi"))
     warehouse.append(RECEIVED_UPLOADS, fresh)
 
 
