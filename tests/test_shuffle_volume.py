@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, sql_rows, write_snapshot
 from tillhouse.operators import joins
 from tillhouse.plans import jobs, repairs, sql
 from tillhouse.plans.loading import pending_load
-from tillhouse.plans.staging import stage_rows
+from tillhouse.plans.staging import BY_UPLOAD, first_valid_rows, stage_rows
 from tillhouse.schema import REPEATED_ROWS, SALES, STAGING
 from tillhouse.sources.tables import Snapshot
 from tillhouse.sources.warehouse import working_copy
@@ -97,3 +97,17 @@ def test_finding_pending_sales_shuffles_no_names(spread_spark, tmp_path):
 def test_an_upload_into_large_tables_gives_the_same_rows(spark, odd_dir):
     expected = sql_rows(odd_dir, sql.INCREMENTAL_UPLOAD)
     assert_same_rows(jobs.upload_incremental(spark, odd_dir), expected)
+
+
+def test_picking_winners_shuffles_only_the_rows_of_repeated_ids(spread_spark, tmp_path):
+    sales = [sale(n) for n in range(N_SALES)]
+    feed = feed_of([sale(0, price="free"), *sales, (" t1 ", *sale(1, price=3)[1:])])
+    raw = Snapshot(spread_spark, write_snapshot(tmp_path, feed_rows=feed)).feed_rows
+    before = bytes_shuffled(spread_spark)
+    assert_same_rows(first_valid_rows(raw, BY_UPLOAD).drop(*BY_UPLOAD, "received_at"), sales)
+    assert 0 < bytes_shuffled(spread_spark) - before < ALL_NAMES_BYTES
+
+
+def test_a_retraction_from_large_tables_gives_the_same_rows(spark, odd_dir):
+    expected = sql_rows(odd_dir, sql.SALES_AFTER_RETRACTION)
+    assert_same_rows(jobs.retract_upload(spark, odd_dir), expected)

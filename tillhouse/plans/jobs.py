@@ -400,14 +400,15 @@ def retract_upload(spark: SparkSession, data_dir: str, upload_id: int | None = N
         largest = F.min_by("upload_id", F.struct(-F.col("count"), "upload_id"))
         upload_id = sizes.agg(largest).first()[0]
     repairs.retract_upload(warehouse, data.feed_rows, upload_id, settings)
-    action = (
-        F.when(F.col("upload_id") != upload_id, "kept")
-        .when(F.col("transaction_date").isNotNull(), "replaced")
-        .otherwise("removed")
+    retracted = checkpointed(before.where(F.col("upload_id") == upload_id).select(SALE_KEY))
+    kept, replaced = (
+        sales_ledger(filter_by_keys(warehouse.sales, retracted, how), warehouse)
+        for how in ("left_anti", "left_semi")
     )
-    ledger = sales_ledger(warehouse.sales, warehouse)
-    compared = before.join(ledger, SALE_KEY, "left")
-    return compared.select(*SALE_KEY, action.alias("action"), *ledger.columns[1:])
+    action = F.when(F.col("transaction_date").isNotNull(), "replaced").otherwise("removed")
+    affected = retracted.join(replaced, SALE_KEY, "left")
+    affected = affected.select(*SALE_KEY, action.alias("action"), *replaced.columns[1:])
+    return affected.unionByName(kept.withColumn("action", F.lit("kept")))
 
 
 def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,14 @@ BY_ROW_NO = ("row_no",)
 
 
 def first_valid_rows(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """For each transaction id the valid row that arrived first. An invalid row claims no id."""
-    return first_per_key(valid_rows(raw), SALE_KEY, arrival)
+    """For each transaction id the valid row that arrived first. An invalid row claims no id.
+
+    `raw` is read more than once, so that only the rows of repeated ids need a shuffle.
+    """
+    claims = raw.withColumn("transaction_id", claimed_id())
+    repeated = Sieve.of_repeats(SALE_KEY, claims)
+    firsts = first_per_key(valid_rows(repeated.caught(claims)), SALE_KEY, arrival)
+    return firsts.unionByName(valid_rows(repeated.passed(claims)))
 
 
 def quarantine(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
