@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sql_rows
 from tillhouse.analytics import jobs as analytics
-from tillhouse.operators import joins
+from tillhouse.analytics.revenue import revenue_cube
+from tillhouse.operators import joins, ordering
 from tillhouse.operators.ordering import RANGE, sort_into_ranges
 from tillhouse.plans import jobs as plans
 from tillhouse.quality import jobs as quality
@@ -29,6 +30,23 @@ def skewed_sales(spark):
     return spark.range(0, 90_000, 1, 12).select(F.xxhash64("id").alias("sale"), client)
 
 
+def sales_of_as_many_clients(spark, n_sales):
+    """One sale for each client, and the catalog of their one product."""
+    sales = spark.range(n_sales).selectExpr(
+        "string(id) AS transaction_id",
+        "DATE '2025-02-03' AS transaction_date",
+        "1L AS product_id",
+        "1L AS store_id",
+        "id AS client_id",
+    )
+    return sales, spark.sql("SELECT 1L AS product_id, 'tea' AS product_name, 2.00 AS price")
+
+
+def n_tasks_by_client(result, capsys) -> int:
+    (n_tasks,) = re.findall(r"hashpartitioning\(client_id#\w+, (\d+)\)", plan_of(result, capsys))
+    return int(n_tasks)
+
+
 def test_a_hot_key_is_split_in_a_lookup_between_aggregates(spark, capsys):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -112,6 +130,15 @@ def test_recency_takes_one_shuffle_and_ranges_for_hot_clients(spark, odd_dir, ca
     assert_same_rows(reports.recency_rank(spark, odd_dir), sql_rows(odd_dir, sql.RECENCY_RANKS))
 
 
+def test_the_cube_sorts_more_sales_in_more_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT", 10, raising=False)
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    cube = revenue_cube(purchases.priced_sales(*sales_of_as_many_clients(spark, 10 * n_tasks)))
+    assert n_tasks_by_client(cube, capsys) == n_tasks
+    expected = [(level, 10 * n_tasks, 20 * n_tasks) for level in range(8)]
+    assert_same_rows(cube.select("level", "n_clients", "revenue"), expected)
+
+
 def test_requests_scan_their_own_stores_and_the_spend(spark, sample_dir, capsys, monkeypatch):
     stored = requests.checkpointed
     monkeypatch.setattr(requests, "checkpointed", lambda r: r.explain("formatted") or stored(r))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_amount, total_amount
+from tillhouse.operators.ordering import spread_for_sorting
 
 _CELL = ["store_id", "product_name", "month"]
 _GRAND_TOTAL = 7
@@ -27,6 +28,7 @@ def revenue_cube(priced: DataFrame) -> DataFrame:
     sums = F.sum("n_sales").alias("n_sales"), F.sum("cents").alias("cents")
     of_clients = priced.withColumn("month", sale_month()).groupBy("client_id", *_CELL)
     of_clients = of_clients.agg(F.count("*").alias("n_sales"), F.sum("cents").alias("cents"))
+    of_clients = spread_for_sorting(of_clients, priced.count(), "client_id")
     firsts = {f"first_{level}": is_first for level, is_first in sorted(_first_cells().items())}
     counts = (F.count_if(name).alias(name) for name in firsts)
     cells = of_clients.withColumns(firsts).groupBy(_CELL).agg(*sums, *counts)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +17,22 @@ from tillhouse.sources.folders import checkpointed
 
 RANGE = "_range"
 PLACE = "_place"
+ROWS_PER_SORT = 500_000
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = (1 << 33) - 1
 
 
+def spread_for_sorting(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """Partition at most `n_rows` rows by a key, so that a task sorts about `ROWS_PER_SORT`.
+
+    Adaptive execution sizes tasks by compressed bytes. Narrow rows take many times that in a
+    sort, and windows with different orders each hold their own copy.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(2, n_cores, ceil(n_rows / ROWS_PER_SORT)), *key)
+
+
 def sort_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add each row's `RANGE` in the sort order and its `PLACE` in that range, both from 0.
 
