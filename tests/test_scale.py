@@ -139,6 +139,15 @@ def test_the_cube_sorts_more_sales_in_more_tasks(spark, capsys, monkeypatch):
     assert_same_rows(cube.select("level", "n_clients", "revenue"), expected)
 
 
+def test_recency_sorts_more_sales_in_more_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT", 10, raising=False)
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    ranks = purchases.rank_by_recency(*sales_of_as_many_clients(spark, 10 * n_tasks))
+    assert n_tasks_by_client(ranks, capsys) == n_tasks
+    expected = [(client, 1, 2) for client in range(10 * n_tasks)]
+    assert_same_rows(ranks.select("client_id", "rn", "total_spent"), expected)
+
+
 def test_requests_scan_their_own_stores_and_the_spend(spark, sample_dir, capsys, monkeypatch):
     stored = requests.checkpointed
     monkeypatch.setattr(requests, "checkpointed", lambda r: r.explain("formatted") or stored(r))

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import to_amount, to_cents, total_amount
 from tillhouse.operators.grouping import last_per_key
 from tillhouse.operators.joins import lookup, measured
-from tillhouse.operators.ordering import PLACE, RANGE, group_pieces, sort_into_ranges
+from tillhouse.operators.ordering import (
+    PLACE,
+    RANGE,
+    group_pieces,
+    sort_into_ranges,
+    spread_for_sorting,
+)
 from tillhouse.schema import NAME_FIELDS
 from tillhouse.sources.tables import Tables
 
@@ -112,15 +118,15 @@ def rank_by_recency(sales: DataFrame, products: DataFrame) -> DataFrame:
     sizes = sales.groupBy("client_id").count()
     hot = measured(sizes.where(F.col("count") > MAX_SALES_IN_WINDOW).select("client_id"))
     if hot.isEmpty():
-        return _rank_in_windows(priced)
+        return _rank_in_windows(priced, sales.count())
     ordinary, large = (priced.join(hot, "client_id", how) for how in ("left_anti", "left_semi"))
-    return _rank_in_windows(ordinary).union(_rank_in_ranges(large))
+    return _rank_in_windows(ordinary, sales.count()).union(_rank_in_ranges(large))
 
 
-def _rank_in_windows(priced: DataFrame) -> DataFrame:
+def _rank_in_windows(priced: DataFrame, n_sales: int) -> DataFrame:
     history = Window.partitionBy(CLIENT_AT_STORE).orderBy(*map(F.desc, RECENCY))
     last_date = F.first("transaction_date").over(history)
-    return priced.repartition("client_id").select(
+    return spread_for_sorting(priced, n_sales, "client_id").select(
         "transaction_id",
         *VISIT,
         F.row_number().over(history).cast("bigint").alias("rn"),
