apply_corrections: stop rereading stored tables

Symptom: Correcting 11,660 sales went over the fact table six times and over staging five times.
Evidence: The event log shows a full fact scan per dimension just to find its highest id (17.4 million rows), old staging read again for rows already compared, and the corrected ids counted six times.
Fix: Take each of these from where it is already known: highest ids from the Parquet footers (with a scan if they have none), former rows from the repair, which now returns them instead of bare ids, and one count. Only disputed feed rows are parsed again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2124 -> 1705 s, shuffle 3.62 -> 3.58 GB, spill 0.00 -> 0.09 GB, read 9.34 -> 7.81 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 742 -> 642 MB; at 6 GB of input CPU 9121 -> 6845 s, shuffle 20.85 -> 20.78 GB, spill 3.84 -> 3.84 GB, read 63.14 -> 54.29 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 1447 -> 1548 MB; with hot keys, at 1 GB of input CPU 2125 -> 2125 s, shuffle 3.73 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 10.38 -> 8.88 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 608 -> 608 MB.

@@ -129,12 +129,15 @@ class Sieve:
         return _join_numbers(rows, F.xxhash64(*self.key), hashes, self.n_hashes, how)
 
 
-def filter_by_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def filter_by_keys(
+    table: DataFrame, keys: DataFrame, how: str, n_keys: int | None = None
+) -> DataFrame:
     """A `left_semi` or `left_anti` join of a stored table with stored keys of the same type.
 
     Rows without a match are shuffled only if there are more than `MAX_PACKED_NUMBERS` keys.
+    The keys are counted unless their number is given as `n_keys`.
     """
-    if keys.count() <= MAX_BROADCAST_ROWS:
+    if (keys.count() if n_keys is None else n_keys) <= MAX_BROADCAST_ROWS:
         return table.join(F.broadcast(keys), keys.columns, how)
     sieve = Sieve.of_hashes(keys.columns, keys.select(F.xxhash64("*")))
     joined = sieve.caught(table).join(keys, keys.columns, how)

@@ -378,10 +378,10 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     warehouse, settings = working_copy(data, *WAREHOUSE_SCHEMAS), LoadSettings(data.price_overrides)
     upload_rows(warehouse, data.feed_rows, settings, BY_ROW_NO)
-    before = warehouse.staging
-    ids = repairs.apply_corrections(warehouse, data.feed_rows, settings)
-    changed = partial(filter_by_keys, keys=ids, how="left_semi")
-    corrected = repairs.differing_sales(changed(warehouse.staging), changed(before))
+    before = repairs.apply_corrections(warehouse, data.feed_rows, settings)
+    ids = before.select(SALE_KEY)
+    changed = partial(filter_by_keys, keys=ids, how="left_semi", n_keys=ids.count())
+    corrected = repairs.differing_sales(changed(warehouse.staging), before)
     prices = corrected.select(*SALE_KEY, F.col("price").alias("staged_price"))
     return sales_ledger(changed(warehouse.sales), warehouse).join(prices, SALE_KEY)
 

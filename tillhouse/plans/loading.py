@@ -123,6 +123,11 @@ class Load:
         return [table for table in tables if dimension.id in table.columns]
 
 
+def highest_sold_ids(warehouse: Warehouse) -> DataFrame:
+    """One row with the highest id of each dimension that a sale holds, for `Load.ids_in_use`."""
+    return warehouse.highest(SALES, _IDS)
+
+
 @contextmanager
 def pending_load(
     warehouse: Warehouse, staged: DataFrame, settings: LoadSettings = LoadSettings()

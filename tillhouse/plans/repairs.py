@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import strip_text
 from tillhouse.operators.grouping import last_per_key, most_frequent
 from tillhouse.operators.joins import Sieve, filter_by_keys, lookup, measured, worth_sifting
-from tillhouse.plans.loading import Load, LoadSettings
+from tillhouse.plans.loading import Load, LoadSettings, highest_sold_ids
 from tillhouse.plans.staging import BY_ROW_NO, BY_UPLOAD, first_valid_rows, rows_with_ids_of
 from tillhouse.plans.upload import upload_rows
-from tillhouse.plans.validation import check_rows, valid_rows
+from tillhouse.plans.validation import check_rows, claimed_id, valid_rows
 from tillhouse.schema import (
     DIMENSIONS,
     FEED_FIELDS,
@@ -45,10 +45,10 @@ _MENDS = (
 
 
 def differing_sales(sales: DataFrame, staging: DataFrame) -> DataFrame:
-    """Those typed sales whose id is staged with another value in any field."""
+    """Those typed sales whose id is staged with other values, each with that row as `staged`."""
     sale = F.struct(*FEED_FIELDS)
     compared = sales.join(staging.select(*SALE_KEY, sale.alias("staged")), SALE_KEY)
-    return compared.where(sale != F.col("staged")).select(*FEED_FIELDS)
+    return compared.where(sale != F.col("staged")).select(*FEED_FIELDS, "staged")
 
 
 def _sale_digest() -> Column:
@@ -72,22 +72,24 @@ def apply_corrections(
 ) -> DataFrame:
     """Let the valid row with the greatest `row_no` replace each staged and loaded sale.
 
-    Returns the `transaction_id` of each sale that this changed. Staging changes last, since it is
+    Returns each sale that this changed, as it was staged before. Staging changes last, since it is
     what tells that a correction is still to be made.
     """
-    valid, staged = valid_rows(raw), rows_with_ids_of(raw, warehouse.staging)
-    disputed = _disputed_ids(valid, staged)
-    finals = last_per_key(disputed.caught(valid), SALE_KEY, BY_ROW_NO)
-    with temporary_table(differing_sales(finals, disputed.caught(staged))) as corrections:
-        load, ids = Load(warehouse, corrections, settings), corrections.select(SALE_KEY)
-        if not ids.isEmpty():
+    staged = rows_with_ids_of(raw, warehouse.staging)
+    disputed = _disputed_ids(valid_rows(raw), staged)
+    resent = valid_rows(disputed.caught(raw.withColumn("transaction_id", claimed_id())))
+    finals = last_per_key(resent, SALE_KEY, BY_ROW_NO)
+    with temporary_table(differing_sales(finals, disputed.caught(staged))) as changes:
+        corrections, ids = changes.drop("staged"), changes.select(SALE_KEY)
+        if n_ids := ids.count():
+            load = Load(warehouse, corrections, settings, ids_in_use=highest_sold_ids(warehouse))
             load.add_dimensions()
-            outdated = filter_by_keys(warehouse.sales, ids, "left_semi")
+            outdated = filter_by_keys(warehouse.sales, ids, "left_semi", n_ids)
             loaded = load.keyed_sales().join(outdated, SALE_KEY, "semi")
             for table, corrected in (SALES, loaded), (STAGING, corrections):
-                others = filter_by_keys(warehouse.table(table), ids, "left_anti")
+                others = filter_by_keys(warehouse.table(table), ids, "left_anti", n_ids)
                 warehouse.replace(table, others.unionByName(corrected))
-        return checkpointed(ids)
+        return checkpointed(changes.select("staged.*"))
 
 
 def retract_upload(

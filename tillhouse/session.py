@@ -55,6 +55,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the same settings but for the given ones, which no other thread will see."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit steps that do not depend on each other at once, and return their results.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import secrets
 from collections.abc import Sequence
@@ -9,6 +10,8 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,15 +19,22 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.grouping import first_per_key
 from tillhouse.operators.joins import absent_from
 from tillhouse.schema import RECORD_SCHEMAS, SALES, WAREHOUSE_SCHEMAS
-from tillhouse.session import run_together
+from tillhouse.session import run_together, session_with
 from tillhouse.sources.committed import current_version, write_version
 from tillhouse.sources.folders import checkpointed, find_paths, full_uri, make_folder, new_folder
 from tillhouse.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DATABASE = "transactions"
 
 _SCHEMAS = WAREHOUSE_SCHEMAS | RECORD_SCHEMAS
 _FIRST_VERSION = "/initial"
+# Only Spark's second Parquet reader can answer an aggregate from the statistics in the footers.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -95,6 +105,18 @@ class Warehouse(Tables):
         added = self.file_names(table) - file_names
         return self.table(table).where(F.col("_metadata.file_name").isin(added))
 
+    def highest(self, table: str, columns: Sequence[str]) -> DataFrame:
+        """One row with the greatest value that each of some integer columns has now."""
+        schema, folder = self._definition(table)
+        maxima = [F.max(column).alias(column) for column in columns]
+        footers = session_with(self.spark, _FROM_FOOTERS).read.schema(schema).parquet(folder)
+        try:
+            return self.spark.createDataFrame(footers.agg(*maxima).toArrow())
+        except (Py4JJavaError, PySparkException):
+            # A footer has no maximum for a column of nulls, or if its writer kept no statistics.
+            log.warning("the footers of %s.%s give no maxima, so it is read", self.database, table)
+            return checkpointed(self.table(table).agg(*maxima))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
         columns, folder = self._definition(table)
