@@ -6,11 +6,23 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import SCHEMAS, arrow_table, assert_same_rows, write_snapshot
+from tillhouse.functions.text import NameMatching
 from tillhouse.operators import joins
 from tillhouse.plans import jobs, repairs
-from tillhouse.schema import SALES, STAGING
+from tillhouse.plans.loading import Load, LoadSettings, load_pending
+from tillhouse.plans.staging import BY_ROW_NO, stage_rows
+from tillhouse.plans.upload import upload_in_turn
+from tillhouse.schema import (
+    FEED_FIELDS,
+    RECEIVED_UPLOADS,
+    REJECTED_ROWS,
+    REPEATED_ROWS,
+    SALES,
+    STAGING,
+)
 from tillhouse.sources.tables import Snapshot
 from tillhouse.sources.warehouse import Warehouse, working_copy
 
@@ -94,3 +106,76 @@ def test_corrections_cope_with_nulls_and_repeated_ids(spark, tmp_path, sifted_or
     corrected = jobs.apply_corrections(spark, folder)["transaction_id", "staged_price"]
     # An id that is staged twice is listed for each choice of old row, new row and sale.
     assert_same_rows(corrected, [("a", 3), ("b", 2), *[("c", 7)] * 8])
+
+
+def test_staging_evaluates_each_raw_row_once(spark, tmp_path, sifted):
+    feed = feed_of(*((1, fields) for fields in many_sales()), (2, sale("t0")), (2, sale(None)))
+    data = Snapshot(spark, write_snapshot(tmp_path, feed_rows=feed))
+    warehouse, n_evaluated = working_copy(data), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_evaluated.add(batch.num_rows)
+            yield batch
+
+    raw = data.feed_rows.mapInArrow(counted, data.feed_rows.schema)
+    assert 0 < passes_of(spark, lambda: stage_rows(warehouse, raw)) <= 6
+    assert n_evaluated.value == len(feed)
+    assert_same_rows(warehouse.staging, many_sales())
+
+
+def test_staging_accounts_for_nulls_copies_and_repeated_ids(spark, tmp_path, sifted_or_not):
+    feed = feed_of(
+        (1, sale("a")),
+        (1, sale("b")),
+        (1, sale("old")),
+        (2, sale(" a ", price=3)),
+        (2, sale("c", price=" free ")),
+        (2, sale("c")),
+        (3, sale(None)),
+        (None, sale("d")),
+    )
+    feed += [feed[0], feed[4]]
+    data = Snapshot(spark, write_snapshot(tmp_path, feed_rows=feed, staging_rows=[sale("old")]))
+    warehouse = working_copy(data, STAGING)
+    stage_rows(warehouse, data.feed_rows, BY_ROW_NO)
+
+    assert_same_rows(warehouse.staging, map(sale, ["old", "a", "b", "c", "d"]))
+    assert_same_rows(warehouse.table(REPEATED_ROWS)["row_no", "changed"], [(2, False), (3, True)])
+    rejected = warehouse.table(REJECTED_ROWS).select("row_no", "price", "reason")
+    assert_same_rows(rejected, [(4, " free ", "bad_price")] * 2 + [(6, "2", "missing")])
+    received = warehouse.table(RECEIVED_UPLOADS)
+    assert_same_rows(received.drop("digest"), [("1", 4, 2), ("2", 4, 1), ("3", 1, 0), (None, 1, 0)])
+    by_upload = data.feed_rows.groupBy(F.col("upload_id").cast("string"))
+    digests = by_upload.agg(F.bit_xor(F.xxhash64("row_no", *FEED_FIELDS)))
+    assert_same_rows(received["upload_id", "digest"], digests.collect())
+
+
+def test_a_load_reads_its_sales_four_times_and_counts_odd_ones(spark, tmp_path):
+    odd = [sale("t0"), sale(None), sale("x", store=None), sale("y", representative=None)]
+    data = Snapshot(spark, write_snapshot(tmp_path, staging_rows=many_sales() + odd))
+    warehouse, counts = working_copy(data), []
+    assert 0 < passes_of(spark, lambda: counts.append(Load(warehouse, data.staging).run())) <= 4
+    assert counts == [N_SALES + 4] and warehouse.sales.count() == N_SALES + 2
+    assert_same_rows(warehouse.stores, [(1, None), (2, "Quay")])
+    assert_same_rows(warehouse.representatives, [(1, None), (2, "Ida")])
+    assert Load(warehouse, data.staging.limit(0)).run() == 0
+
+
+def test_the_first_upload_spells_stores_and_representatives(spark, tmp_path):
+    feed = feed_of((2, sale("a")), (1, sale("b", store="quay", representative="ida")))
+    data = Snapshot(spark, write_snapshot(tmp_path, feed_rows=feed))
+    warehouse = working_copy(data)
+    settings = LoadSettings(name_matching=NameMatching.IGNORE_CASE_AND_ACCENTS)
+    assert upload_in_turn(warehouse, data.feed_rows, settings) == 2
+    assert_same_rows(warehouse.stores, [(1, "quay")])
+    assert_same_rows(warehouse.representatives, [(1, "ida")])
+
+
+def test_the_first_load_reads_the_fact_table_once(spark, tmp_path):
+    orphans = [(f"t{n}", DAY, n + 1, n + 2, n + 3, n + 4) for n in range(N_SALES)]
+    folder = write_snapshot(tmp_path, staging_rows=[sale("new")], fact_transactions=orphans)
+    warehouse = working_copy(Snapshot(spark, folder), STAGING, SALES)
+    assert passes_of(spark, lambda: load_pending(warehouse)) == 1
+    added = warehouse.sales.where("transaction_id = 'new'")
+    assert_same_rows(added, [("new", DAY, *range(N_SALES + 1, N_SALES + 5))])

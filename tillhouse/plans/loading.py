@@ -10,6 +10,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ class Load:
 
     def run(self) -> int:
         """Do all steps, and return the number of sales loaded."""
-        if n_sales := self.staged.count():
+        if n_sales := self._staff.agg(F.sum("count")).first()[0] or 0:
             self.add_dimensions()
             self.add_sales()
         log.info("%d sales loaded into %s", n_sales, self.warehouse.database)
@@ -74,10 +75,16 @@ class Load:
 
     def add_dimensions(self) -> None:
         """Add the unseen members of all four dimensions."""
+        staff = replace(self, staged=self._staff)
+
+        def add_stores_and_products() -> None:
+            staff.add_members(STORES)
+            self.add_members(PRODUCTS)
+
         run_together(
             self.warehouse.spark,
-            lambda: self.add_members(STORES, PRODUCTS),
-            lambda: self.add_members(REPRESENTATIVES),
+            add_stores_and_products,
+            lambda: staff.add_members(REPRESENTATIVES),
             lambda: self.add_members(CLIENTS),
         )
 
@@ -107,6 +114,15 @@ class Load:
         """Append the keyed sales. None of them may be loaded yet."""
         self.warehouse.append(SALES, in_store_order(self.keyed_sales()))
 
+    @cached_property
+    def _staff(self) -> DataFrame:
+        """The `count` of sales per store and representative: one scan for both and the total."""
+        # The turn of an upload only decides between spellings.
+        turn = () if self.settings.name_matching is NameMatching.EXACT else self.turn
+        staff = checkpointed(self.staged.groupBy(STORES.name, REPRESENTATIVES.name, *turn).count())
+        # Spark forgets if a checkpoint fitted one partition, and would shuffle it at every step.
+        return staff.coalesce(1) if staff.rdd.getNumPartitions() == 1 else staff
+
     def _with_id(self, staged: DataFrame, dimension: Dimension) -> DataFrame:
         return with_id(staged, self._members(dimension), dimension, self.settings.name_matching)
 
@@ -151,7 +167,7 @@ def load_pending(warehouse: Warehouse, settings: LoadSettings = LoadSettings())
     if staged.isEmpty():
         return 0
     highest = (F.max(column).alias(column) for column in _IDS)
-    ids_in_use = checkpointed((finished if done else warehouse.sales).agg(*highest))
+    ids_in_use = checkpointed(finished.agg(*highest)) if done else highest_sold_ids(warehouse)
     with pending_load(warehouse, staged, settings) as load:
         n_sales = replace(load, ids_in_use=ids_in_use).run()
     files = F.split(F.lit("/".join(sorted(warehouse.file_names(STAGING) - done))), "/")

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import first_per_key
 from tillhouse.operators.joins import Sieve, absent_from, lookup, narrow_to
-from tillhouse.plans.validation import claimed_id, invalid_rows, valid_rows
+from tillhouse.plans.validation import checked_for_storage, claimed_id, invalid_rows, valid_rows
 from tillhouse.schema import (
     FEED_FIELDS,
     RECEIVED_UPLOADS,
@@ -72,25 +72,53 @@ def staged_batch(
 ) -> Iterator[DataFrame]:
     """Do as `stage_rows`, and give each valid id's staged sale with its first `upload_id`.
 
-    A row whose id is new and comes only once is staged without being shuffled.
+    All steps work on one stored copy of the checked rows. A row whose id is new and comes only
+    once is staged without being shuffled.
     """
     sale, staging = F.struct(*FEED_FIELDS), rows_with_ids_of(raw, warehouse.staging)
-    with temporary_table(valid_rows(raw.select(*BY_UPLOAD, *FEED_FIELDS))) as valid:
+    digest = F.xxhash64("row_no", *FEED_FIELDS).alias("digest")
+    with ExitStack() as tables:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(temporary_table(rows))
+
+        checked = stored(checked_for_storage(raw.select(*BY_UPLOAD, *FEED_FIELDS, digest)))
+        valid = valid_rows(checked).drop("digest")
         repeated = Sieve.of_repeats(SALE_KEY, valid, staging)
         rivals, sole = repeated.caught(valid), repeated.passed(valid)
+        if repeated.hashes is not None:
+            # Three steps read the rivals. Without hashes they are all rows, and stored already.
+            rivals = stored(rivals)
         staged = repeated.caught(staging).select(*SALE_KEY, sale.alias("staged"))
         firsts = first_per_key(rivals, SALE_KEY, arrival).join(staged, SALE_KEY, "left")
         firsts = firsts.withColumn("kept", F.coalesce("staged", sale))
-        is_new = F.isnull("staged").alias("is_new")
-        with temporary_table(firsts.select(*BY_UPLOAD, "kept.*", is_new)) as settled:
-            kept = settled.unionByName(sole.withColumn("is_new", F.lit(True)))
-            run_together(
-                warehouse.spark,
-                lambda: _log_uploads(warehouse, raw, kept, _turned_away(rivals, settled)),
-                lambda: quarantine_invalid(warehouse, raw),
-            )
-            warehouse.append(STAGING, kept.where("is_new"))
-            yield kept
+        settled = stored(firsts.select(*BY_UPLOAD, "kept.*", F.isnull("staged").alias("is_new")))
+        uploads = _upload_totals(checked, rivals, settled)
+        run_together(
+            warehouse.spark,
+            lambda: _log_uploads(warehouse, uploads, _turned_away(rivals, settled)),
+            lambda: quarantine_invalid(warehouse, checked.where(~F.col("is_valid"))),
+        )
+        kept = settled.unionByName(sole.withColumn("is_new", F.lit(True)))
+        warehouse.append(STAGING, kept.where("is_new"))
+        yield kept
+
+
+def _upload_totals(checked: DataFrame, rivals: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each upload's `digest`, `n_records` and `n_staged`, from one pass over its rows.
+
+    An upload stages its valid rows, less those that compete for an id, plus those that win one.
+    Rows without an `upload_id` count as staged by none.
+    """
+    received = checked.select("upload_id", "digest", F.col("is_valid").cast("int").alias("staged"))
+    competing = rivals.select("upload_id", F.lit(-1).alias("staged"))
+    winning = settled.where("is_new").select("upload_id", F.lit(1).alias("staged"))
+    tallies = received.unionByName(competing.union(winning), allowMissingColumns=True)
+    return tallies.groupBy("upload_id").agg(
+        F.bit_xor("digest").alias("digest"),
+        F.count("digest").alias("n_records"),
+        F.when(F.isnull("upload_id"), 0).otherwise(F.sum("staged")).alias("n_staged"),
+    )
 
 
 def _turned_away(valid: DataFrame, kept: DataFrame) -> DataFrame:
@@ -102,20 +130,17 @@ def _turned_away(valid: DataFrame, kept: DataFrame) -> DataFrame:
     return repeats.select(*BY_UPLOAD, *FEED_FIELDS, (sale != F.col("kept")).alias("changed"))
 
 
-def _log_uploads(warehouse: Warehouse, raw: DataFrame, kept: DataFrame, repeats: DataFrame) -> None:
+def _log_uploads(warehouse: Warehouse, uploads: DataFrame, repeats: DataFrame) -> None:
     """Log the valid rows that are turned away, and then note each upload as received.
 
     Both happen before anything is staged, and only for uploads that were not received with the
     same rows before. A rerun would otherwise take the rows that it staged itself for repeats.
     """
     warehouse.create_tables(RECEIVED_UPLOADS)
-    digest = F.bit_xor(F.xxhash64("row_no", *FEED_FIELDS)).alias("digest")
-    uploads = raw.groupBy("upload_id").agg(digest, F.count("*").alias("n_records"))
-    n_staged = kept.groupBy("upload_id").agg(F.count_if("is_new").alias("n_staged"))
     known = warehouse.table(RECEIVED_UPLOADS)["upload_id", "digest"].toDF("known", "known_digest")
     is_known = F.col("upload_id").cast("string") == F.col("known")
     fresh = uploads.join(known, is_known & (F.col("digest") == F.col("known_digest")), "left_anti")
-    fresh = checkpointed(fresh.join(n_staged, "upload_id", "left").fillna(0, ["n_staged"]))
+    fresh = checkpointed(fresh)
     quarantine(warehouse, REPEATED_ROWS, repeats.join(fresh, "upload_id", "semi"))
     warehouse.append(RECEIVED_UPLOADS, fresh)
 

@@ -36,6 +36,12 @@ def check_rows(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("is_valid", is_valid)
 
 
+def checked_for_storage(raw: DataFrame) -> DataFrame:
+    """Do as `check_rows`, but keep the text as received only in the invalid rows."""
+    texts = {field: F.when(~F.col("is_valid"), F.col(field)) for field in FEED_FIELDS}
+    return check_rows(raw).withColumns(texts)
+
+
 def claimed_id() -> Column:
     """A raw row's stripped `transaction_id`, or null if it is not a valid one."""
     return _typed("transaction_id", strip_text("transaction_id")).alias("transaction_id")
@@ -50,8 +56,15 @@ def _typed(field: str, text: Column) -> Column:
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:
-    """The rows that can be loaded, stripped and typed. Repeated rows and ids stay."""
-    return check_rows(raw).where("is_valid").select(*_other_columns(raw), "sale.*")
+    """The rows that can be loaded, stripped and typed. Repeated rows and ids stay.
+
+    Rows that have been through `check_rows` are not parsed again.
+    """
+    if {"sale", "is_valid"} <= set(raw.columns):
+        checked, raw = raw, raw.drop("sale", "is_valid")
+    else:
+        checked = check_rows(raw)
+    return checked.where("is_valid").select(*_other_columns(raw), "sale.*")
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
