@@ -179,3 +179,40 @@ def test_the_first_load_reads_the_fact_table_once(spark, tmp_path):
     assert passes_of(spark, lambda: load_pending(warehouse)) == 1
     added = warehouse.sales.where("transaction_id = 'new'")
     assert_same_rows(added, [("new", DAY, *range(N_SALES + 1, N_SALES + 5))])
+
+
+def test_choosing_the_upload_to_retract_costs_no_pass(spark, tmp_path, monkeypatch):
+    feed = feed_of(*((n // 40, fields) for n, fields in enumerate(many_sales())), (7, sale("a")))
+    folder, chosen = write_snapshot(tmp_path, feed_rows=feed), []
+    monkeypatch.setattr(jobs, "upload_in_turn", lambda *_: 0)
+    monkeypatch.setattr(repairs, "retract_upload", lambda *arguments: chosen.append(arguments[2]))
+    assert passes_of(spark, lambda: jobs.retract_upload(spark, folder)) == 1
+    assert chosen == [7]
+
+
+def test_a_retraction_drops_stores_and_representatives_without_a_pass(spark, tmp_path):
+    faulty = sale("t0", store="Arch", representative="Per", client="Abe")
+    feed = feed_of((1, faulty), *((2, fields) for fields in many_sales()))
+    data = Snapshot(spark, write_snapshot(tmp_path, feed_rows=feed))
+    warehouse = working_copy(data)
+    upload_in_turn(warehouse, data.feed_rows)
+    assert 0 < passes_of(spark, lambda: repairs.retract_upload(warehouse, data.feed_rows, 1)) <= 9
+    assert_same_rows(warehouse.stores, [(2, "Quay")])
+    assert_same_rows(warehouse.representatives, [(1, "Ida")])
+    assert_same_rows(warehouse.clients, [(2, "Zed")])
+
+
+@pytest.mark.parametrize(
+    ("upload_id", "actions"),
+    [
+        (None, ["replaced", "removed", "kept", "kept"]),
+        (2, ["kept", "kept", "removed", "removed"]),
+        (9, ["kept"] * 5),
+    ],
+)
+def test_a_retraction_copes_with_ties_nulls_and_copies(spark, tmp_path, upload_id, actions):
+    ids = {2: ["a", "c", "d", None], 1: ["a", "b"], None: ["b", "e"]}
+    feed = feed_of(*((upload, sale(id_)) for upload in ids for id_ in ids[upload]))
+    folder = write_snapshot(tmp_path, feed_rows=[*feed, feed[1]])
+    outcomes = jobs.retract_upload(spark, folder, upload_id)
+    assert_same_rows(outcomes["transaction_id", "action"], zip("abcde", actions))

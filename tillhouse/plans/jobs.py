@@ -398,11 +398,17 @@ def retract_upload(spark: SparkSession, data_dir: str, upload_id: int | None = N
     if upload_id is None:
         sizes = before.groupBy("upload_id").count()
         largest = F.min_by("upload_id", F.struct(-F.col("count"), "upload_id"))
-        upload_id = sizes.agg(largest).first()[0]
+        chosen = F.broadcast(sizes.agg(largest.alias("upload_id")))
+        # Within one query, choosing the upload and listing its sales share a scan and a shuffle.
+        won = checkpointed(before.join(chosen, "upload_id", "left_semi"))
+        upload_id, n_retracted = won.agg(F.first("upload_id"), F.count("*")).first()
+    else:
+        won = checkpointed(before.where(F.col("upload_id") == upload_id))
+        n_retracted = won.count()
     repairs.retract_upload(warehouse, data.feed_rows, upload_id, settings)
-    retracted = checkpointed(before.where(F.col("upload_id") == upload_id).select(SALE_KEY))
+    retracted = won.select(SALE_KEY)
     kept, replaced = (
-        sales_ledger(filter_by_keys(warehouse.sales, retracted, how), warehouse)
+        sales_ledger(filter_by_keys(warehouse.sales, retracted, how, n_retracted), warehouse)
         for how in ("left_anti", "left_semi")
     )
     action = F.when(F.col("transaction_date").isNotNull(), "replaced").otherwise("removed")

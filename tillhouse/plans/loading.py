@@ -103,6 +103,10 @@ class Load:
             staged = apply_overrides(self._with_id(staged, STORES), self.settings.price_overrides)
         return unseen_members(staged, members, dimension, self.settings.name_matching, self.turn)
 
+    def staff_ids(self, dimension: Dimension) -> DataFrame:
+        """The different ids of the stores, or of the representatives, that the sales name."""
+        return self._with_id(self._staff, dimension).select(dimension.id).distinct()
+
     def keyed_sales(self) -> DataFrame:
         """The sales whose four names are all known, as fact rows."""
         keyed = self.staged

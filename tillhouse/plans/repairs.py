@@ -19,6 +19,7 @@ from tillhouse.plans.staging import BY_ROW_NO, BY_UPLOAD, first_valid_rows, rows
 from tillhouse.plans.upload import upload_rows
 from tillhouse.plans.validation import check_rows, claimed_id, valid_rows
 from tillhouse.schema import (
+    CLIENTS,
     DIMENSIONS,
     FEED_FIELDS,
     NAME_DIMENSIONS,
@@ -115,10 +116,11 @@ def retract_upload(
         priced = load.unseen(PRODUCTS, catalog.limit(0))
         item = [*PRODUCTS.scope, PRODUCTS.name]
         warehouse.replace(PRODUCTS.table, priced.join(catalog.drop("price"), item))
-    for dimension in NAME_DIMENSIONS:
-        in_use = warehouse.sales.select(dimension.id).distinct()
-        members = warehouse.table(dimension.table)
-        warehouse.replace(dimension.table, members.join(in_use, dimension.id, "semi"))
+        buyers = warehouse.sales.select(CLIENTS.id).distinct()
+        for dimension in NAME_DIMENSIONS:
+            in_use = buyers if dimension is CLIENTS else load.staff_ids(dimension)
+            members = warehouse.table(dimension.table)
+            warehouse.replace(dimension.table, members.join(in_use, dimension.id, "semi"))
 
 
 def reload_quarantine(warehouse: Warehouse, settings: LoadSettings = LoadSettings()) -> DataFrame:
